@@ -11,10 +11,20 @@ _PACKAGE_ROOT = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def has_sql(name: str, *other_roots: Path) -> bool:
+    """Whether there is a ``<name>.sql``. Estimates, models and random draws have none."""
+    return _find(name, other_roots) is not None
+
+
 def load_sql(name: str, *other_roots: Path) -> str:
     """Return the statement in ``<name>.sql``, with each ``{{other}}`` expanded to a subquery."""
-    for root in (*other_roots, _PACKAGE_ROOT):
-        for path in root.glob(f"*/sql/{name}.sql"):
-            text = path.read_text(encoding="utf-8")
-            return _INCLUDE.sub(lambda match: f"(\n{load_sql(match[1], *other_roots)})", text)
-    raise KeyError(f"no SQL definition named {name!r}")
+    path = _find(name, other_roots)
+    if path is None:
+        raise KeyError(f"no SQL definition named {name!r}")
+    text = path.read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda match: f"(\n{load_sql(match[1], *other_roots)})", text)
+
+
+def _find(name: str, other_roots: tuple[Path, ...]) -> Path | None:
+    roots = (_PACKAGE_ROOT, *other_roots)
+    return next((path for root in roots for path in root.glob(f"*/sql/{name}.sql")), None)

@@ -4,6 +4,8 @@ Junk gives null instead of an error, and neither ANSI mode nor the session's tim
 a result.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def archive_hour(file_name: Column) -> Column:
     return F.when(file_name.rlike(_ARCHIVE_NAME), as_time.try_cast("timestamp"))
 
 
+def utc_new_year(year: int) -> Column:
+    """The instant at which ``year`` begins in UTC."""
+    return F.lit(datetime(year, 1, 1, tzinfo=timezone.utc))
+
+
 def time_slot(time: Column, seconds: int) -> Column:
     """The number of the slot of ``seconds`` that holds ``time``, counted from the epoch."""
     return F.floor(F.unix_seconds(time) / seconds)

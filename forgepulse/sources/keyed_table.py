@@ -16,9 +16,14 @@ _FULL, _CHANGES = "full", "changes"
 
 class _Commit(NamedTuple):
     number: str
+    label: str
     kind: str
     attempt: str
-    label: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Commit":
+        number, rest = name.split(".", 1)
+        return cls(number, *rest.rsplit(".", 2))
 
     @property
     def name(self) -> str:
@@ -31,8 +36,8 @@ class KeyedTable:
 
     Every write goes to a new folder under ``data`` and counts once an empty marker of the same
     name appears under ``commits``. Stored files are never changed, so a stop midway loses nothing
-    and a DataFrame from :meth:`read` keeps showing the table as it was. A write carries a label,
-    and a label is applied only once, which makes retries safe. One writer at a time is assumed.
+    and a DataFrame from :meth:`read` keeps showing the table as it was. A write that must not be
+    repeated can carry a label, which is applied only once. One writer at a time is assumed.
 
     After ``max_changes`` upserts the next one rewrites the table in full, to keep reads cheap.
     """
@@ -51,11 +56,11 @@ class KeyedTable:
         """The current rows."""
         return self._overlay([self._rows(commit) for commit in self._live_commits()])
 
-    def replace(self, rows: DataFrame, label: str) -> None:
+    def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table, unless ``label`` was applied before."""
         self._commit(rows, _FULL, label)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Replace the stored rows of every key in ``rows``, unless ``label`` was applied before."""
         live = self._live_commits()
         if 0 < len(live) <= self.max_changes:
@@ -70,8 +75,7 @@ class KeyedTable:
         return [child(data, name) for name in list_names(self.spark, data) if name not in live]
 
     def _commits(self) -> list[_Commit]:
-        markers = list_names(self.spark, child(self.path, "commits"))
-        return [_Commit(*marker.split(".", 3)) for marker in markers]
+        return list(map(_Commit.parse, list_names(self.spark, child(self.path, "commits"))))
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -80,9 +84,9 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         applied = self.labels()
-        if label in applied:
+        if label and label in applied:
             return
-        commit = _Commit(f"{len(applied):010d}", kind, uuid.uuid4().hex[:8], label)
+        commit = _Commit(f"{len(applied):010d}", label, kind, uuid.uuid4().hex[:8])
         rows.write.parquet(self._folder(commit))
         create_marker(self.spark, child(child(self.path, "commits"), commit.name))
 
