@@ -1,11 +1,19 @@
-"""PageRank on a table of links."""
+"""PageRank on a table of links.
 
-from pyspark.sql import DataFrame
+A node's rank has two parts: what it receives over links, and an equal part that every node gets
+from random jumps and from nodes without links. That equal part is kept on one extra node,
+``_EVERYONE``, whose outgoing flows are those of all nodes combined. An iteration is then one join
+and one sum, with no global total to wait for, so several iterations run as a single plan.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.measures import sum_or_zero
-from forgepulse.operators.joins import HOT_KEY_ROWS, salted_join
-from forgepulse.sources.storage import materialize
+from forgepulse.operators.joins import HOT_KEY_ROWS
+from forgepulse.sources.storage import materialize, persisted
+
+_EVERYONE = -1
+_ITERATIONS_PER_PLAN = 5
 
 
 def pagerank(
@@ -15,43 +23,33 @@ def pagerank(
 
     Ranks start equal and always sum to 1: a node without outgoing links shares with all nodes.
 
-    The links are partitioned once, a busy source's in pieces of about ``hot_rows``, and stay where
+    The flows are partitioned once, a busy source's in pieces of about ``hot_rows``, and stay where
     they are. An iteration shuffles only ranks, summed per target before they leave a task.
     """
     links = materialize(links.select("source", "target").distinct())
-    nodes = materialize(_degrees(links))
+    nodes = materialize(_degrees(links).withColumn("id", F.monotonically_increasing_id()))
     node_count = max(nodes.count(), 1)
-    pieces = F.ceil(F.col("out_links") / hot_rows)
-    routes = (
-        salted_join(links, nodes.withColumnRenamed("node", "source"), ["source"])
-        .select("source", F.pmod(F.xxhash64("target"), pieces).alias("piece"), "target")
-        .repartition("source", "piece")
-        .sortWithinPartitions("source", "piece")
-        .persist()
-    )
-    ranks = nodes.withColumn("rank", F.lit(1 / node_count))
-    try:
-        for _ in range(iterations):
-            shares = ranks.where(F.col("out_links") > 0).select(
-                F.col("node").alias("source"),
-                F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
-                (F.col("rank") / F.col("out_links")).alias("share"),
-            )
-            sent = routes.join(shares, ["source", "piece"]).select(F.col("target").alias("node"), "share")
-            unlinked = ranks.where(F.col("out_links") == 0).select(sum_or_zero("rank")).scalar()
-            received = sum_or_zero("share") + unlinked / node_count
-            ranks = materialize(
-                nodes.unionByName(sent, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(
-                    F.max("in_links").alias("in_links"),
-                    F.max("out_links").alias("out_links"),
-                    ((1 - damping) / node_count + damping * received).alias("rank"),
-                )
-            )
-    finally:
-        routes.unpersist()
-    return ranks
+
+    def pieces(flow_count: Column) -> Column:
+        return F.floor(flow_count / hot_rows) + 1
+
+    everyone = F.lit(_EVERYONE).cast("bigint"), pieces(F.lit(node_count))
+    flows = _flows(links, nodes.withColumn("pieces", pieces(F.col("out_links"))), everyone, damping, node_count)
+    each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+    received = F.sum(F.col("value") * F.col("weight"))
+
+    values = nodes.limit(1).select(*everyone, F.lit(1 / node_count)).toDF("id", "pieces", "value")
+    with persisted(flows.repartition("id", "piece").sortWithinPartitions("id", "piece")) as flows:
+        flows.count()
+        for iteration in range(1, iterations + 1):
+            sent = values.select("id", "value", each_piece).join(flows, ["id", "piece"])
+            values = sent.groupBy("to", "to_pieces").agg(received).toDF("id", "pieces", "value")
+            if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+                values = materialize(values)
+
+    equal_part = values.where(F.col("id") == _EVERYONE).select("value").scalar()
+    rank = F.coalesce("value", F.lit(0.0)) + equal_part
+    return nodes.join(values, "id", "left").select("node", "in_links", "out_links", rank.alias("rank"))
 
 
 def _degrees(links: DataFrame) -> DataFrame:
@@ -60,3 +58,19 @@ def _degrees(links: DataFrame) -> DataFrame:
         F.count_if(F.col("end") == 1).alias("in_links"),
         F.count_if(F.col("end") == 0).alias("out_links"),
     )
+
+
+def _flows(
+    links: DataFrame, nodes: DataFrame, everyone: tuple[Column, Column], damping: float, n: int
+) -> DataFrame:
+    """The ``weight`` that passes from node ``id`` to node ``to`` for each unit of rank."""
+    columns = ("id", "pieces", "to", "to_pieces", "weight")
+    sources = nodes.withColumnRenamed("node", "source")
+    targets = nodes.select("node", "id", "pieces").toDF("target", "to", "to_pieces")
+    linked = links.join(sources, "source").join(targets, "target")
+    over_links = linked.withColumn("weight", damping / F.col("out_links")).select(*columns)
+    jumping = F.when(F.col("out_links") > 0, 1 - damping).otherwise(1.0)
+    own = over_links.union(nodes.select("id", "pieces", *everyone, jumping / n))
+    combined = own.groupBy("to", "to_pieces").agg(F.sum("weight")).select(*everyone, "*")
+    piece = F.pmod(F.xxhash64("to"), "pieces")
+    return own.union(combined).withColumn("piece", piece).drop("pieces")

@@ -10,6 +10,7 @@ from forgepulse.sources.tables import stream_table
 from forgepulse.streaming import log_jobs
 from forgepulse.streaming.fork_conversion import FORK_TO_PULL_REQUEST
 from forgepulse.streaming.hourly_activity import read_hourly_activity, start_hourly_activity
+from forgepulse.streaming.runner import await_streams
 from forgepulse.streaming.sessions import ACTOR_SESSIONS
 from forgepulse.streaming.trending_topics import read_trending_topics, start_trending_topics
 
@@ -38,8 +39,7 @@ def stream_repo_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and commits per hour and kind of event in the streamed archives."""
     lines, folder = stream_table(spark, data_dir, "archive_lines"), scratch_folder(spark, "hourly")
-    for stream in start_hourly_activity(lines, folder):
-        stream.awaitTermination()
+    await_streams(start_hourly_activity(lines, folder))
     return read_hourly_activity(spark, folder)
 
 

@@ -39,6 +39,17 @@ def start_stream(
         return sink.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def await_streams(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until a job's streams have ended. If one fails, stop the others and raise its error."""
+    running = list(started) if isinstance(started, list) else [started]
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A sink that upserts the changed rows of a streaming aggregate.
 

@@ -4,13 +4,14 @@ from pathlib import Path
 import pytest
 
 from forgepulse.session import build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
@@ -41,6 +42,16 @@ def large_data(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
