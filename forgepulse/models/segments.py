@@ -49,10 +49,12 @@ def _with_distances(shares: DataFrame) -> DataFrame:
         shares.groupBy("segment", "event_type")
         .agg(F.sum("share").alias("sum"))
         .withColumn("mean", F.col("sum") / F.sum("sum").over(segment))
-        .withColumn("mean_norm", F.sum(F.col("mean") ** 2).over(segment))
+        # Sums of decimals can be subtracted without leaving a residue under the square root.
+        .withColumn("square", (F.col("mean") ** 2).cast("decimal(26, 25)"))
+        .withColumn("all_squares", F.sum("square").over(segment))
     )
     in_own_types = F.sum((F.col("share") - F.col("mean")) ** 2)
-    in_other_types = F.greatest(F.max("mean_norm") - F.sum(F.col("mean") ** 2), F.lit(0.0))
+    in_other_types = F.max("all_squares") - F.sum("square")
     return (
         shares.join(broadcast_if_small(means), ["segment", "event_type"])
         .groupBy("username")
