@@ -93,13 +93,14 @@ def account_profiles(
 
 
 def _repo_cards(repos: DataFrame) -> DataFrame:
+    description = F.substring("description", 1, DESCRIPTION_LENGTH)
     return repos.select(
         "username",
         F.col("full_name").alias("name"),
         "language",
         F.coalesce("stargazers_count", F.lit(0)).alias("stars"),
         F.coalesce("forks_count", F.lit(0)).alias("forks"),
-        F.coalesce(F.substring("description", 1, DESCRIPTION_LENGTH), F.lit("")).alias("description"),
+        F.coalesce(description, F.lit("")).alias("description"),
         F.coalesce(F.slice("topics", 1, TOPICS_SHOWN), F.array()).alias("topics"),
     )
 
@@ -117,7 +118,11 @@ def _ranked_languages(repos: DataFrame, cap: int | None) -> DataFrame:
     return (
         _first_page(listed, [F.desc("stars"), "name"], cap)
         .groupBy("username", null_if_empty(language).alias("language"))
-        .agg(F.count("*").alias("count"), F.sum("stars").alias("stars"), F.sum("forks").alias("forks"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("stars").alias("stars"),
+            F.sum("forks").alias("forks"),
+        )
         .withColumn("position", F.when(language.isNotNull(), F.row_number().over(order)))
     )
 

@@ -4,7 +4,8 @@ WITH pages AS (
     QUALIFY row_number() OVER (PARTITION BY username ORDER BY created_at DESC NULLS LAST, id) <= 100
 )
 SELECT username,
-       row_number() OVER (PARTITION BY username ORDER BY count(*) DESC, event_type)::INT AS position,
+       row_number() OVER (PARTITION BY username ORDER BY count(*) DESC, event_type)::INT
+           AS position,
        event_type, count(*) AS count
 FROM pages
 GROUP BY username, event_type

@@ -1,6 +1,7 @@
 WITH listings AS (
     SELECT lookup_id, unnest(['repos', 'events']) AS kind,
-           unnest([repos_status, events_status]) AS status, unnest([repos_body, events_body]) AS body
+           unnest([repos_status, events_status]) AS status,
+           unnest([repos_body, events_body]) AS body
     FROM lookup_replies
 ), parsed AS (
     SELECT lookup_id, kind,

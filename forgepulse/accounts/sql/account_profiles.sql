@@ -5,7 +5,8 @@ WITH cards AS (
     FROM {{account_top_repos}}
     GROUP BY username
 ), languages AS (
-    SELECT username, list({language: language, count: count} ORDER BY position) AS language_breakdown
+    SELECT username,
+           list({language: language, count: count} ORDER BY position) AS language_breakdown
     FROM {{account_languages}}
     GROUP BY username
 ), activity AS (

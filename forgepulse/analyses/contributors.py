@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.events.cleaning import LAST_YEAR
 from forgepulse.functions.measures import heaviest, percent
+from forgepulse.operators.joins import MAX_BROADCAST_ROWS
 from forgepulse.operators.series import count_at, pack_series, unpack_series
 
 UNKNOWN_ACTIVITY = "Unknown"
@@ -23,6 +24,8 @@ def user_profiles(events: DataFrame, n: int = 5000) -> DataFrame:
     order = [F.desc("total_events"), F.asc_nulls_last("username")]
     totals = events.groupBy("username").agg(F.count("*").alias("total_events"))
     chosen = totals.orderBy(*order).limit(n).select(F.col("username").alias("chosen"))
+    if n <= MAX_BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
     their_events = events.join(chosen, F.col("username").eqNullSafe(F.col("chosen")), "left_semi")
 
     facets = ("repo_name", "language", "event_year", "event_type")
@@ -78,9 +81,10 @@ def language_migration(events: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("username").orderBy("year")
     is_consecutive = F.lag("year").over(history) == F.col("year") - 1
+    year_before = F.when(is_consecutive, F.lag("to_language").over(history))
     leavers = F.sum("users").over(Window.partitionBy("year", "from_language"))
     return (
-        favourites.withColumn("from_language", F.when(is_consecutive, F.lag("to_language").over(history)))
+        favourites.withColumn("from_language", year_before)
         .where(F.col("from_language").isNotNull())
         .groupBy("year", "from_language", "to_language")
         .agg(F.count("*").alias("users"))

@@ -24,7 +24,8 @@ RANKED_LANGUAGES = 20
 
 def language_popularity(events: DataFrame, max_rank: int = RANKED_LANGUAGES) -> DataFrame:
     """Rank the languages of each year by their number of events."""
-    return rank_languages(yearly_language_counts(events), max_rank).orderBy("year", "rank", "language")
+    ranked = rank_languages(yearly_language_counts(events), max_rank)
+    return ranked.orderBy("year", "rank", "language")
 
 
 def rank_languages(counts: DataFrame, max_rank: int = RANKED_LANGUAGES) -> DataFrame:

@@ -11,8 +11,9 @@ WITH repos AS (
     GROUP BY year, language
 ), scores AS (
     SELECT year, language,
-           round_even(coalesce(sum(amount / best * 20 ORDER BY metric) FILTER (best > 0), 0) * 100, 0)
-               / 100 AS health_score
+           round_even(
+               coalesce(sum(amount / best * 20 ORDER BY metric) FILTER (best > 0), 0) * 100, 0
+           ) / 100 AS health_score
     FROM (SELECT *, max(amount) OVER (PARTITION BY year, metric) AS best FROM metrics)
     GROUP BY year, language
 ), ranked AS (

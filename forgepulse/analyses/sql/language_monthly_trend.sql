@@ -4,8 +4,9 @@ WITH counts AS (
     GROUP BY ALL
 ), grid AS (
     SELECT language,
-           unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM counts))::DATE
-               AS month
+           unnest((
+               SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM counts
+           ))::DATE AS month
     FROM (SELECT DISTINCT language FROM counts)
 ), series AS (
     SELECT month, language, coalesce(n, 0) AS event_count

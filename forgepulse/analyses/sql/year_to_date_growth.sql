@@ -4,7 +4,8 @@ WITH counts AS (
     WHERE dayofyear(event_date) <= 119
     GROUP BY year, language
 ), compared AS (
-    SELECT year, language, coalesce(this.n, 0) AS event_count, coalesce(prev.n, 0) AS prev_year_count
+    SELECT year, language, coalesce(this.n, 0) AS event_count,
+           coalesce(prev.n, 0) AS prev_year_count
     FROM counts this
     FULL JOIN (SELECT year + 1 AS year, language, n FROM counts) prev USING (year, language)
 )

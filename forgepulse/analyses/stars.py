@@ -39,7 +39,7 @@ def star_distribution(events: DataFrame) -> DataFrame:
 
 
 def event_star_stats(events: DataFrame) -> DataFrame:
-    """Mean, population deviation and maximum of stars over events, so busy repositories weigh more."""
+    """Mean, population deviation and maximum of stars over events, not over repositories."""
     return events.groupBy("language").agg(
         F.avg("stars").alias("avg_stars"),
         F.stddev_pop("stars").alias("std_dev"),

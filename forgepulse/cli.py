@@ -27,6 +27,7 @@ from forgepulse.synthetic.generator import write_synthetic_log
 from forgepulse.synthetic.weights import read_profile
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
 
 STREAMS = {
     "language-popularity": (stream_events, log_jobs.start_language_popularity),
@@ -112,7 +113,8 @@ def refresh_ranking(spark: SparkSession, args: Arguments) -> None:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job on a folder in which log files or archives land."""
     read, start = STREAMS[args.job]
-    await_streams(start(read(spark, args.landing, args.files_per_batch), args.folder, args.interval))
+    arrivals = read(spark, args.landing, args.files_per_batch)
+    await_streams(start(arrivals, args.folder, args.interval))
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -132,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgepulse")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[[SparkSession, Arguments], None], *paths: str) -> argparse.ArgumentParser:
+    def command(run: Command, *paths: str) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)

@@ -13,6 +13,7 @@ from forgepulse.events.queries import clean_events
 def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events processed, languages shown and years covered."""
     counts = yearly_language_counts(clean_events(spark, data_dir))
+    # The yearly counts add up to the clean events, which saves a second pass over the log.
     cleaning = counts.select(F.col("event_count").alias("clean_records"))
     return views.overview_stats(rank_languages(counts), cleaning)
 

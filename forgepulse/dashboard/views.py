@@ -97,7 +97,7 @@ def health_leaders(health: DataFrame, n: int = 15) -> DataFrame:
 
 
 def ecosystem_radar(health: DataFrame, n: int = 5, pool: int = 15) -> DataFrame:
-    """The ``n`` healthiest languages on each health metric, in percent of the best of the ``pool``."""
+    """The ``n`` healthiest languages' metrics, in percent of the best among the top ``pool``."""
 
     def scaled(metric: str) -> Column:
         # Whole hundredths are exact as doubles, while a mean such as 2.11 is not.
@@ -110,7 +110,8 @@ def ecosystem_radar(health: DataFrame, n: int = 5, pool: int = 15) -> DataFrame:
 
 
 def _top_languages(result: DataFrame, n: int, measure: str, *others: str) -> DataFrame:
-    return leaderboard(result.select("language", measure, *others), [F.desc(measure), "language"], n)
+    shown = result.select("language", measure, *others)
+    return leaderboard(shown, [F.desc(measure), "language"], n)
 
 
 def _year_leaders(

@@ -7,6 +7,7 @@ from forgepulse.events.cleaning import event_date, flatten_events, is_clean
 from forgepulse.functions.dates import HOUR_SECONDS, archive_hour, time_slot
 from forgepulse.functions.measures import percent
 from forgepulse.functions.text import is_blank
+from forgepulse.schemas import ANALYSED_EVENT
 from forgepulse.sources.archives import parse_lines
 
 TEXT_FIELDS = ("type", "actor.login", "repo.name", "repo.language", "created_at")
@@ -72,7 +73,7 @@ def _is_empty(field: str) -> Column:
 
 
 def _classify(lines: DataFrame) -> DataFrame:
-    parsed = parse_lines(lines).select(
+    parsed = parse_lines(lines, ANALYSED_EVENT).select(
         "event.*",
         "line_id",
         "file_name",

@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT *, event_id IS NOT NULL AND line_id > min(line_id) OVER (PARTITION BY event_id) AS repeated
+    SELECT *,
+           event_id IS NOT NULL AND line_id > min(line_id) OVER (PARTITION BY event_id) AS repeated
     FROM {{archive_records}}
 ), hours AS (
     SELECT unnest(generate_series(min(archive_hour), max(archive_hour), INTERVAL 1 HOUR))

@@ -21,7 +21,9 @@ WITH documents AS (
 ), dated AS (
     SELECT *,
            year(try_cast(regexp_extract(created_at, '^\d{4}-\d\d-\d\d') AS DATE))::INT AS year,
-           CASE WHEN regexp_full_match(created_at, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)')
+           CASE WHEN regexp_full_match(
+                    created_at, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)'
+                )
                 THEN make_timestamp(epoch_us(try_cast(created_at AS TIMESTAMPTZ))) END AS event_time
     FROM fields
 )

@@ -12,8 +12,8 @@ def array_total(values: Column) -> Column:
 def most_common(values: Column) -> Column:
     """The commonest item of an array without nulls; ties go to the one that appears first."""
 
-    def standing(value: Column, first_seen: Column) -> Column:
+    def standing(value: Column, place: Column) -> Column:
         others = F.array_size(F.array_remove(values, value))
-        return F.struct(others.alias("others"), first_seen.alias("first_seen"), value.alias("value"))
+        return F.struct(others.alias("others"), place.alias("place"), value.alias("value"))
 
     return F.array_min(F.transform(F.array_distinct(values), standing))["value"]

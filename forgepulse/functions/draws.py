@@ -24,7 +24,7 @@ class Draws:
 
     def uniform(self, name: str) -> Column:
         """A double from 0 up to, but not including, 1."""
-        bits = F.xxhash64(self.key, F.lit(f"{self.seed}:{name}"))
+        bits = F.xxhash64(self.key, F.xxhash64(F.lit(f"{self.seed}:{name}")))
         return F.shiftrightunsigned(bits, 64 - _FRACTION_BITS) * 2.0**-_FRACTION_BITS
 
     def integer(self, name: str, low: Column | int, high: Column | int) -> Column:
@@ -45,7 +45,7 @@ class Draws:
         return F.get(items, (self.uniform(name) * F.array_size(items)).cast("int"))
 
     def weighted(self, name: str, options: Sequence[tuple[float, Column]]) -> Column:
-        """One of a few ``(weight, value)`` options, with a probability proportional to its weight."""
+        """One of a few ``(weight, value)`` options, chosen in proportion to the weights."""
         bounds = list(accumulate(weight for weight, _ in options))
         point = self.uniform(name) * bounds[-1]
         chosen = options[-1][1]

@@ -41,8 +41,9 @@ def contributor_churn(events: DataFrame, year: int = LAST_FULL_YEAR) -> DataFram
 
 
 def _user_years(events: DataFrame) -> DataFrame:
-    """Per user and active year: what was known by the year's end, and whether the next was silent."""
+    """Per user and active year: what was known by its end, and whether the next was silent."""
     so_far = Window.partitionBy("username").orderBy("year")
+    year_before, year_after = so_far.rangeBetween(-1, -1), so_far.rangeBetween(1, 1)
     month_bit = F.call_function("shiftleft", F.lit(1), F.month("date"))
     return (
         events.where(F.col("username").isNotNull())
@@ -56,11 +57,11 @@ def _user_years(events: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "prev_events": F.coalesce(F.max("events").over(so_far.rangeBetween(-1, -1)), F.lit(0)),
+                "prev_events": F.coalesce(F.max("events").over(year_before), F.lit(0)),
                 "all_events": F.sum("events").over(so_far),
                 "active_years": F.count("*").over(so_far),
                 "tenure": F.col("year") - F.min("year").over(so_far) + 1,
-                "churned": F.count("*").over(so_far.rangeBetween(1, 1)) == 0,
+                "churned": F.count("*").over(year_after) == 0,
             }
         )
     )

@@ -34,7 +34,8 @@ def language_trend_forecast(
     years = range(first_year, last_year + 1)
     middle = (first_year + last_year) / 2
     spread = sum((year - middle) ** 2 for year in years)
-    projected = F.col("mean") + F.col("slope") * (F.col("year") - middle)
+    future = F.sequence(F.lit(last_year + 1), F.lit(last_year + years_ahead))
+    projected = F.greatest(F.col("mean") + F.col("slope") * (F.col("year") - middle), F.lit(0.0))
     return (
         events.where(F.col("event_year").between(first_year, last_year))
         .groupBy("language")
@@ -42,8 +43,8 @@ def language_trend_forecast(
             (F.count("*") / len(years)).alias("mean"),
             (F.sum(F.col("event_year") - middle) / spread).alias("slope"),
         )
-        .withColumn("year", F.explode(F.sequence(F.lit(last_year + 1), F.lit(last_year + years_ahead))))
-        .select("language", "year", "slope", F.greatest(projected, F.lit(0.0)).alias("predicted_events"))
+        .withColumn("year", F.explode(future))
+        .select("language", "year", "slope", projected.alias("predicted_events"))
     )
 
 
@@ -63,12 +64,12 @@ def language_monthly_forecast(events: DataFrame, year: int = LAST_FULL_YEAR) ->
     )
     slope = F.coalesce(F.try_divide(xy - x * y, xx - x * x), F.lit(0.0))
     predicted = (level + SLOPE_DAMPING * slope * (step - level_step)) * F.col("season")
-    year_before = F.lag("actual_events", 12, 0).over(Window.partitionBy("language").orderBy("month"))
+    timeline = Window.partitionBy("language").orderBy("month")
     return series.select(
         "language",
         "month",
         "actual_events",
-        year_before.alias("baseline_events"),
+        F.lag("actual_events", 12, 0).over(timeline).alias("baseline_events"),
         F.greatest(predicted, F.lit(0.0)).alias("predicted_events"),
     ).where(F.year("month") == year)
 
@@ -79,7 +80,8 @@ def _monthly_series(events: DataFrame, year: int) -> DataFrame:
     """
     counts = monthly_language_counts(events.where(F.col("event_year") <= year))
     first_month = F.array_min(F.map_keys("series"))
-    known = pack_series(counts, ["language"], "month", "event_count").where(F.year(first_month) < year)
+    languages = pack_series(counts, ["language"], "month", "event_count")
+    known = languages.where(F.year(first_month) < year)
     months = F.sequence(
         F.min(first_month).over(Window.partitionBy()),
         F.make_date(F.lit(year), F.lit(12), F.lit(1)),

@@ -43,7 +43,8 @@ def repo_recommendations(events: DataFrame, year: int = LAST_FULL_YEAR, n: int =
         .groupBy("username", "repo_name")
         .agg((site_share + OWNER_WEIGHT * F.max("owner_score")).alias("score"))
     )
-    new = scored.join(contacts, ["username", "repo_name"], "left").where(F.col("attention").isNull())
+    checked = scored.join(contacts, ["username", "repo_name"], "left")
+    new = checked.where(F.col("attention").isNull())
     return first_per_group(new, ["username"], [F.desc("score"), "repo_name"], n).select(
         "username", "position", "repo_name", F.coalesce("hit", F.lit(False)).alias("hit")
     )
@@ -55,11 +56,12 @@ def _contacts(events: DataFrame, year: int) -> DataFrame:
     """
     last_seen = F.max(F.when(F.col("event_year") < year, event_date()))
     days_ago = F.datediff(F.make_date(F.lit(year), F.lit(1), F.lit(1)), last_seen)
+    attention = F.pow(0.5, days_ago / ATTENTION_HALF_LIFE_DAYS).cast("decimal(8, 7)")
     return (
         events.where(is_person(F.col("username")) & (F.col("event_year") <= year))
         .groupBy("username", "repo_name")
         .agg(
-            F.pow(0.5, days_ago / ATTENTION_HALF_LIFE_DAYS).cast("decimal(8, 7)").alias("attention"),
+            attention.alias("attention"),
             (F.year(last_seen) == year - 1).alias("is_recent"),
             (F.max("event_year") == year).alias("hit"),
         )

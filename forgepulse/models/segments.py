@@ -33,7 +33,8 @@ def _cluster(shares: DataFrame, k: int, seed: int) -> DataFrame:
     types = [row.event_type for row in commonest.take(MAX_MODEL_TYPES)]
     if not types:
         return shares.select("username", F.lit(0).alias("segment"))
-    vector = F.array(*(sum_or_zero(F.when(F.col("event_type") == t, F.col("share"))) for t in types))
+    kind, share = F.col("event_type"), F.col("share")
+    vector = F.array(*(sum_or_zero(F.when(kind == name, share)) for name in types))
     profiles = shares.groupBy("username").agg(array_to_vector(vector).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(profiles)
     return model.transform(profiles).select("username", "segment")

@@ -13,7 +13,9 @@ from forgepulse.operators.pagerank import pagerank
 from forgepulse.sources.storage import materialize
 
 
-def developer_influence(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def developer_influence(
+    events: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Rank accounts by PageRank, where acting on someone else's repository links to its owner.
 
     Attention from influential accounts thus counts for more than the same number of stars.

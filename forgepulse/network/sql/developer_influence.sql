@@ -5,7 +5,9 @@ WITH RECURSIVE links AS MATERIALIZED (
 ), accounts AS MATERIALIZED (
     SELECT username, count(*) FILTER (is_target) AS in_links,
            count(*) FILTER (NOT is_target) AS out_links, count(*) OVER () AS n
-    FROM (SELECT unnest([source, target]) AS username, unnest([false, true]) AS is_target FROM links)
+    FROM (
+        SELECT unnest([source, target]) AS username, unnest([false, true]) AS is_target FROM links
+    )
     GROUP BY username
 ), ranks AS (
     SELECT 0 AS iteration, *, 1 / n AS influence FROM accounts

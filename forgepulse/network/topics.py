@@ -14,7 +14,7 @@ from forgepulse.sources.storage import materialize
 
 
 def topic_cooccurrence(events: DataFrame) -> DataFrame:
-    """The pairs of topics that at least two repository names both have, with their Jaccard index."""
+    """The topic pairs that at least two repository names both have, with their Jaccard index."""
     pairs = overlapping_pairs(_tags(events).toDF("group", "item"))
     return pairs.toDF("topic_a", "topic_b", "repo_count", "similarity")
 
@@ -43,7 +43,9 @@ def topic_communities(events: DataFrame, seed: int = 0) -> DataFrame:
     return named.select("topic", "area", "area_topics", "repo_count")
 
 
-def topic_area_trends(events: DataFrame, areas: DataFrame, max_rank: int = RANKED_TOPICS) -> DataFrame:
+def topic_area_trends(
+    events: DataFrame, areas: DataFrame, max_rank: int = RANKED_TOPICS
+) -> DataFrame:
     """Rank each year's technology ``areas`` by the mentions of all their topics."""
     yearly = (
         yearly_topic_counts(events)

@@ -18,42 +18,41 @@ _WEIGHT_UNITS = 1_000_000
 def find_communities(
     edges: DataFrame, max_iterations: int = 20, tolerance: float = 0.03, seed: int = 0
 ) -> DataFrame:
-    """``node, community, strength`` for the undirected edges ``(a, b, weight)``.
+    """``node, community`` for the undirected edges ``(a, b, weight)``.
 
     Every node starts alone and keeps moving to the neighbouring community that it is tied to most,
     beyond what that community's size would give by chance (Barber and Clark, 2009). Without that
     correction a few ubiquitous nodes would draw everything into one community. The search ends
-    when at most a ``tolerance`` share of the nodes still wants to move. ``strength`` is a node's
-    share of all edge weight.
+    when at most a ``tolerance`` share of the nodes still wants to move.
     """
     whole = edges.withColumn("weight", F.ceil(F.col("weight") * _WEIGHT_UNITS))
     arcs = materialize(both_directions(whole, "weight"))
     nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
     node_count, total = nodes.agg(F.count("*"), F.sum("strength")).first()
     # A weightless loop tells each node its own community along with its neighbours'.
-    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"), "strength")
+    loops = nodes.withColumns({"neighbour": F.col("node"), "weight": F.lit(0)})
     arcs = materialize(arcs.join(nodes, "node").unionByName(loops))
 
     members = nodes.withColumn("community", F.col("node"))
+    best, current = F.col("best"), F.col("current")
     for iteration in range(max_iterations):
         moves = Draws(F.col("node"), seed).chance(f"move.{iteration}", _MOVING_SHARE)
-        choices = _choices(arcs, members, total)
-        members = materialize(
-            choices.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("current")))
-        )
-        if members.where(F.col("best") != F.col("current")).count() <= tolerance * node_count:
+        chosen = F.when(moves, best).otherwise(current)
+        members = materialize(_choices(arcs, members, total).withColumn("community", chosen))
+        if members.where(best != current).count() <= tolerance * node_count:
             break
-    return members.select("node", "community", (F.col("strength") / total).alias("strength"))
+    return members.select("node", "community")
 
 
 def _choices(arcs: DataFrame, members: DataFrame, total: int) -> DataFrame:
     """Each node's ``current`` community and the ``best`` one within its reach."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     neighbours = members.select(F.col("node").alias("neighbour"), "community")
+    is_loop = F.col("node") == F.col("neighbour")
     offers = (
         arcs.join(salted_join(neighbours, volumes, ["community"]), "neighbour")
         .groupBy("node", "strength", "community", "volume")
-        .agg(F.sum("weight").alias("tie"), F.bool_or(F.col("node") == F.col("neighbour")).alias("is_own"))
+        .agg(F.sum("weight").alias("tie"), F.bool_or(is_loop).alias("is_own"))
     )
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     gain = F.col("tie") - F.col("strength") / total * others_volume

@@ -9,16 +9,21 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 500_000
 
+# Pieces land in partitions at random, so it takes a few per partition to load them evenly.
+_PIECES_PER_PARTITION = 4
+
 
 def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """The keys with more than ``hot_rows`` rows, with their ``key_rows``, ready to broadcast.
+    """The keys with more than ``hot_rows`` rows, with the number of ``pieces`` to cut each into.
 
-    Only the ``MAX_HOT_KEYS`` largest are listed, which bounds the broadcast. Any other key holds
-    less than one ``MAX_HOT_KEYS``-th of the rows.
+    Only the ``MAX_HOT_KEYS`` largest are listed, so the result is safe to broadcast. Any other key
+    holds less than one ``MAX_HOT_KEYS``-th of the rows.
     """
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("key_rows"))
-    hot = sizes.where(F.col("key_rows") > hot_rows)
-    return F.broadcast(hot.orderBy(F.desc("key_rows"), *key).limit(MAX_HOT_KEYS))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_rows)
+    largest = hot.orderBy(F.desc("_rows"), *key).limit(MAX_HOT_KEYS)
+    pieces = F.least(F.ceil(F.col("_rows") / hot_rows), F.lit(_PIECES_PER_PARTITION * partitions))
+    return F.broadcast(largest.select(*key, pieces.alias("pieces")))
 
 
 def salted_join(
@@ -26,20 +31,18 @@ def salted_join(
     lookup: DataFrame,
     key: Sequence[str],
     how: str = "inner",
-    hot_rows: int = HOT_KEY_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads the hot keys of ``rows`` over many tasks.
 
     Adaptive execution cannot split a skewed join when one side is an aggregate by the same key,
-    or when small input yields much output. Here a hot key's rows are divided into pieces of about
-    ``hot_rows`` by a hash of their content, and its ``lookup`` rows are repeated for each piece.
+    or when small input yields much output. Here a hot key's rows are divided by a hash of their
+    content, and its ``lookup`` rows are repeated for each piece.
 
-    ``rows`` is read twice, so it should be cheap to read, and free of repeats.
+    Unless ``hot`` is given, ``rows`` is read a second time to find its :func:`hot_keys`.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(rows, key, hot_rows)
-    wanted = F.coalesce(F.ceil(F.col("key_rows") / hot_rows), F.lit(1))
-    pieces = F.least(wanted, F.lit(4 * partitions))
+    hot = hot_keys(rows, key) if hot is None else hot
+    pieces = F.coalesce("pieces", F.lit(1))
     divided = rows.join(hot, list(key), "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), pieces).alias("_piece")
     )

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.operators.joins import salted_join
+from forgepulse.operators.joins import hot_keys, salted_join
 from forgepulse.operators.ranking import first_per_group
 from forgepulse.sources.storage import materialize
 
@@ -31,12 +31,12 @@ def overlapping_pairs(memberships: DataFrame, large_group: int = LARGE_GROUP) ->
         # So a group that dwarfs the others is never paired at all.
         largest = large.groupBy("item").agg(F.max(F.struct("group_size", "group")).alias("top"))
         rest = large.join(largest.select("item", "top.group"), ["item", "group"], "left_anti")
-        pairs = salted_join(_side(rest, "a"), _side(rest, "b"), ["group"], hot_rows=large_group)
+        hot = hot_keys(rest, ["group"], large_group)
+        pairs = salted_join(_side(rest, "a"), _side(rest, "b"), ["group"], hot=hot)
         return pairs.where(_a_is_smaller())
 
-    return _overlaps(memberships, large_group, nominate).select(
-        F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), "shared", "similarity"
-    )
+    in_order = F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b")
+    return _overlaps(memberships, large_group, nominate).select(*in_order, "shared", "similarity")
 
 
 def nearest_items(memberships: DataFrame, n: int, large_group: int = LARGE_GROUP) -> DataFrame:
@@ -80,11 +80,11 @@ def _overlaps(
 
 def _with_sizes(memberships: DataFrame) -> DataFrame:
     """Add the item's ``size`` and the ``group_size``, and drop what is too small for any pair."""
-    distinct = materialize(memberships.select("item", "group").distinct())
-    items = distinct.groupBy("item").agg(F.count("*").alias("size"))
-    eligible = materialize(salted_join(distinct, items.where(F.col("size") >= _MIN_SHARED), ["item"]))
-    groups = eligible.groupBy("group").agg(F.count("*").alias("group_size"))
-    return materialize(salted_join(eligible, groups.where(F.col("group_size") > 1), ["group"]))
+    sized = distinct = materialize(memberships.select("item", "group").distinct())
+    for key, size in (("item", "size"), ("group", "group_size")):
+        sizes = distinct.groupBy(key).agg(F.count("*").alias(size)).where(F.col(size) > 1)
+        sized = salted_join(sized, sizes, [key], hot=hot_keys(distinct, [key]))
+    return materialize(sized)
 
 
 def _representatives(large: DataFrame, n: int) -> DataFrame:
@@ -100,7 +100,9 @@ def _representatives(large: DataFrame, n: int) -> DataFrame:
         .orderBy(F.desc("group_size"), "group")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    fingerprint = {f"path_{i}": F.bit_xor(F.xxhash64(F.lit(i), "group")).over(so_far) for i in (0, 1)}
+    fingerprint = {
+        f"path_{i}": F.bit_xor(F.xxhash64(F.lit(i), "group")).over(so_far) for i in (0, 1)
+    }
     paths = large.withColumns(fingerprint)
     return first_per_group(paths, ["group", *fingerprint], ["size", "item"], n + 1)
 
@@ -108,11 +110,12 @@ def _representatives(large: DataFrame, n: int) -> DataFrame:
 def _meetings_in(large: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per pair and large group that holds both, probing from the item with fewer groups."""
     groups_of_a = salted_join(pairs, large.select(F.col("item").alias("a"), "group"), ["a"])
-    return groups_of_a.join(large.select(F.col("item").alias("b"), "group"), ["b", "group"], "left_semi")
+    groups_of_b = large.select(F.col("item").alias("b"), "group")
+    return groups_of_a.join(groups_of_b, ["b", "group"], "left_semi")
 
 
 def _side(memberships: DataFrame, name: str) -> DataFrame:
-    return memberships.select("group", F.col("item").alias(name), F.col("size").alias(f"{name}_size"))
+    return memberships.select("group", "item", "size").toDF("group", name, f"{name}_size")
 
 
 def _a_is_smaller() -> Column:

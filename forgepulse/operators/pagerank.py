@@ -27,19 +27,16 @@ def pagerank(
     they are. An iteration shuffles only ranks, summed per target before they leave a task.
     """
     links = materialize(links.select("source", "target").distinct())
-    nodes = materialize(_degrees(links).withColumn("id", F.monotonically_increasing_id()))
+    nodes = materialize(_numbered_nodes(links, hot_rows))
     node_count = max(nodes.count(), 1)
+    everyone = F.lit(_EVERYONE).cast("bigint"), F.lit(node_count // hot_rows + 1)
+    flows = _flows(links, nodes, node_count, everyone, damping)
 
-    def pieces(flow_count: Column) -> Column:
-        return F.floor(flow_count / hot_rows) + 1
-
-    everyone = F.lit(_EVERYONE).cast("bigint"), pieces(F.lit(node_count))
-    flows = _flows(links, nodes.withColumn("pieces", pieces(F.col("out_links"))), everyone, damping, node_count)
     each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
     received = F.sum(F.col("value") * F.col("weight"))
-
     values = nodes.limit(1).select(*everyone, F.lit(1 / node_count)).toDF("id", "pieces", "value")
     with persisted(flows.repartition("id", "piece").sortWithinPartitions("id", "piece")) as flows:
+        # Filling the cache first tells Spark the real size of the flows when it plans the joins.
         flows.count()
         for iteration in range(1, iterations + 1):
             sent = values.select("id", "value", each_piece).join(flows, ["id", "piece"])
@@ -48,29 +45,45 @@ def pagerank(
                 values = materialize(values)
 
     equal_part = values.where(F.col("id") == _EVERYONE).select("value").scalar()
-    rank = F.coalesce("value", F.lit(0.0)) + equal_part
-    return nodes.join(values, "id", "left").select("node", "in_links", "out_links", rank.alias("rank"))
-
-
-def _degrees(links: DataFrame) -> DataFrame:
-    ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-    return ends.groupBy("node").agg(
-        F.count_if(F.col("end") == 1).alias("in_links"),
-        F.count_if(F.col("end") == 0).alias("out_links"),
+    rank = (F.coalesce("value", F.lit(0.0)) + equal_part).alias("rank")
+    return nodes.join(values, "id", "left").select("node", "in_links", "out_links", rank)
+
+
+def _numbered_nodes(links: DataFrame, hot_rows: int) -> DataFrame:
+    """Each node with its links, a numeric ``id`` and the number of ``pieces`` of its flows."""
+    return (
+        links.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
+        .groupBy("node")
+        .agg(
+            F.count_if(F.col("end") == 1).alias("in_links"),
+            F.count_if(F.col("end") == 0).alias("out_links"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("pieces", F.floor(F.col("out_links") / hot_rows) + 1)
     )
 
 
 def _flows(
-    links: DataFrame, nodes: DataFrame, everyone: tuple[Column, Column], damping: float, n: int
+    links: DataFrame,
+    nodes: DataFrame,
+    node_count: int,
+    everyone: tuple[Column, Column],
+    damping: float,
 ) -> DataFrame:
-    """The ``weight`` that passes from node ``id`` to node ``to`` for each unit of rank."""
-    columns = ("id", "pieces", "to", "to_pieces", "weight")
+    """The ``weight`` that passes from node ``id`` to node ``to`` for each unit of rank.
+
+    ``everyone`` is the id and the number of pieces of the extra node. Links and nodes are stored
+    tables, so adaptive execution can split their joins at a hub.
+    """
     sources = nodes.withColumnRenamed("node", "source")
     targets = nodes.select("node", "id", "pieces").toDF("target", "to", "to_pieces")
-    linked = links.join(sources, "source").join(targets, "target")
-    over_links = linked.withColumn("weight", damping / F.col("out_links")).select(*columns)
+    over_links = (
+        links.join(sources, "source")
+        .join(targets, "target")
+        .select("id", "pieces", "to", "to_pieces", (damping / F.col("out_links")).alias("weight"))
+    )
     jumping = F.when(F.col("out_links") > 0, 1 - damping).otherwise(1.0)
-    own = over_links.union(nodes.select("id", "pieces", *everyone, jumping / n))
+    own = over_links.union(nodes.select("id", "pieces", *everyone, jumping / node_count))
     combined = own.groupBy("to", "to_pieces").agg(F.sum("weight")).select(*everyone, "*")
     piece = F.pmod(F.xxhash64("to"), "pieces")
     return own.union(combined).withColumn("piece", piece).drop("pieces")

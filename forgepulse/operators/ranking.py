@@ -52,8 +52,8 @@ def with_positions(rows: DataFrame, order: Order) -> DataFrame:
     partitions = counted.groupBy("_partition").agg(
         F.count("*").alias("size"), F.max("_counter").alias("last_counter")
     )
-    last_position = F.sum("size").over(Window.orderBy("_partition"))
-    shifts = partitions.select("_partition", (last_position - F.col("last_counter")).alias("_shift"))
+    shift = F.sum("size").over(Window.orderBy("_partition")) - F.col("last_counter")
+    shifts = partitions.select("_partition", shift.alias("_shift"))
     return counted.join(F.broadcast(shifts), "_partition").select(
         *rows.columns, (F.col("_counter") + F.col("_shift")).alias("position")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import DAY_SECONDS, time_slot
 from forgepulse.operators.joins import HOT_KEY_ROWS, hot_keys
+from forgepulse.sources.storage import materialize
 
 
 def value_runs(
@@ -19,10 +20,10 @@ def value_runs(
     summary row per slice then tells how the slices' runs join up and how they are numbered.
     """
     hot = hot_keys(observations, ["key"], hot_rows)
-    is_hot = F.col("key_rows").isNotNull()
+    is_hot = F.col("pieces").isNotNull()
     time_slice = F.when(is_hot, time_slot(F.col("time"), slice_seconds)).otherwise(0)
     sliced = observations.distinct().join(hot, "key", "left").withColumn("slice", time_slice)
-    pieces = _runs_within_slices(sliced)
+    pieces = materialize(_runs_within_slices(sliced))
     return (
         pieces.join(_slice_links(pieces), ["key", "slice"])
         .groupBy("key", (F.col("runs_before") + F.col("run")).cast("int").alias("version"), "value")

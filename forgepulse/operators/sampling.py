@@ -45,7 +45,8 @@ def _stretches(weights: DataFrame, category: Sequence[str], by: Sequence[str]) -
         .withColumn("_to", F.col("_reach") / F.max("_reach").over(group))
         .withColumn("_from", F.lag("_to", default=0.0).over(in_order))
         .withColumn("_cell", F.explode(F.sequence(_cell(F.col("_from")), _cell(F.col("_to")))))
-        .select(*(F.col(name).alias(f"_by_{name}") for name in by), "_cell", "_from", "_to", *category)
+        .select(*by, "_cell", "_from", "_to", *category)
+        .withColumnsRenamed({name: f"_by_{name}" for name in by})
     )
 
 

@@ -19,7 +19,9 @@ _LAKE, _QUARANTINE = "lake", "quarantine"
 _LAYOUT = ("zone", "outcome", "event_year")
 
 
-def validate_events(raw: DataFrame, min_year: int = FIRST_YEAR, max_year: int = LAST_YEAR) -> DataFrame:
+def validate_events(
+    raw: DataFrame, min_year: int = FIRST_YEAR, max_year: int = LAST_YEAR
+) -> DataFrame:
     """Add each nested event's ``outcome``: the first check that it fails, or ``"stored"``.
 
     Events that get as far as the check of their year also get that ``event_year``.

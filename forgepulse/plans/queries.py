@@ -1,4 +1,7 @@
-"""The batch jobs, run on the tables of a data folder. Each returns what it stored in scratch space."""
+"""The batch jobs, run on the tables of a data folder.
+
+Each returns what its job has stored in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

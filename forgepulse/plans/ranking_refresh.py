@@ -15,6 +15,7 @@ from forgepulse.analyses.languages import rank_languages
 from forgepulse.analyses.rollups import yearly_language_counts
 from forgepulse.events.cleaning import clean_events, flatten_events
 from forgepulse.operators.joins import broadcast_if_small
+from forgepulse.schemas import ANALYSED_EVENT
 from forgepulse.sources.archives import latest_deliveries
 from forgepulse.sources.keyed_table import KeyedTable
 from forgepulse.sources.results import write_result
@@ -25,7 +26,7 @@ _LATE_COLUMNS = ("event_id", "event_year", "language")
 
 
 def store_ranking(log: DataFrame, folder: str) -> None:
-    """Build the ranking afresh from the nested events of the log, forgetting earlier late events."""
+    """Build the ranking afresh from the log's nested events, forgetting earlier late events."""
     spark = log.sparkSession
     counts = yearly_language_counts(clean_events(flatten_events(log)))
     write_result(counts, folder, "log_counts", "parquet")
@@ -42,7 +43,7 @@ def refresh_ranking(log: DataFrame, lines: DataFrame, folder: str) -> list[int]:
     again, also after a stop midway, gives the same ranking.
     """
     spark = log.sparkSession
-    arrivals = clean_events(flatten_events(latest_deliveries(lines)))
+    arrivals = clean_events(flatten_events(latest_deliveries(lines, ANALYSED_EVENT)))
     arrivals = materialize(arrivals.select(*_LATE_COLUMNS))
     arrived_ids = broadcast_if_small(arrivals.select("event_id"))
 

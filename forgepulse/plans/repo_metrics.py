@@ -7,6 +7,7 @@ from forgepulse.analyses.repositories import activity_scores
 from forgepulse.analyses.rollups import REPOSITORY, merge_repository_metrics, repository_metrics
 from forgepulse.events.cleaning import clean_events, flatten_events
 from forgepulse.operators.joins import broadcast_if_small
+from forgepulse.schemas import ANALYSED_EVENT
 from forgepulse.sources.archives import parse_lines
 from forgepulse.sources.keyed_table import KeyedTable
 from forgepulse.sources.storage import materialize
@@ -48,8 +49,8 @@ def upsert_archive_days(lines: DataFrame, table: KeyedTable) -> None:
     """
     days = lines.select(F.substring("file_name", 1, 10)).distinct()
     for (day,) in sorted(days.collect()):
-        events = parse_lines(lines.where(F.col("file_name").startswith(day))).select("event.*")
-        upsert_batch(events, table, day)
+        parsed = parse_lines(lines.where(F.col("file_name").startswith(day)), ANALYSED_EVENT)
+        upsert_batch(parsed.select("event.*"), table, day)
 
 
 def read_metrics(table: KeyedTable) -> DataFrame:

@@ -11,6 +11,7 @@ from forgepulse.analyses import contributors, ecosystem, languages, repositories
 from forgepulse.analyses.rollups import repository_metrics, yearly_language_counts
 from forgepulse.events import cleaning
 from forgepulse.functions.measures import sum_or_zero
+from forgepulse.schemas import ANALYSED_EVENT
 from forgepulse.sources.archives import read_archive
 from forgepulse.sources.event_log import read_events
 from forgepulse.sources.results import read_result, write_results
@@ -33,7 +34,8 @@ ANALYSES = {
     ),
     "top_repos": Result(
         repositories.top_repos,
-        "repo_name string, language string, max_stars bigint, max_forks bigint, total_events bigint",
+        "repo_name string, language string, max_stars bigint, max_forks bigint,"
+        " total_events bigint",
         "total_events",
     ),
     "topic_trends": Result(
@@ -84,12 +86,12 @@ RESULTS = {**ANALYSES, "cleaning_report": CLEANING_REPORT}
 
 def run_trend_report(spark: SparkSession, input_path: str, output_folder: str) -> None:
     """Publish the report for an event log of JSON lines."""
-    publish_report(read_events(spark, input_path), output_folder)
+    publish_report(read_events(spark, input_path, ANALYSED_EVENT), output_folder)
 
 
 def run_archive_report(spark: SparkSession, archive_folder: str, output_folder: str) -> None:
     """Publish the report for a folder of hourly archives. Malformed lines count as removed."""
-    publish_report(read_archive(spark, archive_folder), output_folder)
+    publish_report(read_archive(spark, archive_folder, schema=ANALYSED_EVENT), output_folder)
 
 
 def publish_report(
@@ -114,7 +116,9 @@ def publish_report(
 
 def read_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The stored results by name. A missing one is empty."""
-    return {name: read_result(spark, folder, name, result.schema) for name, result in RESULTS.items()}
+    return {
+        name: read_result(spark, folder, name, result.schema) for name, result in RESULTS.items()
+    }
 
 
 def ranking_with_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +131,7 @@ def ranking_with_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_report(spark: SparkSession, folder: str) -> DataFrame:
-    """``result, row_count, control_total`` for what is stored, to reconcile a run with its input."""
+    """``result, row_count, control_total`` of what is stored, to reconcile it with the input."""
     summaries = (
         rows.agg(
             F.lit(name).alias("result"),

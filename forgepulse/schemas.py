@@ -14,6 +14,20 @@ EVENT = """
     created_at string
 """
 
+# The part of an event that the analyses read. Spark prunes nested Parquet fields by itself, but
+# not nested JSON fields, so jobs that store no whole events parse with this schema.
+ANALYSED_EVENT = """
+    id string,
+    type string,
+    actor struct<login: string>,
+    repo struct<
+        name: string, language: string, stars: bigint, forks: bigint, topics: array<string>,
+        open_issues: bigint
+    >,
+    payload struct<size: bigint>,
+    created_at string
+"""
+
 ARCHIVE_LINE = "line_id bigint, file_name string, line_text string"
 
 ACCOUNT_USER = """

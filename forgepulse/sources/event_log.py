@@ -6,16 +6,18 @@ from forgepulse import schemas
 from forgepulse.sources.tables import KEEP_OLD_FILES
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+def read_events(spark: SparkSession, path: str, schema: str = schemas.EVENT) -> DataFrame:
     """Read a log file or a folder of them.
 
     Absent fields and values of the wrong type are null. A malformed line becomes a row of nulls,
     so cleaning removes it and the cleaning report counts it.
     """
-    return spark.read.schema(schemas.EVENT).json(path)
+    return spark.read.schema(schema).json(path)
 
 
-def stream_events(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_events(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read the log files that land in ``folder`` as a stream."""
     reader = spark.readStream.schema(schemas.EVENT).options(**KEEP_OLD_FILES)
     if files_per_batch:

@@ -24,7 +24,7 @@ def child(folder: str, name: str) -> str:
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop ``FileSystem`` and ``Path`` of ``path``, with the session's credentials."""
+    """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 

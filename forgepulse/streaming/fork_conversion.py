@@ -43,14 +43,15 @@ def _match_forks(moments: DataFrame, horizon: Column) -> DataFrame:
 
 
 def _list_forks(moments: DataFrame) -> DataFrame:
-    return moments.where("is_fork").select(
-        "username", "repo_name", F.col("event_time").alias("forked_at"), "pull_request_at", "is_open"
-    )
+    forks = moments.where("is_fork").withColumnRenamed("event_time", "forked_at")
+    return forks.select("username", "repo_name", "forked_at", "pull_request_at", "is_open")
 
 
 FORK_TO_PULL_REQUEST = SettlingJob(
     evidence=_forks_and_requests,
     assess=_match_forks,
     report=_list_forks,
-    result_schema="username string, repo_name string, forked_at timestamp, pull_request_at timestamp",
+    result_schema="""
+        username string, repo_name string, forked_at timestamp, pull_request_at timestamp
+    """,
 )

@@ -1,8 +1,8 @@
 """The live stream: archive lines that arrive in the order of their hours.
 
-An event is *accepted* if its own time lies in the hour of its file or the two hours before. Judging
-lateness by the file, not by Spark's watermark, makes the results independent of batch boundaries,
-and keeps an event from a wrong clock from pushing the watermark into the future.
+An event is *accepted* if its own time lies in the hour of its file or the two hours before.
+Measuring lateness by the file, not by Spark's watermark, makes the results independent of batch
+boundaries, and keeps a wrong clock from pushing the watermark into the future.
 """
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from forgepulse.events.cleaning import flatten_events
 from forgepulse.functions.dates import HOUR_SECONDS, archive_hour, time_slot, zoned_time
+from forgepulse.schemas import ANALYSED_EVENT
 from forgepulse.sources.archives import parse_records
 
 MAX_DELAY_HOURS = 2
 
 
 def accepted_events(lines: DataFrame) -> DataFrame:
-    """The accepted flat events, with ``commits``, ``event_time`` and their file's ``archive_hour``."""
+    """The accepted flat events, with ``commits``, ``event_time`` and ``archive_hour``."""
     times = ("event_time", "archive_hour")
-    accepted = _judged(lines).where(F.col("reason").isNull()).select("event.*", *times)
+    accepted = _with_reason(lines).where(F.col("reason").isNull()).select("event.*", *times)
     return flatten_events(accepted, commits="payload.size", **{name: name for name in times})
 
 
@@ -32,11 +33,12 @@ def watermarked_events(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_text, reason`` for the non-blank lines that aren't accepted."""
-    return _judged(lines).where(F.col("reason").isNotNull()).select("file_name", "line_text", "reason")
+    rejected = _with_reason(lines).where(F.col("reason").isNotNull())
+    return rejected.select("file_name", "line_text", "reason")
 
 
-def _judged(lines: DataFrame) -> DataFrame:
-    timed = parse_records(lines).withColumns(
+def _with_reason(lines: DataFrame) -> DataFrame:
+    timed = parse_records(lines, ANALYSED_EVENT).withColumns(
         {
             "event_time": zoned_time(F.col("event.created_at")),
             "archive_hour": archive_hour(F.col("file_name")),

@@ -28,7 +28,9 @@ _SNAPSHOT = """
 """
 
 
-def start_language_popularity(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_language_popularity(
+    raw: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Publish the current yearly language ranking after every batch.
 
     The state is one count per year and language.
@@ -54,7 +56,8 @@ def start_clean_events(raw: DataFrame, folder: str, interval: str | None = None)
     """
     first_deliveries = clean_events(flatten_events(raw)).dropDuplicates(["event_id"])
     sink = first_deliveries.writeStream.format("parquet").option("path", child(folder, "events"))
-    return start_stream(raw.sparkSession, sink, child(folder, "checkpoint"), interval, large_state=True)
+    checkpoint = child(folder, "checkpoint")
+    return start_stream(raw.sparkSession, sink, checkpoint, interval, large_state=True)
 
 
 def read_clean_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +65,9 @@ def read_clean_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, child(folder, "events"), _CLEAN_EVENT, "parquet")
 
 
-def start_repo_snapshots(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_repo_snapshots(
+    raw: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each repository name's latest snapshot, by event time and then id, in a table.
 
     A late event never overwrites a newer one. Each task passes on only its own latest snapshot of

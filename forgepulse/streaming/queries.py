@@ -17,48 +17,55 @@ from forgepulse.streaming.trending_topics import read_trending_topics, start_tre
 
 def stream_language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly language ranking after the whole log has streamed in."""
-    events, folder = stream_table(spark, data_dir, "repo_events"), scratch_folder(spark, "ranking")
+    events = stream_table(spark, data_dir, "repo_events")
+    folder = scratch_folder(spark, "ranking")
     log_jobs.start_language_popularity(events, folder).awaitTermination()
     return log_jobs.read_language_popularity(spark, folder)
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event of the streamed log, once."""
-    events, folder = stream_table(spark, data_dir, "repo_events"), scratch_folder(spark, "clean")
+    events = stream_table(spark, data_dir, "repo_events")
+    folder = scratch_folder(spark, "clean")
     log_jobs.start_clean_events(events, folder).awaitTermination()
     return log_jobs.read_clean_events(spark, folder).drop("forks", "open_issues", "topics")
 
 
 def stream_repo_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's latest snapshot in the streamed log."""
-    events, folder = stream_table(spark, data_dir, "repo_events"), scratch_folder(spark, "repos")
+    events = stream_table(spark, data_dir, "repo_events")
+    folder = scratch_folder(spark, "repos")
     log_jobs.start_repo_snapshots(events, folder).awaitTermination()
     return log_jobs.read_repo_snapshots(spark, folder)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and commits per hour and kind of event in the streamed archives."""
-    lines, folder = stream_table(spark, data_dir, "archive_lines"), scratch_folder(spark, "hourly")
+    lines = stream_table(spark, data_dir, "archive_lines")
+    folder = scratch_folder(spark, "hourly")
     await_streams(start_hourly_activity(lines, folder))
     return read_hourly_activity(spark, folder)
 
 
 def stream_trending_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top topics of every six-hour window in the streamed archives."""
-    lines, folder = stream_table(spark, data_dir, "archive_lines"), scratch_folder(spark, "topics")
+    lines = stream_table(spark, data_dir, "archive_lines")
+    folder = scratch_folder(spark, "topics")
     start_trending_topics(lines, folder).awaitTermination()
     return read_trending_topics(spark, folder)
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's working sessions in the streamed archives."""
-    lines, folder = stream_table(spark, data_dir, "archive_lines"), scratch_folder(spark, "sessions")
+    lines = stream_table(spark, data_dir, "archive_lines")
+    folder = scratch_folder(spark, "sessions")
     ACTOR_SESSIONS.start(lines, folder).awaitTermination()
     return ACTOR_SESSIONS.read(spark, folder).drop("is_open")
 
 
 def stream_fork_to_pull_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fork in the streamed archives, with the pull request that followed within a day."""
-    lines, folder = stream_table(spark, data_dir, "archive_lines"), scratch_folder(spark, "forks")
+    lines = stream_table(spark, data_dir, "archive_lines")
+    folder = scratch_folder(spark, "forks")
     FORK_TO_PULL_REQUEST.start(lines, folder).awaitTermination()
     return FORK_TO_PULL_REQUEST.read(spark, folder).drop("is_open")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import add_seconds, time_slot
+from forgepulse.operators.joins import salted_join
 from forgepulse.streaming.settling import SettlingJob
 
 # A longer pause starts a new session.
@@ -31,6 +32,7 @@ def _activity_per_slot(events: DataFrame) -> DataFrame:
 
 def _assign_sessions(activity: DataFrame, horizon: Column) -> DataFrame:
     timeline = Window.partitionBy("username").orderBy("slot")
+    session = Window.partitionBy("username", "started_at")
     deadline = add_seconds(F.lag("slot_end").over(timeline), MAX_GAP_SECONDS)
     is_start = deadline.isNull() | (F.col("slot_start") > deadline)
     slots = (
@@ -38,10 +40,10 @@ def _assign_sessions(activity: DataFrame, horizon: Column) -> DataFrame:
         .agg(F.min("first_at").alias("slot_start"), F.max("last_at").alias("slot_end"))
         .withColumn("started_at", F.when(is_start, F.col("slot_start")))
         .withColumn("started_at", F.max("started_at").over(timeline))
-        .withColumn("ended_at", F.max("slot_end").over(Window.partitionBy("username", "started_at")))
+        .withColumn("ended_at", F.max("slot_end").over(session))
         .withColumn("is_open", add_seconds(F.col("ended_at"), MAX_GAP_SECONDS) >= horizon)
     )
-    return activity.join(slots.drop("slot_start", "slot_end"), ["username", "slot"])
+    return salted_join(activity, slots.drop("slot_start", "slot_end"), ["username", "slot"])
 
 
 def _sum_up_sessions(activity: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH live AS (
-    SELECT * FROM {{archive_records}} WHERE is_live AND username IS NOT NULL AND repo_name IS NOT NULL
+    SELECT *
+    FROM {{archive_records}}
+    WHERE is_live AND username IS NOT NULL AND repo_name IS NOT NULL
 )
 SELECT fork.username, fork.repo_name, fork.event_time AS forked_at,
        min(request.event_time) AS pull_request_at

@@ -10,7 +10,7 @@ from forgepulse.functions.dates import HOUR_SECONDS, time_slot
 from forgepulse.operators.ranking import top_ranks
 from forgepulse.sources.keyed_table import KeyedTable
 from forgepulse.sources.storage import child, persisted
-from forgepulse.streaming.live_events import watermarked_events
+from forgepulse.streaming.live_events import MAX_DELAY_HOURS, watermarked_events
 from forgepulse.streaming.runner import start_stream
 
 
@@ -35,10 +35,15 @@ def start_trending_topics(
     def publish(changed: DataFrame, _: int) -> None:
         with persisted(changed):
             first, last = changed.agg(F.min("hour"), F.max("hour")).first()
-            if first is not None:
-                hourly.upsert(changed)
-                windows = _window_counts(hourly.read(), first - window_hours + 1, last, window_hours)
-                rankings.upsert(top_ranks(windows, "window_start", "mentions", max_rank))
+            if first is None:
+                return
+            first_start = first - window_hours + 1
+            # Hours that no late event can share a window with are forgotten. Counts only grow.
+            needed = hourly.read().where(F.col("hour") >= first_start - MAX_DELAY_HOURS)
+            merged = needed.union(changed).groupBy("hour", "topic")
+            hourly.replace(merged.agg(F.max("count").alias("count")))
+        windows = _window_counts(hourly.read(), first_start, last, window_hours)
+        rankings.upsert(top_ranks(windows, "window_start", "mentions", max_rank))
 
     counts = (
         topic_mentions(watermarked_events(lines), "event_time")

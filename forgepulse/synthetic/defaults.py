@@ -37,7 +37,8 @@ def default_profile(spark: SparkSession) -> Profile:
     languages = sorted({name for names in LANGUAGES_BY_YEAR.values() for name in names})
     rows = {
         "year_weights": [
-            (year, YEARLY_GROWTH ** (year - FIRST_YEAR) * _days(year), _days(year)) for year in years
+            (year, YEARLY_GROWTH ** (year - FIRST_YEAR) * _days(year), _days(year))
+            for year in years
         ],
         "language_weights": [
             (year, name, 1 / place)
@@ -51,7 +52,8 @@ def default_profile(spark: SparkSession) -> Profile:
             *(("year", str(year), _topics_of(f"trend{year}")) for year in years),
         ],
     }
-    return Profile(**{name: spark.createDataFrame(rows[name], schemas.TABLES[name]) for name in rows})
+    tables = {name: spark.createDataFrame(rows[name], schemas.TABLES[name]) for name in rows}
+    return Profile(**tables)
 
 
 def _days(year: int) -> int:

@@ -36,11 +36,11 @@ FLAG_CHANCES = {"is_fork": 0.25, "has_wiki": 0.40, "has_issues": 0.85}
 LICENSED_CHANCE = 5 / 7
 
 # The values that the log's license and action fields take.
-LICENSES = ("MIT", "Apache-2.0", "GPL-3.0", "BSD-3-Clause", "ISC")
-ACTIONS = ("created", "started", "published", "opened", "closed")
+LICENSES = ["MIT", "Apache-2.0", "GPL-3.0", "BSD-3-Clause", "ISC"]
+ACTIONS = ["created", "started", "published", "opened", "closed"]
 # Invented words for repository names.
-ADJECTIVES = ("amber", "brisk", "calm", "deft", "eager", "frugal", "gentle", "hardy", "keen", "lucid")
-NOUNS = ("anvil", "beacon", "compass", "dynamo", "easel", "ferry", "gimbal", "harbor", "ingot", "jetty")
+ADJECTIVES = ["amber", "brisk", "calm", "deft", "eager", "frugal", "gentle", "hardy", "keen"]
+NOUNS = ["anvil", "beacon", "compass", "dynamo", "easel", "ferry", "gimbal", "harbor", "ingot"]
 
 
 def synthesize_events(
@@ -55,30 +55,32 @@ def synthesize_events(
     rows = assign_weighted(rows, profile.year_weights, "number", seed=seed)
     rows = assign_weighted(rows, languages, "number", by=["year"], seed=seed)
     rows = assign_weighted(rows, profile.type_weights, "number", seed=seed)
-    rows = assign_topics(rows, profile.topic_vocabulary, "number", seed)
-
+    # Drawn before the topic joins: in one projection, the generated code is too long for the JIT.
     draws = Draws(F.col("number"), seed)
     rows = rows.withColumns(
         {
             "login": _text("user", draws.integer("login", 1, LOGINS)),
+            "adjective": draws.item("adjective", F.lit(ADJECTIVES)),
+            "noun": draws.item("noun", F.lit(NOUNS)),
             "stars": draws.tiered("stars", STAR_TIERS),
+            "created_at": _created_at(draws),
         }
-    ).withColumn("repo_name", _text(F.col("login"), "/", _project_name(draws)))
-    return rows.select(
+    )
+    return assign_topics(rows, profile.topic_vocabulary, "number", seed).select(
         F.col("number").cast("string").alias("id"),
         "type",
         _actor(draws).alias("actor"),
         _repo(draws).alias("repo"),
         _payload(draws).alias("payload"),
         F.lit(True).alias("public"),
-        _created_at(draws).alias("created_at"),
+        "created_at",
     )
 
 
 def write_synthetic_log(
     spark: SparkSession, n_rows: int, folder: str, seed: int = 0, profile: Profile | None = None
 ) -> None:
-    """Write ``n_rows`` synthetic events to a new ``folder``, as JSON lines that the report reads."""
+    """Write ``n_rows`` synthetic events to a new ``folder`` as JSON lines, ready for the report."""
     write_events(synthesize_events(spark, n_rows, seed, profile), folder)
 
 
@@ -89,16 +91,16 @@ def _actor(draws: Draws) -> Column:
 
 
 def _repo(draws: Draws) -> Column:
-    stars = F.col("stars")
+    name, stars = _text(F.col("login"), "/", _project_name(draws)), F.col("stars")
     low, high = FORK_RATIO
     ratio = low + (high - low) * draws.uniform("forks") + FORK_NOISE * draws.normal("forks.noise")
     growth_kb = F.floor(F.log1p(stars) * draws.integer("size.growth", 10, 100))
     subject = F.coalesce(F.get("topics", 0), F.lit("general use"))
-    license_name = draws.item("license", F.lit(list(LICENSES)))
+    license_name = draws.item("license", F.lit(LICENSES))
     return F.struct(
         draws.integer("repo.id", 1_000_000, 99_999_999).alias("id"),
-        F.col("repo_name").alias("name"),
-        _text("https://api.example.com/repos/", F.col("repo_name")).alias("url"),
+        name.alias("name"),
+        _text("https://api.example.com/repos/", name).alias("url"),
         _text(F.col("language"), " code for ", subject).alias("description"),
         "language",
         stars,
@@ -112,8 +114,7 @@ def _repo(draws: Draws) -> Column:
 
 
 def _project_name(draws: Draws) -> Column:
-    adjective = draws.item("name.adjective", F.lit(list(ADJECTIVES)))
-    noun = draws.item("name.noun", F.lit(list(NOUNS)))
+    adjective, noun = F.col("adjective"), F.col("noun")
     patterns = [
         (0.3, _text(adjective, "-", noun)),
         (0.3, _text(adjective, noun, draws.integer("name.number", 1, 99))),
@@ -128,7 +129,7 @@ def _payload(draws: Draws) -> Column:
         is_push = F.col("type") == "PushEvent"
         return F.when(is_push, draws.integer(f"payload.{name}", 1, most)).otherwise(0).alias(name)
 
-    action = draws.item("action", F.lit(list(ACTIONS)))
+    action = draws.item("action", F.lit(ACTIONS))
     return F.struct(action.alias("action"), commits("size", 20), commits("distinct_size", 10))
 
 

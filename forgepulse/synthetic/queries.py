@@ -39,5 +39,6 @@ def synthesize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a synthetic log as large as the real one, and return its flat events."""
     folder = child(scratch_folder(spark, "synthetic"), "log")
     n_rows = read_table(spark, data_dir, "repo_events").count()
-    generator.write_synthetic_log(spark, n_rows, folder, profile=weights.read_profile(spark, data_dir))
+    profile = weights.read_profile(spark, data_dir)
+    generator.write_synthetic_log(spark, n_rows, folder, profile=profile)
     return cleaning.flatten_events(read_events(spark, folder))

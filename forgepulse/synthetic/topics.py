@@ -1,6 +1,6 @@
 """Random topic lists that fit an event's language and year."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.draws import Draws
@@ -33,12 +33,12 @@ def assign_topics(
         listed = listed.join(F.broadcast(own) if is_small else own, matches, "left").drop("_key")
     listed = listed.withColumn("_generic", generic)
 
-    draws = Draws(F.col(key), seed)
-    counts = DRAW_COUNTS if draw_count is None else ((1.0, draw_count, draw_count),)
-    sources = [(weight, F.coalesce(f"_{scope}", "_generic")) for scope, weight in SCOPE_WEIGHTS.items()]
-    drawn = [
-        draws.item(f"topic.{i}", draws.weighted(f"topic.{i}.scope", sources))
-        for i in range(max(1, *(most for _, _, most in counts)))
-    ]
-    used = F.slice(F.array(*drawn), 1, draws.tiered("topic.count", counts).cast("int"))
-    return listed.select(*rows.columns, F.array_distinct(used).alias("topics"))
+    def draw_topic(row_key: Column, number: Column) -> Column:
+        draws = Draws(F.xxhash64(row_key, number), seed)
+        scopes = [(w, F.coalesce(f"_{scope}", "_generic")) for scope, w in SCOPE_WEIGHTS.items()]
+        return draws.item("topic", draws.weighted("topic.scope", scopes))
+
+    by_chance = Draws(F.col(key), seed).tiered("topic.count", DRAW_COUNTS).cast("int")
+    one_per_draw = F.array_repeat(key, by_chance if draw_count is None else draw_count)
+    topics = F.array_distinct(F.transform(one_per_draw, draw_topic))
+    return listed.select(*rows.columns, topics.alias("topics"))

@@ -42,8 +42,9 @@ def interpolate_weights(weights: DataFrame, years: DataFrame, key: str = "langua
         {"before": F.coalesce(last_known, next_known), "after": F.coalesce(next_known, last_known)}
     ).where("is_wanted")
 
-    ends = spans.select(year, before, after, F.explode(F.array_distinct(F.array(before, after))).alias("end"))
-    start, finish = (sum_or_zero(F.when(F.col("end") == end, F.col("weight"))) for end in (before, after))
+    ends = spans.withColumn("end", F.explode(F.array_distinct(F.array(before, after))))
+    start = sum_or_zero(F.when(F.col("end") == before, F.col("weight")))
+    finish = sum_or_zero(F.when(F.col("end") == after, F.col("weight")))
     progress = F.coalesce(F.try_divide(year - before, after - before), F.lit(0.0))
     return (
         ends.join(weights.withColumnRenamed("year", "end"), "end")

@@ -13,7 +13,7 @@ LOGINS = [None, "", "Ann", "ann", "zoë", "🧶", "ｚ", "ci[bot]", *(f"u{i}" fo
 NAMES = [None, "", "solo", "/x", "ann/a/b", *(f"u{i % 30}/r{i}" for i in range(130))]
 LANGUAGES = [None, "", "Go", "go", "Go ", "N/A", "Ü", *(f"L{i}" for i in range(24))]
 KINDS = [None, "", "PushEvent", "PushEvent", "PullRequestEvent", "ForkEvent", "WatchEvent"]
-TOPICS = [None, "", " ", "API", "api", " api", "Ångström", "ångström", *(f"t{i}" for i in range(25))]
+TOPICS = [None, "", " ", "API", "api", " api", "Åland", "åland", *(f"t{i}" for i in range(25))]
 COUNTS = [None, -3, 0, 0, 1, 1, 2, 10, 11, 100, 1001, 50_000, 50_001, 3_000_000_000]
 ODD_TIMES = [
     None,
@@ -51,7 +51,12 @@ def awkward_tables(seed=0):
         "account_repos": _with_repeats(rng, [_listing(rng, name) for name in _listed_names()]),
         "account_events": _with_repeats(rng, [_recent_event(rng, i) for i in range(500)]),
         "lookup_replies": [_lookup(rng, i) for i in range(300)],
-        "language_weights": [(2012, "C", 2.0), (2017, "C", 1.0), (2017, "Go", 0.5), (2021, "", 3.0)],
+        "language_weights": [
+            (2012, "C", 2.0),
+            (2017, "C", 1.0),
+            (2017, "Go", 0.5),
+            (2021, "", 3.0),
+        ],
         "year_weights": [(2016, 1.0, 366), (2019, 2.0, 1), (2026, 1.0, 119)],
         "type_weights": [("PushEvent", 3.0), ("", 1.0)],
         "topic_vocabulary": [

@@ -28,7 +28,10 @@ def test_an_absent_folder_reads_as_an_empty_table(records):
     assert records.events.columns == ["username", "id", "type", "created_at"]
     assert_rows(
         account_inventory(*records),
-        [("ann", True, None, "", 102, 0, 203, 0, None), ("bob", True, None, None, 0, 0, 0, 0, None)],
+        [
+            ("ann", True, None, "", 102, 0, 203, 0, None),
+            ("bob", True, None, None, 0, 0, 0, 0, None),
+        ],
     )
 
 

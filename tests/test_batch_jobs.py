@@ -102,7 +102,8 @@ def test_the_lake_and_the_quarantine_hold_every_row_whole(spark, awkward_data, t
     folder, log = str(tmp_path), read_table(spark, awkward_data, "repo_events")
     event_lake.load_event_lake(raw_frame(spark, in_year(2019) + in_year(1999)), folder)
     event_lake.load_event_lake(log, folder)
-    lake, quarantine = event_lake.read_lake(spark, folder), event_lake.read_quarantine(spark, folder)
+    lake = event_lake.read_lake(spark, folder)
+    quarantine = event_lake.read_quarantine(spark, folder)
     assert_rows(lake.select(*log.columns).union(quarantine.select(*log.columns)), rows_of(log))
     assert quarantine.select("reason").distinct().count() == 5
 
@@ -145,7 +146,8 @@ def test_late_events_rewrite_only_their_years_and_count_once(spark, tmp_path):
 
     def refresh(*ids):
         late = [event(event_id, language="L1") for event_id in ids]
-        return ranking_refresh.refresh_ranking(log, lines_frame(spark, {"2026-01-01-0": late}), folder)
+        lines = lines_frame(spark, {"2026-01-01-0": late})
+        return ranking_refresh.refresh_ranking(log, lines, folder)
 
     def assert_ranked(*rows):
         ranking = ranking_refresh.read_ranking(spark, folder)

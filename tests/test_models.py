@@ -35,7 +35,7 @@ def events(data_dir):
 
 
 def test_monthly_forecast_beats_repeating_last_year(spark, data_dir, events, has_signal):
-    result = queries.language_monthly_forecast(spark, data_dir).toArrow().to_pandas()
+    result = queries.language_monthly_forecast(spark, data_dir).toPandas()
     counts = events.groupby(["language", events.event_date.map(lambda d: d.replace(day=1))]).size()
     assert len(result) == 12 * events[events.year < 2025].language.nunique()
     for row in result.itertuples():
@@ -48,7 +48,7 @@ def test_monthly_forecast_beats_repeating_last_year(spark, data_dir, events, has
 
 
 def test_star_forecast_beats_assuming_no_change(spark, data_dir, events, has_signal):
-    result = queries.repo_star_forecast(spark, data_dir).toArrow().to_pandas().set_index("repo_name")
+    result = queries.repo_star_forecast(spark, data_dir).toPandas().set_index("repo_name")
     peaks = events[events.stars >= 0].groupby(["year", "repo_name"]).stars.max()
     assert result.current_stars.to_dict() == peaks[2024].to_dict()
     assert result.actual_stars.astype(float).equals(peaks[2025].reindex(result.index).astype(float))
@@ -60,8 +60,9 @@ def test_star_forecast_beats_assuming_no_change(spark, data_dir, events, has_sig
 
 
 def test_churn_is_ranked_and_calibrated(spark, data_dir, events, has_signal):
-    result = queries.contributor_churn(spark, data_dir).toArrow().to_pandas().set_index("username")
-    assert result.recent_events.to_dict() == dict(events[events.year == 2024].username.value_counts())
+    result = queries.contributor_churn(spark, data_dir).toPandas().set_index("username")
+    recent = events[events.year == 2024].username.value_counts()
+    assert result.recent_events.to_dict() == recent.to_dict()
     assert (result.churned != result.index.isin(events[events.year == 2025].username)).all()
     assert result.churn_probability.between(0, 1).all()
     if has_signal:
@@ -72,7 +73,7 @@ def test_churn_is_ranked_and_calibrated(spark, data_dir, events, has_signal):
 
 
 def test_segments_are_tight_and_distances_exact(spark, data_dir, events, has_signal):
-    result = queries.developer_segments(spark, data_dir).toArrow().to_pandas().set_index("username")
+    result = queries.developer_segments(spark, data_dir).toPandas().set_index("username")
     counts = events.groupby(["username", "event_type"]).size().unstack(fill_value=0)
     assert result.total_events.to_dict() == counts.sum(axis=1).to_dict()
     shares = counts.div(counts.sum(axis=1), axis=0).loc[result.index]
@@ -87,7 +88,7 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir, events, has_sig
 
 
 def test_recommendations_are_new_and_beat_plain_popularity(spark, data_dir, events, has_signal):
-    result = queries.repo_recommendations(spark, data_dir).toArrow().to_pandas()
+    result = queries.repo_recommendations(spark, data_dir).toPandas()
     people = events[~events.username.fillna("[bot]").str.endswith("[bot]")]
     past = people[people.year < 2025]
     known = past.groupby("username").repo_name.agg(set)
@@ -116,7 +117,7 @@ def test_someone_who_knows_nearly_everything_gets_all_that_is_left(spark):
 
 
 def test_language_inference_beats_guessing_the_commonest(spark, large_data):
-    result = queries.repo_language_inference(spark, large_data).toArrow().to_pandas()
+    result = queries.repo_language_inference(spark, large_data).toPandas()
     assert result.repo_name.is_unique and result.predicted_language.notna().all()
     known = result.dropna()
     commonest_share = known.known_language.value_counts(normalize=True).max()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.communities import find_communities
 from forgepulse.operators.components import connected_components
-from forgepulse.operators.joins import salted_join
+from forgepulse.operators.joins import hot_keys, salted_join
 from forgepulse.operators.overlap import nearest_items, overlapping_pairs
 from forgepulse.operators.pagerank import pagerank
 from forgepulse.operators.ranking import with_positions
@@ -38,7 +38,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, shuffle
     keys = ["hot"] * 400 + ["cold", "unmatched", None]
     rows = frame(spark, list(enumerate(keys)), "id int, key string")
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "key string, v int")
-    joined = salted_join(rows, lookup, ["key"], how, hot_rows=10)
+    joined = salted_join(rows, lookup, ["key"], how, hot_keys(rows, ["key"], hot_rows=10))
     assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
     load = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert max(load.values()) < 400
@@ -52,10 +52,9 @@ def test_positions_run_on_across_partitions(spark, shuffled_joins):
 @pytest.mark.parametrize("hot_rows", [5, 1000])
 def test_runs_join_up_across_the_slices_of_a_hot_key(spark, hot_rows):
     rng, start = random.Random(0), datetime(1969, 12, 25)
-    rows = [
-        (rng.choice("aaab"), start + timedelta(hours=6 * rng.randrange(90)), str(i), rng.choice("xxxy"))
-        for i in range(200)
-    ] + [("c", start, "0", "x")]
+    times = [start + timedelta(hours=6 * step) for step in range(90)]
+    rows = [(rng.choice("aaab"), rng.choice(times), str(i), rng.choice("xxxy")) for i in range(200)]
+    rows.append(("c", start, "0", "x"))
     expected = []
     for key, timeline in groupby(sorted(rows), key=lambda row: row[0]):
         runs = [list(run) for _, run in groupby(timeline, key=lambda row: row[3])]
@@ -117,7 +116,8 @@ def test_huge_groups_are_not_paired_up(spark):
     in_one = items.withColumn("group", F.explode(F.array(F.lit("all"), "item")))
     assert overlapping_pairs(in_one).isEmpty()
     in_two = items.withColumn("group", F.explode(F.lit(["all", "all again"])))
-    assert nearest_items(in_two, 1).where("similarity = 1 and other in ('0', '1')").count() == 100_000
+    nearest = nearest_items(in_two, 1)
+    assert nearest.where("similarity = 1 and other in ('0', '1')").count() == 100_000
 
 
 def test_pagerank_matches_power_iteration_when_a_hub_is_split(spark, shuffled_joins):

@@ -31,7 +31,8 @@ def data_dir(request):
 
 
 def exact(data_dir, sql, key_length):
-    return by_key(run_sql(data_dir, f"WITH events AS ({load_sql('analysed_events')}) {sql}"), key_length)
+    with_events = f"WITH events AS ({load_sql('analysed_events')}) {sql}"
+    return by_key(run_sql(data_dir, with_events), key_length)
 
 
 def by_key(result, key_length):

@@ -51,8 +51,8 @@ def test_a_line_is_an_event_exactly_if_it_is_one_json_object(spark):
             return False
 
     parsed = archives.parse_lines(lines_frame(spark, {"2026-01-01-0": texts}))
-    judged = parsed.select("line_text", F.col("event").isNotNull())
-    assert_rows(judged, [(text, is_object(text)) for text in texts])
+    classified = parsed.select("line_text", F.col("event").isNotNull())
+    assert_rows(classified, [(text, is_object(text)) for text in texts])
 
 
 @pytest.fixture
@@ -85,7 +85,11 @@ def test_archives_outside_the_range_are_not_opened(spark, archive_folder, tmp_pa
     assert len(events.collect()) == 6
 
 
-def test_the_latest_delivery_follows_hours_and_then_lines(spark, archive_folder):
+@pytest.mark.parametrize("large_bytes", [0, archives.LARGE_ARCHIVE_BYTES])
+def test_the_latest_delivery_follows_hours_and_then_lines(
+    spark, archive_folder, monkeypatch, large_bytes
+):
+    monkeypatch.setattr(archives, "LARGE_ARCHIVE_BYTES", large_bytes)
     latest = archives.latest_deliveries(archives.read_archive_lines(spark, archive_folder))
     assert_rows(latest.select("id", "repo.stars"), [("a", 2), ("b", 3), ("c", 1)])
 

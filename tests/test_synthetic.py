@@ -36,15 +36,16 @@ def assert_frequencies(observed, expected):
 
 def shares(data_dir, weights, key, group="0"):
     sql = f"SELECT {key}, weight / sum(weight) OVER (PARTITION BY {group}) FROM {weights}"
-    return {row[0] if len(row) == 2 else row[:-1]: row[-1] for row in rows_of(run_sql(data_dir, sql))}
+    rows = rows_of(run_sql(data_dir, sql))
+    return {row[0] if len(row) == 2 else row[:-1]: row[-1] for row in rows}
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
 def test_weighted_draws_are_proportional_and_independent(spark, request, data):
     data_dir = request.getfixturevalue(data)
     ids, years, types, languages = zip(*rows_of(queries.assign_weighted(spark, data_dir)))
-    dated = run_sql(data_dir, f"SELECT DISTINCT id, year(event_date) FROM ({load_sql('dated_events')})")
-    assert_rows(dated, zip(ids, years))
+    dated = f"SELECT DISTINCT id, year(event_date) FROM ({load_sql('dated_events')})"
+    assert_rows(run_sql(data_dir, dated), zip(ids, years))
 
     type_shares = shares(data_dir, "type_weights", "type")
     language_shares = shares(data_dir, "language_weights", "year, language", "year")
@@ -54,9 +55,10 @@ def test_weighted_draws_are_proportional_and_independent(spark, request, data):
     assert_frequencies(
         zip(years, languages), {key: p * years.count(key[0]) for key, p in language_shares.items()}
     )
+    drawn = Counter(languages)
     assert_frequencies(
         zip(types, languages),
-        {(t, name): p * n for t, p in type_shares.items() for name, n in Counter(languages).items()},
+        {(t, name): p * n for t, p in type_shares.items() for name, n in drawn.items()},
     )
 
 
@@ -112,7 +114,8 @@ def test_a_synthetic_log_follows_its_profile(spark, medium_data):
     assert_frequencies(times.hour, dict.fromkeys(range(24), n / 24))
 
     years = shares(medium_data, "year_weights", "year")
-    languages = shares(medium_data, f"({load_sql('interpolate_weights')})", "year, language", "year")
+    interpolated = f"({load_sql('interpolate_weights')})"
+    languages = shares(medium_data, interpolated, "year, language", "year")
     types = shares(medium_data, "type_weights", "type")
     assert_frequencies(times.year, {year: n * p for year, p in years.items()})
     assert_frequencies(
