@@ -58,13 +58,13 @@ def weighted_repo_health(
 ) -> DataFrame:
     """Score every event's snapshot by a weighted sum of stars, forks and open issues, best first.
 
-    Many snapshots score the same, most often 0. Sorting by the event id as well lets Spark spread
-    them over several partitions.
+    Many snapshots score the same, and one event can have many copies. Sorting by the event id and
+    the input partition as well lets Spark spread them over several tasks.
     """
     measures = ("stars", "forks", "open_issues")
     score = sum(weight * F.col(measure) for weight, measure in zip(weights, measures, strict=True))
     scored = events.select("event_id", *REPOSITORY, *measures, score.alias("health_score"))
-    return scored.orderBy(F.desc("health_score"), "event_id")
+    return scored.orderBy(F.desc("health_score"), "event_id", F.spark_partition_id())
 
 
 def star_gain_leaders(events: DataFrame, n: int = 100) -> DataFrame:

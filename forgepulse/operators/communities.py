@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.draws import Draws
 from forgepulse.functions.measures import heaviest
-from forgepulse.operators.components import both_directions
 from forgepulse.operators.joins import salted_join
+from forgepulse.operators.pairs import both_directions
 from forgepulse.sources.storage import materialize
 
 # If all nodes moved at once, neighbours could swap their labels for ever.
@@ -25,8 +25,8 @@ def find_communities(
     correction a few ubiquitous nodes would draw everything into one community. The search ends
     when at most a ``tolerance`` share of the nodes still wants to move.
     """
-    whole = edges.withColumn("weight", F.ceil(F.col("weight") * _WEIGHT_UNITS))
-    arcs = materialize(both_directions(whole, "weight"))
+    whole = edges.select("a", "b", F.ceil(F.col("weight") * _WEIGHT_UNITS).alias("weight"))
+    arcs = materialize(both_directions(whole, "node", "neighbour"))
     nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
     node_count, total = nodes.agg(F.count("*"), F.sum("strength")).first()
     # A weightless loop tells each node its own community along with its neighbours'.

@@ -3,18 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.operators.pairs import in_order
 from forgepulse.sources.storage import materialize
 
 
-def both_directions(edges: DataFrame, *columns: str) -> DataFrame:
-    """Each edge ``(a, b)`` as two rows ``(node, neighbour)``, with its ``columns``."""
-    directions = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
-    )
-    return edges.select(F.inline(directions), *columns)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node that the non-null edges ``(a, b)`` link to another.
 
@@ -37,8 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return materialize(in_order(edges.select("a", "b")).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -20,6 +20,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS)
     holds less than one ``MAX_HOT_KEYS``-th of the rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for column in key:
+        rows = rows.where(F.col(column).isNotNull())
     hot = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_rows)
     largest = hot.orderBy(F.desc("_rows"), *key).limit(MAX_HOT_KEYS)
     pieces = F.least(F.ceil(F.col("_rows") / hot_rows), F.lit(_PIECES_PER_PARTITION * partitions))

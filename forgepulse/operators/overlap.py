@@ -5,38 +5,38 @@ The input is a table of memberships ``(item, group)``, without nulls; repeats co
 Pairing up the items of each group costs the square of the group's size, so only groups of at most
 ``large_group`` items are paired that way. Larger groups nominate just the pairs that could matter,
 and their part in every pair's count is then looked up. Nothing is sampled or cut off.
+
+Pairs far outnumber memberships, so they hold only two numbers, ``a < b``. Items are numbered by
+their number of groups and then by name.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.operators.joins import hot_keys, salted_join
+from forgepulse.operators.pairs import both_directions, in_order
 from forgepulse.operators.ranking import first_per_group
 from forgepulse.sources.storage import materialize
 
-LARGE_GROUP = 500
+LARGE_GROUP = 250
 
 _MIN_SHARED = 2
-# Of the two items, ``a`` is the one in fewer groups.
-_PAIR = ("a", "a_size", "b", "b_size")
 
 
 def overlapping_pairs(memberships: DataFrame, large_group: int = LARGE_GROUP) -> DataFrame:
-    """``item_a, item_b, shared, similarity`` for all such pairs, with ``item_a < item_b``."""
+    """``a, b, shared, similarity`` for all such pairs of items, with ``a < b``."""
 
     def nominate(large: DataFrame) -> DataFrame:
         # Two items that share two large groups still meet after each has left its largest one.
         # So a group that dwarfs the others is never paired at all.
-        largest = large.groupBy("item").agg(F.max(F.struct("group_size", "group")).alias("top"))
-        rest = large.join(largest.select("item", "top.group"), ["item", "group"], "left_anti")
+        largest = large.groupBy("id").agg(F.max(F.struct("group_size", "group")).alias("top"))
+        rest = large.join(largest.select("id", "top.group"), ["id", "group"], "left_anti")
         hot = hot_keys(rest, ["group"], large_group)
-        pairs = salted_join(_side(rest, "a"), _side(rest, "b"), ["group"], hot=hot)
-        return pairs.where(_a_is_smaller())
+        return salted_join(_side(rest, "a"), _side(rest, "b"), ["group"], hot=hot).where("a < b")
 
-    in_order = F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b")
-    return _overlaps(memberships, large_group, nominate).select(*in_order, "shared", "similarity")
+    return in_order(_overlaps(memberships, large_group, nominate))
 
 
 def nearest_items(memberships: DataFrame, n: int, large_group: int = LARGE_GROUP) -> DataFrame:
@@ -46,19 +46,10 @@ def nearest_items(memberships: DataFrame, n: int, large_group: int = LARGE_GROUP
     """
 
     def nominate(large: DataFrame) -> DataFrame:
-        pairs = salted_join(_side(large, "a"), _side(_representatives(large, n), "b"), ["group"])
-        swapped = dict(zip(_PAIR, ("b", "b_size", "a", "a_size")))
-        return pairs.where(F.col("a") != F.col("b")).withColumns(
-            {c: F.when(_a_is_smaller(), F.col(c)).otherwise(F.col(swapped[c])) for c in _PAIR}
-        )
-
-    both_ways = F.array(
-        F.struct(F.col("a").alias("item"), F.col("b").alias("other")),
-        F.struct(F.col("b").alias("item"), F.col("a").alias("other")),
-    )
-    related = _overlaps(memberships, large_group, nominate).select(
-        F.inline(both_ways), "shared", "similarity"
-    )
+        offered = _representatives(large, n)
+        return in_order(salted_join(_side(large, "a"), _side(offered, "b"), ["group"]))
+
+    related = both_directions(_overlaps(memberships, large_group, nominate), "item", "other")
     nearest = first_per_group(related, ["item"], [F.desc("similarity"), "other"], n)
     return nearest.select("item", "position", "other", "shared", "similarity")
 
@@ -66,25 +57,38 @@ def nearest_items(memberships: DataFrame, n: int, large_group: int = LARGE_GROUP
 def _overlaps(
     memberships: DataFrame, large_group: int, nominate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    sized = _with_sizes(memberships)
-    small = sized.where(F.col("group_size") <= large_group)
-    large = sized.where(F.col("group_size") > large_group)
-    meetings = _worth(1, _side(small, "a").join(_side(small, "b"), "group").where(_a_is_smaller()))
-    if not large.isEmpty():
-        candidates = materialize(_tally(meetings.union(_worth(0, nominate(large)))))
-        meetings = candidates.union(_worth(1, _meetings_in(large, candidates)))
-    either = F.col("a_size") + F.col("b_size") - F.col("shared")
-    related = _tally(meetings).where(F.col("shared") >= _MIN_SHARED)
-    return related.withColumn("similarity", F.col("shared") / either)
-
-
-def _with_sizes(memberships: DataFrame) -> DataFrame:
-    """Add the item's ``size`` and the ``group_size``, and drop what is too small for any pair."""
-    sized = distinct = materialize(memberships.select("item", "group").distinct())
-    for key, size in (("item", "size"), ("group", "group_size")):
-        sizes = distinct.groupBy(key).agg(F.count("*").alias(size)).where(F.col(size) > 1)
-        sized = salted_join(sized, sizes, [key], hot=hot_keys(distinct, [key]))
-    return materialize(sized)
+    items, members = _numbered(memberships)
+    small = members.where(F.col("group_size") <= large_group)
+    large = members.where(F.col("group_size") > large_group)
+    meetings = _side(small, "a").join(_side(small, "b"), "group").where("a < b")
+    if large.isEmpty():
+        pairs = _count_groups(meetings)
+    else:
+        nominees = nominate(large).withColumn("group", F.lit(None))
+        pairs = _add_large_groups(materialize(_count_groups(meetings.unionByName(nominees))), large)
+
+    related = pairs.where(F.col("shared") >= _MIN_SHARED)
+    for end in ("a", "b"):
+        related = related.join(items.toDF(f"{end}_item", f"{end}_size", end), end)
+    similarity = F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))
+    named = related.select("a_item", "b_item", "shared", similarity)
+    return named.toDF("a", "b", "shared", "similarity")
+
+
+def _numbered(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``item, size, id`` and ``id, group, group_size``, without what is too small for any pair."""
+    distinct = materialize(memberships.select("item", "group").distinct())
+    items = materialize(
+        distinct.groupBy("item")
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") >= _MIN_SHARED)
+        .orderBy("size", "item")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    groups = distinct.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    numbered = distinct.join(items, "item").select("id", "group")
+    members = salted_join(numbered, groups, ["group"], hot=hot_keys(distinct, ["group"]))
+    return items, materialize(members)
 
 
 def _representatives(large: DataFrame, n: int) -> DataFrame:
@@ -96,36 +100,30 @@ def _representatives(large: DataFrame, n: int) -> DataFrame:
     names) are therefore at least as near to everyone, and the others need not be offered.
     """
     so_far = (
-        Window.partitionBy("item")
+        Window.partitionBy("id")
         .orderBy(F.desc("group_size"), "group")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    fingerprint = {
-        f"path_{i}": F.bit_xor(F.xxhash64(F.lit(i), "group")).over(so_far) for i in (0, 1)
-    }
-    paths = large.withColumns(fingerprint)
-    return first_per_group(paths, ["group", *fingerprint], ["size", "item"], n + 1)
-
-
-def _meetings_in(large: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per pair and large group that holds both, probing from the item with fewer groups."""
-    groups_of_a = salted_join(pairs, large.select(F.col("item").alias("a"), "group"), ["a"])
-    groups_of_b = large.select(F.col("item").alias("b"), "group")
-    return groups_of_a.join(groups_of_b, ["b", "group"], "left_semi")
-
-
-def _side(memberships: DataFrame, name: str) -> DataFrame:
-    return memberships.select("group", "item", "size").toDF("group", name, f"{name}_size")
-
-
-def _a_is_smaller() -> Column:
-    a, a_size, b, b_size = map(F.col, _PAIR)
-    return (a_size < b_size) | ((a_size == b_size) & (a < b))
+    # A 128-bit fingerprint stands for the path, which can be long.
+    path = {f"path_{i}": F.bit_xor(F.xxhash64(F.lit(i), "group")).over(so_far) for i in (0, 1)}
+    return first_per_group(large.withColumns(path), ["group", *path], ["id"], n + 1)
+
+
+def _add_large_groups(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Add to ``shared`` the large groups that hold both items, probing from the one with fewer."""
+    groups_of_a = salted_join(pairs, _side(large, "a"), ["a"])
+    common = groups_of_a.join(_side(large, "b"), ["b", "group"], "left_semi")
+    related_anyway = pairs.where(F.col("shared") >= _MIN_SHARED)
+    return (
+        common.unionByName(related_anyway, allowMissingColumns=True)
+        .groupBy("a", "b")
+        .agg((F.max("shared") + F.count("group")).alias("shared"))
+    )
 
 
-def _worth(shared: int, pairs: DataFrame) -> DataFrame:
-    return pairs.select(*_PAIR, F.lit(shared).alias("shared"))
+def _side(members: DataFrame, end: str) -> DataFrame:
+    return members.select("group", F.col("id").alias(end))
 
 
-def _tally(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+def _count_groups(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("a", "b").agg(F.count("group").alias("shared"))
