@@ -31,7 +31,7 @@ def store_ranking(log: DataFrame, folder: str) -> None:
     counts = yearly_language_counts(clean_events(flatten_events(log)))
     write_result(counts, folder, "log_counts", "parquet")
     ledger = _late_events(spark, folder)
-    if ledger.labels():
+    if not ledger.read().isEmpty():
         ledger.replace(ledger.read().limit(0))
     _publish(_log_counts(spark, folder), folder, is_refresh=False)
 

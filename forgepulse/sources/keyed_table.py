@@ -39,18 +39,18 @@ class KeyedTable:
     and a DataFrame from :meth:`read` keeps showing the table as it was. A write that must not be
     repeated can carry a label, which is applied only once. One writer at a time is assumed.
 
-    After ``max_changes`` upserts the next one rewrites the table in full, to keep reads cheap.
+    Once a read would combine more than ``max_layers`` writes, the table is rewritten as one.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    max_changes: int = 16
+    max_layers: int = 16
 
     def labels(self) -> list[str]:
         """The labels of the writes applied so far, oldest first."""
-        return [commit.label for commit in self._commits()]
+        return [commit.label for commit in self._commits() if commit.label]
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -62,11 +62,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Replace the stored rows of every key in ``rows``, unless ``label`` was applied before."""
-        live = self._live_commits()
-        if 0 < len(live) <= self.max_changes:
-            self._commit(rows, _CHANGES, label)
-        else:
-            self.replace(self._overlay([*map(self._rows, live), rows]), label)
+        self._commit(rows, _CHANGES, label)
+        if len(self._live_commits()) > self.max_layers:
+            self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data folders, which a retention job may expire between runs."""
@@ -83,10 +81,9 @@ class KeyedTable:
         return commits[start:]
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        applied = self.labels()
-        if label and label in applied:
+        if label in self.labels():
             return
-        commit = _Commit(f"{len(applied):010d}", label, kind, uuid.uuid4().hex[:8])
+        commit = _Commit(f"{len(self._commits()):010d}", label, kind, uuid.uuid4().hex[:8])
         rows.write.parquet(self._folder(commit))
         create_marker(self.spark, child(child(self.path, "commits"), commit.name))
 

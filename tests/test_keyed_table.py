@@ -11,7 +11,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], max_changes=2)
+    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], max_layers=3)
 
 
 def upsert(table, rows, label=""):
@@ -33,7 +33,7 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(table):
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_rows(table.read(), expected)
     unused = table.unused_folders()
-    assert len(unused) == 3
+    assert len(unused) == 4
     assert not any(folder in path for folder in unused for path in table.read().inputFiles())
 
 

@@ -7,6 +7,7 @@ import pytest
 from forgepulse.definitions import load_sql
 from forgepulse.sources.archives import stream_archive_lines
 from forgepulse.sources.event_log import stream_events
+from forgepulse.sources.keyed_table import KeyedTable
 from forgepulse.streaming import hourly_activity, log_jobs, trending_topics
 from forgepulse.streaming.fork_conversion import FORK_TO_PULL_REQUEST
 from forgepulse.streaming.runner import await_streams
@@ -80,6 +81,19 @@ def test_live_jobs_resume_without_losing_or_doubling(spark, awkward_data, tmp_pa
     assert_stored(read(spark, job), name, awkward_data)
 
 
+def test_a_long_stream_compacts_its_table_on_the_way(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "1")
+    batches = KeyedTable.max_layers + 2
+    for i in range(batches):
+        snapshot = event(str(i), name=f"r{i % 2}", stars=i, at=f"2020-01-01T00:00:{i:02d}Z")
+        write_json_lines(tmp_path / "landing" / f"{i}.json", [snapshot])
+    events = stream_events(spark, str(tmp_path / "landing"), files_per_batch=1)
+    await_streams(log_jobs.start_repo_snapshots(events, str(tmp_path / "job")))
+    stored = log_jobs.read_repo_snapshots(spark, str(tmp_path / "job"))
+    assert_rows(stored.select("stars"), [(batches - 2,), (batches - 1,)])
+    assert len({path.rsplit("/", 1)[0] for path in stored.inputFiles()}) == 2
+
+
 def at(time, kind="PushEvent", day=1):
     return event(kind=kind, at=f"2026-01-0{day}T{time}Z")
 
