@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = edges.limit(0).select(F.col("a").alias("node"), F.col("b").alias("component"))
     steps = []
     while not edges.isEmpty():
-        steps.append(_merge_targets(edges, seed=len(steps)))
+        steps.append(_merge_targets(edges, len(steps)))
         edges = _simplify(_relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1]))
     for step in reversed(steps):
         components = _relabel(step, "component", components)
@@ -32,10 +32,10 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(in_order(edges.select("a", "b")).distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     def lowest_lot(offers: DataFrame) -> DataFrame:
-        lot = F.struct(F.xxhash64("neighbour", F.lit(seed)), "neighbour")
-        return materialize(offers.groupBy("node").agg(F.min(lot)["neighbour"].alias("component")))
+        winner = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(f"lot {step}")))
+        return materialize(offers.groupBy("node").agg(winner.alias("component")))
 
     ends = F.explode(F.array("a", "b"))
     itself_and_neighbours = edges.withColumn("node", ends).select("node", ends.alias("neighbour"))
