@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.accounts.profiles import account_profiles
 from forgepulse.catalog import all_queries
+from forgepulse.events.cleaning import FIRST_YEAR, LAST_YEAR
 from forgepulse.plans import event_log_merge, ranking_refresh, repo_metrics, trend_report
 from forgepulse.plans.archive_ingest import ingest_archive
 from forgepulse.plans.dashboard_refresh import refresh_dashboard
@@ -48,13 +49,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Clean a JSON-lines event log and publish the eight analyses with the cleaning counts."""
-    trend_report.run_trend_report(spark, args.log, args.results)
+    trend_report.run_trend_report(spark, args.log, args.results, *args.years)
     trend_report.describe_report(spark, args.results).show(truncate=False)
 
 
 def archive_report(spark: SparkSession, args: Arguments) -> None:
     """Publish the same report for a folder of hourly archives."""
-    trend_report.run_archive_report(spark, args.archives, args.results)
+    trend_report.run_archive_report(spark, args.archives, args.results, *args.years)
     trend_report.describe_report(spark, args.results).show(truncate=False)
 
 
@@ -82,7 +83,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def lake(spark: SparkSession, args: Arguments) -> None:
     """Validate a log into a lake table divided by year, and a quarantine."""
-    load_event_lake(read_events(spark, args.log), args.folder)
+    load_event_lake(read_events(spark, args.log), args.folder, *args.years)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -142,10 +143,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
-    command(report, "log", "results")
-    command(archive_report, "archives", "results")
-    command(lake, "log", "folder")
-    command(store_ranking, "log", "folder")
+    for options in (
+        command(report, "log", "results"),
+        command(archive_report, "archives", "results"),
+        command(lake, "log", "folder"),
+    ):
+        options.add_argument(
+            "--years", type=int, nargs=2, default=(FIRST_YEAR, LAST_YEAR), metavar=("FIRST", "LAST")
+        )
 
     options = command(dashboard, "results", "views")
     options.add_argument("--year", type=int, help="the year of the one-year views")
@@ -158,10 +163,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--seed", type=int, default=0)
     options.add_argument("--profile", help="a data folder with weight tables")
 
+    command(store_ranking, "log", "folder")
     for options in (
+        command(refresh_ranking, "log", "archives", "folder"),
         command(merge, "log", "archives", "table"),
         command(metrics, "log", "archives", "table"),
-        command(refresh_ranking, "log", "archives", "folder"),
     ):
         for bound in ("--first-hour", "--last-hour"):
             options.add_argument(bound, type=datetime.fromisoformat, help="UTC, as 2026-01-01T06")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.dates import written_date
 from forgepulse.functions.measures import percent
 
+# The period that the log covers. Every job takes its default years from here.
 FIRST_YEAR = 2015
 LAST_YEAR = 2026
 LAST_FULL_YEAR = 2025

@@ -7,7 +7,7 @@ from forgepulse.analyses.rollups import topic_mentions, yearly_topic_counts
 from forgepulse.analyses.topics import RANKED_TOPICS
 from forgepulse.functions.measures import heaviest
 from forgepulse.operators.communities import find_communities
-from forgepulse.operators.joins import salted_join
+from forgepulse.operators.joins import hot_keys, salted_join
 from forgepulse.operators.overlap import overlapping_pairs
 from forgepulse.operators.ranking import top_ranks
 from forgepulse.sources.storage import materialize
@@ -15,32 +15,35 @@ from forgepulse.sources.storage import materialize
 
 def topic_cooccurrence(events: DataFrame) -> DataFrame:
     """The topic pairs that at least two repository names both have, with their Jaccard index."""
-    pairs = overlapping_pairs(_tags(events).toDF("group", "item"))
+    pairs = overlapping_pairs(topic_mentions(events, "repo_name").toDF("group", "item"))
     return pairs.toDF("topic_a", "topic_b", "repo_count", "similarity")
 
 
 def topic_communities(events: DataFrame, seed: int = 0) -> DataFrame:
-    """Assign every topic to a technology area: ``topic, area, area_topics, repo_count``.
+    """Assign every topic to a technology area: ``topic, area, area_topics, repo_count, is_core``.
 
-    Areas are the communities of the co-occurrence graph, and each is named after its most widely
-    used topic. A topic that recurs with no other is an area of its own. ``area_topics`` is the
-    size of the area and ``repo_count`` the number of repository names with the topic.
+    Areas are the communities of the co-occurrence graph, whose topics are marked ``is_core``. The
+    long tail of topics that recur with no other follows the repositories that use them; a topic
+    without any such lead is an area of its own. An area is named after its most widely used topic.
+    ``area_topics`` is its size, and ``repo_count`` the number of repository names with the topic.
     """
-    tags = materialize(_tags(events).distinct())
-    pairs = overlapping_pairs(tags.toDF("group", "item")).drop("shared").toDF("a", "b", "weight")
-    communities = find_communities(pairs, seed=seed).withColumnRenamed("node", "topic")
+    tags = materialize(topic_mentions(events, "repo_name").distinct())
+    pairs = overlapping_pairs(tags.toDF("group", "item")).withColumnRenamed("similarity", "weight")
+    core = find_communities(pairs, seed=seed).withColumnRenamed("node", "topic")
     topics = materialize(
         tags.groupBy("topic")
         .agg(F.count("*").alias("repo_count"))
-        .join(communities, "topic", "left")
-        .select("topic", "repo_count", F.coalesce("community", "topic").alias("community"))
+        .join(core, "topic", "left")
+        .join(_communities_by_company(tags, core), "topic", "left")
+        .withColumn("is_core", F.col("community").isNotNull())
+        .withColumn("community", F.coalesce("community", "by_company", "topic"))
     )
     areas = topics.groupBy("community").agg(
         heaviest(F.col("topic"), F.col("repo_count")).alias("area"),
         F.count("*").alias("area_topics"),
     )
     named = salted_join(topics, areas, ["community"])
-    return named.select("topic", "area", "area_topics", "repo_count")
+    return named.select("topic", "area", "area_topics", "repo_count", "is_core")
 
 
 def topic_area_trends(
@@ -59,5 +62,15 @@ def topic_area_trends(
     return top_ranks(yearly, "year", "mentions", max_rank)
 
 
-def _tags(events: DataFrame) -> DataFrame:
-    return topic_mentions(events, "repo_name")
+def _communities_by_company(tags: DataFrame, core: DataFrame) -> DataFrame:
+    """For each topic outside the ``core``, the community that most of its repositories lean to."""
+
+    def commonest_community(rows: DataFrame, key: str) -> DataFrame:
+        counts = rows.groupBy(key, "community").count()
+        commonest = heaviest(F.col("community"), F.col("count"))
+        return counts.groupBy(key).agg(commonest.alias("community"))
+
+    repos = commonest_community(tags.join(core, "topic"), "repo_name")
+    tail = tags.join(core, "topic", "left_anti")
+    votes = salted_join(tail, repos, ["repo_name"], hot=hot_keys(tags, ["repo_name"]))
+    return commonest_community(votes, "topic").withColumnRenamed("community", "by_company")

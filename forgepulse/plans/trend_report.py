@@ -84,14 +84,28 @@ CLEANING_REPORT = Result(
 RESULTS = {**ANALYSES, "cleaning_report": CLEANING_REPORT}
 
 
-def run_trend_report(spark: SparkSession, input_path: str, output_folder: str) -> None:
+def run_trend_report(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    min_year: int = cleaning.FIRST_YEAR,
+    max_year: int = cleaning.LAST_YEAR,
+) -> None:
     """Publish the report for an event log of JSON lines."""
-    publish_report(read_events(spark, input_path, ANALYSED_EVENT), output_folder)
+    raw = read_events(spark, input_path, ANALYSED_EVENT)
+    publish_report(raw, output_folder, min_year, max_year)
 
 
-def run_archive_report(spark: SparkSession, archive_folder: str, output_folder: str) -> None:
+def run_archive_report(
+    spark: SparkSession,
+    archive_folder: str,
+    output_folder: str,
+    min_year: int = cleaning.FIRST_YEAR,
+    max_year: int = cleaning.LAST_YEAR,
+) -> None:
     """Publish the report for a folder of hourly archives. Malformed lines count as removed."""
-    publish_report(read_archive(spark, archive_folder, schema=ANALYSED_EVENT), output_folder)
+    raw = read_archive(spark, archive_folder, schema=ANALYSED_EVENT)
+    publish_report(raw, output_folder, min_year, max_year)
 
 
 def publish_report(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse import schemas
-from forgepulse.sources.tables import KEEP_OLD_FILES
+from forgepulse.sources.storage import file_stream
 
 
 def read_events(spark: SparkSession, path: str, schema: str = schemas.EVENT) -> DataFrame:
@@ -19,10 +19,7 @@ def stream_events(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the log files that land in ``folder`` as a stream."""
-    reader = spark.readStream.schema(schemas.EVENT).options(**KEEP_OLD_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(folder)
+    return file_stream(spark, files_per_batch).schema(schemas.EVENT).json(folder)
 
 
 def write_events(events: DataFrame, folder: str) -> None:

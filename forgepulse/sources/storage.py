@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -61,6 +62,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, file_format: str)
     return spark.read.load(path, file_format, schema)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, oldest first; by default all new files in one batch."""
+    # Spark would skip files over a week older than the newest one, which loses backfills.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach. It is removed when the application ends."""
     folder = child(_shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")

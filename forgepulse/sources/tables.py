@@ -5,10 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse import schemas
-from forgepulse.sources.storage import child, read_or_empty
-
-# File streams skip files over a week older than the newest one, which would lose backfills.
-KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+from forgepulse.sources.storage import child, file_stream, read_or_empty
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
@@ -19,8 +16,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read a table as a stream of its files."""
     # A stream's path must be a folder or a pattern; this pattern matches a file or a folder.
     pattern = posixpath.join(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(schemas.TABLES[name]).options(**KEEP_OLD_FILES).parquet(pattern)
+    return file_stream(spark, files_per_batch).schema(schemas.TABLES[name]).parquet(pattern)

@@ -1,6 +1,7 @@
 """The streaming jobs, run over the tables of a data folder until the input ends.
 
-Each returns what its job has then stored in scratch space.
+Each returns what its job has then stored in scratch space. The log is taken in batches of bounded
+size. A table of archive lines is taken in one batch, because its files needn't be in hour order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from forgepulse.streaming.runner import await_streams
 from forgepulse.streaming.sessions import ACTOR_SESSIONS
 from forgepulse.streaming.trending_topics import read_trending_topics, start_trending_topics
 
+LOG_FILES_PER_BATCH = 2000
+
 
 def stream_language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly language ranking after the whole log has streamed in."""
-    events = stream_table(spark, data_dir, "repo_events")
+    events = stream_table(spark, data_dir, "repo_events", LOG_FILES_PER_BATCH)
     folder = scratch_folder(spark, "ranking")
     log_jobs.start_language_popularity(events, folder).awaitTermination()
     return log_jobs.read_language_popularity(spark, folder)
@@ -25,7 +28,7 @@ def stream_language_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event of the streamed log, once."""
-    events = stream_table(spark, data_dir, "repo_events")
+    events = stream_table(spark, data_dir, "repo_events", LOG_FILES_PER_BATCH)
     folder = scratch_folder(spark, "clean")
     log_jobs.start_clean_events(events, folder).awaitTermination()
     return log_jobs.read_clean_events(spark, folder).drop("forks", "open_issues", "topics")
@@ -33,7 +36,7 @@ def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_repo_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's latest snapshot in the streamed log."""
-    events = stream_table(spark, data_dir, "repo_events")
+    events = stream_table(spark, data_dir, "repo_events", LOG_FILES_PER_BATCH)
     folder = scratch_folder(spark, "repos")
     log_jobs.start_repo_snapshots(events, folder).awaitTermination()
     return log_jobs.read_repo_snapshots(spark, folder)

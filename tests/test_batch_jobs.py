@@ -1,4 +1,7 @@
-"""The batch jobs end to end on files: what they store, and that running them again is safe."""
+"""The batch jobs end to end on files: what they store, and that running them again is safe.
+
+The events and the broken lines among them are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

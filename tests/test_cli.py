@@ -40,6 +40,8 @@ def test_keeping_tables_current_from_archives(spark, run, tmp_path, capsys):
     assert archive_ingest.read_ingested_events(spark, f"{tmp_path}/ingested").count() == 2
     run("lake @/log.json @/lake")
     assert event_lake.read_lake(spark, f"{tmp_path}/lake").count() == 1
+    run("lake @/log.json @/lake --years 2021 2030")
+    assert event_lake.read_lake(spark, f"{tmp_path}/lake").count() == 0
     run("merge @/log.json @/archives @/merged --first-hour 2026-01-02T00")
     merged = event_log_merge.event_table(spark, f"{tmp_path}/merged").read()
     assert_rows(merged.select("id"), [("1",), ("n2",)])

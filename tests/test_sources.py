@@ -1,6 +1,7 @@
 import json
 import random
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +132,13 @@ def test_a_result_name_cannot_lead_out_of_its_folder(spark, tmp_path, name):
         write_result(spark.range(1), str(tmp_path), name)
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused_a_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
+        storage.scratch_folder(cluster, "table")
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     table = storage.materialize(spark.range(3))
     root = spark.conf.get(storage.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -1,4 +1,7 @@
-"""However a stream is cut into batches, stopped and resumed, it ends with the same rows."""
+"""However a stream is cut into batches, stopped and resumed, it ends with the same rows.
+
+The events and the broken lines among them are made up for the tests.
+"""
 
 from datetime import datetime
 

@@ -9,16 +9,23 @@ def test_planted_areas_are_recovered_despite_noise(spark):
     rng = random.Random(0)
     planted = {area: [f"{area}-{i}" for i in range(6)] for area in ("db", "ml", "web")}
     everything = [topic for members in planted.values() for topic in members]
-    log = [event(name="odd", topics=["Lonely", "", None]), event(name="bare", topics=None)]
+    log = [
+        event(name="odd", topics=["Lonely", "", None]),
+        event(name="bare", topics=None),
+        event(name="niche", topics=["rare", "ml-1", "ml-2", "db-1"]),
+    ]
     for number in range(300):
         area = rng.choice(list(planted))
         tags = [area.upper(), *rng.sample(planted[area], 3), rng.choice(everything)]
         log += [event(name=f"r{number}", topics=tags)] * 2
 
     found = topics.topic_communities(clean_frame(spark, log))
-    expected = [(topic, area, 7) for area, members in planted.items() for topic in (area, *members)]
-    assert_rows(found.drop("repo_count"), [*expected, ("lonely", "lonely", 1)])
-    assert sum(count for topic, *_, count in rows_of(found) if topic in planted) == 300
+    sizes = {"db": 7, "ml": 8, "web": 7}
+    core = [(topic, area, sizes[area], True) for area in sizes for topic in (area, *planted[area])]
+    tail = [("rare", "ml", 8, False), ("lonely", "lonely", 1, False)]
+    assert_rows(found.drop("repo_count"), core + tail)
+    repo_counts = dict(rows_of(found.select("topic", "repo_count")))
+    assert sum(repo_counts[area] for area in planted) == 300
 
 
 def test_an_area_is_ranked_by_the_mentions_of_all_its_topics(spark):
