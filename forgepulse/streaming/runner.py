@@ -1,5 +1,6 @@
 """Starting streams with the settings that the jobs rely on."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def start_stream(
     spark: SparkSession,
@@ -35,8 +38,8 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     settings = _STREAM_SETTINGS | (_LARGE_STATE_SETTINGS if large_state else {})
-    # A stream copies the session's settings when it starts.
-    with _overridden(spark, settings):
+    # A stream copies the session's settings when it starts, so streams start one at a time.
+    with _STARTING, _overridden(spark, settings):
         return sink.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -11,6 +11,7 @@ from forgepulse.definitions import load_sql
 from forgepulse.sources.archives import stream_archive_lines
 from forgepulse.sources.event_log import stream_events
 from forgepulse.sources.keyed_table import KeyedTable
+from forgepulse.sources.tables import read_table, stream_table
 from forgepulse.streaming import hourly_activity, log_jobs, trending_topics
 from forgepulse.streaming.fork_conversion import FORK_TO_PULL_REQUEST
 from forgepulse.streaming.runner import await_streams
@@ -84,6 +85,17 @@ def test_live_jobs_resume_without_losing_or_doubling(spark, awkward_data, tmp_pa
     assert_stored(read(spark, job), name, awkward_data)
 
 
+def test_a_table_of_several_files_streams_in_batches(spark, awkward_data, tmp_path):
+    log = read_table(spark, awkward_data, "repo_events")
+    log.repartition(3).write.parquet(str(tmp_path / "repo_events.parquet"))
+    events = stream_table(spark, str(tmp_path), "repo_events", files_per_batch=2)
+    stream = log_jobs.start_language_popularity(events, str(tmp_path / "job"))
+    await_streams(stream)
+    assert len(stream.recentProgress) == 2
+    ranking = log_jobs.read_language_popularity(spark, str(tmp_path / "job"))
+    assert_stored(ranking, "stream_language_popularity", awkward_data)
+
+
 def test_a_long_stream_compacts_its_table_on_the_way(spark, configure, tmp_path):
     configure("spark.sql.shuffle.partitions", "1")
     batches = KeyedTable.max_layers + 2
