@@ -1,5 +1,7 @@
 """Communities of a weighted graph, by label propagation that raises modularity."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from forgepulse.operators.joins import salted_join
 from forgepulse.operators.pairs import both_directions
 from forgepulse.sources.storage import materialize
 
+_log = logging.getLogger(__name__)
+
 # If all nodes moved at once, neighbours could swap their labels for ever.
 _MOVING_SHARE = 0.75
 # Weights are summed as whole millionths, so that the order of the rows cannot tip a choice.
@@ -41,6 +45,8 @@ def find_communities(
         members = materialize(_choices(arcs, members, total).withColumn("community", chosen))
         if members.where(best != current).count() <= tolerance * node_count:
             break
+    else:
+        _log.warning("Communities were still changing after %d iterations", max_iterations)
     return members.select("node", "community")
 
 

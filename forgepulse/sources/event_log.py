@@ -9,8 +9,9 @@ from forgepulse.sources.storage import file_stream
 def read_events(spark: SparkSession, path: str, schema: str = schemas.EVENT) -> DataFrame:
     """Read a log file or a folder of them.
 
-    Absent fields and values of the wrong type are null. A malformed line becomes a row of nulls,
-    so cleaning removes it and the cleaning report counts it.
+    Absent fields and values of the wrong type are null. A line that cannot be parsed becomes a row
+    of nulls, so cleaning removes it and the cleaning report counts it. This is Spark's own JSON
+    reader, which is faster than the strict parser of the archives but salvages some broken lines.
     """
     return spark.read.schema(schema).json(path)
 

@@ -142,6 +142,12 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert partition_of(rows_of(found)) == {frozenset(chain), frozenset(star), frozenset({"", "p"})}
 
 
+def test_a_search_for_communities_that_is_cut_short_says_so(spark, caplog):
+    edges = frame(spark, [("a", "b", 1.0)], "a string, b string, weight double")
+    assert find_communities(edges, max_iterations=1).count() == 2
+    assert "still changing" in caplog.text
+
+
 def test_communities_are_not_merged_by_a_node_that_touches_all(spark):
     cliques = [[f"{name}{i}" for i in range(6)] for name in "abc"]
     inside = [(a, b, 1.0) for clique in cliques for a, b in combinations(clique, 2)]
