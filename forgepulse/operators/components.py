@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.pairs import in_order
-from forgepulse.sources.storage import materialize
+from forgepulse.sources.storage import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     while not edges.isEmpty():
         steps.append(_merge_targets(edges, len(steps)))
-        edges = _simplify(_relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1]))
+        contracted = _simplify(_relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1]))
+        release(edges)
+        edges = contracted
     for step in reversed(steps):
         components = _relabel(step, "component", components)
     return components
@@ -40,7 +42,9 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     ends = F.explode(F.array("a", "b"))
     itself_and_neighbours = edges.withColumn("node", ends).select("node", ends.alias("neighbour"))
     within_one_hop = lowest_lot(itself_and_neighbours)
-    return lowest_lot(_relabel(itself_and_neighbours, "neighbour", within_one_hop))
+    within_two_hops = lowest_lot(_relabel(itself_and_neighbours, "neighbour", within_one_hop))
+    release(within_one_hop)
+    return within_two_hops
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

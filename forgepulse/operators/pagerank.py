@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.joins import HOT_KEY_ROWS
-from forgepulse.sources.storage import materialize, persisted
+from forgepulse.sources.storage import materialize, persisted, release
 
 _EVERYONE = -1
 _ITERATIONS_PER_PLAN = 5
@@ -38,11 +38,14 @@ def pagerank(
     with persisted(flows.repartition("id", "piece").sortWithinPartitions("id", "piece")) as flows:
         # Filling the cache first tells Spark the real size of the flows when it plans the joins.
         flows.count()
+        stored = values
         for iteration in range(1, iterations + 1):
             sent = values.select("id", "value", each_piece).join(flows, ["id", "piece"])
             values = sent.groupBy("to", "to_pieces").agg(received).toDF("id", "pieces", "value")
             if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
                 values = materialize(values)
+                release(stored)
+                stored = values
 
     equal_part = values.where(F.col("id") == _EVERYONE).select("value").scalar()
     rank = (F.coalesce("value", F.lit(0.0)) + equal_part).alias("rank")

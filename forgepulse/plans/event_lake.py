@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.events.cleaning import FIRST_YEAR, LAST_YEAR, event_date
-from forgepulse.sources.storage import child
+from forgepulse.sources.storage import child, replacing
 
 STORED = "stored"
 
@@ -44,12 +44,15 @@ def validate_events(
 def load_event_lake(
     raw: DataFrame, folder: str, min_year: int = FIRST_YEAR, max_year: int = LAST_YEAR
 ) -> None:
-    """Write every row of the log, whole, to the lake or the quarantine, replacing both."""
+    """Write every row of the log, whole, to the lake or the quarantine.
+
+    Both are replaced together, and only once they are completely written.
+    """
     zone = F.when(F.col("outcome") == STORED, _LAKE).otherwise(_QUARANTINE)
     routed = validate_events(raw, min_year, max_year).withColumn("zone", zone)
-    # Otherwise every task would leave a small file in every year. Large years are split again.
-    writer = routed.hint("rebalance", *_LAYOUT).write.option("partitionOverwriteMode", "static")
-    writer.parquet(child(folder, "events"), "overwrite", list(_LAYOUT))
+    with replacing(raw.sparkSession, folder, "events") as path:
+        # Otherwise every task would leave a small file in every year. Large years are split again.
+        routed.hint("rebalance", *_LAYOUT).write.partitionBy(*_LAYOUT).parquet(path)
 
 
 def read_lake(spark: SparkSession, folder: str) -> DataFrame:

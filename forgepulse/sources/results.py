@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.text import is_blank
 from forgepulse.session import run_concurrently
-from forgepulse.sources.storage import child, exists, read_or_empty
+from forgepulse.sources.storage import child, exists, read_or_empty, replacing
 
 
 def write_result(result: DataFrame, folder: str, name: str, file_format: str = "json") -> None:
     """Publish ``result`` as ``folder/name``, replacing its earlier version and nothing else.
 
-    Every task writes its own part file. JSON records spell out their null fields, so that
-    consumers see the same keys in every record.
+    If writing fails, the earlier version stays. Every task writes its own part file. JSON records
+    spell out their null fields, so that consumers see the same keys in every record.
     """
-    result.write.save(child(folder, name), file_format, "overwrite", ignoreNullFields=False)
+    with replacing(result.sparkSession, folder, name) as path:
+        result.write.save(path, file_format, ignoreNullFields=False)
 
 
 def write_results(

@@ -5,17 +5,21 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SUPERSEDED = "_superseded"
 
 _PLAIN_NAME = re.compile(r"\w[\w.=-]*")
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def child(folder: str, name: str) -> str:
     """The path of ``name`` directly inside ``folder``. Names that could lead elsewhere fail."""
@@ -50,6 +54,53 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that doesn't exist yet."""
+    file_system, target_path = locate(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if exists(spark, target) or not file_system.rename(locate(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Give a new path to write to, which becomes ``folder/name`` only if the block succeeds.
+
+    An earlier version is kept under ``folder/_superseded``, which Spark's readers skip and a
+    retention job may expire.
+    """
+    target, attempt = child(folder, name), uuid.uuid4().hex
+    draft = child(folder, f"_draft-{attempt}")
+    try:
+        yield draft
+    except BaseException:
+        _remove(spark, draft)
+        raise
+    if exists(spark, target):
+        move(spark, target, child(child(folder, SUPERSEDED), f"{name}-{attempt}"))
+    move(spark, draft, target)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. The limit lets Catalyst drop it from plans."""
     return spark.createDataFrame([], schema).limit(0)
@@ -85,9 +136,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     steps prune columns and choose joins by the table's real size.
     """
     spark = rows.sparkSession
-    path = child(scratch_folder(spark, "table"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(child(folder, "rows"))
+    table = spark.read.schema(rows.schema).parquet(child(folder, "rows"))
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk of tables from :func:`materialize` that nothing will read again.
+
+    Other DataFrames are ignored, so a loop need not treat its first step differently.
+    """
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            _remove(table.sparkSession, folder)
 
 
 @contextmanager
@@ -99,6 +162,12 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, hadoop_path = locate(spark, own_folder)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

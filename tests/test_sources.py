@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forgepulse.events.cleaning import cleaning_report, flatten_events
@@ -40,6 +41,8 @@ def test_a_line_is_an_event_exactly_if_it_is_one_json_object(spark):
     # A made-up event, corrupted at random by cuts, deletions and insertions.
     whole, rng = json.dumps(event(topics=["a", None], commits=12)), random.Random(0)
     texts = [whole, "{}", "null", "3", f"[{whole}]", whole * 2, f"{whole},{whole}"]
+    texts += [whole + '],"x":[1', whole + '],"complete":true} junk', '{"a":[[{}],[]]}']
+    texts += ['],"documents":[' + whole, whole + ',1],"documents":[{}']
     for cut in range(len(whole)):
         head, tail = whole[:cut], whole[cut:]
         texts += [head, tail, head + tail[1:]]
@@ -105,6 +108,21 @@ def test_a_result_replaces_only_its_own_earlier_version(spark, tmp_path, file_fo
     assert_rows(read_result(spark, folder, "other", SCHEMA, file_format), [("kept", 1)])
 
 
+def test_a_failed_publish_leaves_the_earlier_result_readable(spark, tmp_path):
+    write_result(frame(spark, [("old", 1)], SCHEMA), str(tmp_path), "one")
+    fails = F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise(9).alias("n")
+    with pytest.raises(PySparkException):
+        write_result(spark.range(8).select(fails), str(tmp_path), "one")
+    assert_rows(read_result(spark, str(tmp_path), "one", SCHEMA), [("old", 1)])
+
+
+def test_only_scratch_tables_are_released(spark, small_data):
+    own, given = storage.materialize(spark.range(3)), read_table(spark, small_data, "type_weights")
+    files = [own.inputFiles()[0], given.inputFiles()[0]]
+    storage.release(own, given)
+    assert [storage.exists(spark, path) for path in files] == [False, True]
+
+
 def test_json_results_spell_out_nulls(spark, tmp_path):
     write_result(frame(spark, [("a", None)], SCHEMA), str(tmp_path), "one")
     written = "".join(path.read_text() for path in (tmp_path / "one").glob("part-*"))
