@@ -12,6 +12,11 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def fading(age: Column, half_life: float) -> Column:
+    """A weight that starts at 1 and halves with every ``half_life`` of ``age``."""
+    return F.pow(0.5, age / half_life)
+
+
 def heaviest(value: Column, weight: Column) -> Column:
     """Aggregate: the non-null ``value`` with the largest ``weight``; ties go to the smallest."""
     candidate = F.struct((-weight).alias("lightness"), value.alias("value"))

@@ -7,27 +7,34 @@ from pyspark.sql import functions as F
 
 from forgepulse.analyses.rollups import CONTRIBUTION_TYPES
 from forgepulse.events.cleaning import LAST_FULL_YEAR, event_date
+from forgepulse.functions.measures import fading
 from forgepulse.sources.storage import materialize
 
-# Churn drifts over time, so only the latest years supply examples.
-TRAINING_YEARS = 3
-MIN_EXAMPLES_PER_OUTCOME = 10
+HALF_LIFE_YEARS = 1.0
 
 
-def contributor_churn(events: DataFrame, year: int = LAST_FULL_YEAR) -> DataFrame:
+def contributor_churn(
+    events: DataFrame, year: int = LAST_FULL_YEAR, half_life_years: float = HALF_LIFE_YEARS
+) -> DataFrame:
     """The probability that each user of the year before has no event in ``year``.
 
-    A logistic regression learns from earlier years whose outcome was known before ``year`` began,
-    so ``churned`` is never trained on. With too few examples everyone gets their overall rate.
+    A logistic regression learns from all years whose outcome was known before ``year`` began, so
+    ``churned`` is never trained on. Churn drifts, so an example's weight halves with every
+    ``half_life_years`` of age. If the examples lack an outcome, everyone gets their smoothed rate.
     """
     history = materialize(_user_years(events.where(F.col("event_year") <= year)))
-    examples = history.where(F.col("year").between(year - 1 - TRAINING_YEARS, year - 2))
+    examples = history.where(F.col("year") <= year - 2)
     current = history.where(F.col("year") == year - 1)
     left, stayed = examples.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()
 
-    if min(left, stayed) >= MIN_EXAMPLES_PER_OUTCOME:
-        training = examples.select(_features(), F.col("churned").cast("double").alias("label"))
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
+    if left and stayed:
+        training = examples.select(
+            _features(),
+            F.col("churned").cast("double").alias("label"),
+            fading(year - 2 - F.col("year"), half_life_years).alias("weight"),
+        )
+        regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, weightCol="weight")
+        model = regression.fit(training)
         current = model.transform(current.select("*", _features()))
         probability = vector_to_array(F.col("probability"))[1]
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.events.cleaning import LAST_FULL_YEAR, event_date
+from forgepulse.functions.measures import fading
 from forgepulse.functions.text import is_person, repo_owner
 from forgepulse.operators.joins import HOT_KEY_ROWS, salted_join
 from forgepulse.operators.ranking import first_per_group, with_positions
@@ -56,7 +57,7 @@ def _contacts(events: DataFrame, year: int) -> DataFrame:
     """
     last_seen = F.max(F.when(F.col("event_year") < year, event_date()))
     days_ago = F.datediff(F.make_date(F.lit(year), F.lit(1), F.lit(1)), last_seen)
-    attention = F.pow(0.5, days_ago / ATTENTION_HALF_LIFE_DAYS).cast("decimal(8, 7)")
+    attention = fading(days_ago, ATTENTION_HALF_LIFE_DAYS).cast("decimal(8, 7)")
     return (
         events.where(is_person(F.col("username")) & (F.col("event_year") <= year))
         .groupBy("username", "repo_name")
@@ -70,32 +71,49 @@ def _contacts(events: DataFrame, year: int) -> DataFrame:
 
 def _trending_candidates(users: DataFrame, repos: DataFrame, n: int) -> DataFrame:
     """The top of the site's list, deep enough that ``n`` remain once a user's own are removed."""
-    depth = F.col("known_repos") + n
-    block_end = F.least(F.col("block") + HOT_KEY_ROWS - 1, depth)
-    wanted = (
-        users.withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(HOT_KEY_ROWS))))
-        .repartition("username", "block")
-        .select("username", F.explode(F.sequence("block", block_end)).alias("position"))
+    wanted = users.select(
+        "username", F.lit(1).alias("first"), (F.col("known_repos") + n).alias("last")
     )
-    return salted_join(wanted, repos, ["position"]).select(
+    return _look_up_stretches(wanted, repos).select(
         "username", "repo_name", "attention", F.lit(0.0).alias("owner_score")
     )
 
 
 def _owner_candidates(users: DataFrame, known: DataFrame, repos: DataFrame, n: int) -> DataFrame:
-    """The ``n`` leading repositories of each owner whom a user knows, the user included."""
+    """The top of the list of each owner whom a user knows, the user included.
+
+    It too is deep enough that ``n`` remain once the user's own are removed.
+    """
     owned = repos.withColumn("owner", repo_owner(F.col("repo_name")))
-    owners = owned.groupBy("owner").agg(F.sum("attention").alias("owner_attention"))
-    leading = first_per_group(owned, ["owner"], [F.desc("attention"), "repo_name"], n)
+    listed = with_positions(owned, ["owner", F.desc("attention"), "repo_name"])
+    owners = listed.groupBy("owner").agg(
+        F.sum("attention").alias("owner_attention"),
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+    )
     ties = (
         known.select("username", repo_owner(F.col("repo_name")).alias("owner"))
         .union(users.select("username", "username"))
         .groupBy("username", "owner")
         .count()
-        .join(users, "username")
-        .select("username", "owner", (F.col("count") / (F.col("known_repos") + 1)).alias("tie"))
+        .join(users.select("username", "known_repos"), "username")
     )
-    owner_score = F.col("tie") * F.col("attention") / (F.col("owner_attention") + 1)
-    return salted_join(materialize(ties), leading.join(owners, "owner"), ["owner"]).select(
+    last = F.least("last", F.col("first") + F.col("count") + n - 1)
+    wanted = materialize(salted_join(materialize(ties), owners, ["owner"]).withColumn("last", last))
+    tie = F.col("count") / (F.col("known_repos") + 1)
+    owner_score = tie * F.col("attention") / (F.col("owner_attention") + 1)
+    return _look_up_stretches(wanted, listed.drop("owner")).select(
         "username", "repo_name", "attention", owner_score.alias("owner_score")
     )
+
+
+def _look_up_stretches(wanted: DataFrame, listed: DataFrame) -> DataFrame:
+    """Join each row with the positions ``first`` to ``last`` of a list, a block at a time."""
+    block_end = F.least(F.col("block") + HOT_KEY_ROWS - 1, "last")
+    positions = (
+        wanted.withColumn("block", F.explode(F.sequence("first", "last", F.lit(HOT_KEY_ROWS))))
+        .repartition("username", "block")
+        .withColumn("position", F.explode(F.sequence("block", block_end)))
+        .drop("first", "last", "block")
+    )
+    return salted_join(positions, listed, ["position"])

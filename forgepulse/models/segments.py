@@ -1,16 +1,14 @@
 """Segments of users with a similar mix of activity, such as builders, reviewers and onlookers."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forgepulse.functions.measures import sum_or_zero
 from forgepulse.operators.joins import broadcast_if_small
-from forgepulse.sources.storage import materialize
-
-# Users are clustered on this many of the commonest event types. Distances count all types.
-MAX_MODEL_TYPES = 64
+from forgepulse.operators.ranking import with_positions
+from forgepulse.sources.storage import materialize, persisted
 
 
 def developer_segments(events: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
@@ -24,20 +22,26 @@ def developer_segments(events: DataFrame, k: int = 6, seed: int = 0) -> DataFram
         .agg(F.count("*").alias("events"))
         .withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("username")))
     )
-    members = materialize(_cluster(shares, k, seed))
-    return _with_distances(shares.join(members, "username"))
+    return _with_distances(shares.join(_cluster(shares, k, seed), "username"))
 
 
 def _cluster(shares: DataFrame, k: int, seed: int) -> DataFrame:
-    commonest = shares.groupBy("event_type").count().orderBy(F.desc("count"), "event_type")
-    types = [row.event_type for row in commonest.take(MAX_MODEL_TYPES)]
-    if not types:
+    types = with_positions(shares.select("event_type").distinct(), ["event_type"])
+    if not (type_count := types.count()):
         return shares.select("username", F.lit(0).alias("segment"))
-    kind, share = F.col("event_type"), F.col("share")
-    vector = F.array(*(sum_or_zero(F.when(kind == name, share)) for name in types))
-    profiles = shares.groupBy("username").agg(array_to_vector(vector).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(profiles)
-    return model.transform(profiles).select("username", "segment")
+    entry = F.struct((F.col("position") - 1).alias("index"), F.col("share").alias("value"))
+    features = _sparse_vector(F.sort_array(F.collect_list(entry)), type_count).alias("features")
+    indexed = shares.join(broadcast_if_small(types), "event_type")
+    with persisted(indexed.groupBy("username").agg(features)) as profiles:
+        model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(profiles)
+        return materialize(model.transform(profiles).select("username", "segment"))
+
+
+def _sparse_vector(entries: Column, size: int) -> Column:
+    """An MLlib vector from sorted ``index, value`` entries. Only a parser can make one in SQL."""
+    parts = {"type": 0, "size": size, "indices": entries["index"], "values": entries["value"]}
+    vector = F.struct(*(F.lit(part).alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 
 def _with_distances(shares: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.events.cleaning import LAST_FULL_YEAR, event_date
+from forgepulse.functions.measures import fading
 from forgepulse.sources.storage import materialize
 
-TRAINING_YEARS = 4
-MIN_EXAMPLES = 20
+HALF_LIFE_YEARS = 2.0
 # No repository is predicted to grow or shrink by more than a factor of e^5 in a year.
 MAX_LOG_GROWTH = 5.0
 
@@ -19,24 +19,27 @@ _PEAK_TIME = 0.6
 _MIN_AGE_YEARS = 0.1
 
 
-def repo_star_forecast(events: DataFrame, year: int = LAST_FULL_YEAR) -> DataFrame:
+def repo_star_forecast(
+    events: DataFrame, year: int = LAST_FULL_YEAR, half_life_years: float = HALF_LIFE_YEARS
+) -> DataFrame:
     """Predict the peak stars in ``year`` of each repository name that was seen the year before.
 
-    A linear model predicts the growth of log stars. Its examples are the pairs of consecutive years
-    before ``year``, so ``actual_stars`` is never trained on. With too few examples it predicts no
-    change.
+    A linear model predicts the growth of log stars. Its examples are all pairs of consecutive years
+    before ``year``, so ``actual_stars`` is never trained on, and their weight halves with every
+    ``half_life_years`` of age. Without any example it predicts no change.
     """
     history = materialize(_repository_years(events.where(F.col("event_year") <= year)))
-    examples = (
-        history.where(F.col("year").between(year - 1 - TRAINING_YEARS, year - 2))
-        .where(F.col("next_stars").isNotNull())
-        .select(_features(), (F.log1p("next_stars") - F.log1p("stars")).alias("label"))
+    examples = history.where((F.col("year") <= year - 2) & F.col("next_stars").isNotNull()).select(
+        _features(),
+        (F.log1p("next_stars") - F.log1p("stars")).alias("label"),
+        fading(year - 2 - F.col("year"), half_life_years).alias("weight"),
     )
     current = history.where(F.col("year") == year - 1).select("*", _features())
-    if examples.count() >= MIN_EXAMPLES:
-        current = LinearRegression(solver="normal", regParam=0.001).fit(examples).transform(current)
-    else:
+    if examples.isEmpty():
         current = current.withColumn("prediction", F.lit(0.0))
+    else:
+        regression = LinearRegression(solver="normal", regParam=0.001, weightCol="weight")
+        current = regression.fit(examples).transform(current)
     growth = F.least(F.greatest("prediction", F.lit(-MAX_LOG_GROWTH)), F.lit(MAX_LOG_GROWTH))
     return current.select(
         "repo_name",

@@ -14,7 +14,7 @@ from forgepulse.models.language_inference import repo_language_inference
 from forgepulse.models.recommendations import repo_recommendations
 from forgepulse.models.segments import developer_segments
 from forgepulse.models.star_forecast import repo_star_forecast
-from tests.builders import clean_frame, in_year, raw_frame
+from tests.builders import clean_frame, event, in_year, raw_frame
 from tests.comparison import assert_rows, rows_of, run_sql
 
 
@@ -87,6 +87,18 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir, events, has_sig
         assert (own**2).sum() <= 0.55 * ((shares - shares.mean()).values ** 2).sum()
 
 
+def test_segments_are_told_apart_by_rare_types_among_many(spark):
+    log = [
+        event(login=f"{group}-{user}", kind=kind)
+        for group in range(6)
+        for user in range(10)
+        for kind in [*(f"common {n}" for n in range(64)), *[f"own {group}"] * (60 + user)]
+    ]
+    segments = developer_segments(clean_frame(spark, log))
+    found = segments.select(F.substring("username", 1, 1), "segment")
+    assert sorted(segment for _, segment in rows_of(found.distinct())) == list(range(6))
+
+
 def test_recommendations_are_new_and_beat_plain_popularity(spark, data_dir, events, has_signal):
     result = queries.repo_recommendations(spark, data_dir).toPandas()
     people = events[~events.username.fillna("[bot]").str.endswith("[bot]")]
@@ -116,6 +128,25 @@ def test_someone_who_knows_nearly_everything_gets_all_that_is_left(spark):
     assert_rows(repo_recommendations(clean_frame(spark, log)), [("keen", 1, "b/old", True)])
 
 
+def test_someone_who_knows_an_owners_top_ten_is_offered_the_eleventh(spark):
+    visits = [(login, f"owner/{n}") for login in ("fan", "other") for n in range(10)]
+    visits += [(login, f"rest{n}/x") for login in ("a", "b") for n in range(200)]
+    visits += [("other", "owner/eleventh")]
+    log = [e for login, name in visits for e in in_year(2024, login=login, name=name)]
+    best = repo_recommendations(clean_frame(spark, log)).where("username = 'fan' and position = 1")
+    assert_rows(best.select("repo_name"), [("owner/eleventh",)])
+
+
+def test_models_learn_from_a_few_examples_of_long_ago(spark):
+    log = in_year(2015, 9, stars=9) + in_year(2015, login="once", name="once")
+    log += [e for year in range(2016, 2025) for e in in_year(year, 9, stars=None)]
+    log += in_year(2016, stars=19) + in_year(2024, login="new", name="new", stars=4)
+    events = clean_frame(spark, log)
+    assert_rows(repo_star_forecast(events).select("repo_name", "predicted_stars"), [("new", 9.0)])
+    risks = dict(rows_of(contributor_churn(events).select("username", "churn_probability")))
+    assert risks["new"] > risks["ann"]
+
+
 def test_language_inference_beats_guessing_the_commonest(spark, large_data):
     result = queries.repo_language_inference(spark, large_data).toPandas()
     assert result.repo_name.is_unique and result.predicted_language.notna().all()
@@ -144,10 +175,10 @@ def test_language_inference_learns_only_from_old_labelled_names(spark):
 
 def test_models_cope_with_users_and_repositories_that_are_all_alike(spark):
     log = [
-        event
+        alike
         for i in range(30)
         for year in (2022, 2023, 2024)
-        for event in in_year(year, login=f"u{i}", name=f"r{i}", stars=5)
+        for alike in in_year(year, login=f"u{i}", name=f"r{i}", stars=5)
     ]
     events = clean_frame(spark, log)
     assert_rows(repo_star_forecast(events).select("predicted_stars").distinct(), [(5.0,)])
