@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forgepulse.analyses.rollups import topic_mentions, yearly_topic_counts
 from forgepulse.analyses.topics import RANKED_TOPICS
 from forgepulse.functions.measures import heaviest
-from forgepulse.operators.communities import find_communities
+from forgepulse.operators.communities import MAX_ITERATIONS, find_communities
 from forgepulse.operators.joins import hot_keys, salted_join
 from forgepulse.operators.overlap import overlapping_pairs
 from forgepulse.operators.ranking import top_ranks
@@ -19,17 +19,20 @@ def topic_cooccurrence(events: DataFrame) -> DataFrame:
     return pairs.toDF("topic_a", "topic_b", "repo_count", "similarity")
 
 
-def topic_communities(events: DataFrame, seed: int = 0) -> DataFrame:
+def topic_communities(
+    events: DataFrame, max_iterations: int = MAX_ITERATIONS, seed: int = 0
+) -> DataFrame:
     """Assign every topic to a technology area: ``topic, area, area_topics, repo_count, is_core``.
 
     Areas are the communities of the co-occurrence graph, whose topics are marked ``is_core``. The
     long tail of topics that recur with no other follows the repositories that use them; a topic
     without any such lead is an area of its own. An area is named after its most widely used topic.
     ``area_topics`` is its size, and ``repo_count`` the number of repository names with the topic.
+    The search runs until it settles, and fails if that takes more than ``max_iterations``.
     """
     tags = materialize(topic_mentions(events, "repo_name").distinct())
     pairs = overlapping_pairs(tags.toDF("group", "item")).withColumnRenamed("similarity", "weight")
-    core = find_communities(pairs, seed=seed).withColumnRenamed("node", "topic")
+    core = find_communities(pairs, max_iterations, seed).withColumnRenamed("node", "topic")
     topics = materialize(
         tags.groupBy("topic")
         .agg(F.count("*").alias("repo_count"))

@@ -1,7 +1,5 @@
 """Communities of a weighted graph, by label propagation that raises modularity."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +7,9 @@ from forgepulse.functions.draws import Draws
 from forgepulse.functions.measures import heaviest
 from forgepulse.operators.joins import salted_join
 from forgepulse.operators.pairs import both_directions
-from forgepulse.sources.storage import materialize
+from forgepulse.sources.storage import materialize, release
 
-_log = logging.getLogger(__name__)
+MAX_ITERATIONS = 500
 
 # If all nodes moved at once, neighbours could swap their labels for ever.
 _MOVING_SHARE = 0.75
@@ -20,14 +18,15 @@ _WEIGHT_UNITS = 1_000_000
 
 
 def find_communities(
-    edges: DataFrame, max_iterations: int = 20, tolerance: float = 0.03, seed: int = 0
+    edges: DataFrame, max_iterations: int = MAX_ITERATIONS, seed: int = 0
 ) -> DataFrame:
     """``node, community`` for the undirected edges ``(a, b, weight)``.
 
     Every node starts alone and keeps moving to the neighbouring community that it is tied to most,
     beyond what that community's size would give by chance (Barber and Clark, 2009). Without that
     correction a few ubiquitous nodes would draw everything into one community. The search ends
-    when at most a ``tolerance`` share of the nodes still wants to move.
+    when no node can raise the modularity by moving. If that takes more than ``max_iterations``, it
+    fails rather than return communities that haven't settled.
     """
     whole = edges.select("a", "b", F.ceil(F.col("weight") * _WEIGHT_UNITS).alias("weight"))
     arcs = materialize(both_directions(whole, "node", "neighbour"))
@@ -42,12 +41,13 @@ def find_communities(
     for iteration in range(max_iterations):
         moves = Draws(F.col("node"), seed).chance(f"move.{iteration}", _MOVING_SHARE)
         chosen = F.when(moves, best).otherwise(current)
-        members = materialize(_choices(arcs, members, total).withColumn("community", chosen))
-        if members.where(best != current).count() <= tolerance * node_count:
-            break
-    else:
-        _log.warning("Communities were still changing after %d iterations", max_iterations)
-    return members.select("node", "community")
+        moved = materialize(_choices(arcs, members, total).withColumn("community", chosen))
+        release(members)
+        members = moved
+        if members.where(best != current).isEmpty():
+            release(arcs, nodes)
+            return members.select("node", "community")
+    raise RuntimeError(f"communities were still changing after {max_iterations} iterations")
 
 
 def _choices(arcs: DataFrame, members: DataFrame, total: int) -> DataFrame:
@@ -62,6 +62,8 @@ def _choices(arcs: DataFrame, members: DataFrame, total: int) -> DataFrame:
     )
     others_volume = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     gain = F.col("tie") - F.col("strength") / total * others_volume
+    # A move must gain a whole unit, so that neither ties nor rounding keep a node moving.
+    gain += F.col("is_own").cast("int")
     return offers.groupBy("node", "strength").agg(
         F.max_by("community", "is_own").alias("current"),
         heaviest(F.col("community"), gain).alias("best"),

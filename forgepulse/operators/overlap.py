@@ -3,80 +3,79 @@
 The input is a table of memberships ``(item, group)``, without nulls; repeats count once.
 
 Pairing up the items of each group costs the square of the group's size, so only groups of at most
-``large_group`` items are paired that way. Larger groups nominate just the pairs that could matter,
-and their part in every pair's count is then looked up. Nothing is sampled or cut off.
+``large_group`` items are paired that way. Larger groups nominate just the pairs that could matter.
+Their part in a pair's count is then read from bit masks, 64 groups at a time. Nothing is sampled or
+cut off.
 
 Pairs far outnumber memberships, so they hold only two numbers, ``a < b``. Items are numbered by
 their number of groups and then by name.
 """
 
-from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.operators.joins import hot_keys, salted_join
 from forgepulse.operators.pairs import both_directions, in_order
-from forgepulse.operators.ranking import first_per_group
+from forgepulse.operators.ranking import first_per_group, with_positions
 from forgepulse.sources.storage import materialize
 
 LARGE_GROUP = 250
 
 _MIN_SHARED = 2
+_MASK_BITS = 64
+_OWN_BIT = f"shiftleft(1L, int(group % {_MASK_BITS}))"
+
+
+class _Memberships(NamedTuple):
+    """``items`` has ``item, size, id``, and ``meetings`` one ``a, b`` per small ``group`` shared.
+
+    ``large`` has the ``id, size, group`` of large groups, numbered from 0 for the largest, and
+    ``masks`` the same as ``id, word, bits``. Both are None if no group is large.
+    """
+
+    items: DataFrame
+    meetings: DataFrame
+    large: DataFrame | None = None
+    masks: DataFrame | None = None
 
 
 def overlapping_pairs(memberships: DataFrame, large_group: int = LARGE_GROUP) -> DataFrame:
     """``a, b, shared, similarity`` for all such pairs of items, with ``a < b``."""
-
-    def nominate(large: DataFrame) -> DataFrame:
+    members, nominees = _prepare(memberships, large_group), None
+    if members.large is not None:
         # Two items that share two large groups still meet after each has left its largest one.
         # So a group that dwarfs the others is never paired at all.
-        largest = large.groupBy("id").agg(F.max(F.struct("group_size", "group")).alias("top"))
-        rest = large.join(largest.select("id", "top.group"), ["id", "group"], "left_anti")
+        largest = members.large.groupBy("id").agg(F.min("group").alias("group"))
+        rest = members.large.join(largest, ["id", "group"], "left_anti")
         hot = hot_keys(rest, ["group"], large_group)
-        return salted_join(_side(rest, "a"), _side(rest, "b"), ["group"], hot=hot).where("a < b")
-
-    return in_order(_overlaps(memberships, large_group, nominate))
+        nominees = salted_join(_side(rest, "a"), _side(rest, "b"), ["group"], hot=hot)
+        nominees = nominees.where("a < b")
+    return in_order(_named(_count_groups(members.meetings, nominees, members), members))
 
 
 def nearest_items(memberships: DataFrame, n: int, large_group: int = LARGE_GROUP) -> DataFrame:
     """``item, position, other, shared, similarity`` for each item's ``n`` most similar others.
 
-    Ties go to the smallest ``other``.
+    Ties go to the smallest ``other``. A first set of cheap pairs gives each item a floor that its
+    n-th similarity is known to reach. Large groups then nominate only pairs that can reach a floor.
     """
-
-    def nominate(large: DataFrame) -> DataFrame:
-        offered = _representatives(large, n)
-        return in_order(salted_join(_side(large, "a"), _side(offered, "b"), ["group"]))
-
-    related = both_directions(_overlaps(memberships, large_group, nominate), "item", "other")
+    members = _prepare(memberships, large_group)
+    if members.large is None:
+        pairs = _count_groups(members.meetings, None, members)
+    else:
+        cheap = materialize(_count_groups(members.meetings, _lookalikes(members, n), members))
+        nominees = _contenders(members.large, _floors(cheap, members, n), n, large_group)
+        new = nominees.join(cheap, ["a", "b"], "left_anti")
+        pairs = cheap.union(_count_groups(members.meetings.limit(0), new, members))
+    related = both_directions(_named(pairs, members), "item", "other")
     nearest = first_per_group(related, ["item"], [F.desc("similarity"), "other"], n)
     return nearest.select("item", "position", "other", "shared", "similarity")
 
 
-def _overlaps(
-    memberships: DataFrame, large_group: int, nominate: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    items, members = _numbered(memberships)
-    small = members.where(F.col("group_size") <= large_group)
-    large = members.where(F.col("group_size") > large_group)
-    meetings = _side(small, "a").join(_side(small, "b"), "group").where("a < b")
-    if large.isEmpty():
-        pairs = _count_groups(meetings)
-    else:
-        nominees = nominate(large).withColumn("group", F.lit(None))
-        pairs = _add_large_groups(materialize(_count_groups(meetings.unionByName(nominees))), large)
-
-    related = pairs.where(F.col("shared") >= _MIN_SHARED)
-    for end in ("a", "b"):
-        related = related.join(items.toDF(f"{end}_item", f"{end}_size", end), end)
-    similarity = F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))
-    named = related.select("a_item", "b_item", "shared", similarity)
-    return named.toDF("a", "b", "shared", "similarity")
-
-
-def _numbered(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``item, size, id`` and ``id, group, group_size``, without what is too small for any pair."""
+def _prepare(memberships: DataFrame, large_group: int) -> _Memberships:
+    """Number the items and the large groups, leaving out what is too small for any pair."""
     distinct = materialize(memberships.select("item", "group").distinct())
     items = materialize(
         distinct.groupBy("item")
@@ -86,44 +85,118 @@ def _numbered(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("id", F.monotonically_increasing_id())
     )
     groups = distinct.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    numbered = distinct.join(items, "item").select("id", "group")
-    members = salted_join(numbered, groups, ["group"], hot=hot_keys(distinct, ["group"]))
-    return items, materialize(members)
+    numbered = distinct.join(items, "item").select("id", "size", "group")
+    hot = hot_keys(distinct, ["group"])
+    members = materialize(salted_join(numbered, groups, ["group"], hot=hot))
+
+    small = members.where(F.col("group_size") <= large_group)
+    large = members.where(F.col("group_size") > large_group)
+    meetings = _side(small, "a").join(_side(small, "b"), "group").where("a < b")
+    if large.isEmpty():
+        return _Memberships(items, meetings)
+    ranks = with_positions(large["group", "group_size"].distinct(), [F.desc("group_size"), "group"])
+    ranked = large.join(ranks, "group")
+    large = materialize(ranked.selectExpr("id", "size", "position - 1 AS group"))
+    words = large.groupBy("id", F.expr(f"group div {_MASK_BITS}").alias("word"))
+    masks = materialize(words.agg(F.bit_or(F.expr(_OWN_BIT)).alias("bits")))
+    return _Memberships(items, meetings, large, masks)
 
 
-def _representatives(large: DataFrame, n: int) -> DataFrame:
-    """The members of each large group that can be among anyone's nearest by large groups alone.
+def _count_groups(
+    meetings: DataFrame, nominees: DataFrame | None, members: _Memberships
+) -> DataFrame:
+    """``a, b, shared`` for those of the pairs that met or were nominated that share enough."""
+    if nominees is not None:
+        meetings = meetings.unionByName(nominees.select("a", "b"), allowMissingColumns=True)
+    pairs = meetings.groupBy("a", "b").agg(F.count("group").alias("shared"))
+    if members.masks is not None:
+        of_a, of_b = (members.masks.toDF(end, "word", f"{end}_bits") for end in ("a", "b"))
+        with_a = salted_join(materialize(pairs), of_a, ["a"], "left")
+        with_b = with_a.join(of_b, ["b", "word"], "left")
+        shared = F.expr("max(shared) + coalesce(sum(bit_count(a_bits & b_bits)), 0)")
+        pairs = with_b.groupBy("a", "b").agg(shared.alias("shared"))
+    return pairs.where(F.col("shared") >= _MIN_SHARED)
+
+
+def _lookalikes(members: _Memberships, n: int) -> DataFrame:
+    """Each item paired with the next few in the order of their largest groups."""
+    first_words = members.masks.groupBy("id").agg(F.min(F.struct("word", "bits")).alias("first"))
+    line = with_positions(first_words, ["first", "id"])
+    ahead = F.explode(F.sequence(F.col("position") + 1, F.col("position") + 2 * n))
+    wanted = line.select(F.col("id").alias("a"), ahead.alias("position"))
+    return in_order(wanted.join(line.select(F.col("id").alias("b"), "position"), "position"))
+
+
+def _floors(pairs: DataFrame, members: _Memberships, n: int) -> DataFrame:
+    """``id, floor``: the n-th best similarity among ``pairs``, for the items that have so many."""
+    related = both_directions(_with_similarity(pairs, members), "id", "other")
+    best = first_per_group(related, ["id"], [F.desc("similarity")], n)
+    return best.where(F.col("position") == n).select("id", F.col("similarity").alias("floor"))
+
+
+def _contenders(large: DataFrame, floors: DataFrame, n: int, large_group: int) -> DataFrame:
+    """The pairs that large groups alone could put among the nearest of either end.
 
     Take an item's large groups, largest first, and call those up to a given group its path there.
-    If that group is the last one it shares with another item, the path decides all that they share.
-    Among the members with the same path, the n + 1 with the fewest groups (and then the smallest
-    names) are therefore at least as near to everyone, and the others need not be offered.
+    A pair needs to meet only in the last group that it shares, where the paths hold all it shares:
+
+    - An item seeks others only where its path is long enough to reach its floor.
+    - Of the items with one path, the n + 1 with the fewest groups (and then the smallest names) are
+      at least as near to everyone, so only they are offered.
+    - The mask of the largest groups, the ``head``, and the length of the path's ``tail`` beyond
+      them bound the similarity inside the join, before a row is built.
+
+    No pair comes twice from a group, so there are never more rows than plain pairing would give.
     """
-    so_far = (
-        Window.partitionBy("id")
-        .orderBy(F.desc("group_size"), "group")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    own = Window.partitionBy("id")
+    so_far = own.orderBy("group").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_head = F.col("group") < _MASK_BITS
     # A 128-bit fingerprint stands for the path, which can be long.
     path = {f"path_{i}": F.bit_xor(F.xxhash64(F.lit(i), "group")).over(so_far) for i in (0, 1)}
-    return first_per_group(large.withColumns(path), ["group", *path], ["id"], n + 1)
-
-
-def _add_large_groups(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    """Add to ``shared`` the large groups that hold both items, probing from the one with fewer."""
-    groups_of_a = salted_join(pairs, _side(large, "a"), ["a"])
-    common = groups_of_a.join(_side(large, "b"), ["b", "group"], "left_semi")
-    related_anyway = pairs.where(F.col("shared") >= _MIN_SHARED)
-    return (
-        common.unionByName(related_anyway, allowMissingColumns=True)
-        .groupBy("a", "b")
-        .agg((F.max("shared") + F.count("group")).alias("shared"))
+    measures = {
+        "length": F.count("*").over(so_far),
+        "tail": F.count_if(~in_head).over(so_far),
+        "head": F.bit_or(F.when(in_head, F.expr(_OWN_BIT)).otherwise(0)).over(own),
+    }
+    seeks = F.col("length") / F.col("size") >= F.col("floor")
+    paths = large.join(floors, "id", "left").fillna(0.0, ["floor"]).withColumns(path | measures)
+    paths = materialize(paths.where(F.col("length") >= _MIN_SHARED).withColumn("seeks", seeks))
+    offered = materialize(first_per_group(paths, list(path), ["id"], n + 1))
+    seekers = paths.where("seeks").join(offered["id", "group", "position"], ["id", "group"], "left")
+
+    def as_end(rows: DataFrame, end: str) -> DataFrame:
+        fields = ("id", "size", "floor", "head", "tail", "seeks", "position")
+        return rows.select("group", *(F.col(name).alias(f"{end}_{name}") for name in fields))
+
+    common = F.expr("a_head & b_head")
+    most_shared = F.bit_count(common) + F.least("a_tail", "b_tail")
+    is_mutual = F.col("b_seeks") & F.col("a_position").isNotNull()
+    floor = F.when(is_mutual, F.least("a_floor", "b_floor")).otherwise(F.col("a_floor"))
+    is_last_shared = ~in_head | F.expr("shiftrightunsigned(a_head & b_head, int(group)) = 1")
+    hot = hot_keys(paths, ["group"], large_group)
+    met = salted_join(as_end(seekers, "a"), as_end(offered, "b"), ["group"], hot=hot).where(
+        (~is_mutual | (F.col("a_id") < F.col("b_id")))
+        & is_last_shared
+        & (most_shared >= _MIN_SHARED)
+        & (_jaccard(most_shared) >= floor)
     )
+    return in_order(met.select("a_id", "b_id").toDF("a", "b"))
 
 
-def _side(members: DataFrame, end: str) -> DataFrame:
-    return members.select("group", F.col("id").alias(end))
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("a_size") + F.col("b_size") - shared)
+
+
+def _with_similarity(pairs: DataFrame, members: _Memberships) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = pairs.join(members.items.toDF(f"{end}_item", f"{end}_size", end), end)
+    return pairs.withColumn("similarity", _jaccard(F.col("shared")))
 
 
-def _count_groups(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("a", "b").agg(F.count("group").alias("shared"))
+def _named(pairs: DataFrame, members: _Memberships) -> DataFrame:
+    named = _with_similarity(pairs, members).select("a_item", "b_item", "shared", "similarity")
+    return named.toDF("a", "b", "shared", "similarity")
+
+
+def _side(members: DataFrame, end: str) -> DataFrame:
+    return members.select("group", F.col("id").alias(end))

@@ -4,10 +4,12 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, groupby
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
 
+from forgepulse.operators import overlap
 from forgepulse.operators.communities import find_communities
 from forgepulse.operators.components import connected_components
 from forgepulse.operators.joins import hot_keys, salted_join
@@ -94,9 +96,25 @@ def test_overlapping_pairs_are_exact_despite_large_groups(spark, large_group):
     assert_rows(overlapping_pairs(memberships, large_group), all_overlaps(rows))
 
 
-@pytest.mark.parametrize(("large_group", "n"), [(1, 1), (15, 3)])
-def test_nearest_items_are_exact_despite_large_groups(spark, large_group, n):
-    rows = skewed_memberships(large_group)
+def varied_memberships(groups, chance):
+    """Heavy groups that each hold their own random share of the items."""
+    rng = random.Random(groups)
+    return [(f"i{i}", f"g{g}") for i in range(300) for g in range(groups) if rng.random() < chance]
+
+
+@pytest.mark.parametrize(
+    ("rows", "large_group", "n", "share_of_plain_pairing"),
+    [
+        (skewed_memberships(1), 1, 1, 0.1),
+        (skewed_memberships(15), 15, 3, 0.2),
+        (varied_memberships(60, 0.3), 20, 10, 0.1),
+        (varied_memberships(200, 0.05), 12, 2, 1.0),
+    ],
+    ids=["all groups large", "a few large", "varied and dense", "varied and many"],
+)
+def test_nearest_items_are_exact_and_cheaper_than_pairing(
+    spark, monkeypatch, rows, large_group, n, share_of_plain_pairing
+):
     related = defaultdict(list)
     for a, b, shared, similarity in all_overlaps(rows):
         related[a].append((b, shared, similarity))
@@ -106,8 +124,17 @@ def test_nearest_items_are_exact_despite_large_groups(spark, large_group, n):
         for item, others in related.items()
         for position, other in enumerate(sorted(others, key=lambda o: (-o[2], o[0]))[:n], 1)
     ]
+    nominate, nominated = overlap._contenders, []
+
+    def nominate_and_remember(*arguments):
+        nominated.append(nominate(*arguments))
+        return nominated[0]
+
+    monkeypatch.setattr(overlap, "_contenders", nominate_and_remember)
     memberships = frame(spark, rows + rows[:9], "item string, group string")
     assert_rows(nearest_items(memberships, n, large_group), expected)
+    sizes = [size for size in Counter(group for _, group in rows).values() if size > large_group]
+    assert nominated[0].count() <= share_of_plain_pairing * sum(comb(size, 2) for size in sizes)
 
 
 def test_huge_groups_are_not_paired_up(spark):
@@ -142,10 +169,24 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert partition_of(rows_of(found)) == {frozenset(chain), frozenset(star), frozenset({"", "p"})}
 
 
-def test_a_search_for_communities_that_is_cut_short_says_so(spark, caplog):
-    edges = frame(spark, [("a", "b", 1.0)], "a string, b string, weight double")
-    assert find_communities(edges, max_iterations=1).count() == 2
-    assert "still changing" in caplog.text
+def test_communities_are_returned_only_when_no_node_gains_by_moving(spark):
+    rng = random.Random(0)
+    pairs = [pair for pair in combinations(range(80), 2) if rng.random() < 0.05]
+    links = [(a, b, rng.randint(1, 9)) for a, b in pairs]
+    edges = frame(spark, links, "a int, b int, weight double")
+    with pytest.raises(RuntimeError, match="still changing"):
+        find_communities(edges, max_iterations=1)
+
+    community = dict(rows_of(find_communities(edges)))
+    ties, volume = defaultdict(Counter), Counter()
+    for a, b, weight in links:
+        for node, other in ((a, b), (b, a)):
+            ties[node][community[other]] += weight
+            volume[community[node]] += weight
+    for node, own in ties.items():
+        others = volume - Counter({community[node]: own.total()})
+        gains = {c: own[c] - own.total() * others[c] / volume.total() for c in volume}
+        assert max(gains[c] for c in own) <= gains[community[node]] + 1e-6
 
 
 def test_communities_are_not_merged_by_a_node_that_touches_all(spark):
