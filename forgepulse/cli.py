@@ -4,18 +4,25 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from forgepulse.accounts.profiles import account_profiles
 from forgepulse.catalog import all_queries
 from forgepulse.events.cleaning import FIRST_YEAR, LAST_YEAR
-from forgepulse.plans import event_log_merge, ranking_refresh, repo_metrics, trend_report
+from forgepulse.plans import (
+    account_records_merge,
+    event_log_merge,
+    ranking_refresh,
+    repo_metrics,
+    trend_report,
+)
 from forgepulse.plans.archive_ingest import ingest_archive
 from forgepulse.plans.dashboard_refresh import refresh_dashboard
 from forgepulse.plans.event_lake import load_event_lake
+from forgepulse.schemas import LOOKUP_REPLY
 from forgepulse.session import build_session
 from forgepulse.sources.account_records import read_accounts
-from forgepulse.sources.archives import read_archive_lines, stream_archive_lines
+from forgepulse.sources.archives import Archives, archives_in_folder, stream_archive_lines
 from forgepulse.sources.event_log import read_events, stream_events
 from forgepulse.sources.results import write_result
 from forgepulse.streaming import log_jobs
@@ -66,10 +73,17 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
 
 def accounts(spark: SparkSession, args: Arguments) -> None:
     """Publish one nested profile per account from saved account records."""
-    profiles = account_profiles(*read_accounts(spark, args.records), usernames=args.user)
+    read = account_records_merge.read_records if args.merged else read_accounts
+    profiles = account_profiles(*read(spark, args.records), usernames=args.user)
     write_result(profiles, args.results, "account_profiles")
 
 
+def merge_lookups(spark: SparkSession, args: Arguments) -> None:
+    """Merge JSON lines of lookup replies into stored records, which the first run creates."""
+    account_records_merge.store_records(read_accounts(spark, args.records), args.folder)
+    account_records_merge.merge_lookups(spark.read.json(args.replies, LOOKUP_REPLY), args.folder)
+
+
 def synthesize(spark: SparkSession, args: Arguments) -> None:
     """Write a reproducible synthetic event log."""
     profile = read_profile(spark, args.profile) if args.profile else None
@@ -90,32 +104,33 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge archives by event id into a stored log, which the first run creates."""
     table = event_log_merge.event_table(spark, args.table)
     event_log_merge.store_log(read_events(spark, args.log), table)
-    event_log_merge.merge_archives(_archive_lines(spark, args), table)
+    event_log_merge.merge_archives(_archives(spark, args), table)
 
 
 def metrics(spark: SparkSession, args: Arguments) -> None:
-    """Add new archive days to a table of repository metrics, which the first run creates."""
+    """Add new archives to a table of repository metrics, which the first run creates."""
     table = repo_metrics.metrics_table(spark, args.table)
-    repo_metrics.store_metrics(read_events(spark, args.log), table)
-    repo_metrics.upsert_archive_days(_archive_lines(spark, args), table)
+    repo_metrics.store_metrics(read_events(spark, args.log), table, *args.years)
+    repo_metrics.upsert_archive_days(_archives(spark, args), table, *args.years)
 
 
 def store_ranking(spark: SparkSession, args: Arguments) -> None:
     """Store a log's yearly language ranking, ready to be refreshed."""
-    ranking_refresh.store_ranking(read_events(spark, args.log), args.folder)
+    ranking_refresh.store_ranking(read_events(spark, args.log), args.folder, *args.years)
 
 
 def refresh_ranking(spark: SparkSession, args: Arguments) -> None:
     """Add the archives' late events to a stored ranking, rewriting only their years."""
-    log, lines = read_events(spark, args.log), _archive_lines(spark, args)
-    print("Years rewritten:", *ranking_refresh.refresh_ranking(log, lines, args.folder))
+    years = ranking_refresh.refresh_ranking(spark, _archives(spark, args), args.folder, *args.years)
+    print("Years rewritten:", *years)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job on a folder in which log files or archives land."""
     read, start = STREAMS[args.job]
     arrivals = read(spark, args.landing, args.files_per_batch)
-    await_streams(start(arrivals, args.folder, args.interval))
+    years = args.years if read is stream_events else ()
+    await_streams(start(arrivals, args.folder, args.interval, *years))
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -127,47 +142,48 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=False)
 
 
-def _archive_lines(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_archive_lines(spark, args.archives, args.first_hour, args.last_hour)
+def _archives(spark: SparkSession, args: Arguments) -> Archives:
+    return archives_in_folder(spark, args.archives, args.first_hour, args.last_hour)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgepulse")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Command, *paths: str) -> argparse.ArgumentParser:
+    def command(run: Command, *paths: str, years: bool = False) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path in paths:
             added.add_argument(path)
+        if years:
+            added.add_argument("--years", type=int, nargs=2, metavar=("FIRST", "LAST"))
+            added.set_defaults(years=(FIRST_YEAR, LAST_YEAR))
         return added
 
-    for options in (
-        command(report, "log", "results"),
-        command(archive_report, "archives", "results"),
-        command(lake, "log", "folder"),
-    ):
-        options.add_argument(
-            "--years", type=int, nargs=2, default=(FIRST_YEAR, LAST_YEAR), metavar=("FIRST", "LAST")
-        )
+    command(report, "log", "results", years=True)
+    command(archive_report, "archives", "results", years=True)
+    command(lake, "log", "folder", years=True)
 
     options = command(dashboard, "results", "views")
     options.add_argument("--year", type=int, help="the year of the one-year views")
 
     options = command(accounts, "records", "results")
     options.add_argument("--user", action="append", help="only this account; can be repeated")
+    options.add_argument("--merged", action="store_true", help="read a folder of merge-lookups")
+
+    command(merge_lookups, "records", "replies", "folder")
 
     options = command(synthesize, "log")
     options.add_argument("--rows", type=int, required=True)
     options.add_argument("--seed", type=int, default=0)
     options.add_argument("--profile", help="a data folder with weight tables")
 
-    command(store_ranking, "log", "folder")
+    command(store_ranking, "log", "folder", years=True)
     for options in (
-        command(refresh_ranking, "log", "archives", "folder"),
+        command(refresh_ranking, "archives", "folder", years=True),
         command(merge, "log", "archives", "table"),
-        command(metrics, "log", "archives", "table"),
+        command(metrics, "log", "archives", "table", years=True),
     ):
         for bound in ("--first-hour", "--last-hour"):
             options.add_argument(bound, type=datetime.fromisoformat, help="UTC, as 2026-01-01T06")
@@ -175,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(ingest, "archives", "table", "checkpoint")
     options.add_argument("--files-per-batch", type=int)
 
-    options = command(stream)
+    options = command(stream, years=True)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("landing")
     options.add_argument("folder")

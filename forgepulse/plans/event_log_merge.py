@@ -4,29 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
-from forgepulse.operators.joins import broadcast_if_small
-from forgepulse.sources.archives import latest_deliveries
+from forgepulse.sources.archives import Archives, latest_deliveries
 from forgepulse.sources.keyed_table import KeyedTable
 from forgepulse.sources.storage import materialize
 
+# Ids are counters, so most of an archive's ids differ only in their last digits.
+_ID_RANGE = "left(id, length(id) - 7)"
+
 
 def event_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The nested events by id. ``action`` tells whether a row was kept, inserted or replaced."""
-    return KeyedTable(spark, path, f"{schemas.EVENT}, action string", ["id"])
+    """The nested events by id, each with the ``line_id`` that delivered it, if any did.
+
+    ``action`` tells whether an id is only in the log (kept), only in archives (inserted) or in both
+    (replaced).
+    """
+    schema = f"{schemas.EVENT}, line_id bigint, action string"
+    return KeyedTable(spark, path, schema, ["id"], _ID_RANGE)
 
 
 def store_log(raw: DataFrame, table: KeyedTable) -> None:
     """Start the table from a log whose rows with the same id are copies. Happens only once."""
-    table.replace(raw.dropDuplicates(["id"]).withColumn("action", F.lit("kept")), "log")
+    if not table.progress():
+        table.replace(raw.dropDuplicates(["id"]).withColumn("action", F.lit("kept")), files=[])
 
 
-def merge_archives(lines: DataFrame, table: KeyedTable) -> None:
-    """Upsert each id's latest delivery in the archive ``lines``, replacing the stored event whole.
+def merge_archives(archives: Archives, table: KeyedTable) -> None:
+    """Upsert the archives not merged yet. An id's latest delivery replaces its stored event whole.
 
-    Only the changes are written, and of the stored events only the ids are read. The merge takes
-    effect at once or not at all, and repeating it leaves the same events.
+    The merge takes effect at once or not at all. However the archives are split over runs, ordered
+    or repeated, the table ends the same, because an earlier delivery never replaces a later one.
     """
-    changes = materialize(latest_deliveries(lines))
-    stored = table.read().join(broadcast_if_small(changes.select("id")), "id", "left_semi")
-    replaced = stored.select("id", F.lit("replaced").alias("action"))
-    table.upsert(changes.join(replaced, "id", "left").fillna({"action": "inserted"}))
+    merged = table.progress().get("files", [])
+    if not (files := archives.other_than(merged)):
+        return
+    changes = materialize(latest_deliveries(archives.lines(files)))
+    stored = table.rows_for(changes).selectExpr("id", "line_id AS stored_line_id", "action")
+    newer = changes.join(stored, "id", "left").where("coalesce(line_id > stored_line_id, true)")
+    action = F.when(F.col("action") != "inserted", "replaced").otherwise("inserted")
+    table.upsert(newer.withColumn("action", action).drop("stored_line_id"), files=merged + files)

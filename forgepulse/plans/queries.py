@@ -6,11 +6,14 @@ Each returns what its job has stored in scratch space.
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.events.cleaning import flatten_events
+from forgepulse.plans.account_records_merge import list_records, merge_lookups, store_records
 from forgepulse.plans.dashboard_refresh import refresh_dashboard
 from forgepulse.plans.event_lake import describe_lake, load_event_lake
 from forgepulse.plans.event_log_merge import event_table, merge_archives, store_log
 from forgepulse.plans.ranking_refresh import read_ranking, refresh_ranking, store_ranking
 from forgepulse.plans.trend_report import publish_report
+from forgepulse.sources.account_records import read_account_tables
+from forgepulse.sources.archives import archives_in_table
 from forgepulse.sources.storage import child, scratch_folder
 from forgepulse.sources.tables import read_table
 
@@ -33,7 +36,7 @@ def event_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log by event id, merge the archives into it, and list the surviving events."""
     table = event_table(spark, scratch_folder(spark, "merge"))
     store_log(read_table(spark, data_dir, "repo_events"), table)
-    merge_archives(read_table(spark, data_dir, "archive_lines"), table)
+    merge_archives(archives_in_table(read_table(spark, data_dir, "archive_lines")), table)
     merged = flatten_events(table.read(), action="action")
     return merged.select("event_id", "action", "event_type", "repo_name", "stars", "created_at")
 
@@ -41,7 +44,14 @@ def event_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_popularity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's language ranking and refresh it with the late events of the archives."""
     folder = scratch_folder(spark, "ranking")
-    log = read_table(spark, data_dir, "repo_events")
-    store_ranking(log, folder)
-    refresh_ranking(log, read_table(spark, data_dir, "archive_lines"), folder)
+    store_ranking(read_table(spark, data_dir, "repo_events"), folder)
+    refresh_ranking(spark, archives_in_table(read_table(spark, data_dir, "archive_lines")), folder)
     return read_ranking(spark, folder)
+
+
+def account_records_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the saved account records, merge the lookup replies into them, and list them."""
+    folder = scratch_folder(spark, "accounts")
+    store_records(read_account_tables(spark, data_dir), folder)
+    merge_lookups(read_table(spark, data_dir, "lookup_replies"), folder)
+    return list_records(spark, folder)

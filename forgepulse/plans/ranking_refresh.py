@@ -1,11 +1,12 @@
 """A stored yearly language ranking in which late events rewrite only their own years.
 
-The folder holds three tables:
+The folder holds four tables:
 
 - ``log_counts``: the log's counts of all languages, so that one from outside the top ranks can
   enter with its full count;
-- ``late_events``: the late events by id, so that none counts twice;
-- ``ranking``: what readers see, one partition per year, always derivable from the other two.
+- ``log_ids``: the log's ids, so that the log itself is never read again;
+- ``late_events``: the latest delivery of every other id, with a year only if it is clean;
+- ``ranking``: what readers see, one partition per year, always derivable from the others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,57 +14,66 @@ from pyspark.sql import functions as F
 
 from forgepulse.analyses.languages import rank_languages
 from forgepulse.analyses.rollups import yearly_language_counts
-from forgepulse.events.cleaning import clean_events, flatten_events
+from forgepulse.events.cleaning import (
+    FIRST_YEAR,
+    LAST_YEAR,
+    clean_events,
+    flatten_events,
+    mark_clean_events,
+)
 from forgepulse.operators.joins import broadcast_if_small
 from forgepulse.schemas import ANALYSED_EVENT
-from forgepulse.sources.archives import latest_deliveries
+from forgepulse.sources.archives import Archives, latest_deliveries
 from forgepulse.sources.keyed_table import KeyedTable
-from forgepulse.sources.results import write_result
-from forgepulse.sources.storage import child, materialize
+from forgepulse.sources.results import write_results
+from forgepulse.sources.storage import child, materialize, replacing
 
 _COUNTS = "year int, language string, event_count bigint"
-_LATE_COLUMNS = ("event_id", "event_year", "language")
+_LATE_EVENT = "event_id string, line_id bigint, event_year int, language string"
 
 
-def store_ranking(log: DataFrame, folder: str) -> None:
+def store_ranking(
+    log: DataFrame, folder: str, min_year: int = FIRST_YEAR, max_year: int = LAST_YEAR
+) -> None:
     """Build the ranking afresh from the log's nested events, forgetting earlier late events."""
-    spark = log.sparkSession
-    counts = yearly_language_counts(clean_events(flatten_events(log)))
-    write_result(counts, folder, "log_counts", "parquet")
+    spark, flat = log.sparkSession, flatten_events(log)
+    tables = {
+        "log_counts": yearly_language_counts(clean_events(flat, min_year, max_year)),
+        "log_ids": flat.select("event_id"),
+    }
+    write_results(spark, tables, folder, "parquet")
     ledger = _late_events(spark, folder)
-    if not ledger.read().isEmpty():
+    if ledger.progress():
         ledger.replace(ledger.read().limit(0))
-    _publish(_log_counts(spark, folder), folder, is_refresh=False)
+    with replacing(spark, folder, "ranking") as path:
+        _current_ranking(spark, folder).write.partitionBy("year").parquet(path)
 
 
-def refresh_ranking(log: DataFrame, lines: DataFrame, folder: str) -> list[int]:
-    """Count the events of the archive ``lines`` that the log lacks, and return the years rewritten.
+def refresh_ranking(
+    spark: SparkSession,
+    archives: Archives,
+    folder: str,
+    min_year: int = FIRST_YEAR,
+    max_year: int = LAST_YEAR,
+) -> list[int]:
+    """Count the events of new archives that the log lacks, and return the years rewritten.
 
-    An id counts as its latest delivery in the first refresh that finds it. Running the same refresh
-    again, also after a stop midway, gives the same ranking.
+    An id counts as its latest delivery in any refresh, so a later one can move or withdraw it.
+    However the archives are split, ordered or repeated, and after any stop, the result is the same.
     """
-    spark = log.sparkSession
-    arrivals = clean_events(flatten_events(latest_deliveries(lines, ANALYSED_EVENT)))
-    arrivals = materialize(arrivals.select(*_LATE_COLUMNS))
-    arrived_ids = broadcast_if_small(arrivals.select("event_id"))
-
-    def absent_from(events: DataFrame, candidates: DataFrame) -> DataFrame:
-        found = events.select("event_id").join(arrived_ids, "event_id", "left_semi").distinct()
-        return candidates.join(found, "event_id", "left_anti")
-
-    late = materialize(absent_from(flatten_events(log), arrivals))
-    years = sorted(year for (year,) in late.select("event_year").distinct().collect())
-    if years:
-        ledger = _late_events(spark, folder)
-        ledger.upsert(absent_from(ledger.read(), late))
-        counts = (
-            _log_counts(spark, folder)
-            .unionByName(yearly_language_counts(ledger.read()))
-            .where(F.col("year").isin(years))
-            .groupBy("year", "language")
-            .agg(F.sum("event_count").alias("event_count"))
-        )
-        _publish(counts, folder, is_refresh=True)
+    ledger = _late_events(spark, folder)
+    taken = ledger.progress().get("files", [])
+    if files := archives.other_than(taken):
+        latest = latest_deliveries(archives.lines(files), ANALYSED_EVENT)
+        marked = mark_clean_events(flatten_events(latest, line_id="line_id"), min_year, max_year)
+        arrivals = materialize(marked.select("event_id", "line_id", "event_year", "language"))
+        ledger.upsert(_news(arrivals, ledger, folder), files=taken + files)
+
+    wanted, stored = materialize(_current_ranking(spark, folder)), read_ranking(spark, folder)
+    unmatched = wanted.unionByName(stored).groupBy(*stored.columns).count().where("count = 1")
+    years = sorted(year for (year,) in unmatched.select("year").distinct().collect())
+    rewritten = {f"year={year}": wanted.where(F.col("year") == year).drop("year") for year in years}
+    write_results(spark, rewritten, child(folder, "ranking"), "parquet")
     return years
 
 
@@ -75,16 +85,23 @@ def read_ranking(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _publish(counts: DataFrame, folder: str, is_refresh: bool) -> None:
-    ranking = rank_languages(counts).withColumn("refreshed", F.lit(is_refresh))
-    writer = ranking.write.option("partitionOverwriteMode", "dynamic" if is_refresh else "static")
-    writer.parquet(child(folder, "ranking"), "overwrite", "year")
+def _news(arrivals: DataFrame, ledger: KeyedTable, folder: str) -> DataFrame:
+    """The arrivals whose ids the log lacks, unless the ledger has a later delivery."""
+    log_ids = ledger.spark.read.schema("event_id string").parquet(child(folder, "log_ids"))
+    logged = log_ids.join(broadcast_if_small(arrivals.select("event_id")), "event_id", "left_semi")
+    known = ledger.rows_for(arrivals).selectExpr("event_id", "line_id AS known_line_id")
+    late = arrivals.join(logged.distinct(), "event_id", "left_anti").join(known, "event_id", "left")
+    return late.where("coalesce(line_id > known_line_id, true)").drop("known_line_id")
 
 
-def _log_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_COUNTS).parquet(child(folder, "log_counts"))
+def _current_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    logged = spark.read.schema(_COUNTS).parquet(child(folder, "log_counts"))
+    late = yearly_language_counts(_late_events(spark, folder).read().dropna(subset="event_year"))
+    counts = logged.unionByName(late).groupBy("year", "language")
+    ranking = rank_languages(counts.agg(F.sum("event_count").alias("event_count")))
+    refreshed = late.select("year", F.lit(True).alias("refreshed")).distinct()
+    return ranking.join(refreshed, "year", "left").fillna({"refreshed": False})
 
 
 def _late_events(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = "event_id string, event_year int, language string"
-    return KeyedTable(spark, child(folder, "late_events"), schema, ["event_id"])
+    return KeyedTable(spark, child(folder, "late_events"), _LATE_EVENT, ["event_id"])

@@ -1,16 +1,16 @@
 """A table of repository metrics that is kept current day by day, without rereading the history."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgepulse.analyses.repositories import activity_scores
 from forgepulse.analyses.rollups import REPOSITORY, merge_repository_metrics, repository_metrics
-from forgepulse.events.cleaning import clean_events, flatten_events
-from forgepulse.operators.joins import broadcast_if_small
+from forgepulse.events.cleaning import FIRST_YEAR, LAST_YEAR, clean_events, flatten_events
 from forgepulse.schemas import ANALYSED_EVENT
-from forgepulse.sources.archives import parse_lines
+from forgepulse.sources.archives import Archives, parse_lines
 from forgepulse.sources.keyed_table import KeyedTable
-from forgepulse.sources.storage import materialize
+from forgepulse.sources.storage import materialize, release
 
 # The sets of types and years are stored, since their sizes could not be added up.
 _STORED = """
@@ -24,33 +24,31 @@ def metrics_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _STORED, REPOSITORY)
 
 
-def store_metrics(raw: DataFrame, table: KeyedTable) -> None:
+def store_metrics(
+    raw: DataFrame, table: KeyedTable, min_year: int = FIRST_YEAR, max_year: int = LAST_YEAR
+) -> None:
     """Start the table from the nested events of the log. Happens only once."""
-    table.replace(_metrics(raw), "log")
-
-
-def upsert_batch(raw: DataFrame, table: KeyedTable, batch: str) -> None:
-    """Add nested events to the table, unless a ``batch`` of this name was added before.
-
-    Only the repositories that occur in the batch are shuffled and written.
-    """
-    if batch in table.labels():
-        return
-    fresh = materialize(_metrics(raw))
-    touched = broadcast_if_small(fresh.select(*REPOSITORY))
-    stored = table.read().join(touched, list(REPOSITORY), "left_semi")
-    table.upsert(merge_repository_metrics(stored.unionByName(fresh)), batch)
+    if not table.progress():
+        table.replace(_metrics(raw, min_year, max_year), files=[])
 
 
-def upsert_archive_days(lines: DataFrame, table: KeyedTable) -> None:
-    """Add each day of the archive ``lines`` as one batch, oldest first.
+def upsert_archive_days(
+    archives: Archives, table: KeyedTable, min_year: int = FIRST_YEAR, max_year: int = LAST_YEAR
+) -> None:
+    """Add the archives that weren't added before, in one batch per day, oldest first.
 
-    A day counts once, so it should be offered only when all its hours have landed.
+    The table remembers files, not days, so a day may arrive in parts and in any order. Only the
+    repositories that occur in a batch are shuffled and written.
     """
-    days = lines.select(F.substring("file_name", 1, 10)).distinct()
-    for (day,) in sorted(days.collect()):
-        parsed = parse_lines(lines.where(F.col("file_name").startswith(day)), ANALYSED_EVENT)
-        upsert_batch(parsed.select("event.*"), table, day)
+    added = table.progress().get("files", [])
+    for _, of_day in groupby(archives.other_than(added), key=lambda name: name[:10]):
+        files = list(of_day)
+        raw = parse_lines(archives.lines(files), ANALYSED_EVENT).select("event.*")
+        fresh = materialize(_metrics(raw, min_year, max_year))
+        added += files
+        combined = merge_repository_metrics(table.rows_for(fresh).unionByName(fresh))
+        table.upsert(combined, files=added)
+        release(fresh)
 
 
 def read_metrics(table: KeyedTable) -> DataFrame:
@@ -58,5 +56,5 @@ def read_metrics(table: KeyedTable) -> DataFrame:
     return activity_scores(table.read()).drop("max_topics", "event_types", "years")
 
 
-def _metrics(raw: DataFrame) -> DataFrame:
-    return repository_metrics(clean_events(flatten_events(raw)))
+def _metrics(raw: DataFrame, min_year: int, max_year: int) -> DataFrame:
+    return repository_metrics(clean_events(flatten_events(raw), min_year, max_year))

@@ -1,112 +1,140 @@
 """Upserts on plain Parquet, for clusters that have no table format with ``MERGE``."""
 
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgepulse.sources.storage import child, create_marker, empty_table, list_names
+from forgepulse.operators.joins import broadcast_if_small
+from forgepulse.sources.journal import Journal
+from forgepulse.sources.storage import child, empty_table, list_names, stored_bytes
 
-_FULL, _CHANGES = "full", "changes"
+# A partition's folders with their sizes, oldest first.
+Layers = list[tuple[str, int]]
 
-
-class _Commit(NamedTuple):
-    number: str
-    label: str
-    kind: str
-    attempt: str
-
-    @classmethod
-    def parse(cls, name: str) -> "_Commit":
-        number, rest = name.split(".", 1)
-        return cls(number, *rest.rsplit(".", 2))
-
-    @property
-    def name(self) -> str:
-        return ".".join(self)
+# A layer is rewritten only once those after it amount to this share of its size.
+_MERGE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which the rows of a key can be replaced without rewriting the others.
 
-    Every write goes to a new folder under ``data`` and counts once an empty marker of the same
-    name appears under ``commits``. Stored files are never changed, so a stop midway loses nothing
-    and a DataFrame from :meth:`read` keeps showing the table as it was. A write that must not be
-    repeated can carry a label, which is applied only once. One writer at a time is assumed.
+    Rows are divided into ``partitions`` by a hash of their key, or of ``locality``, a SQL
+    expression of the key that is equal for keys that tend to change together. A write adds a layer
+    to the partitions that it touches, and counts once the journal lists it. Stored files are never
+    changed, so a stop midway loses nothing and a DataFrame keeps showing the table as it was.
 
-    Once a read would combine more than ``max_layers`` writes, the table is rewritten as one.
+    A partition with more than ``max_layers`` merges its small recent layers. Its large old ones are
+    rewritten only when the changes have grown comparable to them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    max_layers: int = 16
+    locality: str | None = None
+    partitions: int = 16
+    max_layers: int = 8
 
-    def labels(self) -> list[str]:
-        """The labels of the writes applied so far, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label]
+    def progress(self) -> dict:
+        """What the writes so far have noted about their input. It is committed with their rows."""
+        return self._state()["progress"]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._overlay([self._rows(commit) for commit in self._live_commits()])
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table, unless ``label`` was applied before."""
-        self._commit(rows, _FULL, label)
+        return self._overlay(list(self._state()["layers"].values()))
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Replace the stored rows of every key in ``rows``, unless ``label`` was applied before."""
-        self._commit(rows, _CHANGES, label)
-        if len(self._live_commits()) > self.max_layers:
-            self.replace(self.read())
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows with the non-null keys in ``keys``, read from their partitions only."""
+        state, keys = self._state(), keys.select(*self.key)
+        if not state["layers"]:
+            return empty_table(self.spark, self.schema)
+        touched = keys.select(self._partition(state)).distinct().collect()
+        layers = [layer for (part,) in touched for layer in state["layers"].get(str(part), [])]
+        return self._latest(self._rows(layers).join(broadcast_if_small(keys), keys.columns, "semi"))
+
+    def replace(self, rows: DataFrame, **progress) -> None:
+        """Make ``rows`` the whole table, and ``progress`` all that is noted."""
+        self._write(rows, self._state() | {"layers": {}, "progress": progress})
+
+    def upsert(self, rows: DataFrame, **progress) -> None:
+        """Replace the stored rows of every key in ``rows``, and note ``progress``."""
+        state = self._state()
+        state = self._write(rows, state | {"progress": state["progress"] | progress})
+        merged = []
+        for layers in state["layers"].values():
+            if len(layers) > self.max_layers:
+                start = _first_to_merge(layers)
+                merged += layers[start:]
+                del layers[start:]
+        if merged:
+            self._write(self._latest(self._rows(merged)), state)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data folders, which a retention job may expire between runs."""
-        data = child(self.path, "data")
-        live = {commit.name for commit in self._live_commits()}
-        return [child(data, name) for name in list_names(self.spark, data) if name not in live]
-
-    def _commits(self) -> list[_Commit]:
-        return list(map(_Commit.parse, list_names(self.spark, child(self.path, "commits"))))
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[start:]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        if label in self.labels():
-            return
-        commit = _Commit(f"{len(self._commits()):010d}", label, kind, uuid.uuid4().hex[:8])
-        rows.write.parquet(self._folder(commit))
-        create_marker(self.spark, child(child(self.path, "commits"), commit.name))
-
-    def _folder(self, commit: _Commit) -> str:
-        return child(child(self.path, "data"), commit.name)
-
-    def _rows(self, commit: _Commit) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(commit))
-
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        """For each key, its rows in the last layer that has it. The large first layer is only
-        scanned, not shuffled, as long as Spark finds the changed keys small enough to broadcast.
+        live = {name for layers in self._state()["layers"].values() for name, _ in layers}
+        writes = list_names(self.spark, self._folder())
+        stored = (name for write in writes for name in self._layers_of(write))
+        return [self._folder(name) for name in stored if name not in live]
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, child(self.path, "journal"))
+
+    def _state(self) -> dict:
+        blank = {"version": 0, "partitions": self.partitions, "layers": {}, "progress": {}}
+        return self._journal.read() or blank
+
+    def _partition(self, state: dict) -> Column:
+        placed_by = [F.expr(self.locality)] if self.locality else self.key
+        return F.pmod(F.xxhash64(*placed_by), F.lit(state["partitions"]))
+
+    def _write(self, rows: DataFrame, state: dict) -> dict:
+        state["version"] += 1
+        write = f"{state['version']:010d}-{uuid.uuid4().hex[:8]}"
+        marks = {"_part": self._partition(state), "_version": F.lit(state["version"])}
+        divided = rows.withColumns(marks).hint("rebalance", "_part")
+        divided.write.partitionBy("_part").parquet(self._folder(write))
+        for name in self._layers_of(write):
+            layer = name, stored_bytes(self.spark, self._folder(name))
+            state["layers"].setdefault(name.rpartition("=")[2], []).append(layer)
+        self._journal.write(state)
+        return state
+
+    def _folder(self, *names: str) -> str:
+        return posixpath.join(self.path, "data", *names)
+
+    def _layers_of(self, write: str) -> list[str]:
+        names = list_names(self.spark, self._folder(write))
+        return [f"{write}/{name}" for name in names if name.startswith("_part=")]
+
+    def _rows(self, layers: Iterable[tuple[str, int]]) -> DataFrame:
+        schema = f"{self.schema}, _version int"
+        if folders := [self._folder(name) for name, _ in layers]:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return empty_table(self.spark, schema)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+
+    def _overlay(self, partitions: list[Layers]) -> DataFrame:
+        """For each key, its rows in the last layer that has it. Unchanged partitions are only
+        scanned, and so are the others' first layers while the changed keys can be broadcast.
         """
-        if not layers:
-            return empty_table(self.spark, self.schema)
-        base, *changes = layers
-        if not changes:
-            return base
-        numbered = [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(changes)]
-        changed = latest = reduce(DataFrame.unionByName, numbered)
-        if len(changes) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
-            latest = changed.withColumn("_age", age).where(F.col("_age") == 1)
-        same_key = [F.col(f"base.{c}").eqNullSafe(F.col(f"changed.{c}")) for c in self.key]
-        kept = base.alias("base").join(changed.alias("changed"), same_key, "left_anti")
-        return kept.unionByName(latest.drop("_layer", "_age"))
+        unchanged = self._rows(layers[0] for layers in partitions if len(layers) == 1)
+        base = self._rows(layers[0] for layers in partitions if len(layers) > 1)
+        changes = self._rows(layer for layers in partitions for layer in layers[1:])
+        same_key = [F.col(f"base.{c}").eqNullSafe(F.col(f"changes.{c}")) for c in self.key]
+        kept = base.alias("base").join(changes.alias("changes"), same_key, "left_anti")
+        return unchanged.union(kept).drop("_version").union(self._latest(changes))
+
+
+def _first_to_merge(layers: Layers) -> int:
+    sizes = [size for _, size in layers]
+    outgrown = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= _MERGE_SHARE * size)
+    return next(outgrown, len(layers) - 2)

@@ -4,6 +4,7 @@ The events and the broken lines among them are made up for the tests.
 """
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forgepulse.definitions import load_sql
@@ -16,6 +17,7 @@ from forgepulse.plans import (
     trend_report,
 )
 from forgepulse.plans.dashboard_refresh import build_views, refresh_dashboard
+from forgepulse.sources.archives import archives_in_folder
 from forgepulse.sources.event_log import write_events
 from forgepulse.sources.results import read_result
 from forgepulse.sources.tables import read_table
@@ -24,7 +26,6 @@ from tests.builders import (
     event,
     files_under,
     in_year,
-    lines_frame,
     raw_frame,
     write_archives,
     write_json_lines,
@@ -105,6 +106,8 @@ def test_the_lake_and_the_quarantine_hold_every_row_whole(spark, awkward_data, t
     folder, log = str(tmp_path), read_table(spark, awkward_data, "repo_events")
     event_lake.load_event_lake(raw_frame(spark, in_year(2019) + in_year(1999)), folder)
     event_lake.load_event_lake(log, folder)
+    with pytest.raises(PySparkException):
+        event_lake.load_event_lake(log.withColumn("id", F.raise_error("x").cast("string")), folder)
     lake = event_lake.read_lake(spark, folder)
     quarantine = event_lake.read_quarantine(spark, folder)
     assert_rows(lake.select(*log.columns).union(quarantine.select(*log.columns)), rows_of(log))
@@ -114,43 +117,82 @@ def test_the_lake_and_the_quarantine_hold_every_row_whole(spark, awkward_data, t
     assert spark.read.parquet(str(one_year)).count() == lake.where("event_year = 2020").count() > 0
 
 
-def test_merging_replaces_events_whole_and_can_be_repeated(spark, tmp_path):
-    table = event_log_merge.event_table(spark, str(tmp_path))
+HOURS = ("2026-01-01-1", "2026-01-01-10", "2026-01-02-0")
+SCHEDULES = pytest.mark.parametrize(
+    "schedule", [[(0, 1, 2), ()], [(0,), (1,), (2,)], [(1, 2), (0,)]], ids=str
+)
+
+
+def deliveries(spark, folder, contents, schedule):
+    """Offer a folder after each delivery. Files offered before are then deliberately corrupted, so
+    a job that opened one again would fail.
+    """
+    for delivery in schedule:
+        write_archives(folder, archive_rows({HOURS[i]: contents[i] for i in delivery}))
+        yield archives_in_folder(spark, str(folder))
+        for path in folder.iterdir():
+            path.write_text("deliberately not gzip")
+
+
+@SCHEDULES
+def test_merging_ends_the_same_however_the_archives_come(spark, tmp_path, schedule):
+    table = event_log_merge.event_table(spark, str(tmp_path / "table"))
     log = raw_frame(spark, [event("1"), event("1"), event("2", stars=5)])
-    changes = [event("2", stars=9), {"id": "2"}, event("02"), event(None), "not json"]
-    for _ in range(2):
+    contents = [
+        [event("2", stars=9), event("02", stars=1), event(None), "not json"],
+        [event("2", stars=8), {"id": "2"}, event("02", stars=9)],
+        [event("3")],
+    ]
+    for archives in deliveries(spark, tmp_path / "archives", contents, schedule):
         event_log_merge.store_log(log, table)
-        event_log_merge.merge_archives(lines_frame(spark, {"2026-01-01-0": changes}), table)
-        assert_rows(table.read().select("id", "repo.stars"), [("1", 1), ("2", None), ("02", 1)])
-
-
-def test_daily_metrics_equal_those_of_all_events_at_once(spark, tmp_path):
-    days = {
-        "2026-01-01-0": [event(kind="ForkEvent", stars="n/a", forks=7, at="2026-01-01")],
-        "2026-01-01-1": [event(kind=None, name="new", stars=None), "not json"],
-        "2026-01-02-0": [event(stars=3), event(language=None)],
-    }
-    first_day = {name: lines for name, lines in days.items() if name < "2026-01-02"}
-    for files in (first_day, days, days):
-        table = repo_metrics.metrics_table(spark, str(tmp_path))
+        event_log_merge.merge_archives(archives, table)
+    assert_rows(
+        table.read().select("id", "repo.stars", "action"),
+        [("1", 1, "kept"), ("2", None, "replaced"), ("02", 9, "inserted"), ("3", 1, "inserted")],
+    )
+
+
+@SCHEDULES
+def test_daily_metrics_equal_those_of_all_events_at_once(spark, tmp_path, schedule):
+    contents = [
+        [event(kind="ForkEvent", stars="n/a", forks=7, at="2026-01-01")],
+        [event(kind=None, name="new", stars=None), "not json"],
+        [event(stars=3), event(language=None)],
+    ]
+    for archives in deliveries(spark, tmp_path / "archives", contents, schedule):
+        table = repo_metrics.metrics_table(spark, str(tmp_path / "table"))
         repo_metrics.store_metrics(raw_frame(spark, in_year(2020, 2, stars=9)), table)
-        repo_metrics.upsert_archive_days(lines_frame(spark, files), table)
-    assert table.labels() == ["log", "2026-01-01", "2026-01-02"]
+        repo_metrics.upsert_archive_days(archives, table)
     assert_rows(
         repo_metrics.read_metrics(table),
         [("ann/x", "Go", 9, 7, 4, 2, 2, 16), ("new", "Go", None, 0, 1, 0, 1, 0)],
     )
 
 
-def test_late_events_rewrite_only_their_years_and_count_once(spark, tmp_path):
+@SCHEDULES
+def test_a_later_delivery_moves_or_withdraws_a_late_event(spark, tmp_path, schedule):
+    folder = str(tmp_path / "ranking")
+    contents = [
+        [event("moved", language="A"), event("withdrawn", at="2021-01-01")],
+        [event("moved", language="B", at="2022-01-01")],
+        [event("withdrawn", language=None), event("1", language="Logged")],
+    ]
+    ranking_refresh.store_ranking(raw_frame(spark, in_year(2020)), folder)
+    for archives in deliveries(spark, tmp_path / "archives", contents, schedule):
+        ranking_refresh.refresh_ranking(spark, archives, folder)
+    expected = [(2020, "Go", 1, 1, False), (2022, "B", 1, 1, True)]
+    assert_rows(ranking_refresh.read_ranking(spark, folder), expected)
+
+
+def test_late_events_rewrite_only_their_years_and_count_once(spark, tmp_path, monkeypatch):
     folder = str(tmp_path)
     crowd = [e for count in range(1, 22) for e in in_year(2020, count, language=f"L{count}")]
     log = raw_frame(spark, crowd + in_year(2019))
 
-    def refresh(*ids):
-        late = [event(event_id, language="L1") for event_id in ids]
-        lines = lines_frame(spark, {"2026-01-01-0": late})
-        return ranking_refresh.refresh_ranking(log, lines, folder)
+    def refresh(hour, *ids):
+        late = {f"2026-01-01-{hour}": [event(event_id, language="L1") for event_id in ids]}
+        landing = write_archives(tmp_path / f"landing-{hour}", archive_rows(late))
+        return ranking_refresh.refresh_ranking(spark, archives_in_folder(spark, landing), folder)
 
     def assert_ranked(*rows):
         ranking = ranking_refresh.read_ranking(spark, folder)
@@ -159,13 +201,17 @@ def test_late_events_rewrite_only_their_years_and_count_once(spark, tmp_path):
 
     ranking_refresh.store_ranking(log, folder)
     untouched = files_under(tmp_path / "ranking" / "year=2019")
-    assert refresh("1") == []
-    assert refresh("a", "a") == [2020]
+    assert refresh(0, "1") == []
+    assert refresh(1, "a", "a") == [2020]
     assert_ranked((2020, "L1", 2, 20, True))
-    assert refresh("a", "b") == [2020]
+    # As if the job had stopped after taking the archive but before publishing.
+    with monkeypatch.context() as patch:
+        patch.setattr(ranking_refresh, "write_results", lambda *_: None)
+        refresh(2, "a", "b")
+    assert refresh(2, "a", "b") == [2020]
     assert_ranked((2020, "L1", 3, 19, True))
     assert untouched and files_under(tmp_path / "ranking" / "year=2019") == untouched
 
     ranking_refresh.store_ranking(log, folder)
-    refresh("c")
+    refresh(1, "c")
     assert_ranked((2020, "L1", 2, 20, True))

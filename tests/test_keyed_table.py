@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from forgepulse.sources import journal
 from forgepulse.sources.keyed_table import KeyedTable
 from tests.builders import files_under, frame
 from tests.comparison import assert_rows
@@ -11,37 +14,60 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], max_layers=3)
+    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], partitions=4, max_layers=3)
 
 
-def upsert(table, rows, label=""):
-    table.upsert(frame(table.spark, rows, SCHEMA), label)
+def upsert(table, rows, **progress):
+    table.upsert(frame(table.spark, rows, SCHEMA), **progress)
 
 
-def test_upserts_replace_whole_keys_before_and_after_compaction(table):
+def test_upserts_replace_whole_keys_before_and_after_compaction(spark, table):
     assert_rows(table.read(), [])
     steps = [
         [("a", 1), ("a", 2), ("b", 1), (None, 1)],
         [("a", 3), (None, 2)],
         [("a", 4), ("a", 5), ("c", 1)],
         [],
-        [(None, 3)],
+        [("a", 6), (None, 3)],
+        [("a", 7), ("a", 8), (None, 4)],
     ]
-    expected = []
+    expected, keys = [], frame(spark, [("a",), ("a",), ("absent",)], "key string")
     for rows in steps:
         upsert(table, rows)
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_rows(table.read(), expected)
+        assert_rows(table.rows_for(keys), [row for row in expected if row[0] == "a"])
     unused = table.unused_folders()
-    assert len(unused) == 4
+    assert len(unused) >= 4
     assert not any(folder in path for folder in unused for path in table.read().inputFiles())
 
 
-def test_a_label_is_applied_once(table):
-    upsert(table, [("a", 1)], "2026-01-01.full")
-    upsert(table, [("a", 2)], "2026-01-01.full")
-    assert table.labels() == ["2026-01-01.full"]
-    assert_rows(table.read(), [("a", 1)])
+def test_small_upserts_merge_among_themselves_and_only_large_ones_into_the_base(spark, table):
+    everything = spark.range(40_000).selectExpr("md5(string(id)) AS key", "0 AS value")
+    table.replace(everything)
+    base = set(table.read().inputFiles())
+    for number in range(40):
+        upsert(table, [(f"new {number}", 1)])
+    files = set(table.read().inputFiles())
+    assert base < files and len(files) <= table.partitions * table.max_layers
+    assert len(table.rows_for(everything.limit(1)).inputFiles()) <= table.max_layers
+
+    for _ in range(table.max_layers):
+        table.upsert(everything.withColumn("value", F.lit(2)))
+    assert base.isdisjoint(table.read().inputFiles())
+    assert_rows(table.read().groupBy("value").count(), [(1, 40), (2, 40_000)])
+
+
+def test_the_history_is_listed_only_if_the_hint_is_lost(table, monkeypatch):
+    hint = Path(table.path, "journal", "latest")
+    upsert(table, [("a", 1)], files=["first"])
+    with monkeypatch.context() as patch:
+        patch.delattr(journal, "list_names")
+        upsert(table, [("a", 2)], batch=2)
+        journal.write_text(table.spark, str(hint), "1")
+        assert table.progress() == {"files": ["first"], "batch": 2}
+    hint.unlink()
+    assert_rows(table.read(), [("a", 2)])
 
 
 def test_an_upsert_leaves_stored_files_and_earlier_readers_alone(table):
@@ -53,10 +79,11 @@ def test_an_upsert_leaves_stored_files_and_earlier_readers_alone(table):
 
 
 def test_a_failed_write_changes_nothing_and_can_be_retried(spark, table):
-    upsert(table, [("a", 1)])
+    upsert(table, [("a", 1)], day=1)
     fails = F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise(9)
     with pytest.raises(PySparkException):
-        table.upsert(spark.range(8).select(F.lit("a").alias("key"), fails.alias("value")), "day")
+        table.upsert(spark.range(8).select(F.lit("a").alias("key"), fails.alias("value")), day=2)
     assert_rows(table.read(), [("a", 1)])
-    upsert(table, [("a", 2)], "day")
+    assert table.progress() == {"day": 1}
+    upsert(table, [("a", 2)], day=2)
     assert_rows(table.read(), [("a", 2)])
