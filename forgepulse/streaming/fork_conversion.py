@@ -5,11 +5,11 @@ are sorted into one timeline per day, where each fork looks at the next request.
 seconds and repeats count once, which bounds the length of a timeline.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import DAY_SECONDS, add_seconds, time_slot
-from forgepulse.streaming.settling import SettlingJob
+from forgepulse.streaming.settling import SettlingJob, Step
 
 MAX_WAIT_SECONDS = DAY_SECONDS
 
@@ -19,12 +19,12 @@ def _forks_and_requests(events: DataFrame) -> DataFrame:
     return (
         events.where(is_fork | (F.col("event_type") == "PullRequestEvent"))
         .dropna(subset=["username", "repo_name"])
-        .groupBy("username", "repo_name", "event_time", is_fork.alias("is_fork"))
-        .agg(F.max("archive_hour").alias("archive_hour"))
+        .select("username", "repo_name", "event_time", is_fork.alias("is_fork"), "archive_hour")
+        .distinct()
     )
 
 
-def _match_forks(moments: DataFrame, horizon: Column) -> DataFrame:
+def _match_forks(moments: DataFrame, step: Step) -> DataFrame:
     time, is_fork = F.col("event_time"), F.col("is_fork")
     own_day = time_slot(time, MAX_WAIT_SECONDS)
     # A pull request can also answer forks of the day before, so it appears in that timeline too.
@@ -38,7 +38,7 @@ def _match_forks(moments: DataFrame, horizon: Column) -> DataFrame:
         .where(F.col("day") == own_day)
         .distinct()
         # A request answers itself, so it stays open for as long as an earlier fork can arrive.
-        .withColumn("is_open", F.coalesce("pull_request_at", deadline) >= horizon)
+        .withColumn("is_open", F.coalesce("pull_request_at", deadline) >= step.horizon)
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.functions.measures import sum_or_zero
 from forgepulse.sources.keyed_table import KeyedTable
-from forgepulse.sources.storage import child, read_or_empty
-from forgepulse.streaming.live_events import rejected_lines, watermarked_events
+from forgepulse.sources.storage import child
+from forgepulse.streaming.live_events import accepted_events, rejected_lines
 from forgepulse.streaming.runner import start_stream, upserting
 
 
@@ -16,10 +16,13 @@ def start_hourly_activity(
 ) -> list[StreamingQuery]:
     """Start two streams: one keeps the counts current, open hours included, and the other sets
     aside the lines that aren't accepted.
+
+    The state is one row per hour and kind. No watermark expires it, so an archive that lands out of
+    order, or is backfilled much later, still counts.
     """
     spark = lines.sparkSession
     counts = (
-        watermarked_events(lines)
+        accepted_events(lines)
         .groupBy(F.window("event_time", "1 hour"), "event_type")
         .agg(F.count("*").alias("event_count"), sum_or_zero("commits").alias("commits"))
         .select(F.col("window.start").alias("hour_start"), "event_type", "event_count", "commits")
@@ -40,12 +43,6 @@ def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return _count_table(spark, folder).read()
 
 
-def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that weren't counted, each with its file and the reason."""
-    schema = "file_name string, line_text string, reason string"
-    return read_or_empty(spark, child(folder, "set_aside"), schema, "parquet")
-
-
 def _count_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "hour_start timestamp, event_type string, event_count bigint, commits bigint"
     return KeyedTable(spark, child(folder, "counts"), schema, ["hour_start", "event_type"])

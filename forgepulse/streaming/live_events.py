@@ -5,13 +5,14 @@ Measuring lateness by the file, not by Spark's watermark, makes the results inde
 boundaries, and keeps a wrong clock from pushing the watermark into the future.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.events.cleaning import flatten_events
 from forgepulse.functions.dates import HOUR_SECONDS, archive_hour, time_slot, zoned_time
 from forgepulse.schemas import ANALYSED_EVENT
 from forgepulse.sources.archives import parse_records
+from forgepulse.sources.storage import child, read_or_empty
 
 MAX_DELAY_HOURS = 2
 
@@ -23,20 +24,18 @@ def accepted_events(lines: DataFrame) -> DataFrame:
     return flatten_events(accepted, commits="payload.size", **{name: name for name in times})
 
 
-def watermarked_events(lines: DataFrame) -> DataFrame:
-    """The accepted events, with a watermark that frees old state and can never drop one of them.
-
-    The latest time seen lies up to an hour after the start of its file, hence the extra hour.
-    """
-    return accepted_events(lines).withWatermark("event_time", f"{MAX_DELAY_HOURS + 1} hours")
-
-
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_text, reason`` for the non-blank lines that aren't accepted."""
     rejected = _with_reason(lines).where(F.col("reason").isNotNull())
     return rejected.select("file_name", "line_text", "reason")
 
 
+def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line_text, reason`` for the lines that the job in ``folder`` has set aside."""
+    schema = "file_name string, line_text string, reason string"
+    return read_or_empty(spark, child(folder, "set_aside"), schema, "parquet").drop("batch")
+
+
 def _with_reason(lines: DataFrame) -> DataFrame:
     timed = parse_records(lines, ANALYSED_EVENT).withColumns(
         {
@@ -49,7 +48,7 @@ def _with_reason(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("event").isNull(), "malformed")
         .when(delay.isNull(), "no_time")
-        .when(delay > MAX_DELAY_HOURS, "too_late")
-        .when(delay < 0, "from_the_future")
+        .when(delay > MAX_DELAY_HOURS, "late")
+        .when(delay < 0, "future")
     )
     return timed.withColumn("reason", reason)

@@ -12,8 +12,9 @@ from forgepulse.analyses.languages import rank_languages
 from forgepulse.analyses.rollups import yearly_language_counts
 from forgepulse.events.cleaning import FIRST_YEAR, LAST_YEAR, clean_events, flatten_events
 from forgepulse.functions.dates import utc_new_year, zoned_time
+from forgepulse.operators.joins import broadcast_if_small
 from forgepulse.sources.keyed_table import KeyedTable
-from forgepulse.sources.storage import child, read_or_empty
+from forgepulse.sources.storage import child, list_names, persisted, read_or_empty
 from forgepulse.streaming.runner import start_stream, upserting
 
 _RANKING = "year int, language string, event_count bigint, rank int"
@@ -29,7 +30,11 @@ _SNAPSHOT = """
 
 
 def start_language_popularity(
-    raw: DataFrame, folder: str, interval: str | None = None
+    raw: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    min_year: int = FIRST_YEAR,
+    max_year: int = LAST_YEAR,
 ) -> StreamingQuery:
     """Publish the current yearly language ranking after every batch.
 
@@ -37,7 +42,7 @@ def start_language_popularity(
     """
     spark = raw.sparkSession
     table = _ranking_table(spark, folder)
-    counts = yearly_language_counts(clean_events(flatten_events(raw)))
+    counts = yearly_language_counts(clean_events(flatten_events(raw), min_year, max_year))
     sink = counts.writeStream.outputMode("complete").foreachBatch(
         lambda all_counts, _: table.replace(rank_languages(all_counts))
     )
@@ -49,24 +54,36 @@ def read_language_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return _ranking_table(spark, folder).read()
 
 
-def start_clean_events(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_clean_events(
+    raw: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    min_year: int = FIRST_YEAR,
+    max_year: int = LAST_YEAR,
+) -> StreamingQuery:
     """Append each clean event to a table exactly once.
 
-    A redelivery can come years later, so every id is remembered, in state on disk.
+    Copies are equal in all columns, so however late one comes, it belongs to the same month of the
+    table. A batch is checked against the ids of its own months only, and the stream keeps no state.
+    A batch that is run again finds what it wrote before, and adds only the rest.
     """
-    first_deliveries = clean_events(flatten_events(raw)).dropDuplicates(["event_id"])
-    sink = first_deliveries.writeStream.format("parquet").option("path", child(folder, "events"))
-    checkpoint = child(folder, "checkpoint")
-    return start_stream(raw.sparkSession, sink, checkpoint, interval, large_state=True)
+    sink = clean_events(flatten_events(raw), min_year, max_year).writeStream.foreachBatch(
+        lambda batch, _: _append_new_events(batch, child(folder, "events"))
+    )
+    return start_stream(raw.sparkSession, sink, child(folder, "checkpoint"), interval)
 
 
 def read_clean_events(spark: SparkSession, folder: str) -> DataFrame:
     """The clean events so far, ready for any of the analyses."""
-    return read_or_empty(spark, child(folder, "events"), _CLEAN_EVENT, "parquet")
+    return read_or_empty(spark, child(folder, "events"), _CLEAN_EVENT, "parquet").drop("month")
 
 
 def start_repo_snapshots(
-    raw: DataFrame, folder: str, interval: str | None = None
+    raw: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    min_year: int = FIRST_YEAR,
+    max_year: int = LAST_YEAR,
 ) -> StreamingQuery:
     """Keep each repository name's latest snapshot, by event time and then id, in a table.
 
@@ -75,7 +92,7 @@ def start_repo_snapshots(
     """
     spark = raw.sparkSession
     seen_at = F.col("seen_at")
-    in_years = (seen_at >= utc_new_year(FIRST_YEAR)) & (seen_at < utc_new_year(LAST_YEAR + 1))
+    in_years = (seen_at >= utc_new_year(min_year)) & (seen_at < utc_new_year(max_year + 1))
     snapshot = F.struct("event_id", seen_at, "language", "stars", "forks", "open_issues", "topics")
     latest = (
         flatten_events(raw)
@@ -94,8 +111,20 @@ def read_repo_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return _snapshot_table(spark, folder).read()
 
 
+def _append_new_events(batch: DataFrame, path: str) -> None:
+    spark = batch.sparkSession
+    dated = batch.dropDuplicates(["event_id"]).withColumn("month", F.substring("created_at", 1, 7))
+    with persisted(dated) as events:
+        touched = {f"month={month}" for (month,) in events.select("month").distinct().collect()}
+        if folders := [child(path, name) for name in list_names(spark, path) if name in touched]:
+            stored = spark.read.schema("event_id string").parquet(*folders)
+            known = stored.join(broadcast_if_small(events.select("event_id")), "event_id", "semi")
+            events = events.join(known, "event_id", "left_anti")
+        events.hint("rebalance", "month").write.partitionBy("month").parquet(path, "append")
+
+
 def _ranking_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, child(folder, "ranking"), _RANKING, ["year", "language"])
+    return KeyedTable(spark, child(folder, "ranking"), _RANKING, ["year", "language"], partitions=1)
 
 
 def _snapshot_table(spark: SparkSession, folder: str) -> KeyedTable:

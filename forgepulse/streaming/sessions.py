@@ -2,35 +2,44 @@
 
 Two events within the same half hour always belong to one session. Events are therefore counted per
 half hour first, and only those slots are put in order: at most 48 a day, even for the busiest bot.
+
+A bot's session may never end. So the slots that no late event can reach are folded into one running
+row, and their repositories go to a table that only grows. What a batch writes then depends on its
+own events, not on the age of the sessions.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.dates import add_seconds, time_slot
+from forgepulse.functions.dates import DAY_SECONDS, add_seconds, time_slot
 from forgepulse.operators.joins import salted_join
-from forgepulse.streaming.settling import SettlingJob
+from forgepulse.sources.keyed_table import KeyedTable
+from forgepulse.sources.storage import child
+from forgepulse.streaming.settling import SettlingJob, Step
 
 # A longer pause starts a new session.
 MAX_GAP_SECONDS = 30 * 60
 
+_SESSION_REPO = ["username", "started_at", "repo_name"]
+
 
 def _activity_per_slot(events: DataFrame) -> DataFrame:
     slot = time_slot(F.col("event_time"), MAX_GAP_SECONDS)
     return (
         events.where(F.col("username").isNotNull())
-        .groupBy("username", slot.alias("slot"), "repo_name")
+        .groupBy("username", slot.alias("slot"), "repo_name", "archive_hour")
         .agg(
             F.min("event_time").alias("first_at"),
             F.max("event_time").alias("last_at"),
-            F.count("*").alias("events"),
+            F.count("*").alias("event_count"),
             F.count_if(F.col("event_type") == "PushEvent").alias("pushes"),
-            F.max("archive_hour").alias("archive_hour"),
+            F.lit(0).cast("bigint").alias("repos"),
         )
     )
 
 
-def _assign_sessions(activity: DataFrame, horizon: Column) -> DataFrame:
+def _assign_sessions(activity: DataFrame, step: Step) -> DataFrame:
+    """Add each row's session, and blank the repositories that its running row has counted."""
     timeline = Window.partitionBy("username").orderBy("slot")
     session = Window.partitionBy("username", "started_at")
     deadline = add_seconds(F.lag("slot_end").over(timeline), MAX_GAP_SECONDS)
@@ -41,23 +50,50 @@ def _assign_sessions(activity: DataFrame, horizon: Column) -> DataFrame:
         .withColumn("started_at", F.when(is_start, F.col("slot_start")))
         .withColumn("started_at", F.max("started_at").over(timeline))
         .withColumn("ended_at", F.max("slot_end").over(session))
-        .withColumn("is_open", add_seconds(F.col("ended_at"), MAX_GAP_SECONDS) >= horizon)
+        .withColumn("is_open", add_seconds(F.col("ended_at"), MAX_GAP_SECONDS) >= step.horizon)
     )
-    return salted_join(activity, slots.drop("slot_start", "slot_end"), ["username", "slot"])
+    assigned = salted_join(activity, slots.drop("slot_start", "slot_end"), ["username", "slot"])
 
+    # A failed attempt at this batch may have stored repositories that no running row counts yet.
+    stored = _folded_repos(activity.sparkSession, step).rows_for(assigned)
+    marked = assigned.join(stored.where(F.col("batch") < step.batch), _SESSION_REPO, "left")
+    return marked.withColumn("repo_name", F.when(F.col("batch").isNull(), F.col("repo_name")))
 
-def _sum_up_sessions(activity: DataFrame) -> DataFrame:
-    return activity.groupBy("username", "started_at", "ended_at", "is_open").agg(
-        F.sum("events").alias("event_count"),
+
+def _sum_up(activity: DataFrame, *session: str) -> DataFrame:
+    return activity.groupBy("username", "started_at", *session).agg(
+        F.sum("event_count").alias("event_count"),
         F.sum("pushes").alias("pushes"),
-        F.count_distinct("repo_name").alias("repos"),
+        (F.sum("repos") + F.count_distinct("repo_name")).alias("repos"),
+        F.min("slot").alias("slot"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
     )
 
 
+def _sum_up_sessions(activity: DataFrame) -> DataFrame:
+    return _sum_up(activity, "ended_at", "is_open").drop("slot", "first_at", "last_at")
+
+
+def _fold_old_slots(activity: DataFrame, step: Step) -> DataFrame:
+    is_old = F.col("slot") < time_slot(step.horizon, MAX_GAP_SECONDS)
+    old = activity.where(is_old)
+    repos = old.select(*_SESSION_REPO, F.lit(step.batch).cast("bigint").alias("batch"))
+    _folded_repos(activity.sparkSession, step).upsert(repos.dropna().distinct())
+    return activity.where(~is_old).unionByName(_sum_up(old), allowMissingColumns=True)
+
+
+def _folded_repos(spark: SparkSession, step: Step) -> KeyedTable:
+    schema = "username string, started_at timestamp, repo_name string, batch bigint"
+    first_day = f"unix_seconds(started_at) div {DAY_SECONDS}"
+    return KeyedTable(spark, child(step.folder, "folded_repos"), schema, _SESSION_REPO, first_day)
+
+
 ACTOR_SESSIONS = SettlingJob(
     evidence=_activity_per_slot,
     assess=_assign_sessions,
     report=_sum_up_sessions,
+    condense=_fold_old_slots,
     result_schema="""
         username string, started_at timestamp, ended_at timestamp,
         event_count bigint, pushes bigint, repos bigint

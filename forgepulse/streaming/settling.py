@@ -4,80 +4,101 @@ Spark's session windows and outer stream joins emit a row only after the waterma
 and they keep all state of a key in one task. The jobs built on this module show open rows too, and
 carry their state from batch to batch as a table that ordinary, skew-proof plans work on::
 
-    results/batch=N   the rows that batch N settled, and those that were open after it
-    carried/batch=N   the evidence behind the open rows
-    done/N            marks batch N as completely written
+    results/batch=N     the rows that batch N settled, and those that were open after it
+    carried/batch=N     the evidence behind the open rows
+    set_aside/batch=N   the lines of archives that came after those of a later hour
+    journal             the last batch that was completely written, and its latest hour
 
 A retried batch starts from the same carried evidence, so it writes the same rows.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forgepulse.functions.dates import HOUR_SECONDS
-from forgepulse.sources.storage import child, create_marker, empty_table, list_names, persisted
+from forgepulse.functions.dates import HOUR_SECONDS, archive_hour
+from forgepulse.sources.journal import Journal
+from forgepulse.sources.storage import child, empty_table, persisted
 from forgepulse.streaming.live_events import MAX_DELAY_HOURS, accepted_events
 from forgepulse.streaming.runner import start_stream
 
+OUT_OF_ORDER = "out_of_order"
+
+
+class Step(NamedTuple):
+    """One batch of a job. ``horizon`` is the earliest time that a future event can have."""
+
+    folder: str
+    batch: int
+    horizon: Column
+
 
 @dataclass(frozen=True)
 class SettlingJob:
-    """A live job in three steps, each a plain function of DataFrames.
+    """A live job in four steps, each a plain function of DataFrames.
 
-    ``evidence`` reduces accepted events to what the job must remember, keeping ``archive_hour``.
-    ``assess`` gets the new and the carried evidence and the *horizon*, the earliest time that a
-    future event can have; it adds ``is_open`` and whatever ``report`` needs to make result rows.
+    ``evidence`` reduces accepted events to what the job must remember, per ``archive_hour``.
+    ``assess`` gets the new and the carried evidence, and adds ``is_open`` and whatever ``report``
+    needs to make result rows. ``condense`` may shorten the open evidence before it is carried on.
     """
 
     evidence: Callable[[DataFrame], DataFrame]
-    assess: Callable[[DataFrame, Column], DataFrame]
+    assess: Callable[[DataFrame, Step], DataFrame]
     report: Callable[[DataFrame], DataFrame]
     result_schema: str
+    condense: Callable[[DataFrame, Step], DataFrame] = lambda evidence, _: evidence
 
     def start(self, lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on a stream of archive lines."""
-        sink = accepted_events(lines).writeStream.foreachBatch(
-            lambda events, batch: self._advance(events, batch, folder)
-        )
+        sink = lines.writeStream.foreachBatch(lambda new, batch: self._advance(new, batch, folder))
         return start_stream(lines.sparkSession, sink, child(folder, "checkpoint"), interval)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """All rows so far. Those marked ``is_open`` can still change."""
         schema = f"{self.result_schema}, is_open boolean"
-        last = _last_done(spark, folder)
-        if last is None:
+        if not (last := Journal(spark, child(folder, "journal")).read()):
             return empty_table(spark, schema)
         results = spark.read.schema(f"{schema}, batch bigint").parquet(child(folder, "results"))
-        was_settled = (F.col("batch") < last) & ~F.col("is_open")
-        return results.where(was_settled | (F.col("batch") == last)).drop("batch")
+        was_settled = (F.col("batch") < last["batch"]) & ~F.col("is_open")
+        return results.where(was_settled | (F.col("batch") == last["batch"])).drop("batch")
 
-    def _advance(self, events: DataFrame, batch: int, folder: str) -> None:
-        spark = events.sparkSession
-        last = _last_done(spark, folder)
-        if last is not None and last >= batch:
+    def _advance(self, lines: DataFrame, batch: int, folder: str) -> None:
+        spark = lines.sparkSession
+        journal = Journal(spark, child(folder, "journal"))
+        if (last := journal.read()) and last["batch"] >= batch:
             return
-        with persisted(self.evidence(events)) as fresh:
-            (latest_file,) = fresh.agg(F.unix_seconds(F.max("archive_hour"))).first()
-            if latest_file is None:
+        arrived = F.unix_seconds("archive_hour")
+        with persisted(self.evidence(accepted_events(lines))) as fresh:
+            earliest, latest = fresh.agg(F.min(arrived), F.max(arrived)).first()
+            if latest is None:
                 return
+            if last and earliest < last["hour"]:
+                _set_aside(lines, last["hour"], _part(folder, "set_aside", batch))
+                fresh, latest = fresh.where(arrived >= last["hour"]), max(latest, last["hour"])
             evidence = fresh.drop("archive_hour")
-            if last is not None:
-                carried = spark.read.schema(evidence.schema).parquet(_part(folder, "carried", last))
-                evidence = evidence.union(carried)
-            horizon = F.timestamp_seconds(F.lit(latest_file - MAX_DELAY_HOURS * HOUR_SECONDS))
-            with persisted(self.assess(evidence, horizon)) as assessed:
-                self.report(assessed).write.parquet(_part(folder, "results", batch), "overwrite")
-                still_needed = assessed.where("is_open").select(*evidence.columns)
-                still_needed.write.parquet(_part(folder, "carried", batch), "overwrite")
-        create_marker(spark, child(child(folder, "done"), str(batch)))
-
-
-def _last_done(spark: SparkSession, folder: str) -> int | None:
-    return max(map(int, list_names(spark, child(folder, "done"))), default=None)
+            if last:
+                carried = _part(folder, "carried", last["batch"])
+                evidence = evidence.union(spark.read.schema(evidence.schema).parquet(carried))
+            horizon = F.timestamp_seconds(F.lit(latest - MAX_DELAY_HOURS * HOUR_SECONDS))
+            self._settle(evidence, Step(folder, batch, horizon))
+        journal.write({"batch": batch, "hour": latest})
+
+    def _settle(self, evidence: DataFrame, step: Step) -> None:
+        with persisted(self.assess(evidence, step)) as assessed:
+            carried = self.condense(assessed.where("is_open"), step).select(*evidence.columns)
+            for name, rows in (("results", self.report(assessed)), ("carried", carried)):
+                rows.write.parquet(_part(step.folder, name, step.batch), "overwrite")
+
+
+def _set_aside(lines: DataFrame, hour_seen: int, path: str) -> None:
+    """Store the lines of earlier hours. Their events could belong to rows that have settled."""
+    stale = lines.where(F.unix_seconds(archive_hour(F.col("file_name"))) < hour_seen)
+    reason = F.lit(OUT_OF_ORDER).alias("reason")
+    stale.select("file_name", "line_text", reason).write.parquet(path, "overwrite")
 
 
 def _part(folder: str, table: str, batch: int) -> str:

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.analyses.rollups import topic_mentions
 from forgepulse.analyses.topics import RANKED_TOPICS
-from forgepulse.functions.dates import HOUR_SECONDS, time_slot
+from forgepulse.functions.dates import DAY_SECONDS, HOUR_SECONDS, time_slot
 from forgepulse.operators.ranking import top_ranks
 from forgepulse.sources.keyed_table import KeyedTable
 from forgepulse.sources.storage import child, persisted
-from forgepulse.streaming.live_events import MAX_DELAY_HOURS, watermarked_events
+from forgepulse.streaming.live_events import accepted_events
 from forgepulse.streaming.runner import start_stream
 
 
@@ -23,35 +23,32 @@ def start_trending_topics(
 ) -> StreamingQuery:
     """Publish the topic ranking of every window of ``window_hours``, open windows included.
 
-    The stream counts each mention once, in its hour, instead of once per window that covers it.
-    After a batch, only the windows over the changed hours are summed up and ranked again.
+    Each mention is counted once, in its hour, instead of once per window that covers it. A batch
+    adds to the stored counts of its hours, and only the windows over those are ranked again. Old
+    hours stay on disk, so an archive that lands out of order still counts.
     """
     spark = lines.sparkSession
-    hourly = KeyedTable(
-        spark, child(folder, "hourly"), "hour bigint, topic string, count bigint", ["hour", "topic"]
-    )
+    schema = "hour bigint, topic string, count bigint"
+    hourly = KeyedTable(spark, child(folder, "hourly"), schema, ["hour"], "hour div 24")
     rankings = _ranking_table(spark, folder)
 
-    def publish(changed: DataFrame, _: int) -> None:
-        with persisted(changed):
-            first, last = changed.agg(F.min("hour"), F.max("hour")).first()
-            if first is None:
-                return
-            first_start = first - window_hours + 1
-            # Hours that no late event can share a window with are forgotten. Counts only grow.
-            needed = hourly.read().where(F.col("hour") >= first_start - MAX_DELAY_HOURS)
-            merged = needed.union(changed).groupBy("hour", "topic")
-            hourly.replace(merged.agg(F.max("count").alias("count")))
-        windows = _window_counts(hourly.read(), first_start, last, window_hours)
-        rankings.upsert(top_ranks(windows, "window_start", "mentions", max_rank))
+    def shifted(hours: DataFrame, least: int, most: int) -> DataFrame:
+        around = F.sequence(F.col("hour") + least, F.col("hour") + most)
+        return hours.select(F.explode(around).alias("hour")).distinct()
 
-    counts = (
-        topic_mentions(watermarked_events(lines), "event_time")
-        .groupBy(F.window("event_time", "1 hour"), "topic")
-        .count()
-        .select(time_slot(F.col("window.start"), HOUR_SECONDS).alias("hour"), "topic", "count")
-    )
-    sink = counts.writeStream.outputMode("update").foreachBatch(publish)
+    def publish(mentions: DataFrame, batch: int) -> None:
+        with persisted(mentions.groupBy("hour", "topic").count()) as fresh:
+            hours = fresh.select("hour").distinct()
+            if batch > hourly.progress().get("batch", -1):
+                merged = hourly.rows_for(hours).union(fresh).groupBy("hour", "topic")
+                hourly.upsert(merged.agg(F.sum("count").alias("count")), batch=batch)
+            reach = window_hours - 1
+            nearby = hourly.rows_for(shifted(hours, -reach, reach))
+            windows = _window_counts(nearby, shifted(hours, -reach, 0), window_hours)
+            rankings.upsert(top_ranks(windows, "window_start", "mentions", max_rank))
+
+    timed = accepted_events(lines).withColumn("hour", time_slot(F.col("event_time"), HOUR_SECONDS))
+    sink = topic_mentions(timed, "hour").writeStream.foreachBatch(publish)
     return start_stream(spark, sink, child(folder, "checkpoint"), interval)
 
 
@@ -60,13 +57,12 @@ def read_trending_topics(spark: SparkSession, folder: str) -> DataFrame:
     return _ranking_table(spark, folder).read()
 
 
-def _window_counts(hourly: DataFrame, first_start: int, last_start: int, hours: int) -> DataFrame:
-    """Mentions per topic in the windows that start from hour ``first_start`` to ``last_start``."""
+def _window_counts(hourly: DataFrame, starts: DataFrame, hours: int) -> DataFrame:
+    """Mentions per topic in the windows that begin at the hours in ``starts``."""
     hour = F.col("hour")
     return (
-        hourly.where(hour.between(first_start, last_start + hours - 1))
-        .withColumn("start", F.explode(F.sequence(hour - hours + 1, hour)))
-        .where(F.col("start").between(first_start, last_start))
+        hourly.withColumn("start", F.explode(F.sequence(hour - hours + 1, hour)))
+        .join(starts.toDF("start"), "start", "left_semi")
         .groupBy(F.timestamp_seconds(F.col("start") * HOUR_SECONDS).alias("window_start"), "topic")
         .agg(F.sum("count").alias("mentions"))
     )
@@ -74,4 +70,5 @@ def _window_counts(hourly: DataFrame, first_start: int, last_start: int, hours:
 
 def _ranking_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "window_start timestamp, topic string, mentions bigint, rank int"
-    return KeyedTable(spark, child(folder, "rankings"), schema, ["window_start"])
+    day = f"unix_seconds(window_start) div {DAY_SECONDS}"
+    return KeyedTable(spark, child(folder, "rankings"), schema, ["window_start"], day)

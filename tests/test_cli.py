@@ -6,9 +6,11 @@ import pytest
 
 from forgepulse.cli import main
 from forgepulse.plans import archive_ingest, event_lake, event_log_merge, repo_metrics
+from forgepulse.plans.ranking_refresh import read_ranking
+from forgepulse.streaming import log_jobs
 from forgepulse.streaming.sessions import ACTOR_SESSIONS
 from tests.builders import archive_rows, event, write_archives, write_json_lines
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -49,18 +51,44 @@ def test_keeping_tables_current_from_archives(spark, run, tmp_path, capsys):
     metrics = repo_metrics.metrics_table(spark, f"{tmp_path}/metrics").read()
     assert_rows(metrics.select("total_events"), [(3,)])
     run("store-ranking @/log.json @/ranking")
-    run("refresh-ranking @/log.json @/archives @/ranking")
+    run("refresh-ranking @/archives @/ranking")
     assert "Years rewritten: 2026" in capsys.readouterr().out
     run("stream actor-sessions @/archives @/sessions")
     assert ACTOR_SESSIONS.read(spark, f"{tmp_path}/sessions").count() == 2
 
 
+def test_jobs_and_streams_take_other_years(spark, run, tmp_path):
+    log = [event("1", at="2030-01-01T00:00:00Z"), event("2")]
+    write_json_lines(tmp_path / "log" / "a.json", log)
+    write_archives(tmp_path / "in", archive_rows({"2030-01-01-0": [event("3", at="2030-01-01")]}))
+    streams = {
+        "language-popularity": log_jobs.read_language_popularity,
+        "clean-events": log_jobs.read_clean_events,
+        "repo-snapshots": log_jobs.read_repo_snapshots,
+    }
+    for job, read in streams.items():
+        run(f"stream {job} @/log @/{job} --years 2027 2030")
+        (row,) = rows_of(read(spark, f"{tmp_path}/{job}"))
+        assert "2030" in str(row)
+    for line in ("metrics @/log @/in @/m", "store-ranking @/log @/r", "refresh-ranking @/in @/r"):
+        run(f"{line} --years 2027 2030")
+    metrics = repo_metrics.metrics_table(spark, f"{tmp_path}/m").read()
+    assert_rows(metrics.select("years", "total_events"), [([2030], 2)])
+    assert_rows(read_ranking(spark, f"{tmp_path}/r"), [(2030, "Go", 2, 1, True)])
+
+
 def test_profiles_of_chosen_accounts(run, tmp_path):
     write_json_lines(tmp_path / "saved" / "users" / "a.json", [{"login": "ann"}, {"login": "bob"}])
     run("accounts @/saved @/results --user bob")
     (profile,) = records(tmp_path / "results" / "account_profiles")
     assert profile["username"] == "bob"
 
+    lookup = {"lookup_id": 1, "requested_at": "2026-01-01T00:00:00", "user_status": 200}
+    write_json_lines(tmp_path / "replies.json", [lookup | {"user_body": '{"login":"cy"}'}])
+    run("merge-lookups @/saved @/replies.json @/store")
+    run("accounts @/store @/results --merged")
+    assert len(records(tmp_path / "results" / "account_profiles")) == 3
+
 
 def test_a_named_query_is_published(run, small_data, tmp_path):
     run(f"query cleaning_report {small_data} --results @")

@@ -5,19 +5,22 @@ The events and the broken lines among them are made up for the tests.
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from forgepulse.definitions import load_sql
 from forgepulse.sources.archives import stream_archive_lines
 from forgepulse.sources.event_log import stream_events
+from forgepulse.sources.journal import Journal
 from forgepulse.sources.keyed_table import KeyedTable
 from forgepulse.sources.tables import read_table, stream_table
-from forgepulse.streaming import hourly_activity, log_jobs, trending_topics
+from forgepulse.streaming import hourly_activity, log_jobs, settling, trending_topics
 from forgepulse.streaming.fork_conversion import FORK_TO_PULL_REQUEST
+from forgepulse.streaming.live_events import read_set_aside
 from forgepulse.streaming.runner import await_streams
 from forgepulse.streaming.sessions import ACTOR_SESSIONS
 from tests.awkward import awkward_tables
-from tests.builders import archive_rows, event, write_archives, write_json_lines
+from tests.builders import archive_rows, event, files_under, write_archives, write_json_lines
 from tests.comparison import assert_rows, rows_of, run_sql
 
 LOG_JOBS = {
@@ -100,12 +103,12 @@ def test_a_long_stream_compacts_its_table_on_the_way(spark, configure, tmp_path)
     configure("spark.sql.shuffle.partitions", "1")
     batches = KeyedTable.max_layers + 2
     for i in range(batches):
-        snapshot = event(str(i), name=f"r{i % 2}", stars=i, at=f"2020-01-01T00:00:{i:02d}Z")
+        snapshot = event(str(i), stars=i, at=f"2020-01-01T00:00:{i:02d}Z")
         write_json_lines(tmp_path / "landing" / f"{i}.json", [snapshot])
     events = stream_events(spark, str(tmp_path / "landing"), files_per_batch=1)
     await_streams(log_jobs.start_repo_snapshots(events, str(tmp_path / "job")))
     stored = log_jobs.read_repo_snapshots(spark, str(tmp_path / "job"))
-    assert_rows(stored.select("stars"), [(batches - 2,), (batches - 1,)])
+    assert_rows(stored.select("stars"), [(batches - 1,)])
     assert len({path.rsplit("/", 1)[0] for path in stored.inputFiles()}) == 2
 
 
@@ -119,8 +122,8 @@ def test_lines_that_are_not_accepted_are_set_aside_with_their_reason(spark, tmp_
     job = run_on_archives(spark, start, tmp_path, archive_rows({"2026-01-01-5": lines}))
     counts = hourly_activity.read_hourly_activity(spark, job)
     assert_rows(counts, [(datetime(2026, 1, 1, 3), "PushEvent", 1, 0)])
-    reasons = hourly_activity.read_set_aside(spark, job).select("reason")
-    assert_rows(reasons, [("too_late",), ("from_the_future",), ("no_time",), ("malformed",)])
+    reasons = read_set_aside(spark, job).select("reason")
+    assert_rows(reasons, [("late",), ("future",), ("no_time",), ("malformed",)])
 
 
 def test_a_late_event_joins_two_open_sessions_which_then_settle(spark, tmp_path):
@@ -136,6 +139,57 @@ def test_a_late_event_joins_two_open_sessions_which_then_settle(spark, tmp_path)
     assert spark.read.parquet(str(tmp_path / "job" / "carried" / "batch=3")).count() == 1
 
 
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_an_archive_out_of_order_is_counted_or_set_aside(spark, tmp_path, name):
+    start, read = LIVE_JOBS[name]
+    for hour in (11, 2):
+        fork = event(kind="ForkEvent", topics=["ai"], at=f"2026-01-01T{hour:02}:00:00Z")
+        job = run_on_archives(spark, start, tmp_path, archive_rows({f"2026-01-01-{hour}": [fork]}))
+    set_aside = rows_of(read_set_aside(spark, job).drop("line_text"))
+    rows_per_event = 6 if name == "stream_trending_topics" else 1
+    assert set_aside in ([], [("2026-01-01-2.json.gz", "out_of_order")])
+    assert read(spark, job).count() == (2 - len(set_aside)) * rows_per_event
+
+
+def test_a_bot_that_never_pauses_costs_the_same_in_every_batch(spark, tmp_path, monkeypatch):
+    def deliver(hour):
+        names = [f"r{hour}-{minute}" if minute % 2 else "home" for minute in range(60)]
+        times = [f"2026-01-01T{hour:02}:{minute:02}:00Z" for minute in range(60)]
+        files = {f"2026-01-01-{hour}": [event(name=n, at=time) for n, time in zip(names, times)]}
+        before = files_under(tmp_path / "job")
+        run_on_archives(spark, ACTOR_SESSIONS.start, tmp_path, archive_rows(files))
+        return sum(pq.read_metadata(new).num_rows for new in files_under(tmp_path).keys() - before)
+
+    rows_written = [deliver(hour) for hour in range(6)]
+    assert rows_written[5] <= rows_written[4] <= rows_written[3]
+
+    # As if the job had stopped after writing all tables of a batch but before recording that.
+    with monkeypatch.context() as patch:
+        patch.setattr(settling, "Journal", type("Lost", (Journal,), {"write": lambda *_: None}))
+        deliver(6)
+    forget_last_batch(tmp_path / "job")
+    deliver(7)
+    sessions = ACTOR_SESSIONS.read(spark, str(tmp_path / "job"))
+    whole = (datetime(2026, 1, 1), datetime(2026, 1, 1, 7, 59), 8 * 60, 8 * 30 + 1)
+    assert_rows(sessions.select("started_at", "ended_at", "event_count", "repos"), [whole])
+
+
+def test_a_batch_of_events_is_checked_against_its_own_months_only(spark, tmp_path):
+    def deliver(name, events):
+        write_json_lines(tmp_path / "landing" / name, events)
+        arrivals = stream_events(spark, str(tmp_path / "landing"))
+        await_streams(log_jobs.start_clean_events(arrivals, str(tmp_path / "job")))
+
+    deliver("a.json", [event("old", at="2019-01-01"), *[event("copied")] * 500])
+    for path in files_under(tmp_path / "job" / "events" / "month=2019-01"):
+        path.write_text("deliberately not Parquet")
+    deliver("b.json", [event("copied"), event("new")])
+    stored = log_jobs.read_clean_events(spark, str(tmp_path / "job"))
+    recent = stored.sparkSession.read.parquet(*(f for f in stored.inputFiles() if "=2020" in f))
+    assert_rows(recent.select("event_id"), [("copied",), ("new",)])
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
 def test_a_fork_is_answered_by_a_request_that_arrived_first_or_a_day_later(spark, tmp_path):
     deliveries = [
         {"2026-01-01-5": [at("05:00:00", "PullRequestEvent")]},
@@ -158,5 +212,5 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, tmp_path):
     before = dict(spark.conf.getAll)
     write_json_lines(tmp_path / "landing" / "a.json", [event()])
     events = stream_events(spark, str(tmp_path / "landing"))
-    await_streams(log_jobs.start_clean_events(events, str(tmp_path / "job")))
+    await_streams(log_jobs.start_repo_snapshots(events, str(tmp_path / "job")))
     assert dict(spark.conf.getAll) == before
