@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.events import audits, cleaning
+from forgepulse.events import audits, cleaning, schema_drift
 from forgepulse.sources.tables import read_table
 
 
@@ -29,3 +29,8 @@ def event_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing files, malformed lines and repeats in the archives, hour by hour."""
     return audits.archive_coverage(read_table(spark, data_dir, "archive_lines"))
+
+
+def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types of each kind of archived event, against the event schema."""
+    return schema_drift.archive_schema_drift(read_table(spark, data_dir, "archive_lines"))
