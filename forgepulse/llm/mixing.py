@@ -103,17 +103,22 @@ def leaf_budgets(
     """Add a whole-token ``budget`` to each leaf's ``path`` (an array of names) and ``tokens``."""
     weights = [level.weight_of(F.col("path")[depth]) for depth, level in enumerate(levels)]
     wanted = F.array_min(F.array(*weights)) > 0
-    capacity = F.sum(F.when(wanted, F.floor(F.col("tokens") * max_epochs)))
-    total = F.sum("tokens") if total_tokens is None else F.lit(total_tokens)
+    capacity = F.sum(F.when(wanted, F.floor(F.col("tokens") * max_epochs))).alias("capacity")
+    corpus_tokens = F.sum("tokens").over(Window.partitionBy("parent"))
 
-    budgets = supply.agg(F.least(total, capacity).alias("budget")).select(
-        F.array().cast("array<string>").alias("path"), "budget"
-    )
+    budgets = None
     for depth, weight in enumerate(weights):
-        nodes = supply.groupBy(F.slice("path", 1, depth + 1).alias("node")).agg(capacity)
-        children = nodes.toDF("path", "capacity").where("capacity > 0")
-        children = children.withColumns({"parent": F.slice("path", 1, depth), "weight": weight})
-        budgets = _divide(children.join(budgets.toDF("parent", "inherited"), "parent"))
+        nodes = (
+            supply.groupBy(F.slice("path", 1, depth + 1).alias("path"))
+            .agg(capacity, F.sum("tokens").alias("tokens"))
+            .withColumns({"parent": F.slice("path", 1, depth), "weight": weight})
+        )
+        if budgets is None:
+            total = F.coalesce(F.lit(total_tokens), corpus_tokens)
+            children = nodes.withColumn("inherited", total)
+        else:
+            children = nodes.join(budgets.toDF("parent", "inherited"), "parent")
+        budgets = _divide(children.where("capacity > 0"))
     return supply.join(budgets, "path", "left").fillna(0, ["budget"])
 
 

@@ -31,8 +31,8 @@ def budgets(spark, supply, levels, **options):
     ids=["enough", "sibling helps", "then the other branch", "all exhausted"],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, supply, expected):
-    leaves = ["en/a", "en/b", "de/a"]
-    found = budgets(spark, dict(zip(leaves, supply)), tree({"en": 3}), total_tokens=800, max_epochs=1)
+    leaves, levels = ["en/a", "en/b", "de/a"], tree({"en": 3})
+    found = budgets(spark, dict(zip(leaves, supply)), levels, total_tokens=800, max_epochs=1)
     assert found == dict(zip(leaves, expected))
 
 
