@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from forgepulse.llm.batches import each_text, text_pieces
 from forgepulse.llm.fingerprints import sketch
 from forgepulse.llm.lexicon import Lexicon, Matcher, fold
-from forgepulse.operators.joins import broadcast_if_small
 from forgepulse.operators.ranking import first_per_group
-from forgepulse.sources.storage import materialize
+from forgepulse.sources.storage import materialize, release
 
 TOXIC_SCORE = 0.5
+MAX_EXAMPLES = 500_000
 MAX_TERMS = 100_000
 
 # Before any labels are seen: the odds that a word is abusive if a lexicon lists it and if not, and
@@ -48,26 +48,35 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, base: Lexicon = Lexicon(), max_terms: int = MAX_TERMS
+    docs: DataFrame,
+    labels: DataFrame,
+    base: Lexicon = Lexicon(),
+    max_examples: int = MAX_EXAMPLES,
+    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """Adapt ``base`` to all documents that ``labels`` marks with ``toxic`` 0 or 1.
+    """Adapt ``base`` to the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     Words that point to toxic documents are added, up to the ``max_terms`` most telling, which
     bounds what is sent to the executors. Listed words that the labels refute are dropped, and the
     threshold moves if another makes clearly fewer mistakes.
 
+    Up to ``max_examples`` labels are used, drawn by a hash of the id. So many can be broadcast, and
+    the corpus is never shuffled to find the examples.
+
     Copies and most near copies count once, or their every word would look abusive. Null ids and
     labels are ignored, and of conflicting labels toxic wins. Unless there are both toxic and clean
     examples with words, the result is ``base``.
     """
-    examples = materialize(_examples(docs, labels))
+    examples = materialize(_examples(docs, labels, max_examples))
     counts = materialize(_word_counts(examples))
     in_toxic, in_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not in_toxic or not in_clean:
         return base
     weights = _weights(counts, in_toxic / (in_toxic + in_clean), base, max_terms)
     lexicon = replace(base, weights=weights)
-    return replace(lexicon, threshold=_best_threshold(examples, lexicon))
+    threshold = _best_threshold(examples, lexicon)
+    release(examples, counts)
+    return replace(lexicon, threshold=threshold)
 
 
 def _density(text: Column, lexicon: Lexicon) -> Column:
@@ -80,12 +89,13 @@ def _density(text: Column, lexicon: Lexicon) -> Column:
     return lexicon_density(text)
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text, toxic`` of one labelled document per label and family of near copies."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    verdicts = broadcast_if_small(known.agg((F.max("toxic") == 1).alias("toxic")))
+    verdicts = known.agg((F.max("toxic") == 1).alias("toxic"))
+    drawn = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     family = F.coalesce(F.array_min(sketch(F.col("text"))), F.xxhash64("text"))
-    labelled = docs.select("doc_id", "text").join(verdicts, "doc_id").withColumn("family", family)
+    labelled = docs.select("doc_id", "text").join(drawn, "doc_id").withColumn("family", family)
     firsts = first_per_group(labelled, ["family", "toxic"], ["doc_id", "text"], 1)
     return firsts.select("text", "toxic")
 
