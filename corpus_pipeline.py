@@ -5,6 +5,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a data folder w
 included. An empty table stays empty, and texts are always read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from forgepulse.llm.rows import packed, unpacked
 from forgepulse.llm.sharding import assign_shards
 from forgepulse.llm.tables import read_corpus_table
 from forgepulse.llm.toxicity import drop_toxic
-from forgepulse.sources.storage import materialize, scratch_folder
+from forgepulse.session import build_session
+from forgepulse.sources.storage import materialize, release, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads what the one before stored as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write a new table with one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    shards = run(build_session(), args.data_dir).orderBy("shard", "position")
+    shards.write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -32,7 +32,9 @@ SECTION_TURNS = 512
 
 _EXAMPLES = """
     conv_id bigint, section bigint, example int, text string,
-    spans array<struct<role string, start int, text_start int, text_end int, end int, loss boolean>>,
+    spans array<struct<
+        role string, start int, text_start int, text_end int, end int, loss boolean
+    >>,
     rewrites_history boolean
 """
 

@@ -26,7 +26,8 @@ def test_hashes_stand_for_exactly_the_shingles(texts, width):
     hashed = [set(own.tolist()) for own in np.split(hashes, np.cumsum(sizes)[:-1])]
     plain = [shingles_of(text, width) for text in texts]
     assert sizes.tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 def test_a_sketch_keeps_every_hash_below_the_threshold(spark):
