@@ -72,6 +72,7 @@ def format_conversations(
     by turn number, which different tasks render, and no turn is lost. Turns without a number form
     a last section, numbered null. Rows that tie in ``turn`` are ordered by role and text, and a
     repeated row is a repeated turn. A null role or text is empty, and null is a ``conv_id`` too.
+    No text is truncated, and an empty table gives no examples.
     """
     schema = StructType.fromDDL(_EXAMPLES)
     arrow_schema = to_arrow_schema(schema)

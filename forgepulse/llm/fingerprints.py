@@ -38,7 +38,10 @@ def sketch(text: Column, width: int = WIDTH, scale: int = SCALE) -> Column:
 
 
 def with_fingerprints(docs: DataFrame, width: int = WIDTH, scale: int = SCALE) -> DataFrame:
-    """Add the :func:`sketch` of each row's text as ``fingerprint``. Repeated rows all stay."""
+    """Add the :func:`sketch` of each row's text as ``fingerprint``, replacing any such column.
+
+    Ids are not read, so repeated rows all stay, and an empty table stays empty.
+    """
     return docs.withColumn("fingerprint", sketch(F.col("text"), width, scale))
 
 

@@ -65,7 +65,8 @@ def mix_sources(
 
     The choice depends on the seed, ids and texts, never on the partitioning. Rows that are equal in
     id and text all count, and are taken or left together. A null count is 0 tokens. Such documents
-    are taken in their turn at no cost, but a leaf without any tokens gives nothing.
+    are taken in their turn at no cost, but a leaf without any tokens gives nothing, and nor does an
+    empty table. A long document is never cut. Input columns named like the results are replaced.
     """
     tokens = word_count(F.col("text")) if tokens is None else tokens
     rows = packed(

@@ -112,7 +112,8 @@ def with_personal_data(
 ) -> DataFrame:
     """Add ``personal_data``, the spans of :func:`find_spans`, and the text ``redacted``.
 
-    Every row is judged by its text alone, so repeated rows all stay and get equal results.
+    Every row is judged by its text alone, so repeated rows all stay and get equal results, and an
+    empty table stays empty. Input columns with these two names are replaced.
     """
     found = docs.withColumn("personal_data", find_spans(F.col("text"), recognizers, min_score))
     return found.withColumn("redacted", redact(F.col("text"), F.col("personal_data")))

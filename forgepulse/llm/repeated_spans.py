@@ -64,7 +64,8 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     ``start`` and ``end`` of each cut in code points of the original text.
 
     Every row stays, even with no text left, and a null text stays null. Rows that share an id don't
-    cut each other. Neither do rows with a null id, which come after all others.
+    cut each other. Neither do rows with a null id, which come after all others. Texts of any length
+    are read whole, an empty table stays empty, and columns named like the results are replaced.
     """
     spans = materialize(docs.select(document_key().alias("key"), _spans(shape).alias("spans")))
     occurrences = spans.select("key", F.inline("spans"))

@@ -36,7 +36,7 @@ def assign_shards(
 
     ``position`` numbers a shard's rows from 0 without gaps, by slot, id and text. Repeated rows all
     stay, side by side. Only slots are sorted, never whole shards, so choose ``slots`` such that a
-    task can sort one.
+    task can sort one. An empty table still gets a map. Columns named like the results are replaced.
     """
     if not 1 <= slots <= MAX_SLOTS:
         raise ValueError(f"slots must be between 1 and {MAX_SLOTS}")

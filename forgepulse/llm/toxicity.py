@@ -38,7 +38,10 @@ def toxicity_score(text: Column, lexicon: Lexicon = Lexicon()) -> Column:
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
-    """Add the :func:`toxicity_score` of each row's text as ``toxicity``. Repeated rows all stay."""
+    """Add the :func:`toxicity_score` of each row's text as ``toxicity``, replacing any such column.
+
+    Only the text is read, so repeated rows score alike, and an empty table stays empty.
+    """
     return docs.withColumn("toxicity", toxicity_score(F.col("text"), lexicon))
 
 
