@@ -97,7 +97,10 @@ class KeyedTable:
         state["version"] += 1
         write = f"{state['version']:010d}-{uuid.uuid4().hex[:8]}"
         marks = {"_part": self._partition(state), "_version": F.lit(state["version"])}
-        divided = rows.withColumns(marks).hint("rebalance", "_part")
+        divided = rows.withColumns(marks)
+        # Stateful streams run without adaptive execution, which alone can split a large partition.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            divided = divided.hint("rebalance", "_part")
         divided.write.partitionBy("_part").parquet(self._folder(write))
         for name in self._layers_of(write):
             layer = name, stored_bytes(self.spark, self._folder(name))
