@@ -9,7 +9,7 @@ Only the hits go on, to be verified word for word, so a hash collision never mar
 
 Null texts have no words. An item with a null ``item_id`` marks documents but isn't listed, and a
 repeated item counts once. Every document row is judged by its own text, also if its id is null or
-repeated.
+repeated, and however long it is. No other column is read, and an empty benchmark marks nothing.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,8 @@ WIDTH = 10
 MAX_BROADCAST_HASHES = 8_000_000
 MAX_BROADCAST_WINDOW_BYTES = 32 * 2**20
 
-# All ASCII characters other than digits and letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests a list of single characters with one lookup, but ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _GAP = f"[{_SEPARATORS}]*"
 
@@ -37,7 +37,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, width: int = WID
     """
     counted = docs.select(
         document_key().alias("key"),
-        F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("bigint").alias("n_words"),
+        F.array_size(_split(or_empty("text"))).cast("bigint").alias("n_words"),
     )
     return counted.join(_hits_by_document(docs, benchmark, width), "key", "left").select(
         "key.doc_id",
@@ -113,7 +113,11 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(_WORD), 0)
+    return _split(ascii_lower(or_empty("text")))
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
 
 
 def _windows(texts: DataFrame) -> DataFrame:
