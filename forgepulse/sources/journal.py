@@ -4,6 +4,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from forgepulse.sources.storage import child, exists, list_names, move, read_text, write_text
@@ -15,7 +16,7 @@ _HINT = "latest"
 class Journal:
     """Numbered entries in a folder, of which the last one counts. One writer at a time is assumed.
 
-    A hint names a recent entry, so the folder is listed only if that hint is lost.
+    A hint names a recent entry, so the folder is listed only if that hint is lost or torn.
     """
 
     spark: SparkSession
@@ -33,10 +34,11 @@ class Journal:
         write_text(self.spark, child(self.folder, _HINT), str(number))
 
     def _last_number(self) -> int:
-        hint_path = child(self.folder, _HINT)
-        hint = read_text(self.spark, hint_path) if exists(self.spark, hint_path) else ""
-        names = [hint] if hint.isdigit() else list_names(self.spark, self.folder)
-        number = max((int(name) for name in names if name.isdigit()), default=0)
+        try:
+            number = int(read_text(self.spark, child(self.folder, _HINT)))
+        except (Py4JJavaError, ValueError):
+            names = list_names(self.spark, self.folder)
+            number = max((int(name) for name in names if name.isdigit()), default=0)
         while exists(self.spark, self._entry(number + 1)):
             number += 1
         return number
