@@ -4,22 +4,25 @@ The join is partitioned vertically (Rong and others, "Fast and Scalable Distribu
 Joins for Big Data Analytics", 2017). The global order of the shingles, that of their hashes, is cut
 into fragments. Overlaps are counted in each fragment separately and then summed per pair.
 
-Three steps keep the work down without losing a link:
+Four steps keep the work down without changing the result:
 
 - Documents with equal sets form a class, for which the one with the smallest id stands.
+- In a crowd of near copies, each is first compared with the most typical one. For components, those
+  that are linked with it need not be compared with each other, which keeps a crowd's cost linear.
 - The classes are gathered into blocks of bounded size, near copies together. A class meets another
-  block only if it shares a shingle of its prefix with a class there.
+  block only if a rare shingle that they share leaves room for a link.
 - The overlaps of two blocks are one matrix product per fragment, and are reduced to a spanning
-  forest and link counts in the task that sums them. A huge group of near copies thus spreads over
-  many tasks and never becomes a table of pairs, though the arithmetic on it remains quadratic.
+  forest in the task that sums them.
 
 A null or blank text has no shingles and is linked with nothing. Rows that share an id are one
-document, with the greatest of their texts. Rows with a null id are not compared.
+document, with the greatest of their texts. Rows with a null id are not compared. Texts of any
+length are compared whole, no other column is read, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,62 +30,69 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm import overlap_tiles
 from forgepulse.llm.batches import map_groups
+from forgepulse.llm.candidate_tiles import STARS, assign_blocks, assign_seats, find_stars
 from forgepulse.llm.rows import one_row_per_id, without_keys
 from forgepulse.llm.shingle_profiles import shingle_profiles
 from forgepulse.operators.components import connected_components
 from forgepulse.operators.joins import broadcast_if_small
-from forgepulse.sources.storage import materialize
+from forgepulse.sources.storage import empty_table, materialize
 
 WIDTH = 5
 THRESHOLD = 0.8
 FRAGMENTS = 4
-BLOCK_SIZE = 512
+BLOCK_SIZE = 128
+CROWD_SIZE = 32
 
-# A longer document takes up several of a block's places.
-_SHINGLES_PER_PLACE = 2048
-_TILE = ("left_block", "right_block")
+
+class _Candidates(NamedTuple):
+    profiles: DataFrame
+    classes: DataFrame
+    stars: DataFrame
+    seats: DataFrame
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles reach the similarity ``threshold``.
 
-    ``fragments`` and ``block_size`` divide the work and have no effect on the result.
+    ``fragments``, ``block_size`` and ``crowd_size`` divide the work and never change a result.
     """
 
     width: int = WIDTH
     threshold: float = THRESHOLD
     fragments: int = FRAGMENTS
     block_size: int = BLOCK_SIZE
+    crowd_size: int = CROWD_SIZE
 
     def __post_init__(self):
         if min(self.width, self.fragments, self.block_size) < 1 or not 0 < self._ratio <= 1:
             raise ValueError(f"sizes must be positive and the threshold in (0, 1]: {self}")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, n_shingles, component_id, class_id, n_links`` for every document.
+    def components(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """``doc_id, n_shingles, component_id, class_id`` for every document.
 
         ``component_id`` is the smallest id that links lead to, and ``class_id`` the smallest with
-        an equal set. ``n_links`` counts the other documents that it is linked with directly.
+        an equal set. ``count_links`` adds ``n_links``, the number of documents that it is linked
+        with directly. That takes every comparison within a crowd, spread over many tasks.
         """
-        profiles, classes = self._classes(one_row_per_id(docs))
-        own = ["doc_id", F.col("size").alias("n_shingles")]
-        outcomes = self._outcomes(profiles, classes)
-        grouped = profiles.select(*own, "digest").join(outcomes, "digest").drop("digest")
+        candidates = self._candidates(one_row_per_id(docs), every_link=count_links)
+        own, profiles = ["doc_id", F.col("size").alias("n_shingles")], candidates.profiles
+        grouped = profiles.select(*own, "digest").join(self._outcomes(candidates), "digest")
         alone = profiles.where("digest IS NULL").select(*own, "doc_id", "doc_id", F.lit(0))
-        return grouped.union(alone)
+        result = grouped.drop("digest").union(alone)
+        return result if count_links else result.drop("n_links")
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """``a, b, similarity`` for all links between classes, named by ``class_id``, with a < b."""
-        profiles, classes = self._classes(one_row_per_id(docs))
+        candidates = self._candidates(one_row_per_id(docs), every_link=True)
         schema = "a bigint, b bigint, similarity double"
-        return self._compare(profiles, classes, overlap_tiles.as_pairs, schema)
+        return self._compare(candidates, overlap_tiles.as_pairs, schema)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The document with the smallest id of each component, and all rows with a null id."""
         docs = one_row_per_id(docs)
-        profiles, classes = self._classes(docs)
-        grouped = profiles.join(self._outcomes(profiles, classes), "digest")
+        candidates = self._candidates(docs, every_link=False)
+        grouped = candidates.profiles.join(self._outcomes(candidates), "digest")
         duplicates = grouped.where("doc_id != component_id").select("doc_id")
         return without_keys(docs, F.col("doc_id"), duplicates)
 
@@ -91,35 +101,30 @@ class JaccardJoin:
         """The threshold as a fraction, so that a pair exactly on it is never lost to rounding."""
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _classes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _candidates(self, docs: DataFrame, every_link: bool) -> _Candidates:
         named = docs.where(F.col("doc_id").isNotNull())
         profiles = materialize(shingle_profiles(named, self.width, self._ratio, self.fragments))
-        classes = profiles.where("digest IS NOT NULL").groupBy("digest", "size", "anchor")
-        return profiles, materialize(
-            classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        )
-
-    def _outcomes(self, profiles: DataFrame, classes: DataFrame) -> DataFrame:
-        """``digest, component_id, class_id, n_links`` for every class."""
-        schema = "doc_id bigint, root bigint, links bigint"
-        forest = materialize(self._compare(profiles, classes, overlap_tiles.as_forest, schema))
-        nodes = connected_components(forest.selectExpr("doc_id AS a", "root AS b"))
-        links = forest.groupBy("doc_id").agg(F.sum("links").alias("links"))
-        linked = materialize(nodes.toDF("doc_id", "component").join(links, "doc_id"))
-        smallest = materialize(linked.groupBy("component").agg(F.min("doc_id").alias("smallest")))
-        return materialize(
-            classes.join(linked.join(smallest, "component"), "doc_id", "left").selectExpr(
-                "digest",
-                "coalesce(smallest, doc_id) AS component_id",
-                "doc_id AS class_id",
-                "coalesce(links, 0) + copies - 1 AS n_links",
+        linkable = profiles.where("digest IS NOT NULL")
+        classes = materialize(
+            linkable.groupBy("digest", "size", "anchor").agg(
+                F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
             )
         )
+        postings = (
+            linkable.join(broadcast_if_small(classes.select("doc_id")), "doc_id", "left_semi")
+            .select("*", F.posexplode("prefix").alias("place", "shingle"))
+            .selectExpr("doc_id", "size", "typicality", "shingle", "shared - place AS remaining")
+        )
+        if every_link:
+            stars = empty_table(docs.sparkSession, STARS)
+        else:
+            stars = find_stars(postings, profiles, self._ratio, self.crowd_size)
+        seats = assign_seats(postings, assign_blocks(classes, stars, self.block_size), self._ratio)
+        return _Candidates(profiles, classes, stars, materialize(seats))
 
     def _compare(
         self,
-        profiles: DataFrame,
-        classes: DataFrame,
+        candidates: _Candidates,
         report: Callable[[overlap_tiles.Links], pa.RecordBatch],
         schema: str,
     ) -> DataFrame:
@@ -129,47 +134,34 @@ class JaccardJoin:
         def decide(tile: pa.RecordBatch) -> pa.RecordBatch:
             return report(overlap_tiles.sum_overlaps(tile, threshold, fragments))
 
-        seats = self._seats(profiles, classes)
-        segments = seats.join(profiles.select("doc_id", "segments"), "doc_id").select(
+        seats, tile = broadcast_if_small(candidates.seats), ["left_block", "right_block"]
+        segments = seats.join(candidates.profiles.select("doc_id", "segments"), "doc_id").select(
             *seats.columns, F.posexplode("segments").alias("fragment", "segment")
         )
         partial = map_groups(
             segments,
-            [*_TILE, "fragment"],
+            [*tile, "fragment"],
             ["on_right", "doc_id"],
             overlap_tiles.partial_overlaps,
             f"{seats.schema.toNullable().toDDL()}, fragment int, overlaps array<int>",
         )
-        return map_groups(partial, _TILE, ["fragment", "on_right", "doc_id"], decide, schema)
-
-    def _seats(self, profiles: DataFrame, classes: DataFrame) -> DataFrame:
-        """One row for each class and each tile, or pair of blocks, in which it may have a link."""
-        places = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1)))
-        anchors = classes.groupBy("anchor").agg(F.ceil(places / self.block_size).alias("blocks"))
-        crowded = broadcast_if_small(materialize(anchors.where("blocks > 1")))
-        salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
-        postings = (
-            classes.join(crowded, "anchor", "left")
-            .join(profiles.select("doc_id", "prefix"), "doc_id")
-            .withColumn("block", F.xxhash64("anchor", salt))
-            .select("doc_id", "size", "copies", "block", F.explode("prefix").alias("shingle"))
-        )
-        hosts = postings.groupBy("shingle", F.col("block").alias("host")).agg(
-            F.count("*").alias("holders"),
-            F.min("size").alias("shortest"),
-            F.max("size").alias("longest"),
-        )
-        low, high = self._ratio.as_integer_ratio()
-        meetings = postings.join(hosts, "shingle").where(
-            ((F.col("block") != F.col("host")) | (F.col("holders") > 1))
-            & (F.col("size") * high >= F.col("shortest") * low)
-            & (F.col("longest") * high >= F.col("size") * low)
+        return map_groups(partial, tile, ["fragment", "on_right", "doc_id"], decide, schema)
+
+    def _outcomes(self, candidates: _Candidates) -> DataFrame:
+        """``digest, component_id, class_id`` for every class, and the ``n_links`` that it met."""
+        schema = "doc_id bigint, root bigint, links bigint"
+        forest = self._compare(candidates, overlap_tiles.as_forest, schema)
+        forest = materialize(forest.union(candidates.stars.withColumn("links", F.lit(0))))
+        nodes = materialize(connected_components(forest.selectExpr("doc_id AS a", "root AS b")))
+        smallest = materialize(nodes.groupBy("component").agg(F.min("node").alias("smallest")))
+        named = nodes.join(smallest, "component").selectExpr("node AS doc_id", "smallest")
+        links = forest.groupBy("doc_id").agg(F.sum("links").alias("links"))
+        known = candidates.classes.join(named, "doc_id", "left").join(links, "doc_id", "left")
+        return materialize(
+            known.selectExpr(
+                "digest",
+                "coalesce(smallest, doc_id) AS component_id",
+                "doc_id AS class_id",
+                "coalesce(links, 0) + copies - 1 AS n_links",
+            )
         )
-        return meetings.selectExpr(
-            "least(block, host) AS left_block",
-            "greatest(block, host) AS right_block",
-            "block > host AS on_right",
-            "doc_id",
-            "size",
-            "copies",
-        ).distinct()

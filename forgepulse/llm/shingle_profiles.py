@@ -28,8 +28,8 @@ _ROW_BYTES = 64
 _COUNTS = "part int, hash_range int, keys array<int>, counts array<int>"
 _TOTALS = "part int, hash_range int, keys array<int>, commonness array<tinyint>"
 _PROFILES = """
-    doc_id bigint, size bigint,
-    digest binary, anchor bigint, prefix array<bigint>, segments array<array<bigint>>
+    doc_id bigint, size bigint, digest binary, shared bigint, typicality double,
+    anchor bigint, prefix array<bigint>, segments array<array<bigint>>
 """
 
 
@@ -38,11 +38,13 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction, fragments
 
     - ``size``: the number of its distinct shingles.
     - ``digest``: a 128-bit hash of that set.
-    - ``segments``: for each fragment of the hash order, its shingles that other documents have too.
-    - ``prefix``: the ones among them that belong to its prefix.
+    - ``typicality``: how common its shingles are, as the mean logarithm of their counts.
+    - ``shared``: the number of its shingles that other documents have too.
+    - ``segments``: those shingles, in one array for each fragment of the hash order.
+    - ``prefix``: the ones among them that belong to its prefix, rarest first.
     - ``anchor``: the lowest hash among the commonest of those, on which near copies tend to agree.
 
-    The last four are null if too many of its shingles are unique for it to resemble anything.
+    All but ``size`` are null if too many of its shingles are unique for it to resemble anything.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
@@ -147,6 +149,8 @@ def _profile(
         "doc_id": doc_id,
         "size": size,
         "digest": xxhash.xxh3_128_digest(hashes.tobytes()),
+        "shared": len(shared),
+        "typicality": commonness.sum() / size,
         "anchor": signed[prefix[commonness[prefix].argmax()]],
         "prefix": signed[prefix],
         "segments": np.split(signed, pivots),

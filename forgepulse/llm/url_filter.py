@@ -60,8 +60,8 @@ def judge_urls(
     loses its user name, port and final dot, which could be used to slip past a rule.
 
     Of the rules that fit, the highest priority wins, then the longest name, then a block. If none
-    fits, ``rule`` is null and the verdict is ``default``. URLs of any length are read whole, repeated
-    rows all stay, an empty table stays empty, and columns named like the results are replaced.
+    fits, ``rule`` is null and the verdict is ``default``. URLs of any length are read whole,
+    repeated rows all stay, an empty table stays empty, and columns named like results are replaced.
     """
     url = or_empty("url")
     host = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))

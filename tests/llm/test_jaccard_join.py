@@ -36,7 +36,7 @@ def brute_force_components(sets, threshold):
 
 
 def tangled_corpus():
-    """A crowd of near copies, drifting chains, shared boilerplate and tiny texts, in random order."""
+    """A crowd of near copies, drifting chains, boilerplate and tiny texts, with random ids."""
     draw = random.Random(5)
 
     def edited(original, edits):
@@ -57,15 +57,31 @@ def tangled_corpus():
 
 
 @pytest.mark.parametrize(
-    "join", [JaccardJoin(block_size=16), JaccardJoin(3, 0.9, fragments=7, block_size=50)]
+    "join, count_links",
+    [
+        (JaccardJoin(block_size=16), True),
+        (JaccardJoin(block_size=16, crowd_size=2), False),
+        (JaccardJoin(3, 0.9, fragments=7, block_size=50), False),
+    ],
 )
-def test_components_and_link_counts_equal_brute_force(spark, monkeypatch, configure, join):
+def test_components_and_links_equal_brute_force(spark, monkeypatch, configure, join, count_links):
     monkeypatch.setattr(shingle_profiles, "PART_BYTES", 10_000)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     rows = tangled_corpus()
     sets = {doc_id: shingles_of(text, join.width) for doc_id, text in rows}
-    expected = brute_force_components(sets, join.threshold)
-    assert_rows(join.components(documents(spark, rows)), expected)
+    expected = [row[: 4 + count_links] for row in brute_force_components(sets, join.threshold)]
+    assert_rows(join.components(documents(spark, rows), count_links), expected)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
+    draw, original = random.Random(6), words("crowd", 150)
+    rows = []
+    for doc_id in range(6000):
+        edits = {draw.randrange(150): word for word in words(doc_id, doc_id % 4)}
+        rows.append((doc_id, " ".join(edits.get(*place) for place in enumerate(original))))
+    candidates = JaccardJoin(block_size=16)._candidates(documents(spark, rows), every_link=False)
+    assert candidates.stars.count() == candidates.classes.count() > 4000
+    assert candidates.seats.isEmpty()
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.9])
