@@ -25,6 +25,8 @@ from forgepulse.llm.shingles import shingle_sets
 PART_BYTES = 4 * 2**20
 
 _ROW_BYTES = 64
+_CROWDED_COMMONNESS = 7
+_ANCHOR_LEVELS = 200
 _COUNTS = "part int, hash_range int, keys array<int>, counts array<int>"
 _TOTALS = "part int, hash_range int, keys array<int>, commonness array<tinyint>"
 _PROFILES = """
@@ -42,7 +44,7 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction, fragments
     - ``shared``: the number of its shingles that other documents have too.
     - ``segments``: those shingles, in one array for each fragment of the hash order.
     - ``prefix``: the ones among them that belong to its prefix, rarest first.
-    - ``anchor``: the lowest hash among the commonest of those, on which near copies tend to agree.
+    - ``anchor``: a number on which near copies tend to agree.
 
     All but ``size`` are null if too many of its shingles are unique for it to resemble anything.
     """
@@ -151,7 +153,18 @@ def _profile(
         "digest": xxhash.xxh3_128_digest(hashes.tobytes()),
         "shared": len(shared),
         "typicality": commonness.sum() / size,
-        "anchor": signed[prefix[commonness[prefix].argmax()]],
+        "anchor": _anchor(signed[prefix], commonness[prefix], size),
         "prefix": signed[prefix],
         "segments": np.split(signed, pivots),
     }
+
+
+def _anchor(prefix: np.ndarray, commonness: np.ndarray, size: int) -> int:
+    """The lowest hash among the commonest shingles of a prefix.
+
+    In a crowd it also tells how much of the prefix those fill. The few documents that could still
+    be linked with the crowd then share blocks, instead of drawing it into every block.
+    """
+    first = commonness.argmax()
+    level = (len(prefix) - first) * _ANCHOR_LEVELS // size
+    return prefix[first] ^ (level if commonness[first] >= _CROWDED_COMMONNESS else 0)
