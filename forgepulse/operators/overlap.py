@@ -174,7 +174,9 @@ def _contenders(large: DataFrame, floors: DataFrame, n: int, large_group: int) -
     floor = F.when(is_mutual, F.least("a_floor", "b_floor")).otherwise(F.col("a_floor"))
     is_last_shared = ~in_head | F.expr("shiftrightunsigned(a_head & b_head, int(group)) = 1")
     hot = hot_keys(paths, ["group"], large_group)
-    met = salted_join(as_end(seekers, "a"), as_end(offered, "b"), ["group"], hot=hot).where(
+    # Few bytes cause much work here, so the tasks are not left to be sized by bytes.
+    spread = seekers.repartition(int(large.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    met = salted_join(as_end(spread, "a"), as_end(offered, "b"), ["group"], hot=hot).where(
         (~is_mutual | (F.col("a_id") < F.col("b_id")))
         & is_last_shared
         & (most_shared >= _MIN_SHARED)
