@@ -4,11 +4,13 @@ import re
 import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import ahocorasick
 
 INSULT = 2.0
 SLIGHT = 1.0
+ANY_ENDING = "*"
 
 # Words that are abusive in nearly any use, in English, German, French and Spanish.
 INSULTS = """
@@ -115,13 +117,22 @@ def fold(text: str) -> list[str]:
     return [w if w.isalpha() or w.isdigit() else w.translate(_LETTER_FOR) for w in words]
 
 
+def fold_term(term: str) -> str:
+    """The one spelling of all terms that match the same texts; empty for one without words."""
+    phrase = " ".join(fold(term))
+    return phrase + ANY_ENDING if phrase and term.endswith(ANY_ENDING) else phrase
+
+
 def _default_weights() -> dict[str, float]:
     return dict.fromkeys(SLIGHTS, SLIGHT) | dict.fromkeys(INSULTS, INSULT)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words or phrases with weights, harmless phrases around them, and the toxic density."""
+    """Words or phrases with weights, harmless phrases around them, and the toxic density.
+
+    An entry that ends in ``*`` is a stem: its last word may go on, as inflected forms do.
+    """
 
     weights: Mapping[str, float] = field(default_factory=_default_weights)
     exceptions: Sequence[str] = EXCEPTIONS
@@ -133,31 +144,35 @@ class Lexicon:
 
 
 class Matcher:
-    """One Aho-Corasick automaton over all terms and exceptions of a lexicon, as whole words."""
+    """One Aho-Corasick automaton over all terms and exceptions of a lexicon."""
 
     def __init__(self, lexicon: Lexicon):
         self._automaton = ahocorasick.Automaton()
-        lightest_first = sorted(lexicon.weights.items(), key=lambda entry: entry[1])
+        lightest_first = sorted(lexicon.weights.items(), key=itemgetter(1))
         for phrase, weight in [*lightest_first, *((phrase, None) for phrase in lexicon.exceptions)]:
-            if words := fold(phrase):
-                self._automaton.add_word(_padded(words), (len(_padded(words)), weight))
+            if term := fold_term(phrase):
+                pattern = f" {term} ".removesuffix(f"{ANY_ENDING} ")
+                self._automaton.add_word(pattern, (len(pattern), weight))
         self._automaton.make_automaton()
 
     def density(self, text: str) -> float:
-        """The weight of all terms outside exceptions, per word of the padded length."""
+        """The weight of the terms outside exceptions, per word of the padded length.
+
+        Of several terms that start at the same word, only the heaviest counts.
+        """
+        return self.folded_density(fold(text))
+
+    def folded_density(self, words: Sequence[str]) -> float:
+        """The :meth:`density` of a text whose words are folded already."""
         if not len(self._automaton):
             return 0.0
-        words = fold(text)
         terms, excused = [], set()
-        for end, (length, weight) in self._automaton.iter(_padded(words)):
+        for end, (length, weight) in self._automaton.iter(f" {' '.join(words)} "):
             place = range(end - length, end)
             if weight is None:
                 excused.update(place)
             else:
                 terms.append((place, weight))
-        total = sum(weight for place, weight in terms if not excused.issuperset(place))
-        return total / (len(words) + PADDING_WORDS)
-
-
-def _padded(words: Sequence[str]) -> str:
-    return f" {' '.join(words)} "
+        terms.sort(key=itemgetter(1))
+        heaviest = {place.start: weight for place, weight in terms if not excused.issuperset(place)}
+        return sum(heaviest.values()) / (len(words) + PADDING_WORDS)

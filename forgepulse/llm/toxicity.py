@@ -1,7 +1,7 @@
 """Scoring documents against a weighted lexicon, and adapting that lexicon to labelled examples."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm.batches import each_text, text_pieces
 from forgepulse.llm.fingerprints import sketch
-from forgepulse.llm.lexicon import Lexicon, Matcher, fold
+from forgepulse.llm.lexicon import ANY_ENDING, Lexicon, Matcher, fold, fold_term
 from forgepulse.operators.ranking import first_per_group
 from forgepulse.sources.storage import materialize, release
 
@@ -22,9 +22,13 @@ MAX_TERMS = 100_000
 # Before any labels are seen: the odds that a word is abusive if a lexicon lists it and if not, and
 # the share of toxic documents among those that use an abusive word.
 _LISTED_ODDS = 1000.0
-_UNLISTED_ODDS = 0.01
+_UNLISTED_ODDS = 0.001
 _ABUSIVE_PRECISION = 0.95
 
+# The first letters of a word serve as its stem in any language (McNamee and others, "Addressing
+# Morphological Variation in Alphabetic Languages", 2009).
+_STEM_LETTERS = 5
+
 _MIN_WEIGHT = 0.1
 _THRESHOLD_STEP = 2 ** (1 / 4)
 
@@ -59,9 +63,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """Adapt ``base`` to the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    Words that point to toxic documents are added, up to the ``max_terms`` most telling, which
-    bounds what is sent to the executors. Listed words that the labels refute are dropped, and the
-    threshold moves if another makes clearly fewer mistakes.
+    Words and stems that point to the toxic documents which ``base`` misses are added, up to the
+    ``max_terms`` most telling, which bounds what is sent to the executors. A document that ``base``
+    catches casts no suspicion on its other words. Listed words that the labels refute are dropped,
+    and the threshold moves if another makes clearly fewer mistakes.
 
     Up to ``max_examples`` labels are used, drawn by a hash of the id. So many can be broadcast, and
     the corpus is never shuffled to find the examples.
@@ -71,15 +76,16 @@ def learn_lexicon(
     examples with words, the result is ``base``.
     """
     examples = materialize(_examples(docs, labels, max_examples))
-    counts = materialize(_word_counts(examples))
-    in_toxic, in_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not in_toxic or not in_clean:
-        return base
-    weights = _weights(counts, in_toxic / (in_toxic + in_clean), base, max_terms)
-    lexicon = replace(base, weights=weights)
-    threshold = _best_threshold(examples, lexicon)
+    counts = materialize(_term_counts(examples, base))
+    toxic, missed, clean = counts.agg(*map(F.sum, ("toxic", "missed", "clean"))).first()
+    lexicon = base
+    if toxic and clean:
+        learned = _telling_terms(counts, missed / (missed + clean), max_terms) if missed else {}
+        upheld = _upheld_terms(counts, toxic / (toxic + clean), base)
+        lexicon = replace(base, weights=learned | upheld)
+        lexicon = replace(lexicon, threshold=_best_threshold(examples, lexicon))
     release(examples, counts)
-    return replace(lexicon, threshold=threshold)
+    return lexicon
 
 
 def _density(text: Column, lexicon: Lexicon) -> Column:
@@ -103,42 +109,68 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return firsts.select("text", "toxic")
 
 
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """For each folded ``word``, how many ``toxic`` and ``clean`` examples use it."""
+def _term_counts(examples: DataFrame, base: Lexicon) -> DataFrame:
+    """For each folded word or stem, as ``term``, how many ``toxic`` and ``clean`` examples use it.
+
+    ``missed`` counts those of the toxic ones that ``base`` lets through.
+    """
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_piece(texts: pa.Array, toxic: bool, matcher: Matcher) -> Iterator[pa.RecordBatch]:
+        uses = defaultdict(Counter)
+        for words in map(fold, each_text(texts)):
+            missed = toxic and matcher.folded_density(words) < base.threshold
+            uses[missed].update(_words_and_stems(words))
+        for missed, counts in uses.items():
+            terms = pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())
+            marks = (pa.repeat(mark, len(counts)) for mark in (toxic, missed))
+            yield pa.record_batch([*terms, *marks], ["term", "uses", "toxic", "missed"])
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(base)
         for batch in batches:
             labels = batch["toxic"].to_numpy(zero_copy_only=False)
             for label in set(labels.tolist()):
                 for piece in text_pieces(batch["text"].filter(labels == label)):
-                    uses = Counter(word for text in each_text(piece) for word in set(fold(text)))
-                    if uses:
-                        columns = [list(uses), list(uses.values()), pa.repeat(label, len(uses))]
-                        yield pa.record_batch(columns, ["word", "uses", "label"])
-
-    partial = examples.mapInArrow(count_words, "word string, uses bigint, label boolean")
-    return partial.groupBy("word").agg(
-        F.expr("sum(if(label, uses, 0)) AS toxic"), F.expr("sum(if(label, 0, uses)) AS clean")
+                    yield from count_piece(piece, label, matcher)
+
+    schema = "term string, uses bigint, toxic boolean, missed boolean"
+    return examples.mapInArrow(count_terms, schema).groupBy("term").agg(
+        F.expr("sum(if(toxic, uses, 0)) AS toxic"),
+        F.expr("sum(if(missed, uses, 0)) AS missed"),
+        F.expr("sum(if(toxic, 0, uses)) AS clean"),
     )
 
 
-def _weights(counts: DataFrame, chance: float, base: Lexicon, max_terms: int) -> dict[str, float]:
-    """Weigh words by the probability that they are abusive, rather than toxic by ``chance``."""
-    toxic, clean = F.col("toxic"), F.col("clean")
+def _words_and_stems(words: list[str]) -> set[str]:
+    distinct = set(words)
+    stems = {word[:_STEM_LETTERS] for word in distinct if len(word) >= _STEM_LETTERS}
+    return distinct | {stem + ANY_ENDING for stem in stems}
+
+
+def _evidence(toxic: Column, chance: float) -> Column:
+    """The log-likelihood ratio that a term is abusive, rather than in toxic texts by ``chance``."""
     support = math.log(max(_ABUSIVE_PRECISION, chance) / chance)
     refutation = math.log((1 - chance) / min(1 - _ABUSIVE_PRECISION, 1 - chance))
-    evidence = toxic * support - clean * refutation
+    return toxic * support - F.col("clean") * refutation
+
+
+def _upheld_terms(counts: DataFrame, chance: float, base: Lexicon) -> dict[str, float]:
+    """The folded entries of ``base``, without those that too many clean examples use."""
+    listed = {fold_term(term): weight for term, weight in base.weights.items()}
+    harmless = _evidence(F.col("toxic"), chance) < -math.log(_LISTED_ODDS)
+    refuted = {row.term for row in counts.where(F.col("term").isin(*listed) & harmless).collect()}
+    return {term: weight for term, weight in listed.items() if term not in refuted}
 
-    listed = {" ".join(fold(term)): weight for term, weight in base.weights.items()}
-    refuted = counts.where(F.col("word").isin(*listed) & (evidence < -math.log(_LISTED_ODDS)))
-    for row in refuted.collect():
-        del listed[row.word]
 
+def _telling_terms(counts: DataFrame, chance: float, max_terms: int) -> dict[str, float]:
+    """The terms of the missed examples, weighed by the probability that they are abusive."""
+    missed = F.col("missed")
+    evidence = _evidence(missed, chance)
     abusive = 1 / (1 + F.exp(-evidence) / _UNLISTED_ODDS)
-    weighed = counts.withColumn("weight", abusive * toxic / (toxic + clean))
-    telling = weighed.where((toxic > 1) & (F.col("weight") >= _MIN_WEIGHT))
-    learned = telling.orderBy(evidence.desc(), "word").limit(max_terms).select("word", "weight")
-    return dict(learned.collect()) | listed
+    weighed = counts.withColumn("weight", abusive * missed / (missed + F.col("clean")))
+    telling = weighed.where((missed > 1) & (F.col("weight") >= _MIN_WEIGHT))
+    best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
+    return dict(best.select("term", "weight").collect())
 
 
 def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:

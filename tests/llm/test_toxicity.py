@@ -2,7 +2,7 @@
 
 import pytest
 
-from forgepulse.llm.lexicon import PADDING_WORDS, Lexicon, Matcher, fold
+from forgepulse.llm.lexicon import PADDING_WORDS, Lexicon, Matcher, fold, fold_term
 from forgepulse.llm.toxicity import drop_toxic, learn_lexicon, with_toxicity
 from tests.llm.corpora import assert_extras_kept, documents, prose, table, with_clashes
 
@@ -46,6 +46,15 @@ def test_whole_words_count_outside_exceptions(text, weight):
     assert Matcher(Lexicon({}, [])).density(text) == 0
 
 
+@pytest.mark.parametrize(
+    "text, weight",
+    [("clown cl0wns clownish", 3), ("clownface", 5), ("unclown clow", 0), ("clown fishes", 0)],
+)
+def test_a_stem_matches_any_ending_and_a_word_counts_once(text, weight):
+    matcher = Matcher(Lexicon({"clown*": 1, "clownface": 5, "*": 9}, ["clown fish*"]))
+    assert matcher.density(text) == weight / (len(fold(text)) + PADDING_WORDS)
+
+
 def test_length_dilutes_and_odd_rows_score(spark):
     long_text = prose(1, 20_000)
     rows = [
@@ -70,8 +79,25 @@ def test_labels_add_terms_refute_terms_and_copies_count_once(spark):
     docs = documents(spark, enumerate(text for text, _ in texts))
     marks = [*enumerate(toxic for _, toxic in texts), (None, 1), (0, None), (210, 0)]
     weights = learn_lexicon(docs, labels(spark, marks)).weights
-    listed = {" ".join(fold(term)) for term in Lexicon().weights}
-    assert set(weights) == listed - {"trash"} | set(fold("snarfle"))
+    listed = set(map(fold_term, Lexicon().weights))
+    assert set(weights) == listed - {"trash"} | {fold_term("snarfle"), "snarf*"}
+
+
+def test_a_stem_is_learned_from_forms_that_each_occur_once(spark):
+    rows = [(n, prose(n, 5)) for n in range(100)]
+    endings = ["e", "en", "er", "es", "ed", "ing", "ish", "ard"]
+    rows += [(100 + n, f"{prose(-n - 1, 5)} Snarf{ending}!") for n, ending in enumerate(endings)]
+    marks = labels(spark, [(n, int(n >= 100)) for n, _ in rows])
+    lexicon = learn_lexicon(documents(spark, rows), marks)
+    unseen = documents(spark, [(1, "Snarfo, snarfiest of all!"), (2, "Snare, snarl and snack.")])
+    assert [row.doc_id for row in drop_toxic(unseen, lexicon).collect()] == [2]
+
+
+def test_words_beside_a_known_insult_are_not_blamed(spark):
+    rows = [(n, prose(n, 5) + " The referee is an idiot." * (n >= 100)) for n in range(120)]
+    marks = labels(spark, [(n, int(n >= 100)) for n, _ in rows])
+    base = Lexicon({"idiot": 2})
+    assert learn_lexicon(documents(spark, rows), marks, base) == base
 
 
 def test_labels_move_the_threshold_and_one_class_changes_nothing(spark):
