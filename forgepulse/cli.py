@@ -28,7 +28,6 @@ from forgepulse.sources.results import write_result
 from forgepulse.streaming import log_jobs
 from forgepulse.streaming.fork_conversion import FORK_TO_PULL_REQUEST
 from forgepulse.streaming.hourly_activity import start_hourly_activity
-from forgepulse.streaming.runner import await_streams
 from forgepulse.streaming.sessions import ACTOR_SESSIONS
 from forgepulse.streaming.trending_topics import start_trending_topics
 from forgepulse.synthetic.generator import write_synthetic_log
@@ -130,7 +129,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     read, start = STREAMS[args.job]
     arrivals = read(spark, args.landing, args.files_per_batch)
     years = args.years if read is stream_events else ()
-    await_streams(start(arrivals, args.folder, args.interval, *years))
+    start(arrivals, args.folder, args.interval, *years).awaitTermination()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:

@@ -4,38 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forgepulse.functions.dates import DAY_SECONDS, HOUR_SECONDS, time_slot
 from forgepulse.functions.measures import sum_or_zero
 from forgepulse.sources.keyed_table import KeyedTable
-from forgepulse.sources.storage import child
-from forgepulse.streaming.live_events import accepted_events, rejected_lines
-from forgepulse.streaming.runner import start_stream, upserting
+from forgepulse.sources.storage import child, persisted
+from forgepulse.streaming.live_events import judged_lines, set_aside
+from forgepulse.streaming.runner import start_stream
+
+_CELL = ("hour_start", "event_type")
+_MEASURES = ("event_count", "commits")
 
 
 def start_hourly_activity(
     lines: DataFrame, folder: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Start two streams: one keeps the counts current, open hours included, and the other sets
-    aside the lines that aren't accepted.
+) -> StreamingQuery:
+    """Keep the counts current, open hours included, and set aside the lines that aren't accepted.
 
-    The state is one row per hour and kind. No watermark expires it, so an archive that lands out of
-    order, or is backfilled much later, still counts.
+    Each line is read and parsed once for both outputs. A batch adds to the stored counts of its
+    hours, so an archive that lands out of order, or is backfilled much later, still counts. The
+    batch's number is committed with those counts, so a batch that is run again adds nothing.
     """
     spark = lines.sparkSession
-    counts = (
-        accepted_events(lines)
-        .groupBy(F.window("event_time", "1 hour"), "event_type")
-        .agg(F.count("*").alias("event_count"), sum_or_zero("commits").alias("commits"))
-        .select(F.col("window.start").alias("hour_start"), "event_type", "event_count", "commits")
+    table = _count_table(spark, folder)
+
+    def record(judged: DataFrame, batch: int) -> None:
+        if batch <= table.progress().get("batch", -1):
+            return
+        with persisted(judged):
+            set_aside(judged.where("reason IS NOT NULL"), folder, batch)
+            accepted = judged.where("reason IS NULL").select(*_CELL, *_MEASURES)
+            stored = table.rows_for(accepted.select("hour_start").distinct())
+            totals = (sum_or_zero(name).alias(name) for name in _MEASURES)
+            table.upsert(accepted.union(stored).groupBy(*_CELL).agg(*totals), batch=batch)
+
+    hour = time_slot(F.col("event_time"), HOUR_SECONDS)
+    narrow = judged_lines(lines).select(
+        F.timestamp_seconds(hour * HOUR_SECONDS).alias("hour_start"),
+        F.col("event.type").alias("event_type"),
+        F.lit(1).alias("event_count"),
+        F.col("event.payload.size").alias("commits"),
+        "file_name",
+        F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
+        "reason",
     )
-    side_output = rejected_lines(lines).writeStream.format("parquet")
-    sinks = {
-        "counts": upserting(counts, _count_table(spark, folder)),
-        "set_aside": side_output.option("path", child(folder, "set_aside")),
-    }
-    return [
-        start_stream(spark, sink, child(folder, f"checkpoint_{name}"), interval)
-        for name, sink in sinks.items()
-    ]
+    sink = narrow.writeStream.foreachBatch(record)
+    return start_stream(spark, sink, child(folder, "checkpoint"), interval)
 
 
 def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,4 +58,5 @@ def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "hour_start timestamp, event_type string, event_count bigint, commits bigint"
-    return KeyedTable(spark, child(folder, "counts"), schema, ["hour_start", "event_type"])
+    day = f"unix_seconds(hour_start) div {DAY_SECONDS}"
+    return KeyedTable(spark, child(folder, "hours"), schema, ["hour_start"], day)

@@ -13,6 +13,7 @@ from forgepulse.functions.dates import HOUR_SECONDS, archive_hour, time_slot, zo
 from forgepulse.schemas import ANALYSED_EVENT
 from forgepulse.sources.archives import parse_records
 from forgepulse.sources.storage import child, read_or_empty
+from forgepulse.streaming.runner import write_batch
 
 MAX_DELAY_HOURS = 2
 
@@ -20,14 +21,13 @@ MAX_DELAY_HOURS = 2
 def accepted_events(lines: DataFrame) -> DataFrame:
     """The accepted flat events, with ``commits``, ``event_time`` and ``archive_hour``."""
     times = ("event_time", "archive_hour")
-    accepted = _with_reason(lines).where(F.col("reason").isNull()).select("event.*", *times)
+    accepted = judged_lines(lines).where(F.col("reason").isNull()).select("event.*", *times)
     return flatten_events(accepted, commits="payload.size", **{name: name for name in times})
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """``file_name, line_text, reason`` for the non-blank lines that aren't accepted."""
-    rejected = _with_reason(lines).where(F.col("reason").isNotNull())
-    return rejected.select("file_name", "line_text", "reason")
+def set_aside(lines: DataFrame, folder: str, batch: int) -> None:
+    """Store the ``file_name, line_text, reason`` of the lines that a batch leaves uncounted."""
+    write_batch(lines.select("file_name", "line_text", "reason"), child(folder, "set_aside"), batch)
 
 
 def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,8 @@ def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, child(folder, "set_aside"), schema, "parquet").drop("batch")
 
 
-def _with_reason(lines: DataFrame) -> DataFrame:
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """The non-blank lines with their ``event`` and its times, and a ``reason`` unless accepted."""
     timed = parse_records(lines, ANALYSED_EVENT).withColumns(
         {
             "event_time": zoned_time(F.col("event.created_at")),

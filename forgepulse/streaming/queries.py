@@ -13,7 +13,6 @@ from forgepulse.streaming import log_jobs
 from forgepulse.streaming.fork_conversion import FORK_TO_PULL_REQUEST
 from forgepulse.streaming.hourly_activity import read_hourly_activity, start_hourly_activity
 from forgepulse.streaming.live_events import read_set_aside
-from forgepulse.streaming.runner import await_streams
 from forgepulse.streaming.sessions import ACTOR_SESSIONS
 from forgepulse.streaming.trending_topics import read_trending_topics, start_trending_topics
 
@@ -48,7 +47,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and commits per hour and kind of event in the streamed archives."""
     lines = stream_table(spark, data_dir, "archive_lines")
     folder = scratch_folder(spark, "hourly")
-    await_streams(start_hourly_activity(lines, folder))
+    start_hourly_activity(lines, folder).awaitTermination()
     return read_hourly_activity(spark, folder)
 
 
@@ -56,7 +55,7 @@ def stream_set_aside_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each archive the hourly count has set aside, by reason."""
     lines = stream_table(spark, data_dir, "archive_lines")
     folder = scratch_folder(spark, "hourly")
-    await_streams(start_hourly_activity(lines, folder))
+    start_hourly_activity(lines, folder).awaitTermination()
     by_reason = read_set_aside(spark, folder).groupBy("file_name", "reason")
     return by_reason.agg(F.count("*").alias("line_count"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forgepulse.sources.keyed_table import KeyedTable
+from forgepulse.sources.storage import replacing
 
 # No job waits for a watermark to emit its rows, so a batch without data has nothing to do.
 _STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -43,15 +44,13 @@ def start_stream(
         return sink.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def await_streams(started: StreamingQuery | list[StreamingQuery]) -> None:
-    """Wait until a job's streams have ended. If one fails, stop the others and raise its error."""
-    running = list(started) if isinstance(started, list) else [started]
-    try:
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
-    finally:
-        for stream in running:
-            stream.stop()
+def write_batch(rows: DataFrame, table: str, batch: int) -> None:
+    """Store ``rows`` as the partition ``batch=N`` of a Parquet table, whole or not at all.
+
+    If the batch is run again, its new rows supersede those of the first attempt.
+    """
+    with replacing(rows.sparkSession, table, f"batch={batch}") as draft:
+        rows.write.parquet(draft)
 
 
 def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:

@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from forgepulse.functions.dates import HOUR_SECONDS, archive_hour
 from forgepulse.sources.journal import Journal
 from forgepulse.sources.storage import child, empty_table, persisted
-from forgepulse.streaming.live_events import MAX_DELAY_HOURS, accepted_events
-from forgepulse.streaming.runner import start_stream
+from forgepulse.streaming.live_events import MAX_DELAY_HOURS, accepted_events, set_aside
+from forgepulse.streaming.runner import start_stream, write_batch
 
 OUT_OF_ORDER = "out_of_order"
 
@@ -77,11 +77,11 @@ class SettlingJob:
             if latest is None:
                 return
             if last and earliest < last["hour"]:
-                _set_aside(lines, last["hour"], _part(folder, "set_aside", batch))
+                set_aside(_out_of_order(lines, last["hour"]), folder, batch)
                 fresh, latest = fresh.where(arrived >= last["hour"]), max(latest, last["hour"])
             evidence = fresh.drop("archive_hour")
             if last:
-                carried = _part(folder, "carried", last["batch"])
+                carried = child(child(folder, "carried"), f"batch={last['batch']}")
                 evidence = evidence.union(spark.read.schema(evidence.schema).parquet(carried))
             horizon = F.timestamp_seconds(F.lit(latest - MAX_DELAY_HOURS * HOUR_SECONDS))
             self._settle(evidence, Step(folder, batch, horizon))
@@ -91,15 +91,10 @@ class SettlingJob:
         with persisted(self.assess(evidence, step)) as assessed:
             carried = self.condense(assessed.where("is_open"), step).select(*evidence.columns)
             for name, rows in (("results", self.report(assessed)), ("carried", carried)):
-                rows.write.parquet(_part(step.folder, name, step.batch), "overwrite")
+                write_batch(rows, child(step.folder, name), step.batch)
 
 
-def _set_aside(lines: DataFrame, hour_seen: int, path: str) -> None:
-    """Store the lines of earlier hours. Their events could belong to rows that have settled."""
+def _out_of_order(lines: DataFrame, hour_seen: int) -> DataFrame:
+    """The lines of earlier hours. Their events could belong to rows that have settled."""
     stale = lines.where(F.unix_seconds(archive_hour(F.col("file_name"))) < hour_seen)
-    reason = F.lit(OUT_OF_ORDER).alias("reason")
-    stale.select("file_name", "line_text", reason).write.parquet(path, "overwrite")
-
-
-def _part(folder: str, table: str, batch: int) -> str:
-    return child(child(folder, table), f"batch={batch}")
+    return stale.withColumn("reason", F.lit(OUT_OF_ORDER))

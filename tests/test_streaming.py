@@ -17,7 +17,6 @@ from forgepulse.sources.tables import read_table, stream_table
 from forgepulse.streaming import hourly_activity, log_jobs, settling, trending_topics
 from forgepulse.streaming.fork_conversion import FORK_TO_PULL_REQUEST
 from forgepulse.streaming.live_events import read_set_aside
-from forgepulse.streaming.runner import await_streams
 from forgepulse.streaming.sessions import ACTOR_SESSIONS
 from tests.awkward import awkward_tables
 from tests.builders import archive_rows, event, files_under, write_archives, write_json_lines
@@ -60,7 +59,7 @@ def assert_stored(stored, name, data_dir):
 
 def run_on_archives(spark, start, tmp_path, rows):
     landing = write_archives(tmp_path / "landing", rows)
-    await_streams(start(stream_archive_lines(spark, landing), str(tmp_path / "job")))
+    start(stream_archive_lines(spark, landing), str(tmp_path / "job")).awaitTermination()
     return str(tmp_path / "job")
 
 
@@ -70,7 +69,7 @@ def test_log_jobs_resume_without_losing_or_doubling(spark, awkward_data, tmp_pat
     log, job = awkward_tables()["repo_events"], tmp_path / "job"
     for delivery in range(3):
         write_json_lines(tmp_path / "landing" / f"{delivery}.json", log[delivery::3])
-        await_streams(start(stream_events(spark, str(tmp_path / "landing")), str(job)))
+        start(stream_events(spark, str(tmp_path / "landing")), str(job)).awaitTermination()
         if delivery == 1:
             forget_last_batch(job)
     assert_stored(read(spark, str(job)), name, awkward_data)
@@ -93,7 +92,7 @@ def test_a_table_of_several_files_streams_in_batches(spark, awkward_data, tmp_pa
     log.repartition(3).write.parquet(str(tmp_path / "repo_events.parquet"))
     events = stream_table(spark, str(tmp_path), "repo_events", files_per_batch=2)
     stream = log_jobs.start_language_popularity(events, str(tmp_path / "job"))
-    await_streams(stream)
+    stream.awaitTermination()
     assert len(stream.recentProgress) == 2
     ranking = log_jobs.read_language_popularity(spark, str(tmp_path / "job"))
     assert_stored(ranking, "stream_language_popularity", awkward_data)
@@ -106,7 +105,7 @@ def test_a_long_stream_compacts_its_table_on_the_way(spark, configure, tmp_path)
         snapshot = event(str(i), stars=i, at=f"2020-01-01T00:00:{i:02d}Z")
         write_json_lines(tmp_path / "landing" / f"{i}.json", [snapshot])
     events = stream_events(spark, str(tmp_path / "landing"), files_per_batch=1)
-    await_streams(log_jobs.start_repo_snapshots(events, str(tmp_path / "job")))
+    log_jobs.start_repo_snapshots(events, str(tmp_path / "job")).awaitTermination()
     stored = log_jobs.read_repo_snapshots(spark, str(tmp_path / "job"))
     assert_rows(stored.select("stars"), [(batches - 1,)])
     assert len({path.rsplit("/", 1)[0] for path in stored.inputFiles()}) == 2
@@ -126,6 +125,23 @@ def test_lines_that_are_not_accepted_are_set_aside_with_their_reason(spark, tmp_
     assert_rows(reasons, [("late",), ("future",), ("no_time",), ("malformed",)])
 
 
+def test_a_stop_between_the_two_hourly_outputs_doubles_nothing(spark, tmp_path, monkeypatch):
+    def deliver(hour):
+        lines = [at("03:00:00"), at("03:30:00", kind=None), "not json"]
+        rows = archive_rows({f"2026-01-01-{hour}": lines})
+        return run_on_archives(spark, hourly_activity.start_hourly_activity, tmp_path, rows)
+
+    deliver(3)
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "upsert", lambda *_, **__: None)
+        deliver(4)
+    forget_last_batch(tmp_path / "job")
+    job = deliver(5)
+    counts = [(datetime(2026, 1, 1, 3), kind, 3, 0) for kind in ("PushEvent", None)]
+    assert_rows(hourly_activity.read_hourly_activity(spark, job), counts)
+    assert_rows(read_set_aside(spark, job).select("reason"), [("malformed",)] * 3)
+
+
 def test_a_late_event_joins_two_open_sessions_which_then_settle(spark, tmp_path):
     def sessions_after(files):
         job = run_on_archives(spark, ACTOR_SESSIONS.start, tmp_path, archive_rows(files))
@@ -178,7 +194,7 @@ def test_a_batch_of_events_is_checked_against_its_own_months_only(spark, tmp_pat
     def deliver(name, events):
         write_json_lines(tmp_path / "landing" / name, events)
         arrivals = stream_events(spark, str(tmp_path / "landing"))
-        await_streams(log_jobs.start_clean_events(arrivals, str(tmp_path / "job")))
+        log_jobs.start_clean_events(arrivals, str(tmp_path / "job")).awaitTermination()
 
     deliver("a.json", [event("old", at="2019-01-01"), *[event("copied")] * 500])
     for path in files_under(tmp_path / "job" / "events" / "month=2019-01"):
@@ -212,5 +228,5 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, tmp_path):
     before = dict(spark.conf.getAll)
     write_json_lines(tmp_path / "landing" / "a.json", [event()])
     events = stream_events(spark, str(tmp_path / "landing"))
-    await_streams(log_jobs.start_repo_snapshots(events, str(tmp_path / "job")))
+    log_jobs.start_repo_snapshots(events, str(tmp_path / "job")).awaitTermination()
     assert dict(spark.conf.getAll) == before
