@@ -4,6 +4,9 @@ A sketch is the sorted array of a text's shingle hashes that fall in the lowest
 hash range (Irber and others, "Lightweight compositional analysis of metagenomes with FracMinHash",
 2022). Every text keeps the same shingles, so sketches merge by union, and the sketch of a paragraph
 is a subset of that of the book it comes from, however unequal their sizes are.
+
+A short text may have no hash in that range. So that such texts don't all look alike, its sketch is
+a **marker**: one negative number that stands for its lowest hash. Containment ignores markers.
 """
 
 import numpy as np
@@ -19,11 +22,13 @@ from forgepulse.sources.storage import materialize
 WIDTH = 5
 SCALE = 8
 
+_LOWEST_MARKER = -(2**63)
+
 
 def sketch(text: Column, width: int = WIDTH, scale: int = SCALE) -> Column:
     """The sketch of a whole text: about one in ``scale`` of its shingles of ``width`` words.
 
-    It depends on the text alone. It is empty for a null or blank text, and can be for a short one.
+    It depends on the text alone. It is empty only for a null or blank text.
     """
     if width < 1 or scale < 2:
         raise ValueError("width must be at least 1 and scale at least 2")
@@ -31,8 +36,7 @@ def sketch(text: Column, width: int = WIDTH, scale: int = SCALE) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def scaled_sketch(texts: pa.Array) -> pa.Array:
-        sets = (shingle_sets(piece, width, max_hash) for piece in text_pieces(texts))
-        return pa.concat_arrays([list_array(kept.view(np.int64), sizes) for kept, sizes in sets])
+        return pa.concat_arrays([_sketches(piece, width, max_hash) for piece in text_pieces(texts)])
 
     return scaled_sketch(text)
 
@@ -47,12 +51,18 @@ def with_fingerprints(docs: DataFrame, width: int = WIDTH, scale: int = SCALE) -
 
 def merge(first: Column, second: Column) -> Column:
     """The sketch of two texts' shingles taken together."""
-    return F.sort_array(F.array_union(first, second))
+    both = F.sort_array(F.array_union(first, second))
+    return _or_marker(_without_markers(both), F.slice(both, 1, 1))
 
 
 def coarsen(fingerprint: Column, scale: int) -> Column:
     """The sketch that a larger ``scale`` would have given, without reading the text again."""
-    return F.filter(fingerprint, lambda value: value <= _max_hash(scale))
+
+    def as_marker(value: Column) -> Column:
+        return F.when(value >= 0, F.shiftright(value, 1) + _LOWEST_MARKER).otherwise(value)
+
+    kept = F.filter(fingerprint, lambda value: value.between(0, _max_hash(scale)))
+    return _or_marker(kept, F.transform(F.slice(fingerprint, 1, 1), as_marker))
 
 
 def resemblance(first: Column, second: Column) -> Column:
@@ -63,8 +73,9 @@ def resemblance(first: Column, second: Column) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another has; null if ``part`` is empty."""
-    return F.try_divide(F.array_size(F.array_intersect(part, whole)), F.array_size(part))
+    """The estimated share of one text's shingles that another has; null if it is too short."""
+    shared = F.array_size(F.array_intersect(part, whole))
+    return F.when(F.get(part, 0) >= 0, F.try_divide(shared, F.array_size(part)))
 
 
 def to_hex(fingerprint: Column) -> Column:
@@ -75,23 +86,42 @@ def to_hex(fingerprint: Column) -> Column:
 
 def corpus_sketch(fingerprinted: DataFrame) -> DataFrame:
     """The merged sketch of all documents. It grows with them, so it has one row per ``hash``."""
-    return fingerprinted.select(F.explode_outer("fingerprint").alias("hash")).dropna().distinct()
+    hashes = fingerprinted.select(F.explode_outer("fingerprint").alias("hash"))
+    return hashes.where(F.col("hash") >= 0).distinct()
 
 
 def containment_in_corpus(fingerprinted: DataFrame, corpus: DataFrame) -> DataFrame:
     """``doc_id, containment``: how much of each document a :func:`corpus_sketch` already holds.
 
-    Repeated rows are reported once, and a document with an empty sketch gets null.
+    Repeated rows are reported once, and a document that is blank or too short gets null.
     """
     # As a stored table, the corpus side lets adaptive execution split the join of a common hash.
     known = materialize(corpus).withColumn("known", F.lit(True))
-    hashes = fingerprinted.select(
-        document_key().alias("key"), F.explode_outer("fingerprint").alias("hash")
-    )
+    each_hash = F.explode_outer(_without_markers(F.col("fingerprint")))
+    hashes = fingerprinted.select(document_key().alias("key"), each_hash.alias("hash"))
     share = F.try_divide(F.count("known"), F.count("hash")).alias("containment")
     shares = hashes.join(known, "hash", "left").groupBy("key").agg(share)
     return shares.select("key.doc_id", "containment")
 
 
+def _sketches(texts: pa.Array, width: int, max_hash: int) -> pa.ListArray:
+    hashes, sizes = shingle_sets(texts, width)
+    starts = np.cumsum(sizes) - sizes
+    wanted = hashes <= max_hash
+    wanted[starts[sizes > 0]] = True
+    kept = hashes[wanted]
+    markers = (kept >> 1).view(np.int64) + _LOWEST_MARKER
+    lengths = np.diff(np.searchsorted(np.flatnonzero(wanted), starts), append=len(kept))
+    return list_array(np.where(kept <= max_hash, kept.view(np.int64), markers), lengths)
+
+
+def _without_markers(fingerprint: Column) -> Column:
+    return F.filter(fingerprint, lambda value: value >= 0)
+
+
+def _or_marker(hashes: Column, marker: Column) -> Column:
+    return F.when(F.array_size(hashes) > 0, hashes).otherwise(marker)
+
+
 def _max_hash(scale: int) -> int:
     return 2**64 // scale - 1

@@ -13,13 +13,9 @@ import xxhash
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(
-    texts: pa.Array, width: int, max_hash: int = 2**64 - 1
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct hashes up to ``max_hash``, sorted and end to end, and their counts."""
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct hashes, sorted and end to end, and their counts."""
     hashes, owners = _shingles(*_words(texts), width)
-    wanted = hashes <= np.uint64(max_hash)
-    hashes, owners = hashes[wanted], owners[wanted]
     for own in np.split(hashes, np.flatnonzero(np.diff(owners)) + 1):
         own.sort()
     new = np.ones(len(hashes), bool)

@@ -103,7 +103,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     verdicts = known.agg((F.max("toxic") == 1).alias("toxic"))
     drawn = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    family = F.coalesce(F.array_min(sketch(F.col("text"))), F.xxhash64("text"))
+    family = F.array_min(sketch(F.col("text")))
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id").withColumn("family", family)
     firsts = first_per_group(labelled, ["family", "toxic"], ["doc_id", "text"], 1)
     return firsts.select("text", "toxic")

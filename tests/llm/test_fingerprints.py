@@ -11,7 +11,7 @@ from forgepulse.llm import fingerprints
 from forgepulse.llm.fingerprints import sketch, with_fingerprints
 from forgepulse.llm.shingles import shingle_sets
 from tests.comparison import assert_rows
-from tests.llm.corpora import ASCII_LOWER, assert_extras_kept, documents, prose, table
+from tests.llm.corpora import ASCII_LOWER, assert_extras_kept, documents, prose, table, words
 
 
 def shingles_of(text, width):
@@ -54,6 +54,21 @@ def test_sketches_estimate_containment_between_very_unequal_texts_and_merge(spar
     assert merged and coarse
 
 
+def test_short_texts_are_told_apart_and_still_merge_and_coarsen_exactly(spark):
+    pairs = table(spark, [words(seed, 2) for seed in range(300)], "a string, b string")
+    joined = F.concat_ws(" ", "a", "b")
+    first, second, both = (sketch(text, 1, 4) for text in (F.col("a"), F.col("b"), joined))
+    outcomes = pairs.select(
+        first[0] < 0,
+        fingerprints.containment(first, both),
+        fingerprints.resemblance(first, second),
+        fingerprints.merge(first, second) == both,
+        fingerprints.coarsen(both, 16) == sketch(joined, 1, 16),
+    )
+    too_short, sampled = (True, None, 0, True, True), (False, 1, 0, True, True)
+    assert set(outcomes.collect()) == {too_short, sampled}
+
+
 def test_odd_rows(spark):
     text = prose(1, 20)
     rows = [(1, None), (2, ""), (3, " \n"), (4, text), (4, text), (None, text.upper())]
