@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.joins import broadcast_if_small
-from forgepulse.operators.ranking import first_per_group
-from forgepulse.sources.storage import materialize
+from forgepulse.operators.ranking import Order, first_per_group, with_positions
+from forgepulse.sources.storage import materialize, release
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -35,6 +35,25 @@ def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     return unpacked(packed(rows, key=key).join(unwanted, "key", "left_anti"))
 
 
+def number_copies(rows: DataFrame, repeated: DataFrame, order: Order) -> DataFrame:
+    """Add ``copy``, which counts from 0, in ``order``, the rows of each key in ``repeated``.
+
+    ``repeated`` has one column, named like the key. All other rows get 0 and are not sorted. The
+    rows of one key are shared among many tasks, even if they are equal in every column.
+    """
+    (key,) = repeated.columns
+    repeated = broadcast_if_small(repeated)
+    # A stored serial number breaks ties, and breaks them alike in a task that runs again.
+    serial = F.monotonically_increasing_id()
+    copies = materialize(rows.join(repeated, key, "left_semi").withColumn("serial", serial))
+    placed = with_positions(copies, [key, *order, "serial"])
+    release(copies)
+    firsts = materialize(placed.groupBy(key).agg(F.min("position").alias("first")))
+    copy = (F.col("position") - F.col("first")).alias("copy")
+    numbered = placed.join(broadcast_if_small(firsts), key).select(*rows.columns, copy)
+    return rows.join(repeated, key, "left_anti").withColumn("copy", F.lit(0)).unionByName(numbered)
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of the rows that share a ``doc_id``, keep one with the greatest text. Null ids all stay.
 

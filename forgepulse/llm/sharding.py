@@ -3,26 +3,40 @@
 A hash of its id puts each document in one of thousands of slots, for good. A small, versioned map
 says which shard holds each slot. When the corpus or the number of shards changes, a few entries of
 the map are edited, and all other documents stay where they are.
+
+An id with more rows than several average slots would overload one task and one shard. Its rows are
+dealt round all slots in turn, starting at its own.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.llm.expressions import or_empty
-from forgepulse.llm.rows import document_key, packed, unpacked
+from forgepulse.llm.rows import document_key, number_copies, packed, unpacked
 from forgepulse.llm.slot_maps import SlotMap, SlotMapStore
+from forgepulse.sources.storage import materialize
 
 SLOTS = 4096
 MAX_SLOTS = 2**18
 
+# An id is dealt round once it has more rows than both so many average slots and this minimum.
+_HOT_SLOTS = 4
+_MIN_HOT_ROWS = 32
+
+
+class _Slotted(NamedTuple):
+    rows: DataFrame
+    slot_bytes: np.ndarray
+    slot_rows: np.ndarray
+
 
 def virtual_slot(slots: int = SLOTS) -> Column:
-    """The slot of a document: by its id, or by its text if the id is null."""
-    by_id = F.xxhash64(F.col("doc_id").cast("bigint"))
-    lot = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(by_id)
-    return F.pmod(lot, F.lit(slots)).cast("int")
+    """A document's own slot: by its id, or by its text if the id is null."""
+    return F.pmod(_lot(), F.lit(slots)).cast("int")
 
 
 def assign_shards(
@@ -35,19 +49,11 @@ def assign_shards(
     that outweighs a fair shard makes its shard larger.
 
     ``position`` numbers a shard's rows from 0 without gaps, by slot, id and text. Repeated rows all
-    stay, side by side. Only slots are sorted, never whole shards, so choose ``slots`` such that a
-    task can sort one. An empty table still gets a map. Columns named like the results are replaced.
+    stay. Only slots are sorted, never whole shards, so choose ``slots`` such that a task can sort
+    a few. An empty table still gets a map. Columns named like the results are replaced.
     """
-    if not 1 <= slots <= MAX_SLOTS:
-        raise ValueError(f"slots must be between 1 and {MAX_SLOTS}")
     spark = docs.sparkSession
-    size = F.octet_length(or_empty("text")).cast("bigint") + 1
-    rows = packed(docs, key=document_key(), size=size, virtual_slot=virtual_slot(slots))
-
-    slot_bytes, slot_rows = np.zeros((2, slots), np.int64)
-    totals = rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*"))
-    for slot, total_size, count in totals.collect():
-        slot_bytes[slot], slot_rows[slot] = total_size, count
+    rows, slot_bytes, slot_rows = _in_slots(docs, slots)
     slot_map = SlotMapStore(spark, map_folder).rebalance(slot_bytes, shard_count)
 
     layout = F.broadcast(spark.createDataFrame(_layout(slot_map, slot_rows)))
@@ -60,8 +66,8 @@ def assign_shards(
 
 def write_slots(docs: DataFrame, path: str, slots: int = SLOTS) -> None:
     """Append documents to a table with one folder per slot, which no rebalancing rewrites."""
-    slotted = docs.withColumn("virtual_slot", virtual_slot(slots)).hint("rebalance", "virtual_slot")
-    slotted.write.partitionBy("virtual_slot").mode("append").parquet(path)
+    slotted = unpacked(_in_slots(docs, slots).rows, "virtual_slot")
+    slotted.hint("rebalance", "virtual_slot").write.parquet(path, "append", "virtual_slot")
 
 
 def read_shard(spark: SparkSession, path: str, slot_map: SlotMap, shard: int) -> DataFrame:
@@ -69,6 +75,37 @@ def read_shard(spark: SparkSession, path: str, slot_map: SlotMap, shard: int) ->
     return spark.read.parquet(path).where(F.col("virtual_slot").isin(slot_map.slots_of(shard)))
 
 
+def _lot() -> Column:
+    by_id = F.xxhash64(F.col("doc_id").cast("bigint"))
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(by_id)
+
+
+def _in_slots(docs: DataFrame, slots: int) -> _Slotted:
+    """The packed rows with ``key, size, virtual_slot``. Only crowded slots can hold a hot id."""
+    if not 1 <= slots <= MAX_SLOTS:
+        raise ValueError(f"slots must be between 1 and {MAX_SLOTS}")
+    size = F.octet_length(or_empty("text")).cast("bigint") + 1
+    rows = packed(docs, lot=_lot(), key=document_key(), size=size, virtual_slot=virtual_slot(slots))
+    slotted = _measured(rows, slots)
+    most_rows = max(_MIN_HOT_ROWS, int(_HOT_SLOTS * slotted.slot_rows.mean()))
+    crowded = np.flatnonzero(slotted.slot_rows > most_rows).tolist()
+    if not crowded:
+        return slotted
+
+    lots = rows.where(F.col("virtual_slot").isin(crowded)).groupBy("lot").count()
+    hot = materialize(lots.where(F.col("count") > most_rows).select("lot"))
+    in_turn = ((F.col("virtual_slot") + F.col("copy")) % slots).cast("int")
+    return _measured(number_copies(rows, hot, ["key"]).withColumn("virtual_slot", in_turn), slots)
+
+
+def _measured(rows: DataFrame, slots: int) -> _Slotted:
+    slot_bytes, slot_rows = np.zeros((2, slots), np.int64)
+    totals = rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*"))
+    for slot, total_size, count in totals.collect():
+        slot_bytes[slot], slot_rows[slot] = total_size, count
+    return _Slotted(rows, slot_bytes, slot_rows)
+
+
 def _layout(slot_map: SlotMap, slot_rows: np.ndarray) -> pa.Table:
     """Each slot's shard, and the position in that shard at which its rows start."""
     filled, starts = [0] * slot_map.shard_count, []

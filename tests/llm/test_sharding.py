@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -26,6 +26,23 @@ def test_shards_are_even_in_bytes_even_if_a_third_of_the_texts_are_copies(spark,
     assert_rows(assign_shards(docs.repartition(3), str(tmp_path), 16), result.collect())
 
 
+@pytest.mark.parametrize(
+    "hot_row",
+    [lambda n: (7, "copy" * 99), lambda n: (None, "copy" * 99), lambda n: (7, f"{n} " * 80)],
+    ids=["one row", "one text without an id", "one id"],
+)
+def test_a_key_with_a_third_of_the_rows_is_dealt_over_the_slots(spark, tmp_path, hot_row):
+    rows = [(n + 10, "é" * (n % 700)) if n % 3 else hot_row(n) for n in range(3000)]
+    result = assign_shards(documents(spark, rows), str(tmp_path), 16)
+    shards = by_shard(result).values()
+    sizes = [sum(row.size for row in shard) for shard in shards]
+    placed = [row for shard in shards for row in shard]
+    assert len(sizes) == 16 and max(sizes) < 1.01 * min(sizes)
+    assert max(Counter(row.virtual_slot for row in placed).values()) < 10
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
+    assert_rows(assign_shards(documents(spark, rows).repartition(3), str(tmp_path), 16), placed)
+
+
 def test_rebalancing_edits_few_slots_and_keeps_every_version(spark, tmp_path):
     store = SlotMapStore(spark, str(tmp_path))
     sizes = np.random.default_rng(0).integers(500, 1500, 4096)
