@@ -5,8 +5,8 @@ proportion to the weights. What a node cannot supply goes to its siblings, and r
 branches only once all of them are exhausted too.
 
 Each leaf then reads its documents epoch after epoch, each epoch in its own seeded order, and stops
-when its budget is met. No leaf is ever sorted whole and no text is shuffled: a histogram finds the
-place where the last epoch ends, and the documents are filtered against it.
+when its budget is met. No leaf is ever sorted whole: a histogram finds the place where the last
+epoch ends, and the documents are filtered against it. Only the texts of repeated rows are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.draws import Draws
-from forgepulse.llm.rows import document_key, packed, unpacked
+from forgepulse.llm.rows import document_key, number_copies, packed, unpacked
 from forgepulse.operators.joins import broadcast_if_small
-from forgepulse.sources.storage import materialize
+from forgepulse.sources.storage import materialize, release
 
 MAX_EPOCHS = 4
 
@@ -64,7 +64,7 @@ def mix_sources(
     takes whole documents until its budget is reached, so it exceeds that by less than one document.
 
     The choice depends on the seed, ids and texts, never on the partitioning. Rows that are equal in
-    id and text all count, and are taken or left together. A null count is 0 tokens. Such documents
+    id and text all count, and each has a turn of its own. A null count is 0 tokens. Such documents
     are taken in their turn at no cost, but a leaf without any tokens gives nothing, and nor does an
     empty table. A long document is never cut. Input columns named like the results are replaced.
     """
@@ -75,7 +75,7 @@ def mix_sources(
         identity=F.xxhash64(document_key()),
         n_tokens=F.greatest(tokens.cast("bigint"), F.lit(0)),
     )
-    sizes = materialize(rows.drop("row"))
+    rows, sizes = _told_apart(rows)
     supply = sizes.groupBy("path").agg(
         F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents")
     )
@@ -123,6 +123,19 @@ def leaf_budgets(
     return supply.join(budgets, "path", "left").fillna(0, ["budget"])
 
 
+def _told_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a separate ``identity`` for every copy, and a stored table of their sizes."""
+    sizes = materialize(rows.drop("row"))
+    repeated = sizes.groupBy("identity").count().where("count > 1").select("identity")
+    if repeated.isEmpty():
+        return rows, sizes
+    numbered = number_copies(rows, materialize(repeated), ["path", "n_tokens"])
+    own = F.when(F.col("copy") > 0, F.xxhash64("identity", "copy")).otherwise(F.col("identity"))
+    rows = numbered.withColumn("identity", own).drop("copy")
+    release(sizes)
+    return rows, materialize(rows.drop("row"))
+
+
 def _divide(children: DataFrame) -> DataFrame:
     """Share each parent's budget by weight, passing on what exceeds a child's capacity.
 

@@ -62,6 +62,14 @@ def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark):
     assert chosen != uses(docs, 2600, seed=1)
 
 
+def test_a_budget_can_end_among_the_copies_of_one_row(spark):
+    rows = [(n, "a b", "en", "varied") if n % 3 else (0, "c d", "en", "copies") for n in range(900)]
+    docs = table(spark, rows, SCHEMA)
+    chosen = Counter(mix_sources(docs, tree(), 400).collect())
+    assert Counter(row.source for row in chosen.elements()) == {"varied": 100, "copies": 100}
+    assert Counter(mix_sources(docs.repartition(5), tree(), 400).collect()) == chosen
+
+
 def test_odd_rows(spark):
     rows = [
         (1, "a b", None, None),
