@@ -25,6 +25,8 @@ from forgepulse.llm import chatml
 from forgepulse.llm.batches import PIECE_BYTES, each_text
 from forgepulse.llm.chatml import Turn
 from forgepulse.llm.expressions import or_empty
+from forgepulse.operators.joins import broadcast_if_small
+from forgepulse.sources.storage import materialize
 
 Template = Callable[[Sequence[Turn]], str]
 
@@ -68,11 +70,12 @@ def format_conversations(
     of the :class:`Span` items marked ``loss``. ``rewrites_history`` marks an example that began
     because the template changed its earlier output.
 
-    A conversation is normally one example. A longer one than ``section_turns`` is cut into sections
-    by turn number, which different tasks render, and no turn is lost. Turns without a number form
-    a last section, numbered null. Rows that tie in ``turn`` are ordered by role and text, and a
-    repeated row is a repeated turn. A null role or text is empty, and null is a ``conv_id`` too.
-    No text is truncated, and an empty table gives no examples.
+    A conversation of up to ``section_turns`` rows is one section, however its turns are numbered.
+    A longer one is cut by turn number into sections that different tasks render, and no turn is
+    lost. Turns without a number come last; in a long conversation their section is null. Rows that
+    tie in ``turn`` are ordered by role and text, and a repeated row is a repeated turn. A null role
+    or text is empty, and null is a ``conv_id`` too. No text is truncated, and an empty table gives
+    no examples.
     """
     schema = StructType.fromDDL(_EXAMPLES)
     arrow_schema = to_arrow_schema(schema)
@@ -90,15 +93,9 @@ def format_conversations(
                     pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    sections = turns.select(
-        "conv_id",
-        F.expr(f"turn div {section_turns:d}").alias("section"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    in_order = sections.repartition("conv_id", "section").sortWithinPartitions(*sections.columns)
-    return in_order.mapInArrow(render, schema)
+    sections = _in_sections(turns, section_turns).repartition("conv_id", "section")
+    order = ["conv_id", "section", F.asc_nulls_last("turn"), "role", "text"]
+    return sections.sortWithinPartitions(*order).mapInArrow(render, schema)
 
 
 def locate_turns(
@@ -122,6 +119,22 @@ def locate_turns(
     yield Example(previous, spans, rewritten)
 
 
+def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """Add ``section``: 0, or in a long conversation an equal stretch of its turn numbers."""
+    number = F.col("turn").cast("double")
+    step = F.try_divide(F.max(number) - F.min(number), F.count("turn") - 1)
+    extents = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.count("*").alias("length"),
+        F.min(number).alias("first"),
+        (F.greatest(step, F.lit(1)) * section_turns).alias("stretch"),
+    )
+    long = broadcast_if_small(materialize(extents.where(F.col("length") > section_turns)))
+    rows = turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in Turn._fields))
+    by_number = F.floor((number - F.col("first")) / F.col("stretch"))
+    section = F.when(F.col("length").isNull(), 0).otherwise(by_number).alias("section")
+    return rows.join(long, F.expr("conv_id <=> long_id"), "left").select(*rows.columns, section)
+
+
 def _keyed_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Turn]]:
     for batch in batches:
         keys = zip(batch["conv_id"].to_pylist(), batch["section"].to_pylist())

@@ -76,12 +76,21 @@ def test_odd_rows(spark):
     found = [(row.conv_id, row.section, chatml.parse(row.text)) for row in formatted(spark, rows)]
     assert found == [
         (None, 0, [("assistant", long_text)]),
-        (1, 0, [("", ""), ("user", "a"), ("user", "a"), ("user", "b")]),
-        (1, None, [("user", "unnumbered")]),
+        (1, 0, [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "unnumbered")]),
     ]
     assert formatted(spark, []) == []
 
 
+def test_only_length_divides_a_conversation_whatever_its_turn_numbers(spark):
+    numbers = [-(2**63), 511, 512, 2**63 - 1]
+    rows = [(1, number, *turn) for number, turn in zip(numbers, DIALOGUE)]
+    rows += [(2, 70_000 + 1000 * place, "user", "a") for place in range(10)]
+    rows += [(2, None, "user", "unnumbered")]
+    short, *long = formatted(spark, rows, section_turns=4)
+    assert chatml.parse(short.text) == DIALOGUE
+    assert [(row.section, len(row.spans)) for row in long] == [(0, 4), (1, 4), (2, 2), (None, 1)]
+
+
 def test_a_huge_conversation_is_cut_into_bounded_examples_without_loss(spark):
     rows = [(1, min(number, 30), "assistant", f"{number:03}") for number in range(100)]
     examples = formatted(spark, rows, section_turns=8)
