@@ -1,44 +1,63 @@
-"""Removing passages that repeat anywhere in a corpus, by sliding spans of sentences.
+"""Removing passages that repeat anywhere in a corpus, by sliding spans of sentences and words.
 
 Every run of a few consecutive sentences is hashed, and the hashes of all documents are joined. The
 first occurrence of a run stays, and the sentences of all later ones are cut (Raffel and others,
 "Exploring the Limits of Transfer Learning with a Unified Text-to-Text Transformer", 2020).
+
+A passage may begin or end inside a sentence, so windows of words are cut by the same rule. To avoid
+joining a hash for every word, each window has an anchor: the short phrase in it with the lowest
+hash (Schleimer and others, "Winnowing", 2003). Neighbouring windows mostly share their anchor and
+equal windows always do, so comparing only those whose anchor repeats misses nothing.
 """
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm.batches import each_text, list_array, text_pieces
+from forgepulse.llm.batches import each_text, list_array
 from forgepulse.llm.rows import document_key, packed, unpacked
-from forgepulse.sources.storage import materialize
+from forgepulse.sources.storage import materialize, release
 
 # A sentence ends at a line break, at a full-width stop, or at any other stop before white space.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["')\]”’»]*(?=\s))\s*""")
 
+_SPANS = "array<struct<hash bigint, start int, end int, seen_above boolean>>"
+_SPAN_FIELDS = [("hash", np.int64), ("start", np.int32), ("end", np.int32), ("seen_above", bool)]
+_IS_LATER = "seen_above OR NOT key.doc_id <=> first_id"
+
+# An anchor's share of its window. It divides the work and never changes a result.
+_ANCHOR_SHARE = 0.4
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class SpanShape:
     """A span has at least ``sentences`` sentences and ``min_words`` words, or ``long_words`` words.
 
     The minimum spares short phrases that recur by chance. The last rule catches passages that are
-    long but have hardly any punctuation.
+    long but have hardly any punctuation. Any ``window_words`` consecutive words are a span too,
+    wherever their sentences begin and end.
     """
 
     sentences: int = 3
     min_words: int = 15
     long_words: int = 40
+    window_words: int = 50
 
     def __post_init__(self):
-        if min(self.sentences, self.min_words, self.long_words) < 1:
+        if min(self.sentences, self.min_words, self.long_words, self.window_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
     def runs(self, word_counts: Iterable[int]) -> list[tuple[int, int]]:
@@ -67,19 +86,10 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     cut each other. Neither do rows with a null id, which come after all others. Texts of any length
     are read whole, an empty table stays empty, and columns named like the results are replaced.
     """
-    spans = materialize(docs.select(document_key().alias("key"), _spans(shape).alias("spans")))
-    occurrences = spans.select("key", F.inline("spans"))
-    # Stored, so that adaptive execution can split the join of a span that many documents share.
-    repeated = materialize(
-        occurrences.groupBy("hash")
-        .agg(F.min("key.doc_id").alias("first_id"), F.count("*").alias("count"))
-        .where("count > 1")
-        .drop("count")
-    )
-    later = occurrences.join(repeated, "hash").where("seen_above OR NOT key.doc_id <=> first_id")
-    cuts = later.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
+    with _freeing_shuffles(docs.sparkSession):
+        cuts = _find_cuts(docs.select(document_key().alias("key"), "text"), shape)
 
-    marked = packed(docs, key=document_key()).join(cuts, "key", "left")
+    marked = packed(docs, key=document_key()).join(_never_broadcast(cuts), "key", "left")
     affected_text = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
     edited = marked.withColumn("edit", _cut_out(affected_text, F.col("cuts"))).select(
         F.col("row").withField("text", F.coalesce("edit.text", "row.text")).alias("row"),
@@ -98,9 +108,56 @@ def sentence_bounds(text: str) -> list[int]:
     return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
 
 
-def _spans(shape: SpanShape) -> Column:
-    fields = [("hash", np.int64), ("start", np.int32), ("end", np.int32), ("seen_above", bool)]
+def _find_cuts(texts: DataFrame, shape: SpanShape) -> DataFrame:
+    """``key, cuts`` for the texts with sentence spans or windows that occurred before."""
+    width = shape.window_words
+    spans, anchors = _sentence_spans(shape).alias("spans"), _anchors(width).alias("anchors")
+    hashed = materialize(texts.select("key", spans, anchors))
+    by_sentence = _repeated_ranges(hashed, "spans", F.expr(_IS_LATER))
+    suspects = _repeated_ranges(hashed, "anchors", F.lit(True))
+    release(hashed)
+
+    suspect_texts = texts.join(_never_broadcast(suspects), "key")
+    windows = materialize(suspect_texts.select("key", _windows(width).alias("spans")))
+    by_window = _repeated_ranges(windows, "spans", F.expr(_IS_LATER))
+    release(suspects, windows)
+    cuts = F.flatten(F.collect_list("ranges")).alias("cuts")
+    return by_sentence.union(by_window).groupBy("key").agg(cuts)
+
+
+def _repeated_ranges(hashed: DataFrame, spans: str, wanted: Column) -> DataFrame:
+    """``key, ranges``: where the ``wanted`` items of ``spans`` lie whose hash is not unique."""
+    occurrences = hashed.select("key", F.inline(spans))
+    # Stored, so that adaptive execution can split the join of a span that many documents share.
+    repeated = materialize(
+        occurrences.groupBy("hash")
+        .agg(F.min("key.doc_id").alias("first_id"), F.count("*").alias("count"))
+        .where("count > 1")
+        .drop("count")
+    )
+    found = occurrences.join(repeated, "hash").where(wanted).groupBy("key")
+    ranges = materialize(found.agg(F.collect_set(F.array("start", "end")).alias("ranges")))
+    release(repeated)
+    return ranges
+
+
+def _never_broadcast(ranges: DataFrame) -> DataFrame:
+    """Lists of ranges take many times more memory than their stored size tells the planner."""
+    return ranges.hint("merge")
+
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files when the step ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _sentence_spans(shape: SpanShape) -> Column:
     def spans_of(text: str) -> np.ndarray:
         bounds = sentence_bounds(text)
         words = [text[start:end].lower().split() for start, end in pairwise(bounds)]
@@ -111,20 +168,82 @@ def _spans(shape: SpanShape) -> Column:
             digest = xxhash.xxh3_64_intdigest(b" ".join(sentences[first:last])) - 2**63
             seen_above = first_run.setdefault(digest, run) is not run
             spans.append((digest, bounds[first], bounds[last], seen_above))
-        return np.array(spans, fields)
-
-    def spans_of_piece(texts: pa.Array) -> pa.Array:
-        spans = [spans_of(text) for text in each_text(texts)]
-        return list_array(pa.array(np.concatenate(spans), span_type), list(map(len, spans)))
+        return np.array(spans, _SPAN_FIELDS)
 
-    @F.arrow_udf("array<struct<hash bigint, start int, end int, seen_above boolean>>")
+    @F.arrow_udf(_SPANS)
     def sentence_spans(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spans_of_piece(piece) for piece in text_pieces(texts)])
+        return _span_lists(map(spans_of, each_text(texts)))
 
-    span_type = pa.struct({name: pa.from_numpy_dtype(kind) for name, kind in fields})
     return sentence_spans("text")
 
 
+def _anchors(width: int) -> Column:
+    """Each anchor in ``text``. Its ``start`` and ``end`` number the windows that it stands for."""
+    anchor_words = max(1, int(width * _ANCHOR_SHARE))
+
+    def anchors_of(text: str) -> np.ndarray:
+        words = text.lower().split()
+        if len(words) < width:
+            return np.empty(0, _SPAN_FIELDS)
+        hashes = _sliding_hashes(words, anchor_words)
+        lowest = sliding_window_view(hashes, width - anchor_words + 1).argmin(axis=1)
+        places, starts = np.unique(lowest + np.arange(len(lowest)), return_index=True)
+        return _as_spans(hashes[places], starts, np.append(starts[1:], len(lowest)), False)
+
+    @F.arrow_udf(_SPANS)
+    def window_anchors(texts: pa.Array) -> pa.Array:
+        return _span_lists(map(anchors_of, each_text(texts)))
+
+    return window_anchors("text")
+
+
+def _windows(width: int) -> Column:
+    """The windows of ``text`` whose numbers lie in ``ranges``. Each keeps the space after it."""
+
+    def windows_of(text: str, ranges: list[list[int]]) -> np.ndarray:
+        numbers = np.concatenate([np.arange(start, end) for start, end in sorted(ranges)])
+        hashes = _sliding_hashes(text.lower().split(), width)[numbers]
+        bounds = np.array([*(word.start() for word in re.finditer(r"\S+", text)), len(text)])
+        seen_above = np.ones(len(numbers), bool)
+        seen_above[np.unique(hashes, return_index=True)[1]] = False
+        return _as_spans(hashes, bounds[numbers], bounds[numbers + width], seen_above)
+
+    @F.arrow_udf(_SPANS)
+    def word_windows(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        return _span_lists(map(windows_of, each_text(texts), _each_list(ranges)))
+
+    return word_windows("text", "ranges")
+
+
+def _sliding_hashes(words: list[str], width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive ``words``, of which there are at least that many."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64)
+    return np.correlate(hashes, _place_weights(width)).view(np.int64)
+
+
+@cache
+def _place_weights(width: int) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(b"", place) | 1 for place in range(width)], np.uint64)
+
+
+def _as_spans(*columns: np.ndarray | bool) -> np.ndarray:
+    spans = np.empty(len(columns[0]), _SPAN_FIELDS)
+    for (name, _), column in zip(_SPAN_FIELDS, columns):
+        spans[name] = column
+    return spans
+
+
+def _span_lists(spans_by_text: Iterable[np.ndarray]) -> pa.Array:
+    spans = list(spans_by_text)
+    span_type = pa.struct({name: pa.from_numpy_dtype(kind) for name, kind in _SPAN_FIELDS})
+    return list_array(pa.array(np.concatenate(spans), span_type), list(map(len, spans)))
+
+
+def _each_list(ranges: pa.Array) -> Iterator[list[list[int]] | None]:
+    for own in ranges:
+        yield own.values.flatten().to_numpy().reshape(-1, 2).tolist() if own.is_valid else None
+
+
 def _cut_out(text: Column, cuts: Column) -> Column:
     def edit(original: str, ranges: list[list[int]] | None) -> tuple:
         if ranges is None:
@@ -143,7 +262,7 @@ def _cut_out(text: Column, cuts: Column) -> Column:
     def cut_ranges(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int32(), "end": pa.int32()})
         result = {"text": texts.type, "removed_spans": pa.list_(span), "removed_chars": pa.int32()}
-        edits = map(edit, each_text(texts), (own.as_py() for own in ranges))
+        edits = map(edit, each_text(texts), _each_list(ranges))
         return pa.array(edits, pa.struct(result), size=len(texts))
 
     return cut_ranges(text, cuts)

@@ -1,12 +1,13 @@
 import random
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forgepulse.llm.repeated_spans import SpanShape, remove_repeated_spans, sentence_bounds
 from tests.comparison import assert_rows
-from tests.llm.corpora import assert_extras_kept, documents, prose
+from tests.llm.corpora import assert_extras_kept, documents, prose, words
 
 
 def test_sentences_keep_their_trailing_space():
@@ -46,8 +47,46 @@ def test_short_phrases_stay_and_long_unpunctuated_passages_go(spark):
     first, second = remove_repeated_spans(documents(spark, rows)).orderBy("doc_id").collect()
     start = rows[1][1].index(run_on)
     assert (first.text, first.removed_spans) == (rows[0][1], [])
-    assert second.text == rows[1][1].replace(run_on + "\n", "")
-    assert second.removed_spans == [(start, start + len(run_on) + 1)]
+    repeat = f"{run_on}\n😀 "
+    assert second.text == rows[1][1].replace(repeat, "")
+    assert second.removed_spans == [(start, start + len(repeat))]
+
+
+def test_a_passage_inserted_inside_a_sentence_is_cut_to_the_word(spark):
+    rows, expected = [], []
+    for length in (49, 50, 53, 76, 200):
+        passage = words(length, length)
+        for stop in (20, 26, 42):
+            passage[stop] += "."
+        passage = " ".join(passage)
+        original, quoting = f"It says {passage} here.", f"İ 😀 and {passage.upper()}\tso on."
+        rows += [(length, original), (1000 + length, quoting)]
+        cut = ("İ 😀 and so on.", [(8, 9 + len(passage))]) if length >= 50 else (quoting, [])
+        expected += [(length, original, []), (1000 + length, *cut)]
+    result = remove_repeated_spans(documents(spark, rows)).select("doc_id", "text", "removed_spans")
+    assert sorted(result.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("width", [2, 50])
+def test_windows_equal_one_pass_over_all_of_them(spark, width):
+    draw = random.Random(width)
+    pool = words("pool", 3000) + ["again"] * 70 + ["to", "and", "fro"] * 30
+    docs = [["echo"] * 60]
+    for _ in range(60):
+        starts = draw.choices(range(len(pool)), k=draw.randrange(4))
+        docs.append([word for at in starts for word in pool[at : at + draw.randrange(140)]])
+    seen, expected = set(), []
+    for doc_id, own in enumerate(docs):
+        cut = set()
+        for start in range(len(own) - width + 1):
+            if (window := tuple(own[start : start + width])) in seen:
+                cut.update(range(start, start + width))
+            seen.add(window)
+        expected.append((doc_id, "".join(f"{w} " for at, w in enumerate(own) if at not in cut)))
+    rows = enumerate("".join(f"{word} " for word in own) for own in docs)
+    windows_only = SpanShape(long_words=10**6, window_words=width)
+    result = remove_repeated_spans(documents(spark, rows).repartition(5), windows_only)
+    assert_rows(result.select("doc_id", "text"), expected)
 
 
 def test_odd_rows(spark):
