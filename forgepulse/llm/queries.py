@@ -101,9 +101,12 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of close copies: those that share 90% of their three-word shingles."""
+    """Each document's group of close copies: those that share 90% of their three-word shingles.
+
+    ``n_links`` is the number of documents with which it shares that much directly.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    return JaccardJoin(width=3, threshold=0.9).components(docs)
+    return JaccardJoin(width=3, threshold=0.9).components(docs, count_links=True)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

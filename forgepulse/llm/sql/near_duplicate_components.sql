@@ -32,5 +32,6 @@ SELECT
     len(shingles) AS n_shingles,
     (SELECT min(reached) FROM reachable WHERE reachable.doc_id = sets.doc_id) AS component_id,
     least(doc_id, (SELECT min(other) FROM links WHERE links.doc_id = sets.doc_id AND is_equal))
-        AS class_id
+        AS class_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets

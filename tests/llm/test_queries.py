@@ -12,6 +12,7 @@ from forgepulse.definitions import load_sql
 from forgepulse.llm import queries, settings
 from forgepulse.llm.tables import TABLES, read_corpus_table
 from tests.comparison import assert_rows, rows_of
+from tests.llm.corpora import words, write_folder
 from tests.llm.test_pii import plain_spans
 
 ROW_FOR_ROW = [
@@ -52,6 +53,15 @@ def test_every_odd_row_gets_a_result(spark, odd_corpus, query):
     assert Counter(row[:1] for row in query(spark, odd_corpus).collect()) == Counter(ids)
 
 
+def test_every_link_in_a_crowd_of_near_copies_is_counted(spark, tmp_path):
+    shared = " ".join(words("crowd", 100))
+    docs = [(number, f"{shared} ending{number % 40}") for number in range(42)]
+    folder = write_folder(tmp_path, documents=[*docs, (42, "like no other text"), (43, None)])
+    result = queries.near_duplicate_components(spark, folder)
+    expected = [*((number, 0, 41) for number in range(42)), (42, 42, 0), (43, 43, 0)]
+    assert_rows(result.select("doc_id", "component_id", "n_links"), expected)
+
+
 def test_personal_data_digests(spark, medium_data, texts):
     for row in queries.personal_data(spark, medium_data).collect():
         spans = plain_spans(texts[row.doc_id])
