@@ -29,9 +29,12 @@ from forgepulse.operators.joins import broadcast_if_small
 from forgepulse.sources.storage import materialize
 
 Template = Callable[[Sequence[Turn]], str]
+_Groups = Iterator[tuple[tuple, Iterator[Turn]]]
 
 SECTION_TURNS = 512
 
+_SECTION = ("conv_id", "section")
+_TURNS = "conv_id bigint, section bigint, is_context boolean, turn bigint, role string, text string"
 _EXAMPLES = """
     conv_id bigint, section bigint, example int, text string,
     spans array<struct<
@@ -76,38 +79,48 @@ def format_conversations(
     tie in ``turn`` are ordered by role and text, and a repeated row is a repeated turn. A null role
     or text is empty, and null is a ``conv_id`` too. No text is truncated, and an empty table gives
     no examples.
+
+    A later section is rendered after its context, which has no spans and so no loss: the system
+    turns before it, and the exchange before it from the latest user turn on. Older exchanges are
+    not repeated. Where either part has over ``section_turns`` turns, its opening turn and the
+    latest ``section_turns`` stand for it.
     """
-    schema = StructType.fromDDL(_EXAMPLES)
-    arrow_schema = to_arrow_schema(schema)
 
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for key, rows in groupby(_keyed_turns(batches), itemgetter(0)):
-            runs = _in_runs(map(itemgetter(1), rows), section_turns)
-            examples = (found for run in runs for found in locate_turns(run, template, loss_roles))
-            for number, example in enumerate(examples):
-                pending.append(dict(zip(arrow_schema.names, (*key, number, *example))))
-                size += len(example.text)
-                if size >= PIECE_BYTES:
-                    yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                    pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+    def examples_of(own: Iterator[Turn], context: list[Turn]) -> Iterator[Example]:
+        for run in _in_runs(own, section_turns):
+            yield from locate_turns(run, template, loss_roles, context)
+            context = _context_after([*context, *run], section_turns)
+
+    def render(groups: _Groups) -> Iterator[tuple]:
+        context = []
+        for (*key, is_context), own in groups:
+            if is_context:
+                context = list(own)
+                continue
+            for number, example in enumerate(examples_of(own, context)):
+                yield *key, number, *example
+            context = []
 
-    sections = _in_sections(turns, section_turns).repartition("conv_id", "section")
-    order = ["conv_id", "section", F.asc_nulls_last("turn"), "role", "text"]
-    return sections.sortWithinPartitions(*order).mapInArrow(render, schema)
+    sections = _in_sections(turns, section_turns).withColumn("is_context", F.lit(False))
+    contexts = _contexts(sections.where("length IS NOT NULL").drop("length"), section_turns)
+    return _map_sections(sections.drop("length").unionByName(contexts), _SECTION, render, _EXAMPLES)
 
 
 def locate_turns(
-    turns: Sequence[Turn], template: Template, loss_roles: Collection[str]
+    turns: Sequence[Turn],
+    template: Template,
+    loss_roles: Collection[str],
+    context: Sequence[Turn] = (),
 ) -> Iterator[Example]:
-    """Render ever longer prefixes of ``turns``, and find each turn by what it adds."""
-    previous, spans, rewritten = "", [], False
-    for place, turn in enumerate(turns):
+    """Render ever longer prefixes of ``turns`` after ``context``, and find each by what it adds."""
+    previous, spans, rewritten = template(context) if context else "", [], False
+    turns = [*context, *turns]
+    for place, turn in islice(enumerate(turns), len(context), None):
         current = template(turns[: place + 1])
         start = _shared_prefix(previous, current)
         if start < len(previous):
-            yield Example(previous, spans, rewritten)
+            if spans:
+                yield Example(previous, spans, rewritten)
             spans, rewritten = [], True
 
         probe = template([*turns[:place], Turn(turn.role, _stand_in(turn.text))])
@@ -120,7 +133,10 @@ def locate_turns(
 
 
 def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
-    """Add ``section``: 0, or in a long conversation an equal stretch of its turn numbers."""
+    """Add ``section``: 0, or in a long conversation an equal stretch of its turn numbers.
+
+    ``length`` is the number of rows of a long conversation, and null in any other.
+    """
     number = F.col("turn").cast("double")
     step = F.try_divide(F.max(number) - F.min(number), F.count("turn") - 1)
     extents = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
@@ -132,12 +148,69 @@ def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
     rows = turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in Turn._fields))
     by_number = F.floor((number - F.col("first")) / F.col("stretch"))
     section = F.when(F.col("length").isNull(), 0).otherwise(by_number).alias("section")
-    return rows.join(long, F.expr("conv_id <=> long_id"), "left").select(*rows.columns, section)
+    measured = rows.join(long, F.expr("conv_id <=> long_id"), "left")
+    return measured.select(*rows.columns, section, "length")
+
+
+def _contexts(sections: DataFrame, section_turns: int) -> DataFrame:
+    """The context of every section, as rows of that section.
+
+    Each section is first reduced to what it hands on, so only that is gathered per conversation.
+    """
+
+    def hand_on(groups: _Groups) -> Iterator[tuple]:
+        for key, own in groups:
+            context = []
+            for run in _in_runs(own, section_turns):
+                context = _context_after([*context, *run], section_turns)
+            yield from ((*key, place, *turn) for place, turn in enumerate(context))
+
+    def receive(groups: _Groups) -> Iterator[tuple]:
+        for _, conversation in groupby(groups, lambda group: group[0][0]):
+            context = []
+            for (*key, _), own in conversation:
+                yield from ((*key, True, place, *turn) for place, turn in enumerate(context))
+                context = _context_after([*context, *own], section_turns)
+
+    handed_on = _map_sections(sections, _SECTION, hand_on, _TURNS)
+    return _map_sections(handed_on, ["conv_id"], receive, _TURNS)
+
+
+def _context_after(turns: Sequence[Turn], limit: int) -> list[Turn]:
+    """The system turns and the last exchange: of each, its opening and latest ``limit`` turns."""
+    system = [place for place, turn in enumerate(turns) if turn.role == "system"]
+    question = [place for place, turn in enumerate(turns) if turn.role == "user"][-1:]
+    exchange = range(max(question, default=0), len(turns))
+    kept = {*system[:1], *system[-limit:], *question, *exchange[-limit:]}
+    return [turns[place] for place in sorted(kept)]
+
+
+def _map_sections(
+    turns: DataFrame, key: Sequence[str], function: Callable[[_Groups], Iterator[tuple]], ddl: str
+) -> DataFrame:
+    """Deal ``turns`` out by ``key``, and give ``function`` each section after its context."""
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(_keyed_turns(batches), itemgetter(0))
+        pending, size = [], 0
+        for row in function((group, map(itemgetter(1), rows)) for group, rows in groups):
+            pending.append(dict(zip(arrow_schema.names, row)))
+            size += len(pending[-1]["text"])
+            if size >= PIECE_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    section, turn = F.asc_nulls_last("section"), F.asc_nulls_last("turn")
+    order = ["conv_id", section, F.desc("is_context"), turn, "role", "text"]
+    return turns.repartition(*key).sortWithinPartitions(*order).mapInArrow(apply, schema)
 
 
 def _keyed_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Turn]]:
     for batch in batches:
-        keys = zip(batch["conv_id"].to_pylist(), batch["section"].to_pylist())
+        keys = zip(*(batch[name].to_pylist() for name in (*_SECTION, "is_context")))
         yield from zip(keys, map(Turn, each_text(batch["role"]), each_text(batch["text"])))
 
 

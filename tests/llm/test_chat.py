@@ -63,6 +63,34 @@ def test_a_template_that_rewrites_history_is_detected_and_split(spark):
     assert "Four." in second.text and "add" not in second.text
 
 
+def test_a_rewrite_of_history_across_a_cut_is_detected(spark):
+    def closed(turns):
+        return chatml.render(turns) + ("<eos>" if turns[-1].role == "assistant" else "")
+
+    rows = [(1, number, *turn) for number, turn in enumerate(DIALOGUE)]
+    first, second = formatted(spark, rows, template=closed, section_turns=2)
+    assert (first.rewrites_history, second.rewrites_history) == (False, True)
+    assert masked(second.text, second.spans) == [DIALOGUE[3].text]
+
+
+def test_every_section_follows_its_system_turn_and_the_exchange_before(spark):
+    roles = ["system", *["user", "assistant", "tool", "assistant", "user", "assistant"] * 4]
+    turns = [Turn(role, f"{place:02}") for place, role in enumerate(roles)]
+    numberings = {1: range(25), None: [*(2**place for place in range(24)), None]}
+    rows = [(key, n, *turn) for key, own in numberings.items() for n, turn in zip(own, turns)]
+    examples = formatted(spark, rows, section_turns=4)
+    for conv_id in numberings:
+        start = 0
+        for row in (row for row in examples if row.conv_id == conv_id):
+            end = start + len(row.spans)
+            asked = max((place for place in range(start) if roles[place] == "user"), default=1)
+            assert chatml.parse(row.text) == [turns[0], *turns[asked:end]]
+            answers = [text for role, text in turns[start:end] if role == "assistant"]
+            assert masked(row.text, row.spans) == answers
+            start = end
+        assert start == len(turns)
+
+
 def test_odd_rows(spark):
     long_text = "word " * 600_000
     rows = [
