@@ -9,7 +9,7 @@ from forgepulse.analyses.topics import RANKED_TOPICS
 from forgepulse.functions.dates import DAY_SECONDS, HOUR_SECONDS, time_slot
 from forgepulse.operators.ranking import top_ranks
 from forgepulse.sources.keyed_table import KeyedTable
-from forgepulse.sources.storage import child, persisted
+from forgepulse.sources.storage import child, materialize, release
 from forgepulse.streaming.live_events import accepted_events
 from forgepulse.streaming.runner import start_stream
 
@@ -23,9 +23,9 @@ def start_trending_topics(
 ) -> StreamingQuery:
     """Publish the topic ranking of every window of ``window_hours``, open windows included.
 
-    Each mention is counted once, in its hour, instead of once per window that covers it. A batch
-    adds to the stored counts of its hours, and only the windows over those are ranked again. Old
-    hours stay on disk, so an archive that lands out of order still counts.
+    Each mention is counted once, in its hour, instead of once per window that covers it. Spark
+    keeps the totals without a watermark, so an archive that lands out of order still counts. A
+    batch stores those that changed, and only the windows over their hours are ranked again.
     """
     spark = lines.sparkSession
     schema = "hour bigint, topic string, count bigint"
@@ -36,20 +36,25 @@ def start_trending_topics(
         around = F.sequence(F.col("hour") + least, F.col("hour") + most)
         return hours.select(F.explode(around).alias("hour")).distinct()
 
-    def publish(mentions: DataFrame, batch: int) -> None:
-        with persisted(mentions.groupBy("hour", "topic").count()) as fresh:
-            hours = fresh.select("hour").distinct()
-            if batch > hourly.progress().get("batch", -1):
-                merged = hourly.rows_for(hours).union(fresh).groupBy("hour", "topic")
-                hourly.upsert(merged.agg(F.sum("count").alias("count")), batch=batch)
+    def publish(updates: DataFrame, _: int) -> None:
+        # Stored, because every further evaluation would update the stream's state again.
+        changed = materialize(updates)
+        try:
+            hours = changed.select("hour").distinct()
+            # Totals only grow, so the greatest is the latest, also in a batch that is run again.
+            merged = hourly.rows_for(hours).union(changed).groupBy("hour", "topic")
+            hourly.upsert(merged.agg(F.max("count").alias("count")))
             reach = window_hours - 1
             nearby = hourly.rows_for(shifted(hours, -reach, reach))
             windows = _window_counts(nearby, shifted(hours, -reach, 0), window_hours)
             rankings.upsert(top_ranks(windows, "window_start", "mentions", max_rank))
+        finally:
+            release(changed)
 
     timed = accepted_events(lines).withColumn("hour", time_slot(F.col("event_time"), HOUR_SECONDS))
-    sink = topic_mentions(timed, "hour").writeStream.foreachBatch(publish)
-    return start_stream(spark, sink, child(folder, "checkpoint"), interval)
+    totals = topic_mentions(timed, "hour").groupBy("hour", "topic").count()
+    sink = totals.writeStream.outputMode("update").foreachBatch(publish)
+    return start_stream(spark, sink, child(folder, "checkpoint"), interval, large_state=True)
 
 
 def read_trending_topics(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,6 +142,19 @@ def test_a_stop_between_the_two_hourly_outputs_doubles_nothing(spark, tmp_path,
     assert_rows(read_set_aside(spark, job).select("reason"), [("malformed",)] * 3)
 
 
+def test_topic_totals_live_in_the_streams_state_and_take_late_archives(spark, tmp_path):
+    job = str(tmp_path / "job")
+    for file_hour, hour, topics in [(3, 3, ["ai", "web"]), (20, 20, ["ai"]), (4, 3, ["ai"])]:
+        mention = event(topics=topics, at=f"2026-01-01T{hour:02}:00:00Z")
+        rows = archive_rows({f"2026-01-01-{file_hour}": [mention]})
+        lines = stream_archive_lines(spark, write_archives(tmp_path / "landing", rows))
+        stream = trending_topics.start_trending_topics(lines, job, window_hours=1)
+        stream.awaitTermination()
+        assert [s.numRowsUpdated for s in stream.lastProgress.stateOperators] == [len(topics)]
+    ranked = trending_topics.read_trending_topics(spark, job).select("topic", "mentions", "rank")
+    assert_rows(ranked, [("ai", 2, 1), ("web", 1, 2), ("ai", 1, 1)])
+
+
 def test_a_late_event_joins_two_open_sessions_which_then_settle(spark, tmp_path):
     def sessions_after(files):
         job = run_on_archives(spark, ACTOR_SESSIONS.start, tmp_path, archive_rows(files))
