@@ -1,5 +1,7 @@
 """Precomputed totals for drilling down by year, language and kind of event."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from forgepulse.functions.measures import sum_or_zero
 # What each dimension adds to ``level`` when it is left out.
 LEVEL_BITS = {"year": 4, "language": 2, "event_type": 1}
 
+# An event adds at most 16 subtotals to the tasks' memory: eight levels for each of two members.
+_EVENTS_PER_TASK = 150_000
+
 
 def activity_cube(events: DataFrame) -> DataFrame:
     """Events, exact distinct users and repositories, and commits, with all subtotals.
@@ -18,7 +23,12 @@ def activity_cube(events: DataFrame) -> DataFrame:
     ``cube`` with two distinct counts would shuffle 24 copies of every event. Here each user and
     repository first has its events counted per finest cell. Its few cells then go to one task,
     where the subtotals are formed without a further shuffle of members.
+
+    Those subtotals take many times the shuffled bytes by which Spark would size the tasks. So the
+    events are counted now, and a longer log gets more tasks instead of larger ones.
     """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(events.count() / _EVENTS_PER_TASK))
     dimensions = list(LEVEL_BITS)
     members = F.array(
         F.struct(F.lit(True).alias("is_user"), F.col("username").alias("member")),
@@ -35,7 +45,7 @@ def activity_cube(events: DataFrame) -> DataFrame:
         for name, bit in LEVEL_BITS.items()
     }
     per_member = (
-        finest.repartition("is_user", "member")
+        finest.repartition(tasks, "is_user", "member")
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(LEVEL_BITS.values())))))
         .withColumns(kept_at_level)
         .groupBy("is_user", "member", "level", *dimensions)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from forgepulse.analyses.cube import activity_cube
 from forgepulse.analyses.rollups import repository_metrics, yearly_language_counts
 from forgepulse.catalog import all_queries
 from forgepulse.events.queries import clean_events
@@ -65,6 +66,23 @@ def test_the_log_is_scanned_once(spark, small_data, explain, name):
     assert final_plan.count("FileScan") == 1
 
 
+def test_a_longer_log_gives_the_cube_more_tasks_instead_of_larger_ones(spark, explain):
+    def member_tasks(count):
+        events = spark.range(count).selectExpr(
+            "2020 AS event_year",
+            "'Go' AS language",
+            "'PushEvent' AS event_type",
+            "string(id) AS username",
+            "string(id) AS repo_name",
+            "1 AS commits",
+        )
+        plan = explain(activity_cube(events))
+        return int(re.search(r"hashpartitioning\(is_user#\d+, member#\d+, (\d+)\)", plan)[1])
+
+    count = 300_000 * spark.sparkContext.defaultParallelism
+    assert member_tasks(10 * count) == 10 * member_tasks(count)
+
+
 def test_archive_lines_are_parsed_once(spark, small_data, explain):
     plan = explain(QUERIES["archive_coverage"](spark, small_data))
     assert plan.count("from_json(StructField(documents") == 1
