@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold much of the data."""
+"""Joins that shuffle little, and stay balanced when a few keys hold much of the data."""
 
 from collections.abc import Sequence
 
@@ -60,3 +60,33 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     The other side of the join is then not shuffled at all. Beyond the bound the join shuffles.
     """
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` into those that may have one of the ``keys`` and those that surely have none.
+
+    ``rows`` is scanned for each part, but not shuffled, so only the first part need go on to an
+    exact join. The columns of ``keys`` must have the same types in ``rows``. Null equals null.
+
+    Each key sets a few bits in one of ``MAX_BROADCAST_ROWS`` words, so the broadcast is bounded.
+    More keys only let more rows into the first part.
+    """
+    hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    word, bits = F.pmod(hashed, F.lit(MAX_BROADCAST_ROWS)), first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    possible, others = marked.where(may_match), marked.where(~may_match)
+    return possible.select(rows.columns), others.select(rows.columns)
+
+
+def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for wide rows: where a key occurs once, only that key need be shuffled.
+
+    ``rows`` is read three times, once for its keys alone, and must be the same each time.
+    """
+    counted = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    repeated, single = split_by_keys(rows, counted.where(F.col("_rows") > 1).select(*key))
+    return single.union(repeated.dropDuplicates(list(key)))

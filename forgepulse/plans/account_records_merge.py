@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forgepulse import schemas
 from forgepulse.functions.strict_json import parse_document
 from forgepulse.session import run_concurrently
+from forgepulse.operators.joins import one_per_key
 from forgepulse.sources.account_records import AccountRecords
 from forgepulse.sources.keyed_table import KeyedTable
 from forgepulse.sources.storage import child, materialize
@@ -40,7 +41,7 @@ def store_records(accounts: AccountRecords, folder: str) -> None:
     def store(kind: _Kind, records: DataFrame) -> None:
         table = _table(records.sparkSession, folder, kind)
         if not table.progress():
-            table.replace(records.dropDuplicates([kind.key]), started=True)
+            table.replace(one_per_key(records, [kind.key]), started=True)
 
     jobs = (partial(store, *each) for each in zip(_KINDS, accounts))
     run_concurrently(accounts.users.sparkSession, jobs)

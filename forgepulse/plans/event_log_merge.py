@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
+from forgepulse.operators.joins import one_per_key, split_by_keys
 from forgepulse.sources.archives import Archives, latest_deliveries
 from forgepulse.sources.keyed_table import KeyedTable
-from forgepulse.sources.storage import materialize
+from forgepulse.sources.storage import materialize, release
 
 # Ids are counters, so most of an archive's ids differ only in their last digits.
 _ID_RANGE = "left(id, length(id) - 7)"
@@ -25,7 +26,7 @@ def event_table(spark: SparkSession, path: str) -> KeyedTable:
 def store_log(raw: DataFrame, table: KeyedTable) -> None:
     """Start the table from a log whose rows with the same id are copies. Happens only once."""
     if not table.progress():
-        table.replace(raw.dropDuplicates(["id"]).withColumn("action", F.lit("kept")), files=[])
+        table.replace(one_per_key(raw, ["id"]).withColumn("action", F.lit("kept")), files=[])
 
 
 def merge_archives(archives: Archives, table: KeyedTable) -> None:
@@ -39,6 +40,10 @@ def merge_archives(archives: Archives, table: KeyedTable) -> None:
         return
     changes = materialize(latest_deliveries(archives.lines(files)))
     stored = table.rows_for(changes).selectExpr("id", "line_id AS stored_line_id", "action")
-    newer = changes.join(stored, "id", "left").where("coalesce(line_id > stored_line_id, true)")
+    stored = materialize(stored)
+    maybe_stored, new = split_by_keys(changes, stored.select("id"))
+    compared = maybe_stored.join(stored, "id", "left").unionByName(new, allowMissingColumns=True)
+    newer = compared.where("coalesce(line_id > stored_line_id, true)")
     action = F.when(F.col("action") != "inserted", "replaced").otherwise("inserted")
     table.upsert(newer.withColumn("action", action).drop("stored_line_id"), files=merged + files)
+    release(changes, stored)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgepulse.operators.joins import broadcast_if_small
+from forgepulse.operators.joins import broadcast_if_small, split_by_keys
 from forgepulse.sources.journal import Journal
 from forgepulse.sources.storage import child, empty_table, list_names, stored_bytes
 
@@ -18,6 +18,9 @@ Layers = list[tuple[str, int]]
 # A layer is rewritten only once those after it amount to this share of its size.
 _MERGE_SHARE = 0.25
 
+# Beyond this size of changes, their keys are unlikely to be broadcast.
+_LARGE_CHANGES_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -128,10 +131,15 @@ class KeyedTable:
     def _overlay(self, partitions: list[Layers]) -> DataFrame:
         """For each key, its rows in the last layer that has it. Unchanged partitions are only
         scanned, and so are the others' first layers while the changed keys can be broadcast.
+        After larger changes, only those of their rows that may have changed are shuffled.
         """
         unchanged = self._rows(layers[0] for layers in partitions if len(layers) == 1)
         base = self._rows(layers[0] for layers in partitions if len(layers) > 1)
-        changes = self._rows(layer for layers in partitions for layer in layers[1:])
+        later = [layer for layers in partitions for layer in layers[1:]]
+        changes = self._rows(later)
+        if sum(size for _, size in later) > _LARGE_CHANGES_BYTES:
+            base, untouched = split_by_keys(base, changes.select(*self.key))
+            unchanged = unchanged.union(untouched)
         same_key = [F.col(f"base.{c}").eqNullSafe(F.col(f"changes.{c}")) for c in self.key]
         kept = base.alias("base").join(changes.alias("changes"), same_key, "left_anti")
         return unchanged.union(kept).drop("_version").union(self._latest(changes))

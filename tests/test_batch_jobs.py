@@ -3,6 +3,8 @@
 The events and the broken lines among them are made up for the tests.
 """
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -152,6 +154,24 @@ def test_merging_ends_the_same_however_the_archives_come(spark, tmp_path, schedu
     )
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_storing_the_log_shuffles_whole_events_only_once(spark, tmp_path):
+    count, digests = 4000, 16
+    ids = spark.range(count + 50).select((F.col("id") % count).cast("string").alias("id"))
+    noise = F.concat(*(F.sha2(F.concat("id", F.lit(f"/{n}")), 512) for n in range(digests)))
+    log = ids.crossJoin(raw_frame(spark, [event()]).drop("id")).withColumn("type", noise)
+    table, earlier = event_log_merge.event_table(spark, str(tmp_path)), shuffle_files(spark)
+    event_log_merge.store_log(log, table)
+    shuffled = sum(path.stat().st_size for path in shuffle_files(spark) - earlier)
+    assert shuffled < 1.5 * count * digests * 128
+    stored = table.read().select(log.columns)
+    assert stored.count() == count and log.subtract(stored).isEmpty()
+
+
 @SCHEDULES
 def test_daily_metrics_equal_those_of_all_events_at_once(spark, tmp_path, schedule):
     contents = [

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from forgepulse.sources import journal
+from forgepulse.sources import journal, keyed_table
 from forgepulse.sources.keyed_table import KeyedTable
 from tests.builders import files_under, frame
 from tests.comparison import assert_rows
@@ -58,6 +58,16 @@ def test_small_upserts_merge_among_themselves_and_only_large_ones_into_the_base(
     assert_rows(table.read().groupBy("value").count(), [(1, 40), (2, 40_000)])
 
 
+def test_large_changes_replace_whole_keys_without_a_broadcast(table, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(keyed_table, "_LARGE_CHANGES_BYTES", 0)
+    untouched = [(str(number), 0) for number in range(100)]
+    changes = [("a", 3), ("a", 4), (None, 2), ("new", 1)]
+    upsert(table, [*untouched, ("a", 1), ("a", 2), (None, 1)])
+    upsert(table, changes)
+    assert_rows(table.read(), untouched + changes)
+
+
 def test_the_history_is_listed_only_if_the_hint_is_lost(table, monkeypatch):
     hint = Path(table.path, "journal", "latest")
     upsert(table, [("a", 1)], files=["first"])

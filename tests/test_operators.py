@@ -9,10 +9,10 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse.operators import overlap
+from forgepulse.operators import joins, overlap
 from forgepulse.operators.communities import find_communities
 from forgepulse.operators.components import connected_components
-from forgepulse.operators.joins import hot_keys, salted_join
+from forgepulse.operators.joins import hot_keys, one_per_key, salted_join, split_by_keys
 from forgepulse.operators.overlap import nearest_items, overlapping_pairs
 from forgepulse.operators.pagerank import pagerank
 from forgepulse.operators.ranking import with_positions
@@ -46,6 +46,23 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, shuffle
     assert max(load.values()) < 400
 
 
+def test_a_split_misses_no_key_and_lets_few_others_through(spark):
+    numbers = [(number,) for number in [*range(2000), None]]
+    keys = numbers[::10]
+    parts = split_by_keys(frame(spark, numbers, "key int"), frame(spark, keys * 2, "key int"))
+    possible, others = (Counter(map(tuple, part.collect())) for part in parts)
+    assert possible + others == Counter(numbers)
+    assert set(keys) <= set(possible) and len(possible) < 1.1 * len(keys)
+
+
+@pytest.mark.parametrize("words", [1, 8, joins.MAX_BROADCAST_ROWS])
+def test_one_row_per_key_is_exact_however_full_the_broadcast_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", words)
+    distinct = [(f"text {n}", n, n % 3 or None) for n in range(600)] + [("no key", None, None)]
+    rows = frame(spark, distinct + distinct[::4] * 2, "text string, a int, b int")
+    assert_rows(one_per_key(rows, ["a", "b"]), distinct)
+
+
 def test_positions_run_on_across_partitions(spark, shuffled_joins):
     numbered = with_positions(spark.range(200), [F.desc("id")])
     assert_rows(numbered, [(value, 200 - value) for value in range(200)])
