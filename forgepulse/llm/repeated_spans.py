Shuffle only what is still undecided (op6_substring_dedup)

Symptom: Removing repeated passages shuffled 7.88 times its input: 4,012 MB written and as many read for 0.51 GB of documents.
Evidence: Copied text was compared one 50-word window at a time (1,392 MB), every text was shuffled twice (1,142 MB), and overlapping ranges travelled unmerged to meet them (393 MB).
Fix: Keep settled rows out of the shuffles. A copied stretch is cut whole, a repeat within one text skips the hash join, ranges are merged before they are stored, and a filter of bounded size passes only texts that may hold a repeat to the joins. Results are the same.
Effect: at 0.6 GB of input CPU 792 -> 752 s, shuffle 3.86 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.88 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 403 -> 172 MB; at 6 GB of input CPU 5758 -> 4707 s, shuffle 43.57 -> 19.88 GB, spill 0.00 -> 0.00 GB, read 33.96 -> 38.97 GB, longest task 47 -> 63 s, peak JVM execution memory of a task 705 -> 386 MB; with hot keys, at 0.6 GB of input CPU 531 -> 441 s, shuffle 1.37 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.26 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 373 -> 68 MB.

@@ -8,6 +8,9 @@ A passage may begin or end inside a sentence, so windows of words are cut by the
 joining a hash for every word, each window has an anchor: the short phrase in it with the lowest
 hash (Schleimer and others, "Winnowing", 2003). Neighbouring windows mostly share their anchor and
 equal windows always do, so comparing only those whose anchor repeats misses nothing.
+
+The windows around one anchor form a stretch of text. A stretch that repeats an earlier one word for
+word is cut whole, so single windows are compared only where the stretches of an anchor differ.
 """
 
 import re
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm.batches import each_text, list_array
 from forgepulse.llm.rows import document_key, packed, unpacked
+from forgepulse.operators.joins import split_by_keys
 from forgepulse.sources.storage import materialize, release
 
 # A sentence ends at a line break, at a full-width stop, or at any other stop before white space.
@@ -34,6 +38,11 @@ _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["')\]
 
 _SPANS = "array<struct<hash bigint, start int, end int, seen_above boolean>>"
 _SPAN_FIELDS = [("hash", np.int64), ("start", np.int32), ("end", np.int32), ("seen_above", bool)]
+_ANCHORS = "array<struct<hash bigint, start int, end int, seen_above boolean, stretch bigint>>"
+_ANCHOR_FIELDS = [*_SPAN_FIELDS, ("stretch", np.int64)]
+_WINDOWS = "array<struct<hash bigint, number int, seen_above boolean>>"
+_WINDOW_FIELDS = [("hash", np.int64), ("number", np.int32), ("seen_above", bool)]
+_REMOVED_SPANS = "array<struct<start int, end int>>"
 _IS_LATER = "seen_above OR NOT key.doc_id <=> first_id"
 
 # An anchor's share of its window. It divides the work and never changes a result.
@@ -89,14 +98,16 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     with _freeing_shuffles(docs.sparkSession):
         cuts = _find_cuts(docs.select(document_key().alias("key"), "text"), shape)
 
-    marked = packed(docs, key=document_key()).join(_never_broadcast(cuts), "key", "left")
+    maybe_cut, uncut = split_by_keys(packed(docs, key=document_key()), cuts.select("key"))
+    marked = maybe_cut.join(_never_broadcast(cuts), "key", "left")
     affected_text = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
-    edited = marked.withColumn("edit", _cut_out(affected_text, F.col("cuts"))).select(
+    edited = marked.withColumn("edit", _cut_out(affected_text, shape.window_words)).select(
         F.col("row").withField("text", F.coalesce("edit.text", "row.text")).alias("row"),
         "edit.removed_spans",
         "edit.removed_chars",
     )
-    return unpacked(edited, "removed_spans", "removed_chars")
+    no_edit = {"removed_spans": F.array().cast(_REMOVED_SPANS), "removed_chars": F.lit(0)}
+    return unpacked(edited, *no_edit).union(unpacked(uncut.withColumns(no_edit), *no_edit))
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -109,34 +120,71 @@ def sentence_bounds(text: str) -> list[int]:
 
 
 def _find_cuts(texts: DataFrame, shape: SpanShape) -> DataFrame:
-    """``key, cuts`` for the texts with sentence spans or windows that occurred before."""
-    width = shape.window_words
+    """``key, cuts, windows`` for the texts with sentence spans or windows that occurred before.
+
+    ``cuts`` holds ranges of characters, and ``windows`` ranges of window numbers.
+    """
+    width, is_later = shape.window_words, F.expr(_IS_LATER)
     spans, anchors = _sentence_spans(shape).alias("spans"), _anchors(width).alias("anchors")
     hashed = materialize(texts.select("key", spans, anchors))
-    by_sentence = _repeated_ranges(hashed, "spans", F.expr(_IS_LATER))
-    suspects = _repeated_ranges(hashed, "anchors", F.lit(True))
+    by_sentence = _repeated_ranges(hashed, "spans", cuts=F.when(is_later, F.array("start", "end")))
+    stretches = _repeated_stretches(hashed)
     release(hashed)
 
-    suspect_texts = texts.join(_never_broadcast(suspects), "key")
+    suspects = stretches.where(F.array_size("suspects") > 0).select("key", "suspects")
+    maybe_suspect, _ = split_by_keys(texts, suspects.select("key"))
+    suspect_texts = maybe_suspect.join(_never_broadcast(suspects), "key")
     windows = materialize(suspect_texts.select("key", _windows(width).alias("spans")))
-    by_window = _repeated_ranges(windows, "spans", F.expr(_IS_LATER))
-    release(suspects, windows)
-    cuts = F.flatten(F.collect_list("ranges")).alias("cuts")
-    return by_sentence.union(by_window).groupBy("key").agg(cuts)
+    one_window = F.array("number", F.col("number") + 1)
+    by_window = _repeated_ranges(windows, "spans", windows=F.when(is_later, one_window))
+    release(windows)
+
+    by_stretch = stretches.where(F.array_size("windows") > 0).select("key", "windows")
+    found = by_sentence.unionByName(by_stretch.union(by_window), allowMissingColumns=True)
+    return found.groupBy("key").agg(
+        *(F.flatten(F.collect_list(name)).alias(name) for name in ("cuts", "windows"))
+    )
+
+
+def _repeated_stretches(hashed: DataFrame) -> DataFrame:
+    """``key, windows, suspects``: the stretches to cut whole, and those to compare by window.
+
+    A copy need not be compared, because the stretch that it copies has all its windows earlier.
+    """
+    first_stretch = F.min_by("stretch", "key.doc_id").alias("first_stretch")
+    varies = (F.min("stretch") != F.max("stretch")).alias("varies")
+    is_copy = F.expr("seen_above OR (stretch <=> first_stretch AND NOT key.doc_id <=> first_id)")
+    numbers = F.array("start", "end")
+    return _repeated_ranges(
+        hashed,
+        "anchors",
+        first_stretch,
+        varies,
+        windows=F.when(is_copy, numbers),
+        suspects=F.when(F.col("varies") & ~is_copy, numbers),
+    )
 
 
-def _repeated_ranges(hashed: DataFrame, spans: str, wanted: Column) -> DataFrame:
-    """``key, ranges``: where the ``wanted`` items of ``spans`` lie whose hash is not unique."""
+def _repeated_ranges(hashed: DataFrame, spans: str, *facts: Column, **wanted: Column) -> DataFrame:
+    """``key`` and a list of merged ranges for each of ``wanted``.
+
+    ``wanted`` gives a range, or null, for each item of ``spans`` whose hash is not unique. It may
+    use ``first_id`` and ``facts``, which are aggregates over the items with that hash. An item seen
+    above in its own text is a repeat whatever other texts hold, so it skips the join for those.
+    """
     occurrences = hashed.select("key", F.inline(spans))
+    seen, unseen = occurrences.where("seen_above"), occurrences.where("NOT seen_above")
     # Stored, so that adaptive execution can split the join of a span that many documents share.
     repeated = materialize(
-        occurrences.groupBy("hash")
-        .agg(F.min("key.doc_id").alias("first_id"), F.count("*").alias("count"))
+        unseen.groupBy("hash")
+        .agg(F.min("key.doc_id").alias("first_id"), F.count("*").alias("count"), *facts)
         .where("count > 1")
         .drop("count")
     )
-    found = occurrences.join(repeated, "hash").where(wanted).groupBy("key")
-    ranges = materialize(found.agg(F.collect_set(F.array("start", "end")).alias("ranges")))
+    repeats = unseen.join(repeated, "hash").unionByName(seen, allowMissingColumns=True)
+    found = repeats.withColumns(wanted).dropna("all", subset=list(wanted))
+    lists = (_merged_ranges(F.collect_set(name)).alias(name) for name in wanted)
+    ranges = materialize(found.groupBy("key").agg(*lists))
     release(repeated)
     return ranges
 
@@ -172,47 +220,60 @@ def _sentence_spans(shape: SpanShape) -> Column:
 
     @F.arrow_udf(_SPANS)
     def sentence_spans(texts: pa.Array) -> pa.Array:
-        return _span_lists(map(spans_of, each_text(texts)))
+        return _span_lists(map(spans_of, each_text(texts)), _SPAN_FIELDS)
 
     return sentence_spans("text")
 
 
 def _anchors(width: int) -> Column:
-    """Each anchor in ``text``. Its ``start`` and ``end`` number the windows that it stands for."""
+    """Each anchor in ``text``. Its ``start`` and ``end`` number the windows that it stands for.
+
+    ``stretch`` is a hash of all their words, and ``seen_above`` tells whether that came before.
+    """
     anchor_words = max(1, int(width * _ANCHOR_SHARE))
+    reach = width - anchor_words
 
     def anchors_of(text: str) -> np.ndarray:
         words = text.lower().split()
         if len(words) < width:
-            return np.empty(0, _SPAN_FIELDS)
+            return np.empty(0, _ANCHOR_FIELDS)
         hashes = _sliding_hashes(words, anchor_words)
-        lowest = sliding_window_view(hashes, width - anchor_words + 1).argmin(axis=1)
+        lowest = sliding_window_view(hashes, reach + 1).argmin(axis=1)
         places, starts = np.unique(lowest + np.arange(len(lowest)), return_index=True)
-        return _as_spans(hashes[places], starts, np.append(starts[1:], len(lowest)), False)
+        edges = [*starts.tolist(), len(lowest)]
+        phrases = (hashes[start : end + reach] for start, end in pairwise(edges))
+        stretches = np.fromiter(map(xxhash.xxh3_64_intdigest, phrases), np.uint64).view(np.int64)
+        seen_above = _seen_above(stretches)
+        return _as_spans(_ANCHOR_FIELDS, hashes[places], starts, edges[1:], seen_above, stretches)
 
-    @F.arrow_udf(_SPANS)
+    @F.arrow_udf(_ANCHORS)
     def window_anchors(texts: pa.Array) -> pa.Array:
-        return _span_lists(map(anchors_of, each_text(texts)))
+        return _span_lists(map(anchors_of, each_text(texts)), _ANCHOR_FIELDS)
 
     return window_anchors("text")
 
 
 def _windows(width: int) -> Column:
-    """The windows of ``text`` whose numbers lie in ``ranges``. Each keeps the space after it."""
+    """The windows of ``text`` whose numbers lie in ``suspects``."""
 
     def windows_of(text: str, ranges: list[list[int]]) -> np.ndarray:
-        numbers = np.concatenate([np.arange(start, end) for start, end in sorted(ranges)])
-        hashes = _sliding_hashes(text.lower().split(), width)[numbers]
-        bounds = np.array([*(word.start() for word in re.finditer(r"\S+", text)), len(text)])
-        seen_above = np.ones(len(numbers), bool)
-        seen_above[np.unique(hashes, return_index=True)[1]] = False
-        return _as_spans(hashes, bounds[numbers], bounds[numbers + width], seen_above)
+        words = text.lower().split()
+        numbers = np.concatenate([np.arange(start, end) for start, end in ranges])
+        passages = (words[start : end + width - 1] for start, end in ranges)
+        hashes = np.concatenate([_sliding_hashes(passage, width) for passage in passages])
+        return _as_spans(_WINDOW_FIELDS, hashes, numbers, _seen_above(hashes))
 
-    @F.arrow_udf(_SPANS)
+    @F.arrow_udf(_WINDOWS)
     def word_windows(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        return _span_lists(map(windows_of, each_text(texts), _each_list(ranges)))
+        return _span_lists(map(windows_of, each_text(texts), _each_list(ranges)), _WINDOW_FIELDS)
+
+    return word_windows("text", "suspects")
+
 
-    return word_windows("text", "ranges")
+def _seen_above(hashes: np.ndarray) -> np.ndarray:
+    seen = np.ones(len(hashes), bool)
+    seen[np.unique(hashes, return_index=True)[1]] = False
+    return seen
 
 
 def _sliding_hashes(words: list[str], width: int) -> np.ndarray:
@@ -226,16 +287,16 @@ def _place_weights(width: int) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(b"", place) | 1 for place in range(width)], np.uint64)
 
 
-def _as_spans(*columns: np.ndarray | bool) -> np.ndarray:
-    spans = np.empty(len(columns[0]), _SPAN_FIELDS)
-    for (name, _), column in zip(_SPAN_FIELDS, columns):
+def _as_spans(fields: list[tuple], *columns: np.ndarray | list) -> np.ndarray:
+    spans = np.empty(len(columns[0]), fields)
+    for (name, _), column in zip(fields, columns):
         spans[name] = column
     return spans
 
 
-def _span_lists(spans_by_text: Iterable[np.ndarray]) -> pa.Array:
+def _span_lists(spans_by_text: Iterable[np.ndarray], fields: list[tuple]) -> pa.Array:
     spans = list(spans_by_text)
-    span_type = pa.struct({name: pa.from_numpy_dtype(kind) for name, kind in _SPAN_FIELDS})
+    span_type = pa.struct({name: pa.from_numpy_dtype(kind) for name, kind in fields})
     return list_array(pa.array(np.concatenate(spans), span_type), list(map(len, spans)))
 
 
@@ -244,25 +305,45 @@ def _each_list(ranges: pa.Array) -> Iterator[list[list[int]] | None]:
         yield own.values.flatten().to_numpy().reshape(-1, 2).tolist() if own.is_valid else None
 
 
-def _cut_out(text: Column, cuts: Column) -> Column:
-    def edit(original: str, ranges: list[list[int]] | None) -> tuple:
-        if ranges is None:
+def _merged(ranges: list[list[int]]) -> list[tuple[int, int]]:
+    """``ranges`` in order, with those that touch or overlap made one."""
+    merged = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _merged_ranges(ranges: Column) -> Column:
+    @F.arrow_udf("array<array<int>>")
+    def merge_ranges(lists: pa.Array) -> pa.Array:
+        merged = map(_merged, _each_list(lists))
+        return pa.array(merged, pa.list_(pa.list_(pa.int32())), size=len(lists))
+
+    return merge_ranges(ranges)
+
+
+def _cut_out(text: Column, width: int) -> Column:
+    """``text`` without its ``cuts`` and ``windows``. A window takes the space after it along."""
+
+    def edit(original: str, cuts: list[list[int]] | None, windows: list[list[int]] | None) -> tuple:
+        if cuts is None:
             return None, [], 0
-        merged = []
-        for start, end in sorted(ranges):
-            if merged and start <= merged[-1][1]:
-                merged[-1] = (merged[-1][0], max(merged[-1][1], end))
-            else:
-                merged.append((start, end))
+        if windows:
+            bounds = [*(word.start() for word in re.finditer(r"\S+", original)), len(original)]
+            cuts = cuts + [[bounds[start], bounds[end + width - 1]] for start, end in windows]
+        merged = _merged(cuts)
         gaps = pairwise([(0, 0), *merged, (len(original), None)])
         rest = "".join(original[before[1] : after[0]] for before, after in gaps)
         return rest, merged, len(original) - len(rest)
 
-    @F.arrow_udf("text string, removed_spans array<struct<start int, end int>>, removed_chars int")
-    def cut_ranges(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    @F.arrow_udf(f"text string, removed_spans {_REMOVED_SPANS}, removed_chars int")
+    def cut_ranges(texts: pa.Array, cuts: pa.Array, windows: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int32(), "end": pa.int32()})
         result = {"text": texts.type, "removed_spans": pa.list_(span), "removed_chars": pa.int32()}
-        edits = map(edit, each_text(texts), _each_list(ranges))
+        edits = map(edit, each_text(texts), _each_list(cuts), _each_list(windows))
         return pa.array(edits, pa.struct(result), size=len(texts))
 
-    return cut_ranges(text, cuts)
+    return cut_ranges(text, "cuts", "windows")

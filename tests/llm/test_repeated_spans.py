@@ -4,8 +4,11 @@ from itertools import pairwise
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from forgepulse.llm import repeated_spans
 from forgepulse.llm.repeated_spans import SpanShape, remove_repeated_spans, sentence_bounds
+from forgepulse.sources.storage import materialize
 from tests.comparison import assert_rows
 from tests.llm.corpora import assert_extras_kept, documents, prose, words
 
@@ -96,3 +99,52 @@ def test_odd_rows(spark):
     result = remove_repeated_spans(documents(spark, rows))
     assert_rows(result.select("doc_id", "text"), [*unchanged, (None, ""), (5, f"{long_text} ")])
     assert_extras_kept(result)
+
+
+def test_copies_are_cut_without_listing_their_windows_or_overlapping_ranges(spark, monkeypatch):
+    listed = []
+
+    def counting_list_items(rows):
+        table = materialize(rows)
+        lists = [name for name, kind in table.dtypes if kind.startswith("array")]
+        listed.extend(table.select(F.explode(name)).count() for name in lists)
+        return table
+
+    monkeypatch.setattr(repeated_spans, "materialize", counting_list_items)
+    sentences, copies = 200, 10
+    text = prose("copied", sentences)
+    result = remove_repeated_spans(documents(spark, [(n, text) for n in range(copies)]))
+    assert_rows(result.select("removed_chars"), [(0,)] + [(len(text),)] * (copies - 1))
+    spans, anchors, *later_steps = listed
+    assert max(spans, anchors) <= sentences * copies
+    assert sum(later_steps) == 2 * (copies - 1)
+
+
+@pytest.mark.parametrize("width", [1, 7, 50])
+def test_edited_copies_with_null_and_repeated_ids_equal_a_search_of_all_windows(spark, width):
+    draw, original = random.Random(width), words("original", 300)
+    docs = []
+    for number in range(40):
+        own = original[draw.randrange(100) :] + original[: draw.choice([0, 0, 150])]
+        for _ in range(draw.randrange(3)):
+            at = draw.randrange(len(own) - 1)
+            own[at : at + 2] = own[at + 1], own[at]
+        docs.append((draw.choice([None, number // 4]), own))
+    docs += [docs[0], *[(None, words("unnamed", 70) * 2)] * 2, (50, [])]
+
+    def windows(own):
+        return [tuple(own[start : start + width]) for start in range(len(own) - width + 1)]
+
+    expected = [(51, None)]
+    for doc_id, own in docs:
+        before = (text for n, text in docs if n is not None and (doc_id is None or n < doc_id))
+        seen, cut = {window for text in before for window in windows(text)}, set()
+        for start, window in enumerate(windows(own)):
+            if window in seen:
+                cut.update(range(start, start + width))
+            seen.add(window)
+        expected.append((doc_id, "".join(f"{w} " for at, w in enumerate(own) if at not in cut)))
+    rows = [(51, None), *((doc_id, "".join(f"{w} " for w in own)) for doc_id, own in docs)]
+    windows_only = SpanShape(long_words=10**6, window_words=width)
+    result = remove_repeated_spans(documents(spark, rows).repartition(3), windows_only)
+    assert_rows(result.select("doc_id", "text"), expected)
