@@ -15,14 +15,16 @@ from forgepulse.operators.series import count_at, pack_series, unpack_series
 UNKNOWN_ACTIVITY = "Unknown"
 
 
-def user_profiles(events: DataFrame, n: int = 5000) -> DataFrame:
+def user_profiles(events: DataFrame, n: int = 5000, totals: DataFrame | None = None) -> DataFrame:
     """Profile the ``n`` most active users. Events without a login count as one user.
 
     The users are chosen first, by a narrow count, so that only their events are shuffled for the
-    costlier distinct counts and favourites.
+    costlier distinct counts and favourites. A caller that has that count saves a scan by passing
+    it as ``totals``, with one row of ``username, total_events`` for each user.
     """
     order = [F.desc("total_events"), F.asc_nulls_last("username")]
-    totals = events.groupBy("username").agg(F.count("*").alias("total_events"))
+    if totals is None:
+        totals = events.groupBy("username").agg(F.count("*").alias("total_events"))
     chosen = totals.orderBy(*order).limit(n).select(F.col("username").alias("chosen"))
     if n <= MAX_BROADCAST_ROWS:
         chosen = F.broadcast(chosen)

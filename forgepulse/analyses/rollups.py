@@ -7,6 +7,8 @@ analysis of the same events reads it from the cache.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.measures import TALLY, count_events
+
 REPOSITORY = ("repo_name", "language")
 CONTRIBUTION_TYPES = ("PushEvent", "PullRequestEvent")
 
@@ -14,7 +16,20 @@ CONTRIBUTION_TYPES = ("PushEvent", "PullRequestEvent")
 def yearly_language_counts(events: DataFrame) -> DataFrame:
     """``year, language, event_count``."""
     grouped = events.groupBy(F.col("event_year").alias("year"), "language")
-    return grouped.agg(F.count("*").alias("event_count"))
+    return grouped.agg(count_events(events).alias("event_count"))
+
+
+def event_tallies(marked: DataFrame) -> DataFrame:
+    """Count events in one scan both by ``event_year`` and ``language`` and by ``username``.
+
+    ``by_user`` tells the two kinds of row apart, and each kind counts every event once in its
+    ``TALLY``. Events without a year, which cleaning removes, have rows that are not ``clean``.
+    """
+    flagged = marked.withColumn("clean", F.col("event_year").isNotNull())
+    by_language, by_user = ("clean", "event_year", "language"), ("clean", "username")
+    return flagged.groupingSets([by_language, by_user], *by_language, "username").agg(
+        (F.grouping("username") == 0).alias("by_user"), F.count("*").alias(TALLY)
+    )
 
 
 def repository_metrics(events: DataFrame, *within: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.dates import written_date
-from forgepulse.functions.measures import percent
+from forgepulse.functions.measures import count_events, percent
 
 # The period that the log covers. Every job takes its default years from here.
 FIRST_YEAR = 2015
@@ -85,7 +85,7 @@ def cleaning_report(
 
 def cleaning_counts(marked: DataFrame) -> DataFrame:
     """The cleaning report of events that went through :func:`mark_clean_events`."""
-    total, clean = F.count("*"), F.count("event_year")
+    total, clean = count_events(marked), count_events(marked, having="event_year")
     return marked.agg(
         total.alias("total_records"),
         clean.alias("clean_records"),

@@ -1,8 +1,21 @@
-"""Ratios and favourites."""
+"""Counts, ratios and favourites."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# In a table of events that are counted already, the number of events that a row stands for.
+TALLY = "_tally"
+
+
+def count_events(events: DataFrame, having: str | None = None) -> Column:
+    """Aggregate: the number of ``events``, or of those with a value in the column ``having``.
+
+    A row is one event, unless it has a ``TALLY``.
+    """
+    if TALLY not in events.columns:
+        return F.count(having or "*")
+    return sum_or_zero(F.when(F.col(having).isNotNull(), F.col(TALLY)) if having else TALLY)
+
 
 def percent(part: Column, whole: Column) -> Column:
     """``100 × part / whole``, or null if ``whole`` is 0.

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.analyses import contributors, ecosystem, languages, repositories, stars, topics
-from forgepulse.analyses.rollups import repository_metrics, yearly_language_counts
+from forgepulse.analyses.rollups import event_tallies, repository_metrics
 from forgepulse.events import cleaning
-from forgepulse.functions.measures import sum_or_zero
+from forgepulse.functions.measures import TALLY, sum_or_zero
 from forgepulse.schemas import ANALYSED_EVENT
 from forgepulse.sources.archives import read_archive
 from forgepulse.sources.event_log import read_events
@@ -21,7 +21,7 @@ from forgepulse.sources.storage import materialize, persisted
 class Result(NamedTuple):
     """How a result is computed, its stored columns, and the column that it is reconciled by."""
 
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[..., DataFrame]
     schema: str
     control_column: str
 
@@ -117,14 +117,17 @@ def publish_report(
     """Write every result of ``RESULTS`` for nested events, replacing those of an earlier run.
 
     Parsing the input costs more than any analysis, so it is read once into a narrow columnar table.
-    The two rollups that six of the analyses start from are computed once as well.
+    That is scanned four times: for the two shared rollups, the topics and the busiest users.
     """
     marked = cleaning.mark_clean_events(cleaning.flatten_events(raw), min_year, max_year)
     marked = materialize(marked.drop("event_id", "open_issues", "created_at"))
     events = marked.where(F.col("event_year").isNotNull())
-    with persisted(repository_metrics(events)), persisted(yearly_language_counts(events)):
-        results = {name: analysis.compute(events) for name, analysis in ANALYSES.items()}
-        results["cleaning_report"] = CLEANING_REPORT.compute(marked)
+    with persisted(repository_metrics(events)), persisted(event_tallies(marked)) as tallies:
+        results = _results(events, tallies)
+        # Jobs that start together each compute a rollup that isn't cached yet, so one reader of
+        # each goes ahead, beside the result that needs neither.
+        ahead = ("top_repos", "cleaning_report", "topic_trends")
+        write_results(raw.sparkSession, {name: results.pop(name) for name in ahead}, output_folder)
         write_results(raw.sparkSession, results, output_folder)
 
 
@@ -155,3 +158,21 @@ def describe_report(spark: SparkSession, folder: str) -> DataFrame:
         for name, rows in read_report(spark, folder).items()
     )
     return reduce(DataFrame.union, summaries)
+
+
+def _results(events: DataFrame, tallies: DataFrame) -> dict[str, DataFrame]:
+    """Every result of the clean ``events``. Whatever only counts events reads their tallies."""
+    by_language = tallies.where("NOT by_user")
+    by_user = tallies.where("by_user AND clean").withColumnRenamed(TALLY, "total_events")
+    inputs = {
+        "language_popularity": by_language.where("clean"),
+        "yoy_growth": by_language.where("clean"),
+        "cleaning_report": by_language,
+    }
+    # A cache keeps all its shuffle partitions, and each would send its busiest users to one task.
+    tasks = events.sparkSession.sparkContext.defaultParallelism
+    options = {"user_profiles": {"totals": by_user.coalesce(tasks)}}
+    return {
+        name: result.compute(inputs.get(name, events), **options.get(name, {}))
+        for name, result in RESULTS.items()
+    }

@@ -3,13 +3,16 @@
 The events and the broken lines among them are made up for the tests.
 """
 
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from forgepulse.analyses.rollups import event_tallies
 from forgepulse.definitions import load_sql
+from forgepulse.events.cleaning import cleaning_counts, flatten_events, mark_clean_events
 from forgepulse.plans import (
     archive_ingest,
     event_lake,
@@ -78,6 +81,42 @@ def test_the_archive_report_counts_malformed_lines_as_removed(spark, tmp_path):
     assert {path.name for path in (tmp_path / "out").iterdir()} == set(trend_report.RESULTS)
 
 
+def rows_read(spark, job):
+    """The rows that each stage of ``job`` takes from files, by Spark's task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, scala_context = context.statusTracker(), context._jsc.sc()
+    scala_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return [scala_context.statusStore().lastStageAttempt(n).inputRecords() for n in stages]
+
+
+def test_the_report_reads_the_log_once_and_its_narrow_copy_four_times(spark, tmp_path):
+    count, log, results = 500, tmp_path / "log.json", str(tmp_path / "results")
+    write_json_lines(log, in_year(2020, count))
+    read = rows_read(spark, lambda: trend_report.run_trend_report(spark, str(log), results))
+    assert [rows for rows in read if rows >= count] == [count] * 5
+
+
+def test_tallies_keep_unknown_users_and_repeats_but_no_removed_events(spark, tmp_path):
+    clean = in_year(2020, 3, login=None) + in_year(2021, 2)
+    removed = in_year(1999, 4, login="old") + [event(name=None), event(language=None, login=None)]
+    trend_report.publish_report(raw_frame(spark, clean + removed), str(tmp_path))
+    report = trend_report.read_report(spark, str(tmp_path))
+    assert_rows(report["cleaning_report"], [(11, 5, 6, 54.5)])
+    assert_rows(report["language_popularity"], [(2020, "Go", 3, 1), (2021, "Go", 2, 1)])
+    assert_rows(report["yoy_growth"], [(2021, "Go", 2, 3, -33.33, -1)])
+    assert_rows(report["user_profiles"].select("username", "total_events"), [(None, 3), ("ann", 2)])
+
+    no_events = mark_clean_events(flatten_events(raw_frame(spark, [])))
+    assert_rows(cleaning_counts(event_tallies(no_events)), [(0, 0, 0, 0.0)])
+
+
 def test_ingest_takes_each_file_once_even_if_a_batch_is_run_again(spark, tmp_path):
     table = str(tmp_path / "table")
 
