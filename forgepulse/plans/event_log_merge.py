@@ -7,7 +7,7 @@ from forgepulse import schemas
 from forgepulse.operators.joins import one_per_key, split_by_keys
 from forgepulse.sources.archives import Archives, latest_deliveries
 from forgepulse.sources.keyed_table import KeyedTable
-from forgepulse.sources.storage import materialize, release
+from forgepulse.sources.storage import materialize, persisted, release
 
 # Ids are counters, so most of an archive's ids differ only in their last digits.
 _ID_RANGE = "left(id, length(id) - 7)"
@@ -39,8 +39,10 @@ def merge_archives(archives: Archives, table: KeyedTable) -> None:
     if not (files := archives.other_than(merged)):
         return
     changes = materialize(latest_deliveries(archives.lines(files)))
-    stored = table.rows_for(changes).selectExpr("id", "line_id AS stored_line_id", "action")
-    stored = materialize(stored)
+    # The lookup goes over the ids three times: for their partitions, their number and the join.
+    with persisted(changes.select("id")) as ids:
+        stored = table.rows_for(ids).selectExpr("id", "line_id AS stored_line_id", "action")
+        stored = materialize(stored)
     maybe_stored, new = split_by_keys(changes, stored.select("id"))
     compared = maybe_stored.join(stored, "id", "left").unionByName(new, allowMissingColumns=True)
     newer = compared.where("coalesce(line_id > stored_line_id, true)")

@@ -3,7 +3,6 @@
 The events and the broken lines among them are made up for the tests.
 """
 
-import uuid
 from pathlib import Path
 
 import pytest
@@ -36,6 +35,7 @@ from tests.builders import (
     write_json_lines,
 )
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.metrics import rows_read
 
 
 @pytest.fixture(scope="module")
@@ -81,21 +81,6 @@ def test_the_archive_report_counts_malformed_lines_as_removed(spark, tmp_path):
     assert {path.name for path in (tmp_path / "out").iterdir()} == set(trend_report.RESULTS)
 
 
-def rows_read(spark, job):
-    """The rows that each stage of ``job`` takes from files, by Spark's task metrics."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        job()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    tracker, scala_context = context.statusTracker(), context._jsc.sc()
-    scala_context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for info in jobs for stage in info.stageIds}
-    return [scala_context.statusStore().lastStageAttempt(n).inputRecords() for n in stages]
-
-
 def test_the_report_reads_the_log_once_and_its_narrow_copy_four_times(spark, tmp_path):
     count, log, results = 500, tmp_path / "log.json", str(tmp_path / "results")
     write_json_lines(log, in_year(2020, count))
@@ -193,6 +178,18 @@ def test_merging_ends_the_same_however_the_archives_come(spark, tmp_path, schedu
     )
 
 
+def test_a_merge_scans_the_changed_ids_once_to_look_them_up(spark, tmp_path):
+    count, table = 300, event_log_merge.event_table(spark, str(tmp_path / "table"))
+    event_log_merge.store_log(raw_frame(spark, [event("0"), event("0"), event(None)]), table)
+    lines = [*(event(str(n)) for n in range(count)), event("1"), event(None), "", "not json"]
+    landing = write_archives(tmp_path / "archives", archive_rows({HOURS[0]: lines}))
+    archives = archives_in_folder(spark, landing)
+    read = rows_read(spark, lambda: event_log_merge.merge_archives(archives, table))
+    assert read.count(count) == 1
+    actions = [("kept", 1), ("replaced", 1), ("inserted", count - 1)]
+    assert_rows(table.read().groupBy("action").count(), actions)
+
+
 def shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
     return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
